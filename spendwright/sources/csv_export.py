@@ -1,0 +1,54 @@
+"""Sets of CSV tables for dashboards and analysts.
+
+Each export goes to a folder of its own, ``<root>/<run>/<table>``, and replaces the previous one
+when its marker appears in ``<root>/_complete``. Readers never see half an export.
+"""
+
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendwright.session import concurrently
+from spendwright.sources.filesystem import FileSystem, new_folder_name
+from spendwright.sources.store import schema_of
+
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With a null marker that never occurs, an empty field reads as null and "" as empty text.
+_KEEP_EMPTY_TEXT = {"nullValue": "\0", "emptyValue": ""}
+
+
+class CsvExport:
+    """The newest complete export below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self._files = FileSystem(spark, root)
+        marker = self._files.last_name("_complete/*.json")
+        if marker is None:
+            raise FileNotFoundError(f"there is no complete export in {root}")
+        self._run = marker.removesuffix(".json")
+        self.schemas: dict[str, str] = json.loads(self._files.read_text(f"_complete/{marker}"))
+        self.folder = self._files.absolute(self._run)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table read back from its files, with the types that it was written with."""
+        reader = self.spark.read.schema(self.schemas[name]).options(**_DIALECT, **_KEEP_EMPTY_TEXT)
+        return reader.csv(f"{self.folder}/{name}", multiLine=True, mode="FAILFAST")
+
+    def stored_bytes(self, name: str) -> int:
+        return self._files.size(f"{self._run}/{name}")
+
+
+def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> CsvExport:
+    """Write each table as CSV part files with a header and with nulls as empty fields."""
+    files, run = FileSystem(spark, root), new_folder_name()
+
+    def write(name: str) -> None:
+        tables[name].write.options(**_DIALECT, **_KEEP_SPACES).csv(files.absolute(f"{run}/{name}"))
+
+    concurrently(spark, write, tables)
+    schemas = {name: schema_of(rows) for name, rows in tables.items()}
+    files.publish_text(f"_complete/{run}.json", json.dumps(schemas, indent=1))
+    return CsvExport(spark, root)
