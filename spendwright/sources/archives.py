@@ -17,16 +17,16 @@ from spendwright.functions import categories
 from spendwright.operators.ranking import first_per_key
 from spendwright.settings import Scope
 from spendwright.sources import zipped_csv
-from spendwright.sources.schemas import RAW_SCHEMA, SOURCE_COLUMNS
+from spendwright.sources.schemas import SOURCE_COLUMNS
 
 cloudpickle.register_pickle_by_value(zipped_csv)
 
 # A yearly file's name holds its fiscal year, its agency code and its edition.
 YEARLY_FILE = r"FY([0-9]{4})_([0-9]+)_Contracts_Full_[0-9]+\.zip"
 
-UNPACKED_SCHEMA = f"{RAW_SCHEMA}, _rows_read bigint, _error string"
 IS_RECEIPT = "_rows_read IS NOT NULL"
 
+_LABELS = "_source_file string, _loaded_at timestamp, _rows_read bigint, _error string"
 _ZIP_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ZIP_FILES = {"pathGlobFilter": "*.[zZ][iI][pP]"}
 
@@ -52,7 +52,7 @@ def _as_volumes(files: DataFrame) -> DataFrame:
     )
 
 
-def unpack(volumes: DataFrame) -> DataFrame:
+def unpack(volumes: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """All records of all volumes as raw rows, plus one receipt per volume.
 
     A receipt (``IS_RECEIPT``) holds ``_rows_read`` and, for a volume that is no readable zip of
@@ -60,8 +60,13 @@ def unpack(volumes: DataFrame) -> DataFrame:
     they are still compressed, so that a large delivery is parsed by the whole cluster.
     """
     spark = volumes.sparkSession
-    schema = StructType.fromDDL(UNPACKED_SCHEMA)
-    read = partial(zipped_csv.unpack_volumes, columns=SOURCE_COLUMNS, schema=to_arrow_schema(schema))
+    schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in columns), _LABELS]))
+    read = partial(
+        zipped_csv.unpack_volumes,
+        required=SOURCE_COLUMNS,
+        columns=columns,
+        schema=to_arrow_schema(schema),
+    )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = volumes.repartition(tasks, "volume_id")
     return spread.select("file_name", "fetched_at", "content").mapInArrow(read, schema)
@@ -72,6 +77,11 @@ def record_in_scope(scope: Scope) -> Column:
     return categories.in_scope("product_or_service_code", "naics_code", scope)
 
 
+def latest_accepted(deliveries: DataFrame) -> DataFrame:
+    """Per file name, the delivery without an ``error`` that was fetched last."""
+    return first_per_key(deliveries.where("error IS NULL"), ["file_name"], [F.desc("fetched_at")])
+
+
 def newest_editions(
     rows: DataFrame, file_name: str, moment: str, first_year: int, last_year: int
 ) -> DataFrame:

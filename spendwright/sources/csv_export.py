@@ -5,7 +5,7 @@ when its marker appears in ``<root>/_complete``. Readers never see half an expor
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 _KEEP_EMPTY_TEXT = {"nullValue": "\0", "emptyValue": ""}
 
 
-class CsvExport:
+class CsvExport(Mapping[str, DataFrame]):
     """The newest complete export below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -29,14 +29,20 @@ class CsvExport:
         if marker is None:
             raise FileNotFoundError(f"there is no complete export in {root}")
         self._run = marker.removesuffix(".json")
-        self.schemas: dict[str, str] = json.loads(self._files.read_text(f"_complete/{marker}"))
+        self._schemas: dict[str, str] = json.loads(self._files.read_text(f"_complete/{marker}"))
         self.folder = self._files.absolute(self._run)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table read back from its files, with the types that it was written with."""
-        reader = self.spark.read.schema(self.schemas[name]).options(**_DIALECT, **_KEEP_EMPTY_TEXT)
+        reader = self.spark.read.schema(self._schemas[name]).options(**_DIALECT, **_KEEP_EMPTY_TEXT)
         return reader.csv(f"{self.folder}/{name}", multiLine=True, mode="FAILFAST")
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._schemas)
+
+    def __len__(self) -> int:
+        return len(self._schemas)
+
     def stored_bytes(self, name: str) -> int:
         return self._files.size(f"{self._run}/{name}")
 

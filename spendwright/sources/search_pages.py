@@ -18,11 +18,11 @@ _STRICT_JSON = {
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``results``, which is null unless the body is a whole JSON object with such an array."""
+    """Replace each ``body`` that is a whole JSON object with a ``results`` array by that array."""
     envelope = F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON)
     results = "if(envelope.complete AND envelope.damaged IS NULL, envelope.page.results, NULL)"
-    parsed = pages.withColumn("envelope", envelope)
-    return parsed.withColumn("results", F.expr(results)).drop("envelope")
+    parsed = pages.withColumn("envelope", envelope).withColumn("results", F.expr(results))
+    return parsed.withColumn("body", F.expr("if(results IS NULL, body, NULL)")).drop("envelope")
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:

@@ -32,23 +32,27 @@ UNREADABLE = (
 )
 
 
-def read_zip(content: bytes, columns: Sequence[str]) -> Iterator[list[pa.Array]]:
-    """The given columns of every CSV member, a batch at a time. Members are never held whole."""
+def read_zip(
+    content: bytes, required: Sequence[str], columns: Sequence[str]
+) -> Iterator[list[pa.Array]]:
+    """Some of the required columns of every CSV member, in batches. No member is held whole."""
     csv.field_size_limit(_MAX_FIELD_CHARACTERS)
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for member in archive.infolist():
             if member.filename.lower().endswith(".csv"):
                 try:
                     with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
-                        yield from _read_csv(text, columns)
+                        yield from _read_csv(text, required, columns)
                 except UNREADABLE as error:
                     raise ValueError(f"{member.filename}: {error}") from error
 
 
-def _read_csv(text: io.TextIOBase, columns: Sequence[str]) -> Iterator[list[pa.Array]]:
+def _read_csv(
+    text: io.TextIOBase, required: Sequence[str], columns: Sequence[str]
+) -> Iterator[list[pa.Array]]:
     records = (row for row in csv.reader(text, strict=True) if len(row) > 1 or "".join(row).strip())
     header = next(records, [])
-    absent = [name for name in columns if name not in header]
+    absent = [name for name in required if name not in header]
     if absent:
         raise ValueError(f"the header lacks {', '.join(absent)}")
     pick, width = itemgetter(*map(header.index, columns)), len(header)
@@ -60,7 +64,10 @@ def _read_csv(text: io.TextIOBase, columns: Sequence[str]) -> Iterator[list[pa.A
 
 
 def unpack_volumes(
-    batches: Iterator[pa.RecordBatch], columns: Sequence[str], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    required: Sequence[str],
+    columns: Sequence[str],
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     """For each (file name, fetch time, content): its records, and then one receipt.
 
@@ -76,7 +83,7 @@ def unpack_volumes(
         for file_name, fetched_at, content in zip(*batch.columns):
             delivery, count, failure = (file_name.as_py(), fetched_at.value), 0, None
             try:
-                for arrays in read_zip(content.as_py(), columns):
+                for arrays in read_zip(content.as_py(), required, columns):
                     count += len(arrays[0])
                     yield labelled(arrays, *delivery, None, None)
             except UNREADABLE as error:

@@ -20,6 +20,7 @@ from spendwright.session import materialize
 from spendwright.settings import Settings
 from spendwright.sources.filesystem import FileSystem
 from spendwright.sources.folder import InputFolder
+from spendwright.sources.schemas import INPUT_SCHEMAS
 from spendwright.sources.store import Store
 
 SETTINGS_FILE = "settings.toml"
@@ -51,6 +52,13 @@ class Warehouse:
         store = Store(spark, location)
         return cls(store or InputFolder(spark, location), settings=read_settings(store.files))
 
+    @classmethod
+    def of_inputs(cls, spark: SparkSession, location: str) -> Warehouse:
+        """Like :meth:`open`, but blind to built tables, so that all are derived afresh."""
+        store = Store(spark, location)
+        inputs = {name: store[name] for name in INPUT_SCHEMAS if name in store}
+        return cls(inputs or InputFolder(spark, location), settings=read_settings(store.files))
+
     def over(self, *sources: Mapping[str, DataFrame]) -> Warehouse:
         """A warehouse like this one, in which the tables of ``sources`` come first."""
         return Warehouse(*sources, *self._sources, settings=self.settings)
