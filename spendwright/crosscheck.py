@@ -1,9 +1,11 @@
 """Plain SQL statements of what the queries return, for checking them on a single machine.
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect, written for clarity and without
-regard to scale. A first line ``-- needs: a, b`` names the statements that one builds on.
+regard to scale. A line ``-- needs: a, b`` names the statements that one builds on, and
+``{{name}}`` stands for a whole statement, so that it can be run over other input rows.
 """
 
+import re
 from functools import cache
 from importlib.resources import files
 
@@ -23,12 +25,13 @@ def _statements() -> dict[str, str]:
 
 
 def _with_needs(name: str) -> list[str]:
-    first_line = _statements()[name].splitlines()[0]
-    needs = first_line.removeprefix(_NEEDS).split(",") if first_line.startswith(_NEEDS) else []
+    lines = [line for line in _statements()[name].splitlines() if line.startswith(_NEEDS)]
+    needs = [need for line in lines for need in line.removeprefix(_NEEDS).split(",")]
     return [earlier for need in needs for earlier in _with_needs(need.strip())] + [name]
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can state what the query of this name returns."""
     return name in _statements()
 
 
@@ -38,4 +41,5 @@ def statement(name: str) -> str:
         f"{part} AS MATERIALIZED (\n{_statements()[part]})"
         for part in dict.fromkeys(_with_needs(name))
     ]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    text = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\{\{(\w+)\}\}", lambda nested: f"({statement(nested[1])})", text)

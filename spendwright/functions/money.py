@@ -20,6 +20,11 @@ def total_or_zero(amount: str, where: str | None = None) -> Column:
     return or_zero(_sum(amount, where))
 
 
+def net_obligation() -> Column:
+    """Aggregate: the net of some transactions, under the name that all reports give it."""
+    return total("obligation_amount").alias("net_obligation")
+
+
 def or_zero(amount: str) -> Column:
     """The amount, with zero in place of null."""
     return F.expr(f"CAST(coalesce({amount}, 0) AS {TOTAL_TYPE})")
@@ -30,13 +35,17 @@ def difference(amount: str, less: str) -> Column:
     return F.expr(f"CAST(({amount}) - ({less}) AS {TOTAL_TYPE})")
 
 
+def cents(amount: str) -> Column:
+    """An amount as a floating-point number of cents, which is exact up to 90 trillion dollars."""
+    return F.expr(f"double(CAST(CAST({amount} AS {TOTAL_TYPE}) * 100 AS decimal(30,0)))")
+
+
 def share(part: str, whole: str) -> Column:
     """``part / whole``, null when the whole is zero.
 
     Dividing whole cents makes equal fractions equal doubles, so that they tie when ranked.
     """
-    cents = "double(CAST({} AS " + TOTAL_TYPE + ") * 100)"
-    return F.expr(f"try_divide({cents.format(part)}, {cents.format(whole)})")
+    return F.try_divide(cents(part), cents(whole))
 
 
 def hhi(net: str, where: str = "true") -> Column:

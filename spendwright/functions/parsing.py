@@ -7,9 +7,9 @@ date, and it reads a time without an offset in the session's zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"[+-]?\d{1,15}(\.\d+)?"
+_NUMBER = r"[+-]?\d{1,15}+(?:\.\d++)?"
 _YEAR = r"\d{4}"
-_MOMENT = r"(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?([+-]\d\d)?"
+_MOMENT = r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?(?:[+-]\d\d)?"
 
 
 def _when_written_as(column: str, form: str, value: str) -> Column:

@@ -1 +1 @@
-"""Staging, the star schema and the marts, each as a lazy function from DataFrames to a DataFrame."""
+"""Staging, the star schema and the marts, each a lazy function from DataFrames to a DataFrame."""

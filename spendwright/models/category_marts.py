@@ -4,34 +4,54 @@ Both marts are built from one additive summary of the fact, so the fact is read
 can recompute single windows without going back to it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.functions import categories, money
+from spendwright.functions import categories, keys, money
 from spendwright.models.facts import is_extension
-from spendwright.operators.trailing import ACTIVE, IN_OWN_MONTH, MONTH, drop_idle_months, trailing
+from spendwright.operators.ranking import hash_first, top_per_key
+from spendwright.operators.trailing import (
+    ACTIVE,
+    IN_OWN_MONTH,
+    MONTH,
+    SPAN,
+    drop_idle_months,
+    each_month,
+    trailing,
+    trailing_spans,
+)
 from spendwright.settings import Thresholds
 
 CATEGORY = ("category_level", "category_code")
 CATEGORY_MONTH = (*CATEGORY, MONTH)
 ACTIVITY_KEYS = ("psc_key", "supplier_key", MONTH)
 
-# A category's suppliers are spread over this many slices, each of which may go to its own task.
-SUPPLIER_SLICES = 256
+
+def _spend() -> list[Column]:
+    return [
+        money.net_obligation(),
+        money.total_or_zero("obligation_amount", "is_not_competed").alias("not_competed"),
+    ]
 
 
 def monthly_activity(fact: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Additive totals per code, supplier and month."""
+    """Additive totals of money and of actions per code, supplier and month."""
     return fact.groupBy("psc_key", "supplier_key", F.expr(f"action_month AS {MONTH}")).agg(
         F.expr("count(*) AS actions"),
-        money.total("obligation_amount").alias("net_obligation"),
-        money.total_or_zero("obligation_amount", "is_not_competed").alias("not_competed"),
+        *_spend(),
         F.expr("count_if(NOT is_modification) AS new_awards"),
         F.expr("count_if(is_modification) AS modifications"),
         F.count_if(is_extension(thresholds)).alias("extensions"),
     )
 
 
+def monthly_spend(staged: DataFrame) -> DataFrame:
+    """The money columns of the monthly activity, for which no award has to be put in order."""
+    cell = F.expr("psc_code AS psc_key"), "supplier_name", F.expr(f"action_month AS {MONTH}")
+    totals = staged.groupBy(*cell).agg(*_spend())
+    return totals.select("psc_key", keys.supplier_key(), MONTH, "net_obligation", "not_competed")
+
+
 def at_both_levels(activity: DataFrame) -> DataFrame:
     """Each row once under its code and once under its group, so both levels share every shuffle."""
     group = categories.psc_group("psc_key")
@@ -42,65 +62,77 @@ def at_both_levels(activity: DataFrame) -> DataFrame:
 def at_level(mart: DataFrame, level: str) -> DataFrame:
     """A mart's rows of one level, with the category named ``psc_code`` or ``psc_group``."""
     name = {"psc": "psc_code", "psc_group": "psc_group"}[level]
-    rows = mart.where(f"category_level = '{level}'").drop("category_level")
+    rows = mart.where(F.col("category_level") == level).drop("category_level")
     return rows.withColumnRenamed("category_code", name)
 
 
-def metrics(activity: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def _category_months(cells: DataFrame, *columns: str) -> DataFrame:
+    return cells.groupBy(*CATEGORY_MONTH).agg(*[F.sum(name).alias(name) for name in columns])
+
+
+def _reported(windows: DataFrame, only: DataFrame | None) -> DataFrame:
+    if only is None:
+        return drop_idle_months(windows)
+    return windows.join(only, list(CATEGORY_MONTH), "left_semi").drop(ACTIVE)
+
+
+def _four_largest(holdings: DataFrame) -> DataFrame:
+    """The sum of each window's four largest holdings, which are among the largest of their span."""
+    largest = [F.desc("net")]
+    contenders = top_per_key(holdings, hash_first(*CATEGORY, *SPAN), largest, 4, "place")
+    leaders = top_per_key(each_month(contenders), hash_first(*CATEGORY_MONTH), largest, 4, "place")
+    return leaders.groupBy(*CATEGORY_MONTH).agg(F.expr("sum(net) AS four_largest"))
+
+
+def metrics(cells: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Spend, supplier concentration and competition per category and report month.
 
-    A supplier's share is its net over the sum of all positive nets; one that returned more than
-    it got holds none. The four largest are found per slice of suppliers and then among the
-    slices' leaders, so that no task ever holds all suppliers of a category.
-    ``only`` limits the work to a key set of windows.
+    A supplier's share is its net over the sum of all positive nets; one that returned more than it
+    got holds none. Sums and leaders are both reduced on the map side, so no task ever holds all
+    suppliers of a category. ``cells`` is stored or materialized activity at both levels. If it is
+    only a part of the activity, ``only`` is the key set of the windows that it is complete for.
     """
-    sliced = at_both_levels(activity).selectExpr(
-        "*", f"pmod(xxhash64(supplier_key), {SUPPLIER_SLICES}) AS _slice"
-    )
-    nets = trailing(
-        sliced,
-        [*CATEGORY, "_slice", "supplier_key"],
-        money.total("net_obligation", IN_OWN_MONTH).alias("own"),
-        money.total("net_obligation").alias("net"),
-        money.total("not_competed").alias("not_competed"),
-        only=only,
-        partition_by=[*CATEGORY, "_slice"],
+    spend = trailing(
+        _category_months(cells, "net_obligation", "not_competed"),
+        CATEGORY,
+        money.total_or_zero("net_obligation", IN_OWN_MONTH).alias("month_obligation"),
+        money.total("net_obligation").alias("t12m_obligation"),
+        money.share("sum(not_competed)", "sum(net_obligation)").alias("not_competed_share"),
     )
-    in_slice = f"PARTITION BY {', '.join(CATEGORY_MONTH)}, _slice ORDER BY net DESC"
-    ranked = nets.selectExpr("*", f"net > 0 AND row_number() OVER ({in_slice}) <= 4 AS leads")
-    windows = ranked.groupBy(*CATEGORY_MONTH).agg(
-        money.total_or_zero("own").alias("month_obligation"),
-        money.total("net").alias("t12m_obligation"),
-        money.total("not_competed").alias("not_competed"),
-        money.hhi("net").alias("hhi"),
-        F.expr("count_if(net > 0) AS t12m_supplier_count"),
-        F.expr("double(sum(net) FILTER (WHERE net > 0)) AS held"),
-        F.expr("slice(sort_array(collect_list(if(leads, double(net), NULL)), false), 1, 4) AS top"),
-        F.expr(f"bool_or({ACTIVE}) AS {ACTIVE}"),
+    spans = trailing_spans(cells, [*CATEGORY, "supplier_key"], "net_obligation")
+    holdings = spans.where("net > 0").select(*CATEGORY, *SPAN, money.cents("net").alias("net"))
+    concentration = (
+        each_month(holdings)
+        .groupBy(*CATEGORY_MONTH)
+        .agg(
+            F.expr("count(*) AS holders"),
+            F.expr("sum(net) AS held"),
+            F.expr("max(net) AS largest"),
+            money.hhi("net").alias("hhi"),
+        )
     )
-    return (drop_idle_months(windows) if only is None else windows).select(
-        *CATEGORY_MONTH,
-        "month_obligation",
-        "t12m_obligation",
-        "t12m_supplier_count",
-        "hhi",
-        F.expr("aggregate(top, 0D, (so_far, net) -> so_far + net) / held AS top4_share"),
-        F.expr("get(top, 0) / held AS top_supplier_share"),
-        money.share("not_competed", "t12m_obligation").alias("not_competed_share"),
+    return (
+        _reported(spend, only)
+        .join(concentration, list(CATEGORY_MONTH), "left")
+        .join(_four_largest(holdings), list(CATEGORY_MONTH), "left")
+        .selectExpr(
+            *CATEGORY_MONTH,
+            "month_obligation",
+            "t12m_obligation",
+            "coalesce(holders, 0) AS t12m_supplier_count",
+            "hhi",
+            "four_largest / held AS top4_share",
+            "largest / held AS top_supplier_share",
+            "not_competed_share",
+        )
     )
 
 
-def behavior(activity: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """How often a category's awards were modified and extended, per report month."""
+def behavior(cells: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """How often a category's awards were modified and extended. Arguments as in :func:`metrics`."""
     counts = ("new_awards", "modifications", "extensions")
-    monthly = (
-        at_both_levels(activity)
-        .groupBy(*CATEGORY_MONTH)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in counts])
-    )
-    sums = [F.expr(f"sum({name}) AS t12m_{name}") for name in counts]
-    windows = trailing(monthly, CATEGORY, *sums, only=only)
-    return (drop_idle_months(windows) if only is None else windows.drop(ACTIVE)).selectExpr(
+    sums = [F.sum(name).alias(f"t12m_{name}") for name in counts]
+    return _reported(trailing(_category_months(cells, *counts), CATEGORY, *sums), only).selectExpr(
         "*",
         "try_divide(t12m_modifications, t12m_new_awards) AS modifications_per_new_award",
         "try_divide(t12m_extensions, t12m_modifications) AS extension_rate",

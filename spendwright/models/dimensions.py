@@ -138,7 +138,7 @@ def contracts(staged: DataFrame) -> DataFrame:
     awards = staged.groupBy("award_key").agg(
         F.expr(f"min_by({first}, {order}) AS first"),
         F.expr(f"max_by({last}, {order}) AS last"),
-        money.total("obligation_amount").alias("net_obligation"),
+        money.net_obligation(),
         F.expr("count(*) AS action_count"),
         F.expr("count_if(is_modification) AS modification_count"),
         F.expr("bool_or(NOT is_modification) AS has_base_action_in_window"),

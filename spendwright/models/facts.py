@@ -29,9 +29,8 @@ def is_extension(thresholds: Thresholds) -> Column:
 
 def transactions(staged: DataFrame) -> DataFrame:
     """One row per staged row, keyed to the six dimensions."""
-    keyed = with_end_date_moves(staged).select(
-        "*", keys.supplier_key(), keys.agency_key(), keys.location_key()
-    )
+    moved = with_end_date_moves(staged)
+    keyed = moved.select("*", keys.supplier_key(), keys.agency_key(), keys.location_key())
     return keyed.selectExpr(
         "transaction_key",
         "award_key AS contract_key",

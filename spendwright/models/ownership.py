@@ -1,12 +1,15 @@
 """Dated ownership rules: which supplier stood behind a reported parent name on a given day.
 
 A company keeps its own name until the day it is bought and takes the buyer's from then on. The
-rules are kept by hand, a few per name, so they may be incomplete, repeated or overlapping.
+rules are kept by hand, a few per name, so they may be incomplete, repeated or overlapping. Joins
+with them carry no hint: Spark broadcasts the rules for as long as their files are small enough.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ALL_TIME = "array(DATE '0001-01-01', DATE '9999-12-31' + 1)"
+
 
 def valid_rules(rules: DataFrame) -> DataFrame:
     """The rules that cover at least one day, from ``valid_from`` up to but not on ``valid_to``."""
@@ -16,7 +19,7 @@ def valid_rules(rules: DataFrame) -> DataFrame:
 
 
 def ownership_spans(rules: DataFrame) -> DataFrame:
-    """The rules cut into spans that never overlap.
+    """All of time, for each name that has a rule, cut into spans with one owner or with none.
 
     Where several rules cover a day, the latest start holds and then the smallest supplier name.
     Settling that here, on the small side, means that no transaction can be doubled by the join.
@@ -24,17 +27,20 @@ def ownership_spans(rules: DataFrame) -> DataFrame:
     by_priority = """
         sort_array(collect_set(struct(
             -unix_date(valid_from) AS age, supplier_name, valid_from, valid_to))) AS rules"""
-    winner = """
-        get(filter(rules, rule -> rule.valid_from <= bound AND bound < rule.valid_to), 0)
-        .supplier_name AS supplier_name"""
+    bounds = f"sort_array(array_distinct(rules.valid_from || rules.valid_to || {_ALL_TIME}))"
+    covering = "filter(rules, rule -> rule.valid_from <= bound AND bound < rule.valid_to)"
     return (
         valid_rules(rules)
         .groupBy("reported_name")
         .agg(F.expr(by_priority))
-        .selectExpr("*", "sort_array(array_union(rules.valid_from, rules.valid_to)) AS bounds")
-        .selectExpr("*", "posexplode(bounds) AS (place, bound)")
-        .selectExpr("reported_name", "bound AS valid_from", "get(bounds, place + 1) valid_to", winner)
-        .where("supplier_name IS NOT NULL")
+        .selectExpr("*", f"{bounds} AS bounds")
+        .selectExpr("*", "posexplode(slice(bounds, 1, size(bounds) - 1)) AS (place, bound)")
+        .selectExpr(
+            "reported_name",
+            "bound AS valid_from",
+            "bounds[place + 1] AS valid_to",
+            f"get({covering}, 0).supplier_name AS supplier_name",
+        )
     )
 
 

@@ -61,11 +61,12 @@ def with_price_exposure(
     monthly_prices = fact_price_index.groupBy(
         F.expr("series_id AS price_series_id"), F.expr("month_start AS _month")
     ).agg(F.expr("max_by(yoy_change, observation_date) AS price_yoy_change"))
+    same_month = F.expr("series_id = price_series_id AND month_start = _month")
     return (
         metrics.withColumn("psc_group", categories.psc_group("category_code"))
         .join(series_map.select("psc_group", "series_id"), "psc_group", "left")
         .withColumn("series_id", F.coalesce("series_id", default.scalar()))
-        .join(monthly_prices, F.expr("series_id = price_series_id AND month_start = _month"), "left")
+        .join(monthly_prices, same_month, "left")
         .selectExpr("*", "t12m_obligation * price_yoy_change AS cost_escalation_exposure")
         .drop("psc_group", "series_id", "_month")
     )

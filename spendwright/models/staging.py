@@ -8,15 +8,16 @@ fields and *quarantined* otherwise; an older copy never stands in for it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.functions import categories, parsing
+from spendwright.functions import categories, parsing, periods
 from spendwright.models import ownership
 from spendwright.operators.joins import key_set, matching
-from spendwright.operators.ranking import first_per_key
+from spendwright.operators.ranking import first_per_key, hash_first
 from spendwright.session import materialize
 from spendwright.settings import Scope
 from spendwright.sources.schemas import SOURCE_COLUMNS
 
 KEY = "transaction_key"
+RAW_KEY = "contract_transaction_unique_key"
 VERSION = ("last_modified_at", "_loaded_at", "_source_file")
 REQUIRED = (
     "award_key",
@@ -27,6 +28,7 @@ REQUIRED = (
     "reported_name",
 )
 IS_USABLE = "reasons = ''"
+QUARANTINE_ONLY = ("reasons", "_source_values")
 
 # The publisher's labels for awards that were made without competition.
 NOT_COMPETED = ("NOT COMPETED", "NOT COMPETED UNDER SAP", "NOT AVAILABLE FOR COMPETITION")
@@ -87,7 +89,7 @@ def typed_copies(raw: DataFrame, scope: Scope = Scope()) -> DataFrame:
         "psc_group": categories.psc_group(code),
         "scope_basis": categories.scope_basis(code, "naics_code", scope),
         "is_modification": F.expr("modification_number != '0'"),
-        "is_not_competed": F.expr(f"coalesce(extent_competed IN {NOT_COMPETED}, false)"),
+        "is_not_competed": F.expr("coalesce(extent_competed, '')").isin(*NOT_COMPETED),
         "offers_received": parsing.whole_number("number_of_offers_received"),
         "acquisition_program": F.nullif(program, F.lit("NONE")),
         "first_reported_at": parsing.instant("initial_report_date"),
@@ -106,15 +108,19 @@ def typed_copies(raw: DataFrame, scope: Scope = Scope()) -> DataFrame:
     )
 
 
+def _newest(copies: DataFrame, *keys: str) -> DataFrame:
+    return first_per_key(copies, hash_first(*keys), [F.desc_nulls_last(name) for name in VERSION])
+
+
 def current_copies(copies: DataFrame) -> DataFrame:
     """Per transaction, the copy that was modified last, then loaded last, then named last."""
-    newest = [F.desc_nulls_last(name) for name in VERSION]
-    return first_per_key(copies.where(f"{KEY} IS NOT NULL"), [KEY], newest)
+    return _newest(copies.where(f"{KEY} IS NOT NULL"), KEY)
 
 
-def with_keyless(current: DataFrame, copies: DataFrame) -> DataFrame:
-    """Add the records without a transaction key, each of which is quarantined on its own."""
-    return current.unionByName(copies.where(f"{KEY} IS NULL"))
+def current_and_keyless(copies: DataFrame) -> DataFrame:
+    """The current copies, and each file's distinct records without a key, for the quarantine."""
+    content = F.expr(f"if({KEY} IS NULL, _source_file || to_json(_source_values), NULL)")
+    return _newest(copies.withColumn("_content", content), KEY, "_content").drop("_content")
 
 
 def completed(current: DataFrame, spans: DataFrame) -> DataFrame:
@@ -125,7 +131,12 @@ def completed(current: DataFrame, spans: DataFrame) -> DataFrame:
 
 def staged_rows(current: DataFrame, spans: DataFrame) -> DataFrame:
     """The usable current copies, under the supplier that owned the contractor on the day."""
-    return completed(current.where(IS_USABLE), spans).drop("reasons", "_source_values")
+    return completed(current.where(IS_USABLE), spans).drop(*QUARANTINE_ONLY)
+
+
+def with_action_year(staged: DataFrame) -> DataFrame:
+    """Replace the reported ``fiscal_year`` by that of the action date."""
+    return staged.withColumn("fiscal_year", periods.fiscal_year("action_date"))
 
 
 def quarantined_rows(current: DataFrame) -> DataFrame:
@@ -134,22 +145,17 @@ def quarantined_rows(current: DataFrame) -> DataFrame:
     return current.where(f"NOT {IS_USABLE}").selectExpr(KEY, "reasons", *VERSION, *source)
 
 
-def newer_copies(copies: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Of some newly arrived copies, those that become current, as the struct ``after``.
+def newer_copies(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of the newest copies of a batch, those that become current, as the struct ``after``.
 
     ``before`` is the row of ``stored`` that each one displaces, or null for a new transaction.
     A copy that is already stored, or is older than the stored one, yields nothing, so that
     neither replays nor the order of arrival matter. The result is materialized.
     """
-    arrived = current_copies(copies)
-    if stored is None:
-        held = arrived.limit(0)
-    else:
-        arrived = materialize(arrived)
-        held = matching(stored, key_set(arrived, KEY))
-    paired = arrived.selectExpr(KEY, "struct(*) AS after").join(
-        held.selectExpr(KEY, "struct(*) AS before"), KEY, "left"
+    arrived = materialize(arrived)
+    held = matching(stored, key_set(arrived, KEY))
+    version = f"struct({', '.join(VERSION)})"
+    paired = arrived.selectExpr(KEY, "struct(*) AS after", f"{version} AS arrived").join(
+        held.selectExpr(KEY, "struct(*) AS before", f"{version} AS held"), KEY, "left"
     )
-    after, before = (", ".join(f"{side}.{name}" for name in VERSION) for side in ("after", "before"))
-    is_newer = f"before IS NULL OR struct({after}) > struct({before})"
-    return materialize(paired.where(is_newer).select("before", "after"))
+    return materialize(paired.where("held IS NULL OR arrived > held").select("before", "after"))

@@ -12,7 +12,7 @@ from spendwright.operators.trailing import MONTH, WINDOW_MONTHS
 def supplier_months(staged: DataFrame) -> DataFrame:
     """Totals per supplier, category group and month. Idle months get no row."""
     totals = staged.groupBy("supplier_name", "psc_group", F.expr(f"action_month AS {MONTH}")).agg(
-        money.total("obligation_amount").alias("net_obligation"),
+        money.net_obligation(),
         F.expr("count(DISTINCT award_key) AS contract_count"),
         F.expr("count_if(is_modification) AS modification_count"),
         money.total("obligation_amount", "is_not_competed").alias("not_competed_obligation"),

@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.operators.joins import key_set, matching
+from spendwright.operators.ranking import first_per_key
 from spendwright.session import materialize
 
 REMOVED = "_removed"
+EDIT_NUMBER = "_edit"
+
+
+def surviving(edits: DataFrame) -> DataFrame:
+    """The rows that some edits insert or update."""
+    return edits.where(f"NOT {REMOVED}").drop(REMOVED, EDIT_NUMBER)
+
+
+def apply_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table after its numbered edits. Of several edits to one key, the last holds."""
+    edited = surviving(first_per_key(edits, keys, [F.desc(EDIT_NUMBER)]))
+    return edited.unionByName(rows.join(edits.select(*keys), list(keys), "left_anti"))
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,10 +58,7 @@ def as_edits(changes: DataFrame) -> DataFrame:
 
 
 def adjusted_totals(
-    stored: DataFrame | None,
-    added: DataFrame,
-    withdrawn: DataFrame,
-    keys: Sequence[str],
+    stored: DataFrame, added: DataFrame, withdrawn: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Edits that add some totals to a table of additive totals and take others back.
 
@@ -60,8 +70,6 @@ def adjusted_totals(
     all_zero = F.expr(" AND ".join(f"{name} = 0" for name, _ in measures))
 
     negated = withdrawn.selectExpr(*keys, *[f"-{name} AS {name}" for name, _ in measures])
-    cells = added.unionByName(negated).groupBy(*keys).agg(*sums).where(~all_zero)
-    if stored is not None:
-        moves = materialize(cells)
-        cells = matching(stored, key_set(moves, *keys)).unionByName(moves).groupBy(*keys).agg(*sums)
+    moves = materialize(added.unionByName(negated).groupBy(*keys).agg(*sums).where(~all_zero))
+    cells = matching(stored, key_set(moves, *keys)).unionByName(moves).groupBy(*keys).agg(*sums)
     return cells.withColumn(REMOVED, all_zero)

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwright.session import materialize
 
-MAX_BROADCAST_KEYS = 1_000_000
+ALL = "(all)"
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -16,14 +17,29 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def key_set(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """The distinct ``keys`` of ``rows``, computed once, to pass to :func:`matching`.
+def also_under_all(rows: DataFrame, *columns: str) -> DataFrame:
+    """Repeat rows so that each text column shows once its own value and once ``(all)``."""
+    for name in columns:
+        rows = rows.withColumn(name, F.expr(f"explode(array({name}, '{ALL}'))"))
+    return rows
+
+
+def listing(spark: SparkSession, name: str, values: Iterable) -> DataFrame:
+    """One row per value. Stacked under rows before a grouping, it keeps empty groups listed."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
 
-    A set that is counted to be small is broadcast, which spares the large side its shuffle.
-    A larger one is left to an ordinary shuffle join.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow, materialized rows for broadcast if they are counted to be few.
+
+    That spares the other side of a join its shuffle. More rows are left to a shuffle join.
     """
-    distinct = materialize(rows.select(*keys).distinct())
-    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_KEYS else distinct
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def key_set(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """The distinct ``keys`` of ``rows``, computed once, to pass to :func:`matching`."""
+    return broadcast_if_small(materialize(rows.select(*keys).distinct()))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

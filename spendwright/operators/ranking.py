@@ -5,19 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
+
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same keys, led by their hash, for a large grouping or window that Spark has to sort.
+
+    Spark's sort settles most comparisons on the first eight bytes of the first key. Transaction
+    and award keys all begin alike, so without the hash it would compare whole rows instead.
+    """
+    return [F.expr(f"hash({', '.join(keys)})"), *keys]
+
+
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
     Spark runs a rank filter as a partial ``WindowGroupLimit`` below the shuffle: every map task
     passes on at most ``count`` rows of a key, so a hot key never arrives whole in one task.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {count}")
+    return rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {count:d}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the first in ``order``. Unlike ``max_by`` it lets unused columns be pruned."""
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
+    """Each key's first row in ``order``. Unlike ``max_by``, it lets unused columns be pruned."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")

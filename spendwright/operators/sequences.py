@@ -1,7 +1,7 @@
 """Lag and running totals over ordered sequences of any length.
 
 A plain window sends all rows of a key to one task. These operators first cut long sequences into
-segments at *markers*: rows picked by hash, as range partitioning picks its bounds. A key gets
+segments at *markers*: rows picked by hash, much as range partitioning picks its bounds. A key gets
 markers in proportion to its rows, so most keys get none and a hot key gets thousands. Windows then
 run per segment, and the little that must cross a cut is broadcast. Every row is kept, and the
 result is the same whichever rows are markers.
@@ -14,36 +14,43 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.session import materialize
+SEGMENT_ROWS = 20_000
+_SEARCH_DEPTH = 14
+MAX_MARKERS = 2**_SEARCH_DEPTH - 1
 
-SEGMENT_ROWS = 10_000
-_SEARCH_STEPS = [2**power for power in reversed(range(14))]
-MAX_MARKERS = sum(_SEARCH_STEPS)
 
-
-def _segmented(
+def _markers(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: str, segment_rows: int
 ) -> DataFrame:
-    """Add the key's sorted ``_markers`` and ``_segment``, the number of them before the row."""
-    placed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _place")
-    draw = F.expr(f"xxhash64({order[-1]})")
-    markers = (
-        placed.where(F.pmod(draw, F.lit(segment_rows)) == 0)
-        .orderBy(draw, *keys, "_place")
+    """Each key's markers in order. All keys together have no more than ``MAX_MARKERS``."""
+    marker = f"struct(struct({', '.join(order)}) AS place, {carried} AS carried) AS marker"
+    return (
+        rows.selectExpr(*keys, marker, f"xxhash64({order[-1]}) AS draw")
+        .where(f"pmod(draw, {segment_rows:d}) = 0")
+        .orderBy("draw", *keys)
         .limit(MAX_MARKERS)
         .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list(struct(_place, {carried} AS carried))) AS _markers"))
+        .agg(F.expr("sort_array(collect_list(marker)) AS _markers"))
     )
-    placed = placed.join(F.broadcast(markers), list(keys), "left").withColumn("_segment", F.lit(0))
-    # An unrolled binary search stays in generated code, which reads the markers without copying.
-    for step in _SEARCH_STEPS:
-        passed = f"get(_markers, _segment + {step - 1})._place < _place"
-        placed = placed.withColumn("_segment", F.expr(f"_segment + if({passed}, {step}, 0)"))
-    return placed
+
+
+def _segmented(rows: DataFrame, markers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the key's ``_markers`` and ``_segment``, the number of them that lie before the row."""
+    # Written out step by step, the binary search stays in generated code and copies no markers.
+    search, passed = [f"struct({', '.join(order)}) AS _place"], "0"
+    for power in reversed(range(_SEARCH_DEPTH)):
+        is_before = f"get(_markers, {passed} + {2**power - 1}).place < _place"
+        search.append(f"{passed} + if({is_before}, {2**power}, 0) AS _passed_{power}")
+        passed = f"_passed_{power}"
+    marked = rows.join(F.broadcast(markers), markers.columns[:-1], "left")
+    searched = marked.selectExpr("*", *search)
+    return searched.selectExpr(*rows.columns, "_markers", f"{passed} AS _segment")
 
 
 def _within_segment(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}, _segment ORDER BY {', '.join(order)}"
+    # As a struct, the segment is shuffled anew even if the rows are already partitioned by key.
+    segment = f"struct({', '.join(keys)}, _segment)"
+    return f"PARTITION BY hash({segment}), {segment} ORDER BY {', '.join(order)}"
 
 
 def with_previous(
@@ -58,12 +65,10 @@ def with_previous(
 
     A marker is the last row of its segment, so it is what precedes the next segment's first row.
     """
-    return (
-        _segmented(rows, keys, order, column, segment_rows)
-        .selectExpr("*", "get(_markers, _segment - 1).carried AS _carried")
-        .selectExpr("*", f"lag({column}, 1, _carried) OVER ({_within_segment(keys, order)}) {name}")
-        .drop("_place", "_markers", "_segment", "_carried")
-    )
+    segmented = _segmented(rows, _markers(rows, keys, order, column, segment_rows), order)
+    previous = f"lag({column}, 1, _carried) OVER ({_within_segment(keys, order)}) AS {name}"
+    carrying = segmented.selectExpr("*", "get(_markers, _segment - 1).carried AS _carried")
+    return carrying.selectExpr(*rows.columns, previous)
 
 
 def with_running_totals(
@@ -75,16 +80,18 @@ def with_running_totals(
 ) -> DataFrame:
     """For each ``name: expression``, add the sum over the key's rows up to and including this one.
 
-    The expressions must not be null. The running total of ``1`` is a row number.
+    The expressions must not be null. The running total of ``1`` is a row number. The input is
+    read three times, so pass one that is stored or materialized.
     """
-    segmented = _segmented(materialize(rows), keys, order, "0", segment_rows)
+    segmented = _segmented(rows, _markers(rows, keys, order, "0", segment_rows), order)
     across = f"PARTITION BY {', '.join(keys)} ORDER BY _segment"
-    # One row per marker, so no more than MAX_MARKERS.
+    earlier = [f"sum(_{name}) OVER ({across}) - _{name} AS _{name}" for name in totals]
+    # At most two rows per marker, which bounds the broadcast.
     brought_forward = (
-        segmented.where("_segment < size(_markers)")
-        .groupBy(*keys, F.expr("_segment + 1 AS _segment"))
+        segmented.where("_markers IS NOT NULL")
+        .groupBy(*keys, "_segment")
         .agg(*[F.expr(f"sum({value}) AS _{name}") for name, value in totals.items()])
-        .selectExpr(*keys, "_segment", *[f"sum(_{name}) OVER ({across}) _{name}" for name in totals])
+        .selectExpr(*keys, "_segment", *earlier)
     )
     so_far = f"{_within_segment(keys, order)} ROWS UNBOUNDED PRECEDING"
     running = [

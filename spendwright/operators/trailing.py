@@ -9,45 +9,79 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.operators.joins import key_set, matching
+from spendwright.operators.joins import matching
 
 WINDOW_MONTHS = 12
 MONTH = "month_start"
+SPAN = (MONTH, "months")
 IN_OWN_MONTH = "_age = 0"
 ACTIVE = "_active"
 
 
-def in_windows(monthly: DataFrame, direction: int = 1) -> DataFrame:
-    """Repeat each row under every month whose window holds it.
+def _repeated(rows: DataFrame, last_age: int | str) -> DataFrame:
+    aged = rows.selectExpr("*", f"explode(sequence(0, {last_age})) AS _age")
+    return aged.withColumn(MONTH, F.expr(f"add_months({MONTH}, _age)"))
 
-    With ``direction`` -1, repeat it under every month that its own window holds.
-    """
-    aged = monthly.selectExpr("*", f"explode(sequence(0, {WINDOW_MONTHS - 1})) AS _age")
-    return aged.withColumn(MONTH, F.expr(f"add_months({MONTH}, {direction} * _age)"))
+
+def in_windows(monthly: DataFrame) -> DataFrame:
+    """Repeat each row under every month whose window holds it."""
+    return _repeated(monthly, WINDOW_MONTHS - 1)
+
+
+def window_months(windows: DataFrame) -> DataFrame:
+    """Repeat each row under every month that its own window holds."""
+    return _repeated(windows, 1 - WINDOW_MONTHS)
 
 
-def trailing(
-    monthly: DataFrame,
-    keys: Sequence[str],
-    *aggregates: Column,
-    only: DataFrame | None = None,
-    partition_by: Sequence[str] | None = None,
-) -> DataFrame:
+def trailing(monthly: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate each key's windows: one row per key and month whose window holds a row of it.
 
     ``monthly`` should be totalled per key and month already. It is shuffled before it is
-    repeated, by ``partition_by`` (some of the keys) or else by all keys, so the twelvefold copy
-    never crosses the network. Aggregates can filter on ``IN_OWN_MONTH``, and the added column
-    ``ACTIVE`` tells whether the month itself had a row. ``only`` is a key set of the windows to
-    compute; rows that feed none of them are dropped before the shuffle.
+    repeated, so the twelvefold copy never crosses the network. Aggregates can filter on
+    ``IN_OWN_MONTH``, and the added column ``ACTIVE`` tells whether the month itself had a row.
     """
-    if only is not None:
-        monthly = matching(monthly, key_set(in_windows(only, -1), *only.columns))
-    repeated = in_windows(monthly.repartition(*(partition_by or keys)))
-    if only is not None:
-        repeated = matching(repeated, only)
     active = F.expr(f"bool_or({IN_OWN_MONTH}) AS {ACTIVE}")
-    return repeated.groupBy(*keys, MONTH).agg(*aggregates, active)
+    return in_windows(monthly.repartition(*keys)).groupBy(*keys, MONTH).agg(*aggregates, active)
+
+
+def trailing_spans(monthly: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Each key's window sums of ``amount`` as spans: a ``net`` that holds for some ``months``.
+
+    A window's sum changes only when a month enters or leaves it, so a running total over those two
+    events gives all windows from two rows a month instead of twelve. Use it where keys are many,
+    and drop the keys or keep only the leaders before :func:`each_month` spells the spans out.
+    """
+    events = f"""
+        inline(array(
+            struct({MONTH}, {amount}, 1),
+            struct(add_months({MONTH}, {WINDOW_MONTHS}) AS {MONTH}, -{amount} AS {amount}, -1)))
+        AS (_month, _amount, _rows)"""
+    listed = ", ".join(keys)
+    timeline = f"PARTITION BY _hash, {listed} ORDER BY _month"
+    return (
+        monthly.selectExpr(*keys, MONTH, amount, f"hash({listed}) AS _hash")
+        .repartition("_hash")
+        .selectExpr("_hash", *keys, events)
+        .selectExpr(
+            *keys,
+            f"_month AS {MONTH}",
+            f"lead(_month) OVER ({timeline}) AS _next",
+            f"sum(_amount) OVER ({timeline} ROWS UNBOUNDED PRECEDING) AS net",
+            f"sum(_rows) OVER ({timeline} ROWS UNBOUNDED PRECEDING) AS _held",
+        )
+        .where(f"_next > {MONTH} AND _held > 0")
+        .selectExpr(
+            *keys,
+            MONTH,
+            f"12 * (year(_next) - year({MONTH})) + month(_next) - month({MONTH}) AS months",
+            "net",
+        )
+    )
+
+
+def each_month(spans: DataFrame) -> DataFrame:
+    """One row per month of each span."""
+    return _repeated(spans, "months - 1")
 
 
 def drop_idle_months(windows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building and storing staging, the star schema and the marts."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,33 +10,36 @@ from spendwright.functions import money
 from spendwright.models import staging
 from spendwright.models.dimensions import DIMENSION_KEYS
 from spendwright.operators.joins import stack
+from spendwright.plans.ingest import RAW
 from spendwright.quality import checks, data_tests
 from spendwright.session import concurrently
-from spendwright.sources.csv_export import CsvExport
-from spendwright.sources.store import WHOLE, Change, Store, Table, schema_of
+from spendwright.sources.csv_tables import CsvExport
+from spendwright.sources.store import Change, Store, Table, schema_of
 from spendwright.warehouse import Warehouse
 
 STAGED = "stage_transactions"
 QUARANTINE = "quarantine"
 FACT = "fact_transactions"
 ACTIVITY = "monthly_activity"
+METRICS = "category_monthly_metrics"
+BEHAVIOR = "category_monthly_behavior"
+SCORES = "category_risk_scores"
+
+LAYERS = {
+    STAGED: "staging",
+    **dict.fromkeys([*DIMENSION_KEYS, FACT, "fact_price_index"], "warehouse"),
+    ACTIVITY: "summaries",
+    **dict.fromkeys([METRICS, BEHAVIOR, SCORES], "marts"),
+    **dict.fromkeys(["supplier_monthly_metrics", "contract_risk_summary"], "marts"),
+}
+
+# Staging and prices come first. Two independent chains of steps then build on them.
+_FOUNDATION = (STAGED, "fact_price_index")
+_CATEGORY_STEPS = ((FACT,), (ACTIVITY,), (METRICS, BEHAVIOR), (SCORES,))
+_SUPPLIER_STEPS = ((*DIMENSION_KEYS, "supplier_monthly_metrics"), ("contract_risk_summary",))
 
-# The note that holds the latest load time, in microseconds, of the raw rows that staging has seen.
-STAGED_THROUGH = "staged_through"
-
-# The tables with their layers. Those of one step depend only on earlier steps.
-_STEPS = (
-    {STAGED: "staging", "fact_price_index": "warehouse"},
-    {
-        FACT: "warehouse",
-        **dict.fromkeys(DIMENSION_KEYS, "warehouse"),
-        "supplier_monthly_metrics": "marts",
-    },
-    {ACTIVITY: "summaries", "contract_risk_summary": "marts"},
-    {"category_monthly_metrics": "marts", "category_monthly_behavior": "marts"},
-    {"category_risk_scores": "marts"},
-)
-LAYERS = {name: layer for step in _STEPS for name, layer in step.items()}
+# The note that tells how far loading had got when staging last saw the raw table.
+STAGED_FROM = "staged_from"
 
 # The amounts that add up to the staged total, in the tables that have one.
 _CODE_LEVEL_SPEND = "if(category_level = 'psc', month_obligation, NULL)"
@@ -46,43 +49,53 @@ CONTROL_AMOUNTS = {
     "dim_contract": "net_obligation",
     "supplier_monthly_metrics": "net_obligation",
     "contract_risk_summary": "net_obligation",
-    "category_monthly_metrics": _CODE_LEVEL_SPEND,
-    "category_risk_scores": _CODE_LEVEL_SPEND,
+    METRICS: _CODE_LEVEL_SPEND,
+    SCORES: _CODE_LEVEL_SPEND,
 }
 
 logger = logging.getLogger(__name__)
 
 
+def loading_progress(change: Change, raw: DataFrame) -> dict:
+    """The raw table's latest load time in microseconds, and the folders of its loaded files."""
+    return {
+        "loaded_through": raw.selectExpr("unix_micros(max(_loaded_at))").first()[0],
+        "source_files": change.entries[RAW].source_files if RAW in change else {},
+    }
+
+
 def _write_staging(change: Change, warehouse: Warehouse) -> None:
     """Write the staged and the quarantined copies from a single shuffle of the raw table."""
-    current = staging.with_keyless(warehouse["current_copies"], warehouse["typed_copies"])
+    current = staging.current_and_keyless(warehouse["typed_copies"])
     copies = staging.completed(current, warehouse["ownership_spans"])
-    folders = change.write_split("staging", STAGED, copies, f"string({staging.IS_USABLE})")
-    usable, unusable = ([folders[side]] if side in folders else [] for side in ("true", "false"))
-    staged_schema = schema_of(copies.drop("reasons", "_source_values"))
-    change.define(STAGED, Table("staging", staged_schema, {WHOLE: usable}))
-    set_aside = staging.quarantined_rows(change.scan(unusable, schema_of(copies)))
-    change.replace("staging", QUARANTINE, set_aside)
-    change.note(STAGED_THROUGH, latest_load_time(warehouse["contract_transactions"]))
+    run = change.write("staging", STAGED, copies.selectExpr("*", f"{staging.IS_USABLE} ok"), "ok")
 
+    def folders(part: str) -> list[str]:
+        return [f"{run}/{part}"] if change.files.exists(f"{run}/{part}") else []
 
-def latest_load_time(raw: DataFrame) -> int | None:
-    """The latest ``_loaded_at`` in microseconds, or None without rows."""
-    return raw.selectExpr("unix_micros(max(_loaded_at))").first()[0]
+    staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY))
+    change.define(STAGED, Table("staging", staged_schema, folders("ok=true")))
+    unusable = change.read(folders("ok=false"), schema_of(copies))
+    change.replace("staging", QUARANTINE, staging.quarantined_rows(unusable))
+    change.note(STAGED_FROM, loading_progress(change, warehouse[RAW]))
 
 
 def write_tables(change: Change, inputs: Warehouse, names: Collection[str]) -> None:
     """Rebuild the named tables, each from the stored tables before it, side by side if they can."""
     warehouse = inputs.over(change)
 
-    def write(name: str) -> None:
+    def write_table(name: str) -> None:
         if name == STAGED:
             _write_staging(change, warehouse)
         else:
             change.replace(LAYERS[name], name, warehouse.derive(name))
 
-    for step in _STEPS:
-        concurrently(change.spark, write, [name for name in step if name in names])
+    def write_steps(steps: Sequence[Sequence[str]]) -> None:
+        for step in steps:
+            concurrently(change.spark, write_table, [name for name in step if name in names])
+
+    write_steps([_FOUNDATION])
+    concurrently(change.spark, write_steps, [_CATEGORY_STEPS, _SUPPLIER_STEPS])
 
 
 def build_tables(store: Store, inputs: Warehouse, names: Collection[str]) -> Warehouse:
@@ -99,10 +112,10 @@ def stage(store: Store, inputs: Warehouse) -> Warehouse:
     """
     with store.change() as change:
         write_tables(change, inputs, [STAGED])
-        repeated = change[STAGED].groupBy(staging.KEY).count().where("count > 1").first()
+        repeated = change[STAGED].groupBy(staging.KEY).count().where("count > 1").count()
         if repeated:
-            raise ValueError(f"transaction {repeated[staging.KEY]} was staged more than once")
-        overlaps = checks.overlapping_rules(inputs["supplier_ownership"])
+            raise ValueError(f"{repeated} transactions were staged more than once")
+        overlaps = checks.overlapping_rules(inputs.over(change)["supplier_ownership"])
         change.replace("quality", "ownership_overlaps", overlaps)
     return inputs.over(store)
 
@@ -128,20 +141,31 @@ def build_warehouse(store: Store, inputs: Warehouse) -> Warehouse:
 
 def table_figures(tables: Store | CsvExport, amounts: Mapping[str, str | None]) -> DataFrame:
     """Read tables back from storage: their rows, the sum of the given amount, and their bytes."""
-    no_total = F.lit(None).cast(money.TOTAL_TYPE)
-    return stack(
-        tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
-            (money.total_or_zero(amount) if amount else no_total).alias("net_obligation"),
-            F.expr(f"{tables.stored_bytes(name)}L AS stored_bytes"),
+    stored = [
+        tables[name].selectExpr(
+            f"'{name}' AS table_name",
+            "1L AS row_count",
+            f"CAST({amount or 'NULL'} AS {money.TOTAL_TYPE}) AS amount",
+            "0L AS bytes",
         )
         for name, amount in amounts.items()
+    ]
+    # One more row per table brings in its size, and keeps the table listed if it is empty.
+    sizes = ", ".join(
+        f"('{name}', 0L, {0 if amount else 'NULL'}, {tables.stored_bytes(name)}L)"
+        for name, amount in amounts.items()
+    )
+    listed = tables.spark.sql(f"VALUES {sizes} AS sizes(table_name, row_count, amount, bytes)")
+    by_table = stack([*stored, listed]).groupBy("table_name")
+    return by_table.agg(
+        F.expr("sum(row_count) AS row_count"),
+        money.total("amount").alias("net_obligation"),
+        F.expr("sum(bytes) AS stored_bytes"),
     )
 
 
 def stored_figures(store: Store, names: Collection[str]) -> DataFrame:
     """The layer, rows, control total and bytes of stored tables."""
-    layers = ", ".join(f"'{name}', '{store.tables[name].layer}'" for name in names)
+    layers = ", ".join(f"'{name}', '{store.entries[name].layer}'" for name in names)
     figures = table_figures(store, {name: CONTROL_AMOUNTS.get(name) for name in names})
     return figures.selectExpr(f"map({layers})[table_name] AS layer", "*")

@@ -6,7 +6,7 @@ from spendwright.models.risk import SCORE_COLUMNS
 from spendwright.plans.build import STAGED, stored_figures, table_figures
 from spendwright.quality import summaries
 from spendwright.reports.tables import ReportTables
-from spendwright.sources.csv_export import CsvExport, export_csv
+from spendwright.sources.csv_tables import CsvExport, export_csv
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 

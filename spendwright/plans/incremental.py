@@ -3,47 +3,48 @@
 A change travels down a chain, and each link narrows the work for the next: changed transactions
 name the awards whose fact rows are recomputed, changed fact rows adjust the monthly activity, and
 changed activity names the trailing windows to recompute. Only rows that differ are written.
-
-A merge sees raw rows that were added. If a reloaded file has lost rows, run a full build.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money, periods
 from spendwright.models import category_marts, dimensions, facts, ownership, staging
-from spendwright.models.category_marts import ACTIVITY_KEYS, CATEGORY_MONTH
+from spendwright.models.category_marts import ACTIVITY_KEYS, CATEGORY_MONTH, at_both_levels
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
 from spendwright.operators.joins import key_set, matching, stack
-from spendwright.operators.trailing import MONTH, in_report_months, in_windows
+from spendwright.operators.trailing import MONTH, in_report_months, in_windows, window_months
 from spendwright.plans import build
-from spendwright.plans.build import ACTIVITY, FACT, LAYERS, QUARANTINE, STAGED, STAGED_THROUGH
+from spendwright.plans.build import ACTIVITY, FACT, LAYERS, QUARANTINE, STAGED, STAGED_FROM
+from spendwright.plans.ingest import RAW
 from spendwright.session import concurrently, materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change, Store
 from spendwright.warehouse import Warehouse
 
-_WINDOWED_MARTS = {
-    "category_monthly_metrics": category_marts.metrics,
-    "category_monthly_behavior": category_marts.behavior,
-}
+_WINDOWED_MARTS = {build.METRICS: category_marts.metrics, build.BEHAVIOR: category_marts.behavior}
 
 
 def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
-    """Merge the raw rows loaded since the last build or merge. False if there were none."""
+    """Merge what was loaded, reloaded or dropped since staging last ran. False if nothing was."""
+    if STAGED_FROM not in store.notes:
+        raise ValueError(f"{store.root} has not been built yet, so there is nothing to merge into")
     with store.change() as change:
         warehouse = inputs.over(change)
-        raw, since = warehouse["contract_transactions"], change.notes[STAGED_THROUGH]
-        new_rows = raw if since is None else raw.where(f"_loaded_at > timestamp_micros({since})")
-        newest = build.latest_load_time(new_rows)
-        if newest is None:
+        merged, loaded = change.notes[STAGED_FROM], build.loading_progress(change, warehouse[RAW])
+        if loaded == merged:
             return False
-        copies = staging.typed_copies(new_rows, inputs.settings.scope)
-        _follow_staging(change, inputs, _merge_copies(change, copies, warehouse["ownership_spans"]))
-        change.note(STAGED_THROUGH, newest)
+        reloaded = [
+            name
+            for name, folders in loaded["source_files"].items()
+            if folders != merged["source_files"].get(name)
+        ]
+        touched = _merge_staging(change, warehouse, merged["loaded_through"], reloaded)
+        _follow_staging(change, inputs, touched)
+        change.note(STAGED_FROM, loaded)
     return True
 
 
@@ -65,31 +66,42 @@ def restate_ownership(store: Store, inputs: Warehouse, rules: DataFrame) -> Data
     ).agg(
         F.expr("count(*) AS transactions"),
         F.expr("count(DISTINCT award_key) AS awards"),
-        money.total("obligation_amount").alias("net_obligation"),
+        money.net_obligation(),
     )
 
 
-def _merge_copies(change: Change, copies: DataFrame, spans: DataFrame) -> DataFrame:
+def _merge_staging(
+    change: Change, warehouse: Warehouse, since: int | None, reloaded: Collection[str]
+) -> DataFrame:
     """Put newer copies into staging or quarantine. Returns the awards that they enter or leave."""
-    known = stack(
-        [change[STAGED].select(KEY, *VERSION, "award_key"), change[QUARANTINE].select(KEY, *VERSION)]
-    )
-    newer = staging.newer_copies(copies, known)
+    raw, staged, quarantine = warehouse[RAW], change[STAGED], change[QUARANTINE]
+    known = stack([staged.select(KEY, *VERSION, "award_key"), quarantine.select(KEY, *VERSION)])
+    is_reloaded = F.col("_source_file").isin(list(reloaded))
+    is_later = F.expr("true" if since is None else f"_loaded_at > timestamp_micros({since:d})")
+    arrived = raw.where(is_reloaded | is_later)
+    if reloaded:
+        # A transaction whose current copy went with its file falls back on its other copies.
+        orphans = key_set(known.where(is_reloaded), F.col(KEY).alias(staging.RAW_KEY))
+        arrived = stack([arrived, matching(raw.where(~is_reloaded & ~is_later), orphans)])
+
+    copies = staging.typed_copies(arrived, warehouse.settings.scope)
+    newer = staging.newer_copies(staging.current_and_keyless(copies), known.where(~is_reloaded))
     current = state(newer, "after")
-    staged = staging.completed(current, spans).withColumn(REMOVED, F.expr(f"NOT {IS_USABLE}"))
-    set_aside = staging.quarantined_rows(current).withColumn(REMOVED, F.lit(False))
-    # A staged row always has an award, so a known copy without one was in quarantine.
-    released = newer.where(f"before IS NOT NULL AND before.award_key IS NULL AND after.{IS_USABLE}")
-    edits = {
-        STAGED: staged.drop("reasons", "_source_values"),
-        QUARANTINE: stack([set_aside, released.selectExpr(f"after.{KEY}", f"true AS {REMOVED}")]),
-    }
-    concurrently(change.spark, lambda name: change.merge("staging", name, edits[name], [KEY]), edits)
-
-    keyless = copies.where(f"{KEY} IS NULL")
-    if not keyless.isEmpty():
-        change.append("staging", QUARANTINE, staging.quarantined_rows(keyless))
-    return newer.selectExpr("explode(array(before.award_key, after.award_key)) AS award_key")
+    dropped = staged.where(is_reloaded).join(current, KEY, "left_anti")
+
+    def update(name: str) -> None:
+        if name == QUARANTINE:
+            kept = quarantine.where(~is_reloaded).join(current, KEY, "left_anti")
+            change.replace("staging", name, stack([kept, staging.quarantined_rows(current)]))
+            return
+        rows = staging.completed(current.where(f"{KEY} IS NOT NULL"), warehouse["ownership_spans"])
+        edits = rows.withColumn(REMOVED, ~F.expr(IS_USABLE)).drop(*staging.QUARANTINE_ONLY)
+        removals = dropped.withColumn(REMOVED, F.lit(True))
+        change.merge("staging", name, stack([edits, removals]), [KEY])
+
+    concurrently(change.spark, update, [STAGED, QUARANTINE])
+    awards = newer.selectExpr("explode(array(before.award_key, after.award_key)) AS award_key")
+    return stack([awards, staged.where(is_reloaded).select("award_key")])
 
 
 def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> None:
@@ -123,6 +135,11 @@ def _replace_rows(
     return changes
 
 
+def _windows_holding(activity: DataFrame) -> DataFrame:
+    months = at_both_levels(activity).select(*CATEGORY_MONTH).distinct()
+    return in_windows(months).select(*CATEGORY_MONTH)
+
+
 def _refresh_windows(change: Change, fact_changes: DataFrame, thresholds: Thresholds) -> None:
     """Adjust the monthly activity, and recompute the windows that hold an adjusted cell."""
     before = change[ACTIVITY]
@@ -134,19 +151,18 @@ def _refresh_windows(change: Change, fact_changes: DataFrame, thresholds: Thresh
     change.merge(LAYERS[ACTIVITY], ACTIVITY, adjusted, ACTIVITY_KEYS)
     activity = change[ACTIVITY]
 
-    def windows_holding(cells: DataFrame) -> DataFrame:
-        months = category_marts.at_both_levels(cells).select(*CATEGORY_MONTH).distinct()
-        return in_windows(months).select(*CATEGORY_MONTH)
-
     # A month that gains its first action or loses its last gains or loses rows in all categories.
     sides = stack([before.selectExpr(MONTH, "0 AS side"), activity.selectExpr(MONTH, "1 AS side")])
-    one_sided = sides.groupBy(MONTH).agg(F.expr("min(side) = max(side) AS flips")).where("flips")
-    flipped = in_report_months(windows_holding(activity), one_sided)
-    affected = key_set(stack([windows_holding(adjusted), flipped]), *CATEGORY_MONTH)
-    reported = key_set(in_report_months(affected, activity), *CATEGORY_MONTH)
+    months = materialize(
+        sides.groupBy(MONTH).agg(F.expr("min(side) = 0 AS had"), F.expr("max(side) = 1 AS has"))
+    )
+    flipped = in_report_months(_windows_holding(activity), months.where("had != has"))
+    affected = key_set(stack([_windows_holding(adjusted), flipped]), *CATEGORY_MONTH)
+    feeding = key_set(window_months(affected), *CATEGORY_MONTH)
+    cells = materialize(matching(at_both_levels(activity), feeding))
 
     def refresh(name: str) -> None:
-        rows = _WINDOWED_MARTS[name](activity, reported)
+        rows = _WINDOWED_MARTS[name](cells, in_report_months(affected, months.where("has")))
         _replace_rows(change, name, affected, rows, CATEGORY_MONTH)
 
     concurrently(change.spark, refresh, [name for name in _WINDOWED_MARTS if name in change])

@@ -1,141 +1,112 @@
-"""Loading archives and prices into the raw layer.
+"""Loading archives, prices and lookups into a store.
 
-The raw table has one partition per source file, so reloading a file swaps that partition and
-neither reads nor rewrites any other.
+Each source file's records go to a folder of their own, so reloading a file swaps that folder and
+neither reads nor rewrites any other rows of the raw table.
 """
 
-from __future__ import annotations
-
 import logging
-import re
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendwright.functions import money, parsing
-from spendwright.operators.joins import stack
+from spendwright.operators.joins import listing, matching, stack
 from spendwright.operators.ranking import first_per_key
-from spendwright.quality.loads import fiscal_years
 from spendwright.session import concurrently, materialize
 from spendwright.settings import Scope
 from spendwright.sources import archives, prices
-from spendwright.sources.schemas import LOOKUP_SCHEMAS, RAW_SCHEMA
-from spendwright.sources.store import Change, Store, Table
+from spendwright.sources.csv_tables import read_lookups
+from spendwright.sources.filesystem import FileSystem
+from spendwright.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMA
+from spendwright.sources.store import Change, Store, Table, schema_of
 
 RAW = "contract_transactions"
 LOG = "load_log"
 PRICES = "price_index"
 
 DELIVERY = ("file_name", "fetched_at")
+FIGURES = ("rows_read", "rows_loaded", "net_obligation_loaded")
 LOG_KEYS = ("source_file", "loaded_at")
 
 logger = logging.getLogger(__name__)
 
 
-def delivery_id(file_name: str = "file_name", fetched_at: str = "fetched_at") -> str:
-    """The SQL expression that names a delivery in one text."""
-    return f"concat(unix_micros({fetched_at}), '-', {file_name})"
-
-
-def import_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Take over existing raw tables, load logs or lookups, replacing any of the same name."""
+def adopt_tables(store: Store, paths: Mapping[str, str]) -> None:
+    """Take over existing Parquet input tables where they lie. They are never copied or changed."""
+    with store.change() as change:
+        for name, path in paths.items():
+            schema = INPUT_SCHEMAS[name].replace("decimal(18,2)", money.TOTAL_TYPE)
+            change.define(name, Table("raw", schema, [FileSystem(store.spark, path).uri]))
 
-    def take_over(name: str) -> None:
-        rows = tables[name]
-        if name == RAW:
-            folders = change.write_split("raw", RAW, rows, "_source_file")
-            partitions = {file_name: [folder] for file_name, folder in folders.items()}
-            change.define(RAW, Table("raw", RAW_SCHEMA, partitions))
-            return
-        if name == LOG:
-            rows = rows.withColumn("net_obligation_loaded", money.or_zero("net_obligation_loaded"))
-        change.replace("lookups" if name in LOOKUP_SCHEMAS else "raw", name, rows)
 
+def load_lookups(store: Store, folder: str) -> None:
+    """Replace the ownership rules, group names and price series map by a folder's CSV files."""
+    lookups = read_lookups(store.spark, folder)
     with store.change() as change:
-        concurrently(store.spark, take_over, tables)
+        concurrently(store.spark, lambda item: change.replace("lookups", *item), lookups.items())
 
 
-@dataclass(frozen=True)
-class Landing:
-    """Unpacked volumes that are written but not yet part of the raw table.
+def _delivery_id(file_name: str = "file_name", fetched_at: str = "fetched_at") -> Column:
+    return F.expr(f"md5(concat(unix_micros({fetched_at}), '/', {file_name}))")
 
-    ``deliveries`` has each delivery's figures and ``error``. ``folders`` holds its in-scope
-    records, if it has any, by :func:`delivery_id`.
-    """
-
-    deliveries: DataFrame
-    folders: Mapping[str, str]
 
+def land(change: Change, volumes: DataFrame, scope: Scope) -> DataFrame:
+    """Unzip, check, filter and write volumes in one pass, without adding them to any table.
 
-def land(change: Change, volumes: DataFrame, scope: Scope) -> Landing:
-    """Unzip, check, filter and write volumes in a single pass over their content."""
-    kept = archives.unpack(volumes).where(
-        F.expr(archives.IS_RECEIPT) | archives.record_in_scope(scope)
-    )
-    destination = f"if({archives.IS_RECEIPT}, 'receipts', {delivery_id('_source_file', '_loaded_at')})"
-    folders = change.write_split("raw", RAW, kept, destination)
-    written = change.scan(folders.values(), f"{RAW_SCHEMA}, _rows_read bigint, _error string")
-    deliveries = (
-        written.withColumn("amount", parsing.amount("federal_action_obligation"))
+    Returns each delivery's ``FIGURES``, its ``error`` and the ``folders`` that hold its records.
+    """
+    records = archives.unpack(volumes, scope=scope)
+    is_receipt = F.expr(archives.IS_RECEIPT)
+    part = F.when(is_receipt, "receipts").otherwise(_delivery_id("_source_file", "_loaded_at"))
+    run = change.write("raw", RAW, records.withColumn("delivery", part), split_by="delivery")
+    folder = F.concat(F.lit(f"{run}/delivery="), _delivery_id())
+    return (
+        change.read([run], schema_of(records))
+        .withColumn("amount", parsing.amount("federal_action_obligation"))
         .groupBy(F.expr("_source_file AS file_name"), F.expr("_loaded_at AS fetched_at"))
         .agg(
             F.expr("sum(_rows_read) AS rows_read"),
-            F.expr(f"count_if(NOT ({archives.IS_RECEIPT})) AS rows_loaded"),
+            F.count_if(~is_receipt).alias("rows_loaded"),
             money.total_or_zero("amount").alias("net_obligation_loaded"),
             F.expr("min(_error) AS error"),
         )
+        .withColumn("folders", F.array_compact(F.array(F.when(F.expr("rows_loaded > 0"), folder))))
     )
-    folders.pop("receipts", None)
-    return Landing(materialize(deliveries), folders)
 
 
-def held_deliveries(deliveries: DataFrame) -> dict[str, str]:
-    """The delivery that the raw table should hold for each file name, one entry per partition."""
-    held = archives.latest_accepted(deliveries).selectExpr("file_name", delivery_id())
-    return dict(held.collect())
+def held_folders(deliveries: DataFrame) -> dict[str, list[str]]:
+    """For the manifest: the folders of each file name's latest accepted delivery."""
+    return dict(archives.latest_accepted(deliveries).select("file_name", "folders").collect())
 
 
 def log_entries(deliveries: DataFrame) -> DataFrame:
     """Deliveries in the form of the load log, followed by their ``error``."""
-    return deliveries.selectExpr(
-        "file_name AS source_file",
-        "rows_read",
-        "rows_loaded",
-        "net_obligation_loaded",
-        "fetched_at AS loaded_at",
-        "error",
-    )
-
-
-def _other_editions(stored_names: Collection[str], new_names: Collection[str]) -> list[str]:
-    """The stored yearly files of the same fiscal year and agency as some new file."""
+    columns = "file_name AS source_file", *FIGURES, "fetched_at AS loaded_at", "error"
+    return deliveries.selectExpr(*columns)
 
-    def year_and_agency(name: str) -> tuple[str, ...] | None:
-        found = re.fullmatch(archives.YEARLY_FILE, name)
-        return found and found.groups()
 
-    replaced = set(map(year_and_agency, new_names)) - {None}
-    return [name for name in stored_names if year_and_agency(name) in replaced]
+def _stored_editions(raw: DataFrame, deliveries: DataFrame) -> list[str]:
+    """The names of stored yearly files that have the year and agency of an accepted delivery."""
+    names = raw.selectExpr("_source_file AS file_name").where("file_name LIKE 'FY%'").distinct()
+    accepted = archives.yearly_files(deliveries.where("error IS NULL"), "file_name")
+    stored = matching(archives.yearly_files(names, "file_name"), accepted.select(*archives.SERIES))
+    return [row.file_name for row in stored.collect()]
 
 
 def _load(change: Change, volumes: DataFrame, scope: Scope, drop_other_editions: bool) -> DataFrame:
-    landing = land(change, volumes, scope)
-    partitions = {
-        file_name: [landing.folders[delivery]] if delivery in landing.folders else []
-        for file_name, delivery in held_deliveries(landing.deliveries).items()
-    }
+    deliveries = materialize(land(change, volumes, scope))
+    files = held_folders(deliveries)
     if drop_other_editions and RAW in change:
-        outdated = _other_editions(change.tables[RAW].partitions, partitions)
-        partitions = {**{name: [] for name in outdated}, **partitions}
-    change.replace_partitions(RAW, Table("raw", RAW_SCHEMA, partitions))
+        files = {name: [] for name in _stored_editions(change[RAW], deliveries)} | files
+    change.replace_source_files(RAW, Table("raw", RAW_SCHEMA, source_files=files))
 
-    entries = log_entries(landing.deliveries).where("error IS NULL").drop("error")
+    entries = log_entries(deliveries).where("error IS NULL").drop("error")
     if LOG in change:
         entries = entries.join(change[LOG], entries.columns, "left_anti")
     change.append("raw", LOG, entries)
-    return landing.deliveries
+    return deliveries
 
 
 def load_deliveries(
@@ -148,36 +119,35 @@ def load_deliveries(
     """
     with store.change() as change:
         deliveries = _load(change, volumes, scope, drop_other_editions)
-    figures = ("rows_read", "rows_loaded", "net_obligation_loaded")
     return deliveries.selectExpr(
         *DELIVERY,
         "if(error IS NULL, 'loaded', 'rejected') AS status",
-        *[f"if(error IS NULL, {name}, NULL) AS {name}" for name in figures],
+        *[f"if(error IS NULL, {name}, NULL) AS {name}" for name in FIGURES],
         "error",
     )
 
 
 def _newest_yearly(
-    volumes: DataFrame, first_year: int, last_year: int, agencies: Collection[str] | None
+    volumes: DataFrame, first_year: int, last_year: int, agencies: Collection[str] | None = None
 ) -> DataFrame:
-    """The delivery to load per year and agency, found without reading any content."""
+    """The one delivery to load per year and agency, found without reading any content."""
     chosen = archives.newest_editions(volumes.select(*DELIVERY), *DELIVERY, first_year, last_year)
     if agencies is not None:
         chosen = chosen.where(F.col("agency_code").isin(list(agencies)))
-    return chosen.selectExpr("fiscal_year", *DELIVERY, f"{delivery_id()} AS delivery")
+    return chosen.select("fiscal_year", *DELIVERY, _delivery_id().alias("delivery"))
 
 
-def _volumes_of(volumes: DataFrame, chosen: Collection) -> DataFrame:
+def _volumes_of(volumes: DataFrame, chosen: Collection[Row]) -> DataFrame:
     # The filter on the plain name is the one that reaches the scan and skips other files' content.
     named = volumes.where(F.col("file_name").isin([row.file_name for row in chosen]))
-    return named.where(F.expr(delivery_id()).isin([row.delivery for row in chosen]))
+    return named.where(_delivery_id().isin([row.delivery for row in chosen]))
 
 
 def reload_fiscal_year(
     store: Store, volumes: DataFrame, fiscal_year: int, scope: Scope = Scope()
 ) -> DataFrame:
     """Replace all editions of a year's yearly files by each agency's newest, if it is accepted."""
-    chosen = _newest_yearly(volumes, fiscal_year, fiscal_year, None).collect()
+    chosen = _newest_yearly(volumes, fiscal_year, fiscal_year).collect()
     return load_deliveries(store, _volumes_of(volumes, chosen), scope, drop_other_editions=True)
 
 
@@ -195,24 +165,24 @@ def backfill(
     came from. After a stop, only the years without a matching note are loaded again.
     """
     chosen = materialize(_newest_yearly(volumes, first_year, last_year, agencies))
-    by_year: dict[int, list] = {}
-    for row in chosen.collect():
-        by_year.setdefault(row.fiscal_year, []).append(row)
+    in_order = sorted(chosen.collect())
+    by_year = {year: list(rows) for year, rows in groupby(in_order, lambda row: row.fiscal_year)}
 
     def load_year(year: int) -> None:
-        note, deliveries = f"backfilled/{year}", sorted(row.delivery for row in by_year[year])
+        note, deliveries = f"backfilled/{year}", [row.delivery for row in by_year[year]]
         if store.notes.get(note) != deliveries:
             with store.change() as change:
                 _load(change, _volumes_of(volumes, by_year[year]), scope, drop_other_editions=True)
                 change.note(note, deliveries)
 
-    concurrently(store.spark, load_year, sorted(by_year))
+    concurrently(store.spark, load_year, by_year)
     if LOG not in store:
         load_deliveries(store, volumes.limit(0), scope)
 
     entries = first_per_key(store[LOG], LOG_KEYS, [F.desc("rows_read")])
-    logged = chosen.join(entries, F.expr("file_name = source_file AND fetched_at = loaded_at"), "left")
-    years = stack([logged, fiscal_years(store.spark, first_year, last_year)])
+    is_logged = F.expr("file_name = source_file AND fetched_at = loaded_at")
+    every_year = listing(store.spark, "fiscal_year", range(first_year, last_year + 1))
+    years = stack([chosen.join(entries, is_logged, "left"), every_year])
     return years.groupBy("fiscal_year").agg(
         F.expr("count(source_file) AS files_loaded"),
         F.expr("count(file_name) - count(source_file) AS files_rejected"),
@@ -242,7 +212,7 @@ def load_prices(store: Store, downloads: DataFrame) -> bool:
         logger.warning("The newest price run was refused: %s", newest_error)
     if newest_sound is None:
         return False
-    run = downloads.where(f"fetched_at = timestamp_micros({newest_sound})")
+    run = downloads.where(f"fetched_at = timestamp_micros({newest_sound:d})")
     with store.change() as change:
         change.replace("raw", PRICES, prices.observations(run))
     return True

@@ -14,19 +14,21 @@ from spendwright.models.dimensions import DIMENSION_KEYS
 from spendwright.models.staging import KEY
 from spendwright.operators.changes import last_known, row_changes
 from spendwright.plans import build, exports, incremental, ingest, refresh
-from spendwright.plans.build import ACTIVITY, FACT, STAGED
+from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, SCORES, STAGED
 from spendwright.plans.ingest import PRICES, RAW
 from spendwright.quality import checks, data_tests
-from spendwright.sources.folder import read_lookups
+from spendwright.sources.csv_tables import export_csv
+from spendwright.sources.folder import InputFolder
+from spendwright.sources.schemas import LOOKUP_SCHEMAS
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 
 
-def _trial(spark: SparkSession, location: str, *imported: str) -> tuple[Store, Warehouse]:
-    """A new store that holds the ``imported`` tables, and the inputs to run on."""
-    store, inputs = Store.scratch(spark, "trial"), Warehouse.of_inputs(spark, location)
-    ingest.import_tables(store, {name: inputs[name] for name in imported})
-    return store, inputs
+def _trial(spark: SparkSession, folder: str, *adopted: str) -> tuple[Store, Warehouse]:
+    """A new store that starts out with the ``adopted`` input tables, and the inputs to run on."""
+    store, tables = Store.scratch(spark, "trial"), InputFolder(spark, folder)
+    ingest.adopt_tables(store, {name: tables.location(name) for name in adopted})
+    return store, Warehouse.open(spark, folder)
 
 
 def _as_of(inputs: Warehouse, moment: datetime) -> Warehouse:
@@ -34,15 +36,15 @@ def _as_of(inputs: Warehouse, moment: datetime) -> Warehouse:
     return inputs.over({RAW: inputs[RAW].where(F.col("_loaded_at") < moment)})
 
 
-def load_archives(spark: SparkSession, location: str) -> DataFrame:
+def load_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Load all delivered archives into an empty raw table, and report on each delivery."""
-    store, inputs = _trial(spark, location)
+    store, inputs = _trial(spark, folder)
     return ingest.load_deliveries(store, inputs["source_archives"], inputs.settings.scope)
 
 
-def reload_source_files(spark: SparkSession, location: str) -> DataFrame:
+def reload_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all deliveries to the raw table, and return the main columns of what it then holds."""
-    store, inputs = _trial(spark, location, RAW)
+    store, inputs = _trial(spark, folder, RAW)
     ingest.load_deliveries(store, inputs["source_archives"], inputs.settings.scope)
     return store[RAW].select(
         "contract_transaction_unique_key",
@@ -56,31 +58,31 @@ def reload_source_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def backfill_fiscal_years(spark: SparkSession, location: str) -> DataFrame:
+def backfill_fiscal_years(spark: SparkSession, folder: str) -> DataFrame:
     """Load every year in scope from each agency's newest yearly archive."""
-    store, inputs = _trial(spark, location)
+    store, inputs = _trial(spark, folder)
     scope = inputs.settings.scope
     years = scope.first_fiscal_year, scope.last_fiscal_year
     return ingest.backfill(store, inputs["source_archives"], *years, scope=scope)
 
 
-def reload_fiscal_year(spark: SparkSession, location: str, fiscal_year: int = 2026) -> DataFrame:
+def reload_fiscal_year(spark: SparkSession, folder: str, fiscal_year: int = 2026) -> DataFrame:
     """Replace one year's yearly files by their newest editions, and total each stored file."""
-    store, inputs = _trial(spark, location, RAW)
+    store, inputs = _trial(spark, folder, RAW)
     ingest.reload_fiscal_year(store, inputs["source_archives"], fiscal_year, inputs.settings.scope)
     return ingest.file_totals(store[RAW])
 
 
-def load_price_index(spark: SparkSession, location: str) -> DataFrame:
+def load_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the price history by the newest sound download, and return the price table."""
-    store, inputs = _trial(spark, location, PRICES)
+    store, inputs = _trial(spark, folder, PRICES)
     ingest.load_prices(store, inputs["price_downloads"])
     return store[PRICES]
 
 
-def stage_transactions(spark: SparkSession, location: str) -> DataFrame:
+def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Store one clean row per transaction, and return the columns that the marts build on."""
-    return build.stage(*_trial(spark, location))[STAGED].select(
+    return build.stage(*_trial(spark, folder))[STAGED].select(
         KEY,
         "award_key",
         "action_date",
@@ -98,39 +100,44 @@ def stage_transactions(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, location: str, lookups: str | None = None) -> DataFrame:
-    """Build all tables and return their figures. ``lookups`` is a folder of hand-kept CSV files."""
-    store, inputs = _trial(spark, location)
-    if lookups is not None:
-        ingest.import_tables(store, read_lookups(spark, lookups))
+def build_warehouse(spark: SparkSession, folder: str, lookups: str | None = None) -> DataFrame:
+    """Build all tables and return their figures.
+
+    ``lookups`` is the folder of the three hand-kept CSV files. Without one, the input's lookup
+    tables are first saved beside the new store in that form, ready to be kept by hand.
+    """
+    store, inputs = _trial(spark, folder)
+    if lookups is None:
+        tables = {name: inputs[name] for name in LOOKUP_SCHEMAS}
+        lookups = export_csv(spark, tables, store.files.absolute("exports/lookups")).folder
+    ingest.load_lookups(store, lookups)
     build.build_warehouse(store, inputs)
     return build.stored_figures(store, [name for name in build.LAYERS if name != ACTIVITY])
 
 
-def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test all tables, and count the failures of each headline test."""
-    results = build.build_warehouse(*_trial(spark, location))["test_results"]
+    results = build.build_warehouse(*_trial(spark, folder))["test_results"]
     return results.where(F.col("test_name").isin(*data_tests.HEADLINE_TESTS))
 
 
-def export_report_tables(spark: SparkSession, location: str) -> DataFrame:
+def export_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's seven CSV tables, and confirm them by reading them back."""
-    store, inputs = _trial(spark, location)
-    shared = [STAGED, "dim_product_service", "category_risk_scores"]
-    warehouse = build.build_tables(store, inputs, shared)
+    store, inputs = _trial(spark, folder)
+    warehouse = build.build_tables(store, inputs, [STAGED, "dim_product_service", SCORES])
     return exports.report_figures(exports.export_report(store, warehouse))
 
 
-def export_marts_and_qa(spark: SparkSession, location: str) -> DataFrame:
+def export_marts_and_qa(spark: SparkSession, folder: str) -> DataFrame:
     """Write the analysts' CSV tables, and confirm them by reading them back."""
-    store, inputs = _trial(spark, location)
+    store, inputs = _trial(spark, folder)
     warehouse = build.build_tables(store, inputs, build.LAYERS)
     return exports.analyst_figures(exports.export_for_analysts(store, warehouse))
 
 
-def full_refresh(spark: SparkSession, location: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Reload prices and rebuild everything, and return the exported monthly group table."""
-    store, inputs = _trial(spark, location, PRICES)
+    store, inputs = _trial(spark, folder, PRICES)
     export = refresh.full_refresh(store, inputs, inputs["price_downloads"])
     return export["category_group_monthly"].select(
         "psc_group",
@@ -148,10 +155,10 @@ def full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_refresh(
-    spark: SparkSession, location: str, run_date: date = date(2026, 11, 8)
+    spark: SparkSession, folder: str, run_date: date = date(2026, 11, 8)
 ) -> DataFrame:
     """Do the monthly run of ``run_date``, and return the exported monthly table of codes."""
-    store, inputs = _trial(spark, location, RAW, PRICES)
+    store, inputs = _trial(spark, folder, RAW, PRICES)
     export = refresh.monthly_refresh(
         store, inputs, inputs["source_archives"], inputs["price_downloads"], run_date
     )
@@ -170,20 +177,20 @@ def monthly_refresh(
 
 
 def fact_orphan_keys(
-    spark: SparkSession, location: str, published_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
+    spark: SparkSession, folder: str, published_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The keys of today's fact that the dimensions as published at some time would not resolve."""
-    store, inputs = _trial(spark, location)
+    store, inputs = _trial(spark, folder)
     published = build.build_tables(store, _as_of(inputs, published_at), [STAGED])
     dimensions = {key: published[table] for table, key in DIMENSION_KEYS.items()}
     return checks.orphan_keys(inputs[FACT], dimensions)
 
 
 def merge_fact_increment(
-    spark: SparkSession, location: str, built_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
+    spark: SparkSession, folder: str, built_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Merge all later loads into the fact as built at some time, and tell how each row fared."""
-    store, inputs = _trial(spark, location)
+    store, inputs = _trial(spark, folder)
     shown = [
         KEY,
         "contract_key",
@@ -202,14 +209,14 @@ def merge_fact_increment(
 
 
 def refresh_category_metrics_increment(
-    spark: SparkSession, location: str, built_at: datetime = datetime(2026, 9, 1, tzinfo=UTC)
+    spark: SparkSession, folder: str, built_at: datetime = datetime(2026, 9, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Refresh the category marts as built at some time with all later loads, and flag changes."""
-    store, inputs = _trial(spark, location)
-    metrics, behavior = "category_monthly_metrics", "category_monthly_behavior"
+    store, inputs = _trial(spark, folder)
 
     def stored_marts() -> DataFrame:
-        return store[metrics].join(store[behavior], list(CATEGORY_MONTH)).select(
+        joined = store[METRICS].join(store[BEHAVIOR], list(CATEGORY_MONTH))
+        return joined.select(
             *CATEGORY_MONTH,
             "month_obligation",
             "t12m_obligation",
@@ -220,7 +227,7 @@ def refresh_category_metrics_increment(
             "t12m_extensions",
         )
 
-    build.build_tables(store, _as_of(inputs, built_at), [STAGED, FACT, ACTIVITY, metrics, behavior])
+    build.build_tables(store, _as_of(inputs, built_at), [STAGED, FACT, ACTIVITY, METRICS, BEHAVIOR])
     before = stored_marts()
     incremental.merge_new_loads(store, inputs)
     changes = row_changes(before, stored_marts(), CATEGORY_MONTH).where("change != 'delete'")
@@ -228,10 +235,10 @@ def refresh_category_metrics_increment(
 
 
 def restate_ownership_change(
-    spark: SparkSession, location: str, new_rules_from: date = date(2022, 1, 1)
+    spark: SparkSession, folder: str, new_rules_from: date = date(2022, 1, 1)
 ) -> DataFrame:
     """Add the rules that start on or after some day to stored staging, and report what moves."""
-    store, inputs = _trial(spark, location)
+    store, inputs = _trial(spark, folder)
     rules = inputs["supplier_ownership"]
     earlier_rules = rules.where(F.col("valid_from") < new_rules_from)
     build.build_tables(store, inputs.over({"supplier_ownership": earlier_rules}), [STAGED])

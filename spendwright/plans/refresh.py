@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from spendwright.plans import ingest
 from spendwright.plans.build import build_warehouse
 from spendwright.plans.exports import export_report
-from spendwright.sources.csv_export import CsvExport
+from spendwright.sources.csv_tables import CsvExport
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 

@@ -1,4 +1,5 @@
--- needs: dim_date, dim_agency, dim_location, contract_risk_summary, category_risk_scores, ownership_rule_overlaps, unnamed_material_groups, reconcile_marts_to_fact
+-- needs: dim_date, dim_agency, dim_location, contract_risk_summary, category_risk_scores
+-- needs: ownership_rule_overlaps, unnamed_material_groups, reconcile_marts_to_fact
 WITH dimension_keys AS (
     SELECT 'date_key' AS name, date_key::VARCHAR AS value FROM dim_date
     UNION ALL SELECT 'supplier_key', supplier_key FROM dim_supplier

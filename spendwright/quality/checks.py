@@ -30,7 +30,7 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
         .groupBy("key_name", "key_value")
         .agg(
             F.expr("count(*) AS fact_rows"),
-            money.total("obligation_amount").alias("net_obligation"),
+            money.net_obligation(),
         )
     )
     return used.join(key_values(dimensions), ["key_name", "key_value"], "left_anti")

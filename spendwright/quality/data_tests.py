@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendwright.functions.categories import SCOPE_BASES
 from spendwright.models.dimensions import DIMENSION_KEYS
 from spendwright.models.staging import KEY, REQUIRED
-from spendwright.operators.joins import stack
+from spendwright.operators.joins import listing, stack
 from spendwright.quality import checks, reconciliation
 from spendwright.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def _breaking(rows: DataFrame, violations: Mapping[str, str], shown: str) -> Dat
 def _row_failures(warehouse: Warehouse) -> list[DataFrame]:
     staging_rules = {
         **{f"required:{column}": f"{column} IS NULL" for column in REQUIRED},
-        "accepted:scope_basis": f"scope_basis NOT IN {SCOPE_BASES}",
+        "accepted:scope_basis": f"scope_basis NOT IN ({', '.join(map(repr, SCOPE_BASES))})",
         "not_null:extent_competed": "extent_competed IS NULL",
     }
     hhi_rule = "hhi NOT BETWEEN 0 AND 10000 OR top4_share NOT BETWEEN 0 AND 1.000001"
@@ -107,7 +107,7 @@ def _key_failures(warehouse: Warehouse) -> list[DataFrame]:
 
 
 def failing_rows(warehouse: Warehouse) -> DataFrame:
-    """What fails which test: ``test_name``, the row as JSON, and the failures that it stands for."""
+    """What fails which test: ``test_name``, the row as JSON, and the failures it stands for."""
     metrics = warehouse["category_monthly_metrics"]
     unnamed = checks.unnamed_groups(
         metrics, warehouse["psc_group_names"], warehouse.settings.thresholds
@@ -129,8 +129,7 @@ def failing_rows(warehouse: Warehouse) -> DataFrame:
 
 def scorecard(failures: DataFrame) -> DataFrame:
     """One row per test, with its number of failures and whether it passed."""
-    every_test = failures.sparkSession.range(1).selectExpr(
-        f"explode(array{ALL_TESTS}) AS test_name", "0L AS failures"
-    )
-    counted = stack([failures, every_test]).groupBy("test_name")
-    return counted.agg(F.expr("sum(failures) AS failures")).selectExpr("*", "failures = 0 passed")
+    every_test = listing(failures.sparkSession, "test_name", ALL_TESTS)
+    tests = stack([failures, every_test]).groupBy("test_name")
+    counted = tests.agg(F.expr("coalesce(sum(failures), 0) AS failures"))
+    return counted.selectExpr("*", "failures = 0 AS passed")

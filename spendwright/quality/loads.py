@@ -2,25 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money, periods
 from spendwright.models.staging import IS_USABLE
-from spendwright.operators.joins import stack
+from spendwright.operators.joins import listing, stack
 from spendwright.session import materialize
 from spendwright.sources.archives import newest_editions
 
 
-def fiscal_years(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """One row per year, so that a report also shows the years for which nothing was loaded."""
-    return spark.range(first_year, last_year + 1, numPartitions=1).selectExpr("int(id) fiscal_year")
-
-
 def yearly_load_totals(log: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Each year's rows and dollars, from the newest log entry of each agency's newest file."""
     entries = newest_editions(log, "source_file", "loaded_at", first_year, last_year)
-    years = stack([entries, fiscal_years(log.sparkSession, first_year, last_year)])
+    every_year = listing(log.sparkSession, "fiscal_year", range(first_year, last_year + 1))
+    years = stack([entries, every_year])
     return years.groupBy("fiscal_year").agg(
         F.expr("count(source_file) AS files"),
         F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded"),

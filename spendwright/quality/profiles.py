@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, money, parsing
 from spendwright.models import staging
-from spendwright.operators.joins import key_set, matching, stack
+from spendwright.operators.joins import key_set, listing, matching, stack
 from spendwright.session import materialize
 from spendwright.settings import Scope
 from spendwright.sources import archives
@@ -46,7 +46,7 @@ def scope_profile(volumes: DataFrame, scope: Scope = Scope()) -> DataFrame:
     slices = f"""explode(if(basis IS NULL,
         array('{OUT_OF_SCOPE}', '{EVERYTHING}'), array(basis, '{IN_SCOPE}', '{EVERYTHING}')))"""
     records = matching(unpacked.where("NOT is_receipt"), current).selectExpr("*", f"{slices} slice")
-    every_slice = volumes.sparkSession.range(1).selectExpr(f"explode(array{SLICES}) AS slice")
+    every_slice = listing(volumes.sparkSession, "slice", SLICES)
     return (
         stack([records, every_slice])
         .groupBy("slice")
@@ -80,14 +80,15 @@ def field_profile(raw: DataFrame) -> DataFrame:
     cells = staging.current_copies(_versioned(raw)).selectExpr(
         f"posexplode(array({', '.join(SOURCE_COLUMNS)})) AS (place, text)"
     )
-    frequencies = cells.groupBy("place", F.expr("if(trim(text) != '', text, NULL) AS value")).count()
+    value = F.expr("if(trim(text) != '', text, NULL) AS value")
+    frequencies = cells.groupBy("place", value).count()
     every_column = raw.sparkSession.range(len(SOURCE_COLUMNS), numPartitions=1).selectExpr(
         "int(id) AS place", "0L AS count"
     )
     filled = "FILTER (WHERE value IS NOT NULL)"
     columns = stack([frequencies, every_column]).groupBy("place")
     return columns.agg(
-        F.expr(f"array{SOURCE_COLUMNS}[place] AS column_name"),
+        F.get(F.lit(list(SOURCE_COLUMNS)), "place").alias("column_name"),
         F.expr("sum(count) AS transactions"),
         F.expr(f"coalesce(sum(count) {filled}, 0) AS filled_count"),
         F.expr(f"try_divide(coalesce(sum(count) {filled}, 0), sum(count)) AS fill_rate"),

@@ -10,5 +10,6 @@ SELECT agency_code, first_day, last_day(first_day) AS last_day,
     count(transaction_key) AS transactions,
     coalesce(sum(obligation_amount), 0)::DECIMAL(28, 2) AS net_obligation,
     count(*) FILTER (_source_file LIKE 'FY%') AS from_yearly_files, transactions = 0 AS is_gap
-FROM months LEFT JOIN staged ON source.awarding_agency_code = agency_code AND action_month = first_day
+FROM months
+LEFT JOIN staged ON source.awarding_agency_code = agency_code AND action_month = first_day
 GROUP BY 1, 2

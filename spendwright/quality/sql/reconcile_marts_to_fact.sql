@@ -11,5 +11,6 @@ WITH amounts AS (
     FROM (VALUES ('supplier'), ('category'), ('group')) marts(mart) LEFT JOIN amounts USING (mart)
     GROUP BY mart
 )
-SELECT *, (mart_total - fact_total)::DECIMAL(28, 2) AS difference, abs(difference) <= 0.01 AS matches
+SELECT *, (mart_total - fact_total)::DECIMAL(28, 2) AS difference,
+    abs(difference) <= 0.01 AS matches
 FROM totals

@@ -5,7 +5,7 @@ Years are fiscal years as reported, so that a wrongly reported year shows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
@@ -13,17 +13,13 @@ from spendwright.models.staging import NOT_REPORTED
 from spendwright.settings import Thresholds
 
 
-def _net() -> Column:
-    return money.total("obligation_amount").alias("net_obligation")
-
-
 def yearly_totals(staged: DataFrame) -> DataFrame:
     """Transactions, awards, suppliers and money per year and scope rule."""
     return staged.groupBy("fiscal_year", "scope_basis").agg(
         F.expr("count(*) AS transactions"),
         F.expr("count(DISTINCT award_key) AS contracts"),
         F.expr("count(DISTINCT supplier_name) AS suppliers"),
-        _net(),
+        money.net_obligation(),
         money.total("obligation_amount", "obligation_amount < 0").alias("deobligations"),
         F.expr("count_if(obligation_amount = 0) AS zero_dollar_rows"),
     )
@@ -45,7 +41,7 @@ def top_suppliers(staged: DataFrame, count: int = 200) -> DataFrame:
     suppliers = staged.groupBy("supplier_name").agg(
         F.expr("count(DISTINCT parent_uei) AS parent_uei_count"),
         F.expr("count(DISTINCT recipient_name) AS recipient_name_count"),
-        _net(),
+        money.net_obligation(),
     )
     largest = suppliers.orderBy(F.desc("net_obligation"), "supplier_name").limit(count)
     return largest.selectExpr(
@@ -58,7 +54,7 @@ def top_suppliers(staged: DataFrame, count: int = 200) -> DataFrame:
 
 
 def _large_totals(staged: DataFrame, keys: Sequence[str], thresholds: Thresholds) -> DataFrame:
-    totals = staged.groupBy(*keys).agg(_net())
+    totals = staged.groupBy(*keys).agg(money.net_obligation())
     return totals.where(F.abs("net_obligation") >= thresholds.large_supplier_obligation)
 
 
@@ -76,7 +72,7 @@ def large_reported_names(staged: DataFrame, thresholds: Thresholds = Thresholds(
 def spellings(staged: DataFrame) -> DataFrame:
     """Staged rows reduced to the combinations of ids and names that occur."""
     names = ["recipient_name", "recipient_name_raw", "reported_name", "supplier_name"]
-    return staged.groupBy("parent_uei", "recipient_uei", *names).agg(_net())
+    return staged.groupBy("parent_uei", "recipient_uei", *names).agg(money.net_obligation())
 
 
 def name_variants(spelled: DataFrame) -> DataFrame:

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, money, periods
 from spendwright.models.dimensions import with_category_name
-from spendwright.operators.joins import stack, with_group_totals
+from spendwright.operators.joins import ALL, also_under_all, stack, with_group_totals
 from spendwright.reports.tables import ReportTables
 from spendwright.session import materialize
 from spendwright.settings import Scope
 from spendwright.warehouse import Warehouse
 
-ALL = "(all)"
-
 GROUPS = "category_group_monthly"
 CODES = "category_detail_monthly"
 SUPPLIERS = "supplier_monthly"
@@ -100,13 +98,6 @@ RATIOS = {
 }
 
 
-def also_under_all(rows: DataFrame, *columns: str) -> DataFrame:
-    """Repeat rows so that each text column shows once its own value and once ``(all)``."""
-    for name in columns:
-        rows = rows.withColumn(name, F.expr(f"explode(array({name}, '{ALL}'))"))
-    return rows
-
-
 def _passes(filters: Filters, columns: Collection[str]) -> Column:
     """Whether a row passes those of the filters that are set and concern ``columns``."""
     tests = [

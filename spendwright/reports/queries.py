@@ -65,9 +65,8 @@ def snapshot_measures_by_period(spark: SparkSession, location: str) -> DataFrame
 def risk_spend_scatter(spark: SparkSession, location: str) -> DataFrame:
     """The points of the score-against-spend chart: every material code in every month."""
     points = _dashboard(spark, location).rows(CODES, {"is_material": [True]})
-    return points.select(
-        "month_start", "psc_code", "psc_description", "risk_score", "t12m_obligation", "priority_tier"
-    )
+    axes = "risk_score", "t12m_obligation"
+    return points.select("month_start", "psc_code", "psc_description", *axes, "priority_tier")
 
 
 def risk_spend_quadrants(spark: SparkSession, location: str) -> DataFrame:

@@ -26,6 +26,7 @@ def session_builder(app_name: str = "spendwright") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
@@ -59,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet, and read them back.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. A written table
+    has its true size, so loops use this and get broadcast joins once their state is small.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,7 +5,6 @@ with one name and fetch time, and it is accepted or rejected as a whole.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,8 @@ from spendwright.sources.schemas import SOURCE_COLUMNS
 cloudpickle.register_pickle_by_value(zipped_csv)
 
 # A yearly file's name holds its fiscal year, its agency code and its edition.
-YEARLY_FILE = r"FY([0-9]{4})_([0-9]+)_Contracts_Full_[0-9]+\.zip"
+YEARLY_FILE = r"^FY([0-9]{4})_([0-9]+)_Contracts_Full_[0-9]+\.zip\z"
+SERIES = ("fiscal_year", "agency_code")
 
 IS_RECEIPT = "_rows_read IS NOT NULL"
 
@@ -52,24 +52,26 @@ def _as_volumes(files: DataFrame) -> DataFrame:
     )
 
 
-def unpack(volumes: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-    """All records of all volumes as raw rows, plus one receipt per volume.
+def unpack(
+    volumes: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, scope: Scope | None = None
+) -> DataFrame:
+    """The records of all volumes as raw rows, or those in ``scope``, plus one receipt per volume.
 
     A receipt (``IS_RECEIPT``) holds ``_rows_read`` and, for a volume that is no readable zip of
     UTF-8 CSV with all source columns, ``_error``. Volumes are spread over tasks one by one while
     they are still compressed, so that a large delivery is parsed by the whole cluster.
     """
-    spark = volumes.sparkSession
     schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in columns), _LABELS]))
-    read = partial(
-        zipped_csv.unpack_volumes,
-        required=SOURCE_COLUMNS,
-        columns=columns,
-        schema=to_arrow_schema(schema),
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = volumes.repartition(tasks, "volume_id")
-    return spread.select("file_name", "fetched_at", "content").mapInArrow(read, schema)
+    # Spark cannot push a filter into Python, so the reader is told what is not worth passing on.
+    prefixes = scope and {
+        "product_or_service_code": tuple(scope.product_groups),
+        "naics_code": (scope.industry_prefix,),
+    }
+    read = zipped_csv.VolumeReader(SOURCE_COLUMNS, columns, prefixes or {}, to_arrow_schema(schema))
+    tasks = int(volumes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = volumes.repartition(tasks, "volume_id").select("file_name", "fetched_at", "content")
+    records = spread.mapInArrow(read, schema)
+    return records.where(F.expr(IS_RECEIPT) | record_in_scope(scope)) if scope else records
 
 
 def record_in_scope(scope: Scope) -> Column:
@@ -82,16 +84,20 @@ def latest_accepted(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries.where("error IS NULL"), ["file_name"], [F.desc("fetched_at")])
 
 
+def yearly_files(rows: DataFrame, file_name: str) -> DataFrame:
+    """The rows that name a yearly file, with its ``fiscal_year`` and ``agency_code``."""
+    return rows.where(F.col(file_name).rlike(YEARLY_FILE)).withColumns(
+        {
+            "fiscal_year": F.regexp_extract(file_name, YEARLY_FILE, 1).try_cast("int"),
+            "agency_code": F.regexp_extract(file_name, YEARLY_FILE, 2),
+        }
+    )
+
+
 def newest_editions(
     rows: DataFrame, file_name: str, moment: str, first_year: int, last_year: int
 ) -> DataFrame:
     """Per ``fiscal_year`` and ``agency_code``, the latest row of the greatest yearly file name."""
-    pattern = rf"^{YEARLY_FILE}\z"
-    yearly = rows.withColumns(
-        {
-            "fiscal_year": F.regexp_extract(file_name, pattern, 1).try_cast("int"),
-            "agency_code": F.regexp_extract(file_name, pattern, 2),
-        }
-    ).where(F.col("fiscal_year").between(first_year, last_year))
-    newest = [F.desc(file_name), F.desc(moment)]
-    return first_per_key(yearly, ["fiscal_year", "agency_code"], newest)
+    in_period = F.col("fiscal_year").between(first_year, last_year)
+    yearly = yearly_files(rows, file_name).where(in_period)
+    return first_per_key(yearly, SERIES, [F.desc(file_name), F.desc(moment)])

@@ -1,6 +1,6 @@
-"""Sets of CSV tables for dashboards and analysts.
+"""CSV files: the hand-kept lookups, and sets of tables for dashboards and analysts.
 
-Each export goes to a folder of its own, ``<root>/<run>/<table>``, and replaces the previous one
+Each export goes to a folder of its own, ``<root>/<run>/<table>.csv``, and replaces the previous one
 when its marker appears in ``<root>/_complete``. Readers never see half an export.
 """
 
@@ -11,12 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwright.session import concurrently
 from spendwright.sources.filesystem import FileSystem, new_folder_name
+from spendwright.sources.schemas import LOOKUP_SCHEMAS
 from spendwright.sources.store import schema_of
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that never occurs, an empty field reads as null and "" as empty text.
 _KEEP_EMPTY_TEXT = {"nullValue": "\0", "emptyValue": ""}
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    return spark.read.csv(path, schema, **_DIALECT, **_KEEP_EMPTY_TEXT, **_STRICT, **options)
+
+
+def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three hand-kept lookups from ``<table>.csv``. A wrong header or a bad date fails."""
+    return {
+        name: _read_csv(spark, f"{str(folder).rstrip('/')}/{name}.csv", schema)
+        for name, schema in LOOKUP_SCHEMAS.items()
+    }
 
 
 class CsvExport(Mapping[str, DataFrame]):
@@ -28,14 +42,12 @@ class CsvExport(Mapping[str, DataFrame]):
         marker = self._files.last_name("_complete/*.json")
         if marker is None:
             raise FileNotFoundError(f"there is no complete export in {root}")
-        self._run = marker.removesuffix(".json")
         self._schemas: dict[str, str] = json.loads(self._files.read_text(f"_complete/{marker}"))
-        self.folder = self._files.absolute(self._run)
+        self.folder = self._files.absolute(marker.removesuffix(".json"))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table read back from its files, with the types that it was written with."""
-        reader = self.spark.read.schema(self._schemas[name]).options(**_DIALECT, **_KEEP_EMPTY_TEXT)
-        return reader.csv(f"{self.folder}/{name}", multiLine=True, mode="FAILFAST")
+        return _read_csv(self.spark, f"{self.folder}/{name}.csv", self._schemas[name], lineSep="\n")
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._schemas)
@@ -44,17 +56,19 @@ class CsvExport(Mapping[str, DataFrame]):
         return len(self._schemas)
 
     def stored_bytes(self, name: str) -> int:
-        return self._files.size(f"{self._run}/{name}")
+        """The size of a table's files."""
+        return self._files.size(f"{self.folder}/{name}.csv")
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> CsvExport:
     """Write each table as CSV part files with a header and with nulls as empty fields."""
     files, run = FileSystem(spark, root), new_folder_name()
 
-    def write(name: str) -> None:
-        tables[name].write.options(**_DIALECT, **_KEEP_SPACES).csv(files.absolute(f"{run}/{name}"))
+    def write(name: str) -> str:
+        rows, path = tables[name], files.absolute(f"{run}/{name}.csv")
+        rows.write.csv(path, lineSep="\n", **_DIALECT, **_KEEP_SPACES)
+        return schema_of(rows)
 
-    concurrently(spark, write, tables)
-    schemas = {name: schema_of(rows) for name, rows in tables.items()}
+    schemas = dict(zip(tables, concurrently(spark, write, tables)))
     files.publish_text(f"_complete/{run}.json", json.dumps(schemas, indent=1))
     return CsvExport(spark, root)

@@ -12,15 +12,17 @@ def new_folder_name() -> str:
 
 
 class FileSystem:
-    """Listings and small text files below ``root``. All paths are relative to it."""
+    """Listings and small text files below ``root``. Paths are relative to it, or else full URIs."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = str(root).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._hadoop = self._path_class(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._configuration = spark._jsc.hadoopConfiguration()
+        given = self._path_class(str(root))
+        self._hadoop = given.getFileSystem(self._configuration)
+        self.uri = self._hadoop.makeQualified(given).toString().rstrip("/")
 
     def absolute(self, path: str) -> str:
-        return f"{self._root}/{path}"
+        return path if ":/" in path else f"{self.uri}/{path}"
 
     def _path(self, path: str):
         return self._path_class(self.absolute(path))
@@ -42,7 +44,8 @@ class FileSystem:
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+        found = self._path(path)
+        return found.getFileSystem(self._configuration).getContentSummary(found).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -39,14 +39,14 @@ def _field(name: str, json_types: str, data_type: str) -> str:
 
 def search_results(parsed: DataFrame) -> DataFrame:
     """One row per transaction found, from the newest page that lists it."""
-    integer = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
+    integer, number = r"BIGINT|DECIMAL\((19|[23]\d),0\)", "BIGINT|DECIMAL|DOUBLE"
     listed = parsed.selectExpr(
         "psc_code", "fetched_at", "page_id", "posexplode(results) AS (position, result)"
     ).withColumns(
         {
             "internal_id": F.expr(_field("internal_id", integer, "decimal(38,0)")),
             "action_date": parsing.day(_field("Action Date", "STRING", "string")),
-            "amount": F.expr(_field("Transaction Amount", "BIGINT|DECIMAL|DOUBLE", money.TOTAL_TYPE)),
+            "amount": F.expr(_field("Transaction Amount", number, money.TOTAL_TYPE)),
         }
     )
     usable = listed.where("internal_id IS NOT NULL AND action_date IS NOT NULL")

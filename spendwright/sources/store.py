@@ -1,10 +1,10 @@
 """Parquet tables that are replaced wholly or not at all.
 
 Overwriting in place is not safe enough here: a stopped job leaves half a table, and a dynamic
-partition overwrite keeps the old rows of a file that now has none. So jobs only ever write new
-folders, ``<layer>/<table>/<run>``, and then publish one small JSON catalog that lists the folders
-of every table. A job that stops before that has changed nothing and can simply be run again.
-Nothing is deleted; :meth:`Store.unused_folders` tells a retention job what may go.
+partition overwrite keeps the old rows of a file that now has none. So Spark only ever writes new
+folders, ``<layer>/<table>/<run>``, and a job ends by publishing a small JSON manifest that lists
+the folders of every table. A job that stops before that has changed nothing and can simply be run
+again. Nothing is deleted; :meth:`Store.unused_folders` tells a retention job what may go.
 
 One process writes to a store at a time. Any number may read it.
 """
@@ -16,19 +16,15 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwright.operators.changes import REMOVED
-from spendwright.operators.ranking import first_per_key
+from spendwright.operators.changes import EDIT_NUMBER, REMOVED, apply_edits, surviving
 from spendwright.session import scratch_path
 from spendwright.sources.filesystem import FileSystem, new_folder_name
 
-WHOLE = ""
-MAX_EDIT_FOLDERS = 16
-MAX_EDIT_SHARE = 0.5
+MAX_PENDING_EDITS = 8
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -38,68 +34,76 @@ def schema_of(rows: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog entry: the folders of each partition, and those of later edits by ``keys``."""
+    """Where a table's rows lie.
+
+    ``source_files`` lists the folders of files that were loaded on their own; they stand in for
+    that file's rows in ``folders``. ``edits`` are folders of later upserts and deletes by ``keys``.
+    """
 
     layer: str
     schema: str
-    partitions: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    source_files: dict[str, list[str]] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     edits: list[str] = field(default_factory=list)
 
     @property
-    def folders(self) -> list[str]:
-        return [folder for folders in self.partitions.values() for folder in folders]
+    def source_file_folders(self) -> list[str]:
+        return [folder for folders in self.source_files.values() for folder in folders]
+
+    @property
+    def all_folders(self) -> list[str]:
+        return self.folders + self.source_file_folders + self.edits
 
 
-class Catalog(Mapping[str, DataFrame]):
+class Tables(Mapping[str, DataFrame]):
     """Tables by name, and ``notes`` in which jobs record their progress."""
 
     def __init__(
-        self, spark: SparkSession, files: FileSystem, tables: dict[str, Table], notes: dict
+        self, spark: SparkSession, files: FileSystem, entries: dict[str, Table], notes: dict
     ) -> None:
         self.spark = spark
         self.files = files
-        self.tables = tables
+        self.entries = entries
         self.notes = notes
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        rows = self.scan(table.folders, table.schema)
-        if not table.edits:
-            return rows
-        edited_keys = self.scan(table.edits, table.schema).select(*table.keys)
-        written = self._latest_edits(table).where(f"NOT {REMOVED}").drop(REMOVED)
-        return written.unionByName(rows.join(edited_keys, table.keys, "left_anti"))
+        table = self.entries[name]
+        rows = self.read(table.folders, table.schema)
+        if table.source_files:
+            others = rows.where(~F.col("_source_file").isin(list(table.source_files)))
+            rows = others.unionByName(self.read(table.source_file_folders, table.schema))
+        if table.edits:
+            edits = self.read(table.edits, f"{table.schema}, {REMOVED} boolean, {EDIT_NUMBER} int")
+            rows = apply_edits(rows, edits, table.keys)
+        return rows
 
     def __contains__(self, name: object) -> bool:
-        return name in self.tables
+        return name in self.entries
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.tables)
+        return iter(self.entries)
 
     def __len__(self) -> int:
-        return len(self.tables)
+        return len(self.entries)
 
-    def scan(self, folders: Iterable[str], schema: str) -> DataFrame:
-        """The rows in some folders of the store, published or not."""
-        return self.spark.read.schema(schema).parquet(*map(self.files.absolute, folders))
+    def read(self, folders: Iterable[str], schema: str) -> DataFrame:
+        """The rows in some folders, published or not."""
+        paths = [self.files.absolute(folder) for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def stored_bytes(self, name: str) -> int:
-        return self._bytes(self.tables[name].folders + self.tables[name].edits)
-
-    def _bytes(self, folders: Iterable[str]) -> int:
-        return sum(map(self.files.size, folders))
+        """The size of a table's files."""
+        return sum(map(self.files.size, self.entries[name].all_folders))
 
-    def _latest_edits(self, table: Table) -> DataFrame:
-        edits = self.scan(table.edits, f"{table.schema}, {REMOVED} boolean, _edit int")
-        return first_per_key(edits, table.keys, [F.desc("_edit")]).drop("_edit")
 
-
-class Change(Catalog):
+class Change(Tables):
     """The tables as a running job sees them. Others see nothing until the job has finished."""
 
     def __init__(self, store: Store) -> None:
-        super().__init__(store.spark, store.files, dict(store.tables), dict(store.notes))
+        super().__init__(store.spark, store.files, dict(store.entries), dict(store.notes))
         self.updates: list[tuple[str, Callable[[Table | None], Table]]] = []
         self.new_notes: dict = {}
 
@@ -107,98 +111,77 @@ class Change(Catalog):
         """Record progress, to be published together with the rows that it describes."""
         self.notes[key] = self.new_notes[key] = value
 
-    def write(self, layer: str, name: str, rows: DataFrame) -> str:
+    def write(self, layer: str, name: str, rows: DataFrame, split_by: str | None = None) -> str:
         """Write rows to a new folder that belongs to no table yet."""
         folder = f"{layer}/{name}/{new_folder_name()}"
-        rows.write.parquet(self.files.absolute(folder))
+        rows.write.parquet(self.files.absolute(folder), partitionBy=split_by)
         return folder
 
-    def write_split(self, layer: str, name: str, rows: DataFrame, by: str) -> dict[str, str]:
-        """Write one new folder per value of the text expression ``by``, in a single pass."""
-        run = f"{layer}/{name}/{new_folder_name()}"
-        labelled = rows.withColumn("_part", F.expr(f"'p-' || url_encode({by})"))
-        labelled.write.partitionBy("_part").parquet(self.files.absolute(run))
-        return {
-            unquote_plus(unquote(part.removeprefix("_part=p-"))): f"{run}/{part}"
-            for part in self.files.names(f"{run}/_part=*")
-        }
-
     def define(self, name: str, table: Table) -> None:
         """Make a table consist of the given folders, whatever it held before."""
         self._update(name, lambda _: table)
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> None:
         """Replace all rows of a table."""
-        self.define(name, Table(layer, schema_of(rows), {WHOLE: [self.write(layer, name, rows)]}))
+        self.define(name, Table(layer, schema_of(rows), [self.write(layer, name, rows)]))
 
-    def replace_partitions(self, name: str, given: Table) -> None:
-        """Replace the partitions that ``given`` lists. One without folders is emptied."""
+    def replace_source_files(self, name: str, given: Table) -> None:
+        """Replace the rows of the files that ``given`` lists. One without folders is emptied."""
 
         def updated(table: Table | None) -> Table:
-            partitions = {**(table or given).partitions, **given.partitions}
-            return replace(given, partitions={key: at for key, at in partitions.items() if at})
+            table = table or given
+            return replace(table, source_files=table.source_files | given.source_files)
 
         self._update(name, updated)
 
     def append(self, layer: str, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        folder, schema = self.write(layer, name, rows), schema_of(rows)
+        folder, empty = self.write(layer, name, rows), Table(layer, schema_of(rows))
 
         def updated(table: Table | None) -> Table:
-            table = table or Table(layer, schema)
-            folders = [*table.partitions.get(WHOLE, []), folder]
-            return replace(table, partitions={**table.partitions, WHOLE: folders})
+            table = table or empty
+            return replace(table, folders=[*table.folders, folder])
 
         self._update(name, updated)
 
     def merge(self, layer: str, name: str, edits: DataFrame, keys: Sequence[str]) -> None:
         """Insert, update or, where the column ``REMOVED`` is true, delete one row per key.
 
-        Only the edits are written. They are folded into the table once they reach a fixed share
-        of its size, so the cost of merging follows the edits and not the table.
+        Only the edits are written, until so many are pending that the table is rewritten with them.
         """
         if name not in self:
-            self.replace(layer, name, edits.where(f"NOT {REMOVED}").drop(REMOVED))
+            self.replace(layer, name, surviving(edits))
             return
-        self._add_edits(name, replace(self.tables[name], keys=list(keys)), edits)
-        table = self.tables[name]
-        if self._bytes(table.edits) > MAX_EDIT_SHARE * self._bytes(table.folders):
+        table = self.entries[name]
+        folder = self.write(layer, name, edits.withColumn(EDIT_NUMBER, F.lit(len(table.edits))))
+        self.define(name, replace(table, keys=list(keys), edits=[*table.edits, folder]))
+        if len(table.edits) >= MAX_PENDING_EDITS:
             self.replace(layer, name, self[name])
-        elif len(table.edits) >= MAX_EDIT_FOLDERS:
-            self._add_edits(name, replace(table, edits=[]), self._latest_edits(table))
-
-    def _add_edits(self, name: str, table: Table, edits: DataFrame) -> None:
-        folder = self.write(table.layer, name, edits.withColumn("_edit", F.lit(len(table.edits))))
-        self.define(name, replace(table, edits=[*table.edits, folder]))
 
     def _update(self, name: str, updated: Callable[[Table | None], Table]) -> None:
-        self.tables[name] = updated(self.tables.get(name))
+        self.entries[name] = updated(self.entries.get(name))
         self.updates.append((name, updated))
 
 
-class Store(Catalog):
+class Store(Tables):
     """The published tables below ``root``, which may be on any file system that Spark reaches."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, FileSystem(spark, root), {}, {})
         self.root = str(root)
         self._publishing = threading.Lock()
-        self.refresh()
+        newest = self.files.last_name("_manifests/*.json")
+        self._version = int(newest.removesuffix(".json")) if newest else 0
+        if newest:
+            manifest = json.loads(self.files.read_text(f"_manifests/{newest}"))
+            self.entries = {name: Table(**entry) for name, entry in manifest["tables"].items()}
+            self.notes = manifest["notes"]
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, label))
 
-    def refresh(self) -> None:
-        """Catch up with the newest published catalog."""
-        newest = self.files.last_name("_catalog/*.json")
-        self._version = int(newest.removesuffix(".json")) if newest else 0
-        if newest:
-            catalog = json.loads(self.files.read_text(f"_catalog/{newest}"))
-            self.tables = {name: Table(**entry) for name, entry in catalog["tables"].items()}
-            self.notes = catalog["notes"]
-
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish all that the block writes at once, or nothing if it raises."""
@@ -208,24 +191,25 @@ class Store(Catalog):
             self._publish(change)
 
     def _publish(self, change: Change) -> None:
+        # Updates are replayed on the newest manifest, so threads can load files side by side.
         with self._publishing:
-            tables, notes = dict(self.tables), {**self.notes, **change.new_notes}
+            entries, notes = dict(self.entries), self.notes | change.new_notes
             for name, updated in change.updates:
-                tables[name] = updated(tables.get(name))
-            text = json.dumps({"tables": tables, "notes": notes}, default=asdict, indent=1)
-            self.files.publish_text(f"_catalog/{self._version + 1:010d}.json", text)
-            self.tables, self.notes, self._version = tables, notes, self._version + 1
+                entries[name] = updated(entries.get(name))
+            text = json.dumps({"tables": entries, "notes": notes}, default=asdict, indent=1)
+            self.files.publish_text(f"_manifests/{self._version + 1:010d}.json", text)
+            self.entries, self.notes, self._version = entries, notes, self._version + 1
 
     def unused_folders(self) -> list[str]:
         """Run folders that no published table reads from. Ask while no job is writing."""
         used = {
             "/".join(folder.split("/")[:3])
-            for table in self.tables.values()
-            for folder in table.folders + table.edits
+            for table in self.entries.values()
+            for folder in table.all_folders
         }
         runs = [
             f"{table.layer}/{name}/{run}"
-            for name, table in self.tables.items()
+            for name, table in self.entries.items()
             for run in self.files.names(f"{table.layer}/{name}/*")
         ]
         return [self.files.absolute(run) for run in runs if run not in used]

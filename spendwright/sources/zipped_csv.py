@@ -8,14 +8,15 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import islice
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_RECORDS = 5_000
+BATCH_RECORDS = 2_000
 _MAX_FIELD_CHARACTERS = 2**31 - 1
 
 # What a damaged, encrypted or wrongly encoded file raises. The bytes are in memory, so none of
@@ -32,60 +33,59 @@ UNREADABLE = (
 )
 
 
-def read_zip(
-    content: bytes, required: Sequence[str], columns: Sequence[str]
-) -> Iterator[list[pa.Array]]:
-    """Some of the required columns of every CSV member, in batches. No member is held whole."""
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in archive.infolist():
-            if member.filename.lower().endswith(".csv"):
-                try:
-                    with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
-                        yield from _read_csv(text, required, columns)
-                except UNREADABLE as error:
-                    raise ValueError(f"{member.filename}: {error}") from error
+@dataclass(frozen=True)
+class VolumeReader:
+    """A ``mapInArrow`` function from (file name, fetch time, content) to records and receipts.
 
+    Every header must have the ``required`` columns, of which ``columns`` are passed on. If there
+    are ``prefixes``, only records in which some such column starts with one of its prefixes are.
+    A volume's receipt has no values but the number of all its records, and its error if any.
+    """
 
-def _read_csv(
-    text: io.TextIOBase, required: Sequence[str], columns: Sequence[str]
-) -> Iterator[list[pa.Array]]:
-    records = (row for row in csv.reader(text, strict=True) if len(row) > 1 or "".join(row).strip())
-    header = next(records, [])
-    absent = [name for name in required if name not in header]
-    if absent:
-        raise ValueError(f"the header lacks {', '.join(absent)}")
-    pick, width = itemgetter(*map(header.index, columns)), len(header)
-    picked = (pick(row if len(row) >= width else row + [""] * width) for row in records)
-    record_type = pa.struct([(name, pa.string()) for name in columns])
-    while batch := list(islice(picked, BATCH_RECORDS)):
-        fields = pa.array(batch, record_type).flatten()
-        yield [pc.if_else(pc.equal(values, ""), None, values) for values in fields]
-
+    required: Sequence[str]
+    columns: Sequence[str]
+    prefixes: Mapping[str, tuple[str, ...]]
+    schema: pa.Schema
 
-def unpack_volumes(
-    batches: Iterator[pa.RecordBatch],
-    required: Sequence[str],
-    columns: Sequence[str],
-    schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    """For each (file name, fetch time, content): its records, and then one receipt.
+    def __call__(self, volumes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(_MAX_FIELD_CHARACTERS)
+        rows, width = self._rows(volumes), len(self.columns)
+        while batch := list(islice(rows, BATCH_RECORDS)):
+            arrays = pa.array(batch, pa.struct(self.schema)).flatten()
+            filled = [pc.if_else(pc.equal(text, ""), None, text) for text in arrays[:width]]
+            yield pa.record_batch(filled + arrays[width:], schema=self.schema)
 
-    The receipt has no values in ``columns`` but the number of records and the error, if any.
-    """
+    def _rows(self, volumes: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        tests = [(self.columns.index(name), starts) for name, starts in self.prefixes.items()]
+        for batch in volumes:
+            for file_name, fetched_at, content in zip(*batch.columns):
+                delivery, count, failure = (file_name.as_py(), fetched_at.value), 0, None
+                try:
+                    for count, values in enumerate(self._read_zip(content.as_py()), 1):
+                        if not tests or any(values[at].startswith(starts) for at, starts in tests):
+                            yield (*values, *delivery, None, None)
+                except UNREADABLE as error:
+                    failure = str(error) or type(error).__name__
+                yield (*[None] * len(self.columns), *delivery, count, failure)
 
-    def labelled(arrays: list[pa.Array], *labels: object) -> pa.RecordBatch:
-        types, length = schema.types[len(columns) :], len(arrays[0])
-        constants = [pa.repeat(pa.scalar(*label), length) for label in zip(labels, types)]
-        return pa.record_batch(arrays + constants, schema=schema)
+    def _read_zip(self, content: bytes) -> Iterator[tuple[str, ...]]:
+        """The records of every CSV member. No member is ever unpacked whole."""
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for member in archive.infolist():
+                if not member.filename.lower().endswith(".csv"):
+                    continue
+                try:
+                    with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
+                        yield from self._read_csv(text)
+                except UNREADABLE as error:
+                    raise ValueError(f"{member.filename}: {error}") from error
 
-    for batch in batches:
-        for file_name, fetched_at, content in zip(*batch.columns):
-            delivery, count, failure = (file_name.as_py(), fetched_at.value), 0, None
-            try:
-                for arrays in read_zip(content.as_py(), required, columns):
-                    count += len(arrays[0])
-                    yield labelled(arrays, *delivery, None, None)
-            except UNREADABLE as error:
-                failure = str(error) or type(error).__name__
-            yield labelled([pa.nulls(1, pa.string())] * len(columns), *delivery, count, failure)
+    def _read_csv(self, text: io.TextIOBase) -> Iterator[tuple[str, ...]]:
+        lines = csv.reader(text, strict=True)
+        records = (fields for fields in lines if len(fields) > 1 or "".join(fields).strip())
+        header = next(records, [])
+        absent = [name for name in self.required if name not in header]
+        if absent:
+            raise ValueError(f"the header lacks {', '.join(absent)}")
+        pick, width = itemgetter(*map(header.index, self.columns)), len(header)
+        return (pick(row if len(row) >= width else row + [""] * width) for row in records)

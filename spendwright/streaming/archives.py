@@ -8,54 +8,50 @@ from spendwright.operators.changes import REMOVED
 from spendwright.operators.joins import matching, stack
 from spendwright.plans import ingest
 from spendwright.plans.ingest import DELIVERY, LOG, LOG_KEYS, RAW
+from spendwright.session import materialize
 from spendwright.settings import Scope
 from spendwright.sources.schemas import RAW_SCHEMA
-from spendwright.sources.store import Catalog, Change, Table
+from spendwright.sources.store import Change, Table, Tables
 
 DELIVERIES = "deliveries"
-LANDED = "landed_records"
 
 
-def ingest_volumes(change: Change, volumes: DataFrame, scope: Scope = Scope()) -> None:
-    """Land a batch of volumes and judge their deliveries again on all volumes seen so far.
-
-    A late bad volume can reject a delivery that the raw table already holds, and the file then
-    falls back to its previous good one. So every delivery's records stay listed in ``LANDED``, and
-    the raw table only points at the right folders: no record is ever written twice. Rejected
-    deliveries remain in ``DELIVERIES`` with their error.
-    """
-    landing = ingest.land(change, volumes, scope)
-    folders = dict(change.tables[LANDED].partitions) if LANDED in change else {}
-    for delivery, folder in landing.folders.items():
-        folders[delivery] = [*folders.get(delivery, []), folder]
-    change.define(LANDED, Table("raw", RAW_SCHEMA, folders))
-
-    seen = [landing.deliveries, *([change[DELIVERIES]] if DELIVERIES in change else [])]
-    totals = stack(seen).groupBy(*DELIVERY).agg(
+def _combined(parts: DataFrame) -> DataFrame:
+    """One row per delivery from one row per delivery and batch."""
+    return parts.groupBy(*DELIVERY).agg(
         F.expr("sum(rows_read) AS rows_read"),
         F.expr("sum(rows_loaded) AS rows_loaded"),
         money.total("net_obligation_loaded").alias("net_obligation_loaded"),
         F.expr("min(error) AS error"),
+        F.expr("sort_array(flatten(collect_list(folders))) AS folders"),
     )
-    change.replace("raw", DELIVERIES, totals)
 
-    names = landing.deliveries.select("file_name").distinct()
-    touched = matching(change[DELIVERIES], names)
-    held = ingest.held_deliveries(touched)
-    streamed = {folder for landed in folders.values() for folder in landed}
-    stored = change.tables[RAW].partitions if RAW in change else {}
-    # A file without a good delivery loses the rows that this job gave it, but no others.
-    withdrawn = {name: [] for (name,) in names.collect() if streamed & set(stored.get(name, []))}
-    partitions = {name: folders.get(delivery, []) for name, delivery in held.items()}
-    change.replace_partitions(RAW, Table("raw", RAW_SCHEMA, {**withdrawn, **partitions}))
 
+def ingest_volumes(change: Change, volumes: DataFrame, scope: Scope = Scope()) -> None:
+    """Land a batch of volumes and judge their deliveries again on all volumes seen so far.
+
+    A late bad volume can reject a delivery that the raw table already holds, and the file then
+    falls back to its previous good one. So ``DELIVERIES`` keeps every delivery with its error and
+    its folders, and the raw table only points at the right ones: no record is written twice.
+    """
+    touched = materialize(ingest.land(change, volumes, scope))
+    held_before: dict[str, list[str]] = {}
+    if DELIVERIES in change:
+        earlier = matching(change[DELIVERIES], touched.select("file_name"))
+        held_before = ingest.held_folders(earlier)
+        touched = materialize(_combined(stack([earlier, touched])))
+    change.merge("raw", DELIVERIES, touched.withColumn(REMOVED, F.lit(False)), DELIVERY)
+
+    files = {name: [] for name in held_before} | ingest.held_folders(touched)
+    change.replace_source_files(RAW, Table("raw", RAW_SCHEMA, source_files=files))
     entries = ingest.log_entries(touched).withColumn(REMOVED, F.expr("error IS NOT NULL"))
     change.merge("raw", LOG, entries.drop("error"), LOG_KEYS)
 
 
-def file_status(tables: Catalog) -> DataFrame:
+def file_status(tables: Tables) -> DataFrame:
     """Per delivered file: its accepted and rejected deliveries, and what the raw table holds."""
-    verdicts = tables[DELIVERIES].groupBy("file_name").agg(
+    files = tables[DELIVERIES].groupBy("file_name")
+    verdicts = files.agg(
         F.expr("count_if(error IS NULL) AS accepted_deliveries"),
         F.expr("count(error) AS rejected_deliveries"),
         F.expr("max(fetched_at) FILTER (WHERE error IS NULL) AS loaded_at"),

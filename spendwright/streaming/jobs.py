@@ -15,5 +15,7 @@ JOBS: dict[str, Callable[[Warehouse], Update]] = {
     transactions.ALERTS: lambda w: partial(
         transactions.update_alerts, thresholds=w.settings.thresholds
     ),
-    arrivals.ARRIVALS: lambda w: partial(arrivals.update_arrivals, thresholds=w.settings.thresholds),
+    arrivals.ARRIVALS: lambda w: partial(
+        arrivals.update_arrivals, thresholds=w.settings.thresholds
+    ),
 }

@@ -9,8 +9,9 @@ from spendwright.functions import money
 from spendwright.models import facts, staging
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
-from spendwright.operators.joins import key_set, matching
+from spendwright.operators.joins import key_set, matching, stack
 from spendwright.operators.sequences import with_running_totals
+from spendwright.session import materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change
 
@@ -21,18 +22,55 @@ ALERTS = "extension_alerts"
 
 _CELL = ("psc_group", "supplier_name", "month_start")
 
-
-def _advance(change: Change, table: str, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Upsert a batch into a table of current copies. Returns them ``before`` and ``after``."""
-    copies = staging.typed_copies(raw).select(KEY, *columns, *VERSION)
-    newer = staging.newer_copies(copies, change.get(table))
+# What each job has to remember of a transaction's current copy.
+_CURRENT_COLUMNS = ("award_key", "action_date", "obligation_amount")
+_TOTALS_COLUMNS = (
+    "reasons",
+    "psc_group",
+    "reported_name",
+    "action_date",
+    "obligation_amount",
+    "is_not_competed",
+    "is_modification",
+)
+_ALERTS_COLUMNS = (
+    "reasons",
+    "award_key",
+    "action_date",
+    "modification_number",
+    "is_modification",
+    "end_date",
+)
+
+
+def _advance(
+    change: Change, table: str, raw: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert a batch into a table of current copies. Returns the new ones and the displaced."""
+    kept = KEY, *columns, "last_modified_at", "_source_file", "_loaded_at"
+    arrived = staging.current_copies(staging.typed_copies(raw).select(*kept))
+    if table not in change:
+        change.replace(LAYER, table, arrived)
+        return change[table], change[table].limit(0)
+    newer = staging.newer_copies(arrived, change[table])
     change.merge(LAYER, table, state(newer, "after").withColumn(REMOVED, F.lit(False)), [KEY])
-    return newer
+    return state(newer, "after"), state(newer, "before")
 
 
 def update_current(change: Change, raw: DataFrame) -> None:
     """Keep every transaction's newest version, usable or not."""
-    _advance(change, CURRENT, raw, ["award_key", "action_date", "obligation_amount"])
+    _advance(change, CURRENT, raw, _CURRENT_COLUMNS)
+
+
+def _cell_totals(copies: DataFrame, spans: DataFrame) -> DataFrame:
+    staged = staging.staged_rows(copies, spans).withColumnRenamed("action_month", "month_start")
+    not_competed = money.total_or_zero("obligation_amount", "is_not_competed")
+    return staged.groupBy(*_CELL).agg(
+        F.expr("count(*) AS transactions"),
+        money.net_obligation(),
+        not_competed.alias("not_competed_obligation"),
+        F.expr("count_if(is_modification) AS modifications"),
+    )
 
 
 def update_totals(change: Change, raw: DataFrame, spans: DataFrame) -> None:
@@ -40,35 +78,19 @@ def update_totals(change: Change, raw: DataFrame, spans: DataFrame) -> None:
 
     ``spans`` are the ownership spans, which must stay the same for the life of the table.
     """
-    columns = [
-        "reasons",
-        "psc_group",
-        "reported_name",
-        "action_date",
-        "obligation_amount",
-        "is_not_competed",
-        "is_modification",
-    ]
-    newer = _advance(change, f"{TOTALS}_copies", raw, columns)
-
-    def totals(side: str) -> DataFrame:
-        staged = staging.staged_rows(state(newer, side), spans)
-        return staged.withColumnRenamed("action_month", "month_start").groupBy(*_CELL).agg(
-            F.expr("count(*) AS transactions"),
-            money.total("obligation_amount").alias("net_obligation"),
-            money.total_or_zero("obligation_amount", "is_not_competed").alias(
-                "not_competed_obligation"
-            ),
-            F.expr("count_if(is_modification) AS modifications"),
-        )
-
-    edits = adjusted_totals(change.get(TOTALS), totals("after"), totals("before"), _CELL)
+    current, displaced = _advance(change, f"{TOTALS}_copies", raw, _TOTALS_COLUMNS)
+    added = _cell_totals(current, spans)
+    if TOTALS not in change:
+        change.replace(LAYER, TOTALS, added)
+        return
+    edits = adjusted_totals(change[TOTALS], added, _cell_totals(displaced, spans), _CELL)
     change.merge(LAYER, TOTALS, edits, _CELL)
 
 
 def extension_alerts(actions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One alert per extension, numbered and summed along its award."""
-    extensions = facts.with_end_date_moves(actions).where(facts.is_extension(thresholds))
+    moved = facts.with_end_date_moves(actions)
+    extensions = materialize(moved.where(facts.is_extension(thresholds)))
     totals = {"extension_number": "1", "total_moved_days": "end_date_moved_days"}
     return with_running_totals(extensions, ["award_key"], facts.ACTION_ORDER, totals).selectExpr(
         KEY,
@@ -85,20 +107,12 @@ def extension_alerts(actions: DataFrame, thresholds: Thresholds = Thresholds())
 def update_alerts(change: Change, raw: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
     """Raise, revise and withdraw extension alerts for the awards that a batch enters or leaves."""
     copies = f"{ALERTS}_copies"
-    columns = [
-        "reasons",
-        "award_key",
-        "action_date",
-        "modification_number",
-        "is_modification",
-        "end_date",
-    ]
-    newer = _advance(change, copies, raw, columns)
+    current, displaced = _advance(change, copies, raw, _ALERTS_COLUMNS)
     actions = change[copies].where(IS_USABLE).drop(*VERSION)
     if ALERTS not in change:
         change.replace(LAYER, ALERTS, extension_alerts(actions, thresholds))
         return
-    awards = key_set(newer, F.expr("explode(array(before.award_key, after.award_key)) award_key"))
+    awards = key_set(stack([current, displaced]), "award_key")
     alerts = extension_alerts(matching(actions, awards), thresholds)
     changes = row_changes(matching(change[ALERTS], awards), alerts, [KEY])
     change.merge(LAYER, ALERTS, as_edits(changes), [KEY])

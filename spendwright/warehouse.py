@@ -20,7 +20,6 @@ from spendwright.session import materialize
 from spendwright.settings import Settings
 from spendwright.sources.filesystem import FileSystem
 from spendwright.sources.folder import InputFolder
-from spendwright.sources.schemas import INPUT_SCHEMAS
 from spendwright.sources.store import Store
 
 SETTINGS_FILE = "settings.toml"
@@ -52,13 +51,6 @@ class Warehouse:
         store = Store(spark, location)
         return cls(store or InputFolder(spark, location), settings=read_settings(store.files))
 
-    @classmethod
-    def of_inputs(cls, spark: SparkSession, location: str) -> Warehouse:
-        """Like :meth:`open`, but blind to built tables, so that all are derived afresh."""
-        store = Store(spark, location)
-        inputs = {name: store[name] for name in INPUT_SCHEMAS if name in store}
-        return cls(inputs or InputFolder(spark, location), settings=read_settings(store.files))
-
     def over(self, *sources: Mapping[str, DataFrame]) -> Warehouse:
         """A warehouse like this one, in which the tables of ``sources`` come first."""
         return Warehouse(*sources, *self._sources, settings=self.settings)
@@ -68,8 +60,9 @@ class Warehouse:
         self._reused.update(names)
         return self
 
-    def is_stored(self, name: str) -> bool:
-        return any(name in source for source in self._sources)
+    def is_at_hand(self, name: str) -> bool:
+        """Whether a table is stored, or is going to be kept for reuse anyway."""
+        return name in self._reused or any(name in source for source in self._sources)
 
     def derive(self, name: str) -> DataFrame:
         """A table as it follows from the tables that it depends on, even if it is stored."""
@@ -90,6 +83,15 @@ class Warehouse:
         return materialize(rows) if name in self._reused else rows
 
 
+def _metrics(w: Warehouse) -> DataFrame:
+    summary = "monthly_activity" if w.is_at_hand("monthly_activity") else "monthly_spend"
+    return category_marts.metrics(category_marts.at_both_levels(w.reusing(summary)[summary]))
+
+
+def _behavior(w: Warehouse) -> DataFrame:
+    return category_marts.behavior(category_marts.at_both_levels(w["monthly_activity"]))
+
+
 def _risk_scores(w: Warehouse) -> DataFrame:
     w.reusing("monthly_activity")
     return risk.risk_scores(
@@ -103,7 +105,7 @@ _DERIVATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "current_copies": lambda w: staging.current_copies(w["typed_copies"]),
     "stage_transactions": lambda w: staging.staged_rows(w["current_copies"], w["ownership_spans"]),
     "quarantine": lambda w: staging.quarantined_rows(
-        staging.with_keyless(w["current_copies"], w["typed_copies"])
+        staging.current_and_keyless(w["typed_copies"])
     ),
     "dim_date": lambda w: dimensions.dates(w["stage_transactions"], w.settings.scope),
     "supplier_sites": lambda w: dimensions.supplier_sites(w["stage_transactions"]),
@@ -119,8 +121,9 @@ _DERIVATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "monthly_activity": lambda w: category_marts.monthly_activity(
         w["fact_transactions"], w.settings.thresholds
     ),
-    "category_monthly_metrics": lambda w: category_marts.metrics(w["monthly_activity"]),
-    "category_monthly_behavior": lambda w: category_marts.behavior(w["monthly_activity"]),
+    "monthly_spend": lambda w: category_marts.monthly_spend(w["stage_transactions"]),
+    "category_monthly_metrics": _metrics,
+    "category_monthly_behavior": _behavior,
     "supplier_months": lambda w: supplier_marts.supplier_months(w["stage_transactions"]),
     "supplier_monthly_metrics": lambda w: supplier_marts.supplier_metrics(w["supplier_months"]),
     "contract_risk_summary": lambda w: supplier_marts.contract_summary(
