@@ -44,14 +44,11 @@ def day(column: str) -> Column:
 def instant(column: str) -> Column:
     """A point in time. Without a time it is midnight, and without an offset it is UTC."""
     text = f"trim({column})"
-    completed = f"""
-        CASE octet_length({text})
-            WHEN 10 THEN {text} || ' 00:00:00Z'
-            WHEN 13 THEN left({text}, 10) || ' 00:00:00' || right({text}, 3)
-            WHEN 19 THEN {text} || 'Z'
-            ELSE {text}
-        END"""
-    return _when_written_as(column, _MOMENT, f"try_cast({completed} AS timestamp)")
+    length = f"octet_length({text})"
+    clock = f"try_cast(left({text}, if({length} < 19, 10, 19)) AS timestamp_ntz)"
+    offset = f"if({length} IN (13, 22), try_cast(right({text}, 3) AS int), 0)"
+    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {clock}) - 3600 * {offset}"
+    return _when_written_as(column, _MOMENT, f"timestamp_seconds({seconds})")
 
 
 def standard_name(column: str) -> Column:

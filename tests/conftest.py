@@ -4,14 +4,19 @@ from pathlib import Path
 import pytest
 
 from spendwright.session import session_builder
+from spendwright.sources.store import Store
+from tests import tangled
+from tests.builders import built_store
 
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session far from UTC, so that any result that depends on the time zone fails."""
     session = (
         session_builder("spendwright-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -26,12 +31,7 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def tiny_data(data_root) -> str:
-    return str(data_root / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def small_data(data_root) -> str:
+def sample_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
@@ -41,6 +41,20 @@ def large_data(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def dirty_data(data_root, small_data) -> str:
-    """The small tables with extra nulls and repeats, where that variant is at hand."""
-    return str(data_root / "odd") if (data_root / "odd").is_dir() else small_data
+def tangled_data(tmp_path_factory) -> str:
+    return tangled.write(tmp_path_factory.mktemp("tangled"))
+
+
+@pytest.fixture(scope="session")
+def sample_store(spark, sample_data, tmp_path_factory) -> Store:
+    return built_store(spark, sample_data, tmp_path_factory.mktemp("sample-store"))
+
+
+@pytest.fixture(scope="session")
+def tangled_store(spark, tangled_data, tmp_path_factory) -> Store:
+    return built_store(spark, tangled_data, tmp_path_factory.mktemp("tangled-store"))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
