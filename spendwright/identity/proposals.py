@@ -1,18 +1,22 @@
 """Ownership rules proposed from the transactions, for a person to accept or turn down.
 
-The evidence is how contractors' reported parents behave over time, and how names are spelled:
+Three kinds of rule follow from how contractors' reported parents behave over time:
 
 - *takeover*: a parent's contractors move to another parent and do not come back.
 - *mislabel*: a parent shows up for a while, but its contractors keep their usual parent.
-- *unit*: a contractor stands as its own parent at times, while it otherwise reports a larger one.
+- *unit*: a company is given as a parent, although it reports a parent of its own.
+
+Three more follow from names:
+
 - *spelling*: a name shares its parent id with a more common name that it resembles.
 - *look-alike*: a name is all but the same as a more common one, but no id ties them together.
+- *namesake*: a name opens with the same uncommon word as that of a larger company.
 
 Proposals overlap neither each other nor any existing rule, so they can be appended to the lookup
 as they are. ``confidence`` ranks them by the weight of their evidence; it is not a probability.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
@@ -22,26 +26,32 @@ from spendwright.operators.joins import stack, with_group_totals
 from spendwright.operators.ranking import first_per_key
 from spendwright.session import materialize
 
-# The lookup's open ends.
-_ALWAYS = ("DATE '1900-01-01' AS valid_from", "DATE '2999-12-31' AS valid_to")
-
 # A parent is still current for a contractor if it was reported this close to its last action.
 CURRENT_DAYS = 365
 # After a sale the publisher goes on reporting the old parent for up to this long.
-HANDOVER_DAYS = 90
+HANDOVER_DAYS = 120
+# What a company's word about its own parent counts for, against all its contractors agreeing.
+OWN_WORD = 0.8
 # The share of their characters in which two names under one id may differ.
 MAX_SPELLING_DIFFERENCE = 0.25
+# An opening word that is shorter, or that more companies share, is taken for a common word.
+MIN_BRAND_LENGTH, MAX_BRAND_COMPANIES = 6, 10
 
 _REASONS = {
     "takeover": "its contractors moved to this parent for good",
     "mislabel": "reported for a while for contractors that stayed with this parent",
-    "unit": "stands as its own parent, but otherwise reports this one",
+    "unit": "given as a parent, but itself reports this one",
     "spelling": "similar name under the same parent id",
     "look-alike": "nearly the same name under another parent id",
+    "namesake": "opens with the same uncommon word",
 }
 
+# The lookup's open ends.
+_EVER_SINCE, _EVER_AFTER = "DATE '1900-01-01'", "DATE '2999-12-31'"
+_PROPOSAL = ("name", "supplier_name", "kind", "confidence")
 
-def _period() -> list:
+
+def _period() -> list[Column]:
     return [
         F.expr("sum(actions) AS actions"),
         F.expr("min(first_day) AS first_day"),
@@ -61,125 +71,123 @@ def _sightings(staged: DataFrame) -> DataFrame:
 
 
 def _homes(sightings: DataFrame) -> DataFrame:
-    """Each name with the parent id that it is most used with."""
-    uses = sightings.groupBy(F.expr("reported_name AS name"), "parent_uei").agg(
-        F.expr("sum(actions) AS actions"), money.total("net_obligation").alias("net_obligation")
-    )
+    """Each name with the parent id that it is most used with, and how loyal it is to that id."""
+    totals = F.expr("sum(actions) AS actions"), F.expr("sum(net_obligation) AS net_obligation")
+    uses = sightings.groupBy(F.expr("reported_name AS name"), "parent_uei").agg(*totals)
     return uses.groupBy("name").agg(
         F.expr("min_by(parent_uei, struct(-actions, parent_uei)) AS parent_uei"),
         F.expr("max(actions) / sum(actions) AS loyalty"),
-        F.expr("sum(actions) AS actions"),
-        money.total("net_obligation").alias("net_obligation"),
+        *totals,
     )
 
 
-def _votes(sightings: DataFrame) -> DataFrame:
+def _ties(sightings: DataFrame) -> DataFrame:
+    """Each contractor with each parent that it has had, and with itself as a possible one."""
+    contractors = sightings.where("recipient_uei IS NOT NULL")
+    itself = contractors.selectExpr("recipient_uei", "recipient_uei AS parent_uei", "0L AS actions")
+    ties = stack([contractors, itself]).groupBy("recipient_uei", "parent_uei").agg(*_period())
+    size, last_seen = F.expr("sum(actions) AS parent_actions"), F.expr("max(last_day) AS last_seen")
+    sized = with_group_totals(ties, ["parent_uei"], size, over=sightings)
+    return with_group_totals(sized, ["recipient_uei"], last_seen, over=sightings)
+
+
+def _votes(ties: DataFrame) -> DataFrame:
     """What each contractor's history says about the parents it has had besides its main one.
 
     Its main parent is the largest of those that are still current for it.
     """
-    size = F.expr("sum(actions) AS parent_actions")
-    ties = sightings.where("recipient_uei IS NOT NULL").groupBy("recipient_uei", "parent_uei")
-    ties = with_group_totals(ties.agg(*_period()), ["parent_uei"], size, over=sightings)
-    last_seen = F.expr("max(last_day) AS last_seen")
-    ties = materialize(with_group_totals(ties, ["recipient_uei"], last_seen, over=sightings))
-
-    current = ties.where(f"last_day >= last_seen - {CURRENT_DAYS}")
+    current = ties.where(f"datediff(last_seen, last_day) <= {CURRENT_DAYS}")
     main = first_per_key(current, ["recipient_uei"], [F.desc("parent_actions"), "parent_uei"])
     kind = f"""
         CASE WHEN first_day < main.first_day AND last_day <= main.first_day + {HANDOVER_DAYS}
                  THEN 'takeover'
-             WHEN parent_uei = recipient_uei AND main.parent_actions > parent_actions THEN 'unit'
-             WHEN last_day < main.last_day AND main.parent_actions > parent_actions THEN 'mislabel'
+             WHEN first_day IS NOT NULL AND parent_actions >= main.parent_actions THEN NULL
+             WHEN parent_uei = recipient_uei THEN 'unit'
+             WHEN last_day < main.last_day THEN 'mislabel'
         END AS kind"""
     return (
         ties.join(main.selectExpr("recipient_uei", "struct(*) AS main"), "recipient_uei")
         .where("parent_uei != main.parent_uei")
-        .selectExpr("*", "main.parent_uei AS owner_uei", "main.first_day AS owned_from", kind)
+        .selectExpr("*", "main.parent_uei AS owner_uei", kind)
         .where("kind IS NOT NULL")
     )
 
 
-def _parent_verdicts(sightings: DataFrame) -> DataFrame:
-    """The parent ids for which most transactions tell the same story about the same owner."""
-    stories = (
-        _votes(sightings)
-        .groupBy("parent_uei", "parent_actions", "owner_uei", "kind")
-        .agg(
-            *_period(),
-            F.expr("min(owned_from) AS owned_from"),
-            F.expr("sum(main.actions) AS confirmations"),
-        )
+def _changes_of_owner(votes: DataFrame, homes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Dated rules for the parents whose own word, or most of whose actions, name another owner."""
+    stories = votes.groupBy("parent_uei", "parent_actions", "owner_uei", "kind").agg(
+        *_period(),
+        F.expr(f"max(if(parent_uei = recipient_uei, {OWN_WORD}D, 0)) AS own_word"),
+        F.expr("min(main.first_day) AS owned_from"),
+        F.expr("sum(main.actions) AS confirmations"),
     )
-    return stories.where("2 * actions > parent_actions").selectExpr(
+    verdicts = stories.selectExpr(
         "parent_uei",
         "owner_uei",
         "kind",
         "if(kind = 'mislabel', first_day, owned_from) AS valid_from",
-        "if(kind = 'mislabel', last_day + 1, DATE '2999-12-31') AS valid_to",
-        "actions / parent_actions * confirmations / (confirmations + 1) AS confidence",
+        f"if(kind = 'mislabel', last_day + 1, {_EVER_AFTER}) AS valid_to",
+        "greatest(actions / parent_actions, own_word) AS support",
+        "confirmations / (confirmations + 1) AS confirmed",
     )
+    owners = companies.selectExpr("parent_uei AS owner_uei", "name AS supplier_name")
+    ruled = homes.join(verdicts.where("support > 0.5"), "parent_uei").join(owners, "owner_uei")
+    weighed = ruled.selectExpr("*", "support * confirmed * loyalty AS confidence")
+    return weighed.select(*_PROPOSAL, "valid_from", "valid_to")
 
 
-def _candidates(sightings: DataFrame) -> DataFrame:
-    """Every rule that some evidence supports. A name may get several."""
-    homes = materialize(_homes(sightings))
-    main_names = first_per_key(homes, ["parent_uei"], [F.desc("actions"), "name"]).selectExpr(
-        "parent_uei AS owner_uei", "name AS supplier_name"
-    )
-    moved = (
-        homes.join(_parent_verdicts(sightings), "parent_uei")
-        .join(main_names, "owner_uei")
-        .withColumn("confidence", F.expr("confidence * loyalty"))
-    )
-
+def _spellings(homes: DataFrame, companies: DataFrame) -> DataFrame:
     own, main = names.core("name"), names.core("supplier_name")
     difference = F.levenshtein(own, main) / F.greatest(F.length(own), F.length(main), F.lit(1))
-    respelled = (
-        homes.join(main_names, F.expr("parent_uei = owner_uei"))
+    return (
+        homes.join(companies.selectExpr("parent_uei", "name AS supplier_name"), "parent_uei")
         .withColumn("difference", difference)
         .where(F.col("difference") <= MAX_SPELLING_DIFFERENCE)
-        .selectExpr("*", *_ALWAYS, "'spelling' AS kind", "loyalty * (1 - difference) AS confidence")
+        .selectExpr("*", "'spelling' AS kind", "loyalty * (1 - difference) AS confidence")
     )
 
-    companies = homes.join(main_names, F.expr("name = supplier_name"), "left_semi")
-    ranked = companies.selectExpr("name", "struct(-actions AS rarity, name) AS company")
-    alike = (
+
+def _look_alikes(companies: DataFrame) -> DataFrame:
+    by_size = companies.selectExpr("name", "struct(-actions AS rarity, name)")
+    return (
         names.similar_names(companies.select("name", "net_obligation"))
-        .join(ranked.toDF("name_a", "a"), "name_a")
-        .join(ranked.toDF("name_b", "b"), "name_b")
+        .join(by_size.toDF("name_a", "a"), "name_a")
+        .join(by_size.toDF("name_b", "b"), "name_b")
         .selectExpr(
             "greatest(a, b).name AS name",
             "least(a, b).name AS supplier_name",
-            *_ALWAYS,
             "'look-alike' AS kind",
             "0.5D / (1 + distance) AS confidence",
         )
     )
-    columns = ["name", "valid_from", "valid_to", "supplier_name", "kind", "confidence"]
-    return stack(rules.select(*columns) for rules in (moved, respelled, alike))
 
 
-def propose_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
-    """The best new rule for each name that needs one, with the spend that it would move.
+def _namesakes(companies: DataFrame) -> DataFrame:
+    branded = companies.withColumn("brand", F.substring_index(names.core("name"), " ", 1))
+    families = with_group_totals(
+        branded.where(F.length("brand") >= MIN_BRAND_LENGTH),
+        ["brand"],
+        F.expr("count(*) AS bearers"),
+        F.expr("min_by(name, struct(-actions, name)) AS supplier_name"),
+    )
+    uncommon = families.where(F.col("bearers") <= MAX_BRAND_COMPANIES)
+    return uncommon.selectExpr("*", "'namesake' AS kind", "0.2D AS confidence")
 
-    A change of owner goes before a mere spelling.
-    """
+
+def _best_new_rule(candidates: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per name, the best supported of the candidates that no existing rule overlaps."""
     overlaps = """
         name = reported_name AND new.valid_from < old.valid_to AND old.valid_from < new.valid_to"""
-    unruled = (
-        _candidates(materialize(_sightings(staged)))
-        .where("name != supplier_name AND valid_from < valid_to")
-        .alias("new")
-        .join(ownership.valid_rules(rules).alias("old"), F.expr(overlaps), "left_anti")
-    )
-    best = [F.expr("kind IN ('spelling', 'look-alike')"), F.desc("confidence"), "supplier_name"]
-    proposals = first_per_key(unruled, ["name"], best)
+    sound = candidates.where("name != supplier_name AND valid_from < valid_to").alias("new")
+    unruled = sound.join(ownership.valid_rules(rules).alias("old"), F.expr(overlaps), "left_anti")
+    return first_per_key(unruled, ["name"], [F.desc("confidence"), "supplier_name", "kind"])
+
 
-    days = staged.groupBy("reported_name", "action_date")
-    days = days.agg(F.expr("count(*) AS actions"), money.net_obligation())
+def _with_moved_spend(proposals: DataFrame, staged: DataFrame) -> DataFrame:
+    by_day = staged.groupBy("reported_name", "action_date")
+    days = by_day.agg(F.expr("count(*) AS actions"), money.net_obligation())
     covered = "name = reported_name AND valid_from <= action_date AND action_date < valid_to"
-    reason = F.create_map(*[F.lit(text) for entry in _REASONS.items() for text in entry])
+    reasons = F.create_map(*[F.lit(text) for entry in _REASONS.items() for text in entry])
     return (
         proposals.join(days, F.expr(covered), "left")
         .groupBy(
@@ -187,7 +195,7 @@ def propose_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
             "valid_from",
             "valid_to",
             "supplier_name",
-            reason[F.col("kind")].alias("reason"),
+            reasons[F.col("kind")].alias("reason"),
             "kind",
             "confidence",
         )
@@ -196,3 +204,23 @@ def propose_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
             money.total_or_zero("net_obligation").alias("net_obligation"),
         )
     )
+
+
+def propose_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """New rules in the lookup's columns, with their kind, confidence and the spend they cover.
+
+    A name gets at most one change of owner, and at most one other name for the time before it.
+    """
+    sightings = materialize(_sightings(staged))
+    homes = materialize(_homes(sightings))
+    companies = first_per_key(homes, ["parent_uei"], [F.desc("actions"), "name"])
+
+    owners = _changes_of_owner(_votes(materialize(_ties(sightings))), homes, companies)
+    alike = _spellings(homes, companies), _look_alikes(companies), _namesakes(companies)
+    always = f"{_EVER_SINCE} AS valid_from", f"{_EVER_AFTER} AS valid_to"
+    renamings = stack(found.selectExpr(*_PROPOSAL, *always) for found in alike)
+
+    chosen = stack(_best_new_rule(candidates, rules) for candidates in (renamings, owners))
+    until_next = "least(valid_to, lead(valid_from) OVER (PARTITION BY name ORDER BY valid_from))"
+    in_turn = chosen.withColumn("valid_to", F.expr(until_next)).where("valid_from < valid_to")
+    return _with_moved_spend(in_turn, staged)

@@ -39,8 +39,8 @@ def test_a_warehouse_is_set_up_refreshed_and_queried(spark, tmp_path, capsys):
     assert run("load {0}/bad/east_2024-01.zip") == FINDINGS
     capsys.readouterr()
 
-    refresh = "monthly-refresh {0}/newer --prices {0}/prices --series S1=Parts --run-date 2024-02-08"
-    assert run(refresh) == SUCCESS
+    prices = " --prices {0}/prices --series S1=Parts"
+    assert run("monthly-refresh {0}/newer --run-date 2024-02-08" + prices) == SUCCESS
     export = CsvExport(spark, str(tmp_path / "store/exports/report"))
     assert capsys.readouterr().out.strip() == export.folder
     spend = values(export["supplier_monthly"], "supplier_name", "net_obligation")

@@ -107,14 +107,13 @@ def test_withheld_rules_are_found_again(spark, large_data):
     warehouse = Warehouse.open(spark, large_data)
     staged, withheld = warehouse["stage_transactions"], warehouse["supplier_ownership"]
     found = proposals.propose_rules(staged, withheld.limit(0))
-    proposed = dict(values(found, "reported_parent_name", "supplier_name"))
+    proposed = values(found, "reported_parent_name", "supplier_name")
 
     owners: dict[str, set] = {}
     in_use = withheld.join(staged, F.expr("reported_name = reported_parent_name"), "left_semi")
     for name, owner in values(in_use, "reported_parent_name", "supplier_name"):
         owners.setdefault(name, set()).add(owner)
-    answered = owners.keys() & proposed.keys()
-    right = [name for name in answered if proposed[name] in owners[name]]
-    print("PROPOSALS", len(owners), len(answered), len(right))
+    answered = {name for name, _ in proposed if name in owners}
+    right = {name for name, owner in proposed if owner in owners.get(name, ())}
     assert len(right) >= 0.8 * len(answered)
     assert len(right) >= 0.7 * len(owners)

@@ -173,10 +173,10 @@ def test_loading_twice_is_loading_once_and_an_empty_delivery_clears_its_file(sto
 
 def test_a_refused_price_run_leaves_the_old_table(spark, store):
     def run(*contents: str):
-        fetched = moment("2026-01-01")
+        labels = dict(series_name="Parts", fetched_at=moment("2026-01-01"))
         files = [
-            dict(download_id=n, series_id=f"S{n}", series_name="P", fetched_at=fetched, content=text)
-            for n, text in enumerate(contents)
+            dict(download_id=number, series_id=f"S{number}", content=text, **labels)
+            for number, text in enumerate(contents)
         ]
         return ingest.load_prices(store, input_table(spark, "price_downloads", files))
 
