@@ -9,7 +9,7 @@ from spendwright.functions import money
 from spendwright.models import risk
 from spendwright.models.category_marts import CATEGORY_MONTH
 from spendwright.models.staging import with_action_year
-from spendwright.operators.joins import broadcast_if_small, stack
+from spendwright.operators.joins import broadcast_if_small, spread, stack
 from spendwright.operators.ranking import first_per_key, hash_first
 from spendwright.operators.trailing import (
     ACTIVE,
@@ -75,7 +75,7 @@ def largest_award_effect(staged: DataFrame, thresholds: Thresholds = Thresholds(
     leaders = broadcast_if_small(materialize(_largest_awards(cells)))
 
     monthly = cells.groupBy(*supplier, MONTH).agg(money.total("net").alias("net"))
-    everything = in_windows(monthly.repartition(*supplier))
+    everything = in_windows(spread(monthly, *supplier))
     left_out = in_windows(cells.join(leaders, award, "left_semi")).join(leaders, [*award, MONTH])
     holders = (
         stack([everything, left_out.withColumnRenamed("net", "left_out")])

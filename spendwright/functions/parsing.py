@@ -45,12 +45,17 @@ def instant(column: str) -> Column:
     """A point in time. Without a time it is midnight, and without an offset it is UTC."""
     text = f"trim({column})"
     length = f"octet_length({text})"
-    clock = f"try_cast(left({text}, if({length} < 19, 10, 19)) AS timestamp_ntz)"
+    clock = f"if({length} < 19, left({text}, 10) || ' 00:00:00', left({text}, 19)) || 'Z'"
     offset = f"if({length} IN (13, 22), try_cast(right({text}, 3) AS int), 0)"
-    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {clock}) - 3600 * {offset}"
+    seconds = f"unix_seconds(try_cast({clock} AS timestamp)) - 3600 * {offset}"
     return _when_written_as(column, _MOMENT, f"timestamp_seconds({seconds})")
 
 
 def standard_name(column: str) -> Column:
     """A name without outer spaces, in upper case."""
     return F.expr(f"upper(trim({column}))")
+
+
+def program_name(column: str) -> Column:
+    """The standard name of a buying program, where the publisher writes ``NONE`` for null."""
+    return F.nullif(standard_name(column), F.lit("NONE"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendwright.functions import categories, money
 from spendwright.models.category_marts import CATEGORY_MONTH
 from spendwright.models.dimensions import with_category_name
+from spendwright.operators.joins import spread
 from spendwright.settings import RiskWeights, Settings, Thresholds
 
 DEFAULT_SERIES_ROW = "DEFAULT"
@@ -57,15 +58,17 @@ def with_price_exposure(
     A group without a series of its own follows the default one. A month in which the series has
     no observation stays null.
     """
-    default = series_map.where(F.col("psc_group") == DEFAULT_SERIES_ROW).agg(F.max("series_id"))
+    mapped = series_map.where("series_id IS NOT NULL").select("psc_group", "series_id")
+    map_row = F.expr(f"if(series_id IS NULL, '{DEFAULT_SERIES_ROW}', psc_group) AS psc_group")
     monthly_prices = fact_price_index.groupBy(
         F.expr("series_id AS price_series_id"), F.expr("month_start AS _month")
     ).agg(F.expr("max_by(yoy_change, observation_date) AS price_yoy_change"))
     same_month = F.expr("series_id = price_series_id AND month_start = _month")
     return (
         metrics.withColumn("psc_group", categories.psc_group("category_code"))
-        .join(series_map.select("psc_group", "series_id"), "psc_group", "left")
-        .withColumn("series_id", F.coalesce("series_id", default.scalar()))
+        .join(mapped, "psc_group", "left")
+        .select(*metrics.columns, map_row)
+        .join(mapped, "psc_group", "left")
         .join(monthly_prices, same_month, "left")
         .selectExpr("*", "t12m_obligation * price_yoy_change AS cost_escalation_exposure")
         .drop("psc_group", "series_id", "_month")
@@ -92,15 +95,18 @@ def priority_rank(score: str, thresholds: Thresholds) -> Column:
 def _ranked(indicators: DataFrame) -> DataFrame:
     """Count a material row's ``peers`` and, per indicator, the peers that it strictly exceeds.
 
-    A window holds one row per category, so its size is that of the code book.
+    A window holds one row per category, so its size is that of the code book. Material rows sort
+    first in it, so the others do not disturb their ranks.
     """
-    month = "PARTITION BY category_level, month_start"
-    peers = f"{month}, is_material"
-    counts = {"peers": f"count(*) OVER ({peers})"}
+    month = "PARTITION BY month_start, category_level"
+    counts = {"peers": f"count_if(is_material) OVER ({month})"}
     for name, column in INDICATORS.items():
-        counts[f"{name}_outranks"] = f"rank() OVER ({peers} ORDER BY coalesce({column}, 0))"
-    return indicators.selectExpr("*", f"sum(t12m_obligation) OVER ({month}) AS _total").selectExpr(
-        "*", *[f"if(is_material, {count} - 1, NULL) AS {name}" for name, count in counts.items()]
+        value = f"if(is_material, coalesce({column}, 0), NULL)"
+        counts[f"{name}_outranks"] = f"rank() OVER ({month} ORDER BY {value} NULLS LAST)"
+    return spread(indicators, "month_start").selectExpr(
+        "*",
+        f"sum(t12m_obligation) OVER ({month}) AS _total",
+        *[f"if(is_material, {count} - 1, NULL) AS {name}" for name, count in counts.items()],
     )
 
 

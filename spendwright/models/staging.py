@@ -60,54 +60,65 @@ _TEXT = (
     "award_type",
     "type_of_contract_pricing AS pricing_type",
     "action_type",
-    f"coalesce(nullif(trim(extent_competed), ''), '{NOT_REPORTED}') AS extent_competed",
+    "extent_competed",
     "transaction_description",
     "usaspending_permalink AS permalink",
 )
 
-
-def typed_copies(raw: DataFrame, scope: Scope = Scope()) -> DataFrame:
-    """Every raw copy, typed and standardized. An unreadable value becomes null.
+# Columns that have no say in which copy is current or usable: their source and their reader. They
+# stay text until the other copies are gone. That also keeps the scan's generated code small enough
+# for the JVM to compile.
+_READ_LATE = {
+    "fiscal_year": ("action_date_fiscal_year", parsing.year),
+    "performance_start_date": ("period_of_performance_start_date", parsing.day),
+    "end_date": ("period_of_performance_current_end_date", parsing.day),
+    "performance_potential_end_date": ("period_of_performance_potential_end_date", parsing.day),
+    "base_and_all_options_value": ("base_and_all_options_value", parsing.amount),
+    "current_total_value_of_award": ("current_total_value_of_award", parsing.amount),
+    "potential_total_value_of_award": ("potential_total_value_of_award", parsing.amount),
+    "offers_received": ("number_of_offers_received", parsing.whole_number),
+    "recipient_name": ("recipient_name", parsing.standard_name),
+    "acquisition_program": ("dod_acquisition_program_description", parsing.program_name),
+    "first_reported_at": ("initial_report_date", parsing.instant),
+}
+
+
+def checked_copies(raw: DataFrame) -> DataFrame:
+    """Every raw copy under the staged column names, with its version and required fields typed.
 
     ``reasons`` lists the required fields that a copy lacks. Only such a copy keeps its source
     text, in ``_source_values``, so that the rows shuffled to find current copies stay narrow.
     """
-    code = "product_or_service_code"
-    program = parsing.standard_name("dod_acquisition_program_description")
     typed = {
         "action_date": parsing.day("action_date"),
-        "fiscal_year": parsing.year("action_date_fiscal_year"),
-        "performance_start_date": parsing.day("period_of_performance_start_date"),
-        "end_date": parsing.day("period_of_performance_current_end_date"),
-        "performance_potential_end_date": parsing.day("period_of_performance_potential_end_date"),
         "obligation_amount": parsing.amount("federal_action_obligation"),
-        "base_and_all_options_value": parsing.amount("base_and_all_options_value"),
-        "current_total_value_of_award": parsing.amount("current_total_value_of_award"),
-        "potential_total_value_of_award": parsing.amount("potential_total_value_of_award"),
-        "recipient_name": parsing.standard_name("recipient_name"),
         "reported_name": parsing.standard_name("coalesce(recipient_parent_name, recipient_name)"),
-        "psc_group": categories.psc_group(code),
-        "scope_basis": categories.scope_basis(code, "naics_code", scope),
         "is_modification": F.expr("modification_number != '0'"),
         "is_not_competed": F.expr("coalesce(extent_competed, '')").isin(*NOT_COMPETED),
-        "offers_received": parsing.whole_number("number_of_offers_received"),
-        "acquisition_program": F.nullif(program, F.lit("NONE")),
-        "first_reported_at": parsing.instant("initial_report_date"),
         "last_modified_at": parsing.instant("last_modified_date"),
     }
     copies = raw.select(
         *map(F.expr, _TEXT),
+        *[F.expr(f"{source} AS {name}") for name, (source, _) in _READ_LATE.items()],
         *[value.alias(name) for name, value in typed.items()],
         "_source_file",
         "_loaded_at",
         F.expr(f"array({', '.join(SOURCE_COLUMNS)}) AS _values"),
     )
     lacking = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in (KEY, *REQUIRED))
-    return copies.selectExpr("*", f"concat_ws(',', {lacking}) AS reasons").selectExpr(
-        "* EXCEPT (_values)", f"if({IS_USABLE}, NULL, _values) AS _source_values"
+    return copies.selectExpr(
+        "* EXCEPT (_values)",
+        f"concat_ws(',', {lacking}) AS reasons",
+        f"if({IS_USABLE}, NULL, _values) AS _source_values",
     )
 
 
+def fully_typed(copies: DataFrame) -> DataFrame:
+    """Read those columns of checked copies that are still text. What is unreadable becomes null."""
+    late = [name for name in copies.columns if name in _READ_LATE]
+    return copies.withColumns({name: _READ_LATE[name][1](name) for name in late})
+
+
 def _newest(copies: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(copies, hash_first(*keys), [F.desc_nulls_last(name) for name in VERSION])
 
@@ -123,15 +134,20 @@ def current_and_keyless(copies: DataFrame) -> DataFrame:
     return _newest(copies.withColumn("_content", content), KEY, "_content").drop("_content")
 
 
-def completed(current: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the staged columns that are cheaper to work out after the shuffle than to carry."""
-    dated = current.selectExpr("*", "trunc(action_date, 'month') AS action_month")
-    return ownership.with_supplier(dated, spans)
+def completed(current: DataFrame, spans: DataFrame, scope: Scope) -> DataFrame:
+    """Give checked copies all the columns and types of staged rows."""
+    derived = {
+        "action_month": F.expr("trunc(action_date, 'month')"),
+        "psc_group": categories.psc_group("psc_code"),
+        "scope_basis": categories.scope_basis("psc_code", "naics_code", scope),
+        "extent_competed": F.expr(f"coalesce(nullif(trim(extent_competed), ''), '{NOT_REPORTED}')"),
+    }
+    return ownership.with_supplier(fully_typed(current).withColumns(derived), spans)
 
 
-def staged_rows(current: DataFrame, spans: DataFrame) -> DataFrame:
+def staged_rows(current: DataFrame, spans: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The usable current copies, under the supplier that owned the contractor on the day."""
-    return completed(current.where(IS_USABLE), spans).drop(*QUARANTINE_ONLY)
+    return completed(current.where(IS_USABLE), spans, scope).drop(*QUARANTINE_ONLY)
 
 
 def with_action_year(staged: DataFrame) -> DataFrame:

@@ -17,6 +17,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the full number of partitions, ahead of a heavy step.
+
+    Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def also_under_all(rows: DataFrame, *columns: str) -> DataFrame:
     """Repeat rows so that each text column shows once its own value and once ``(all)``."""
     for name in columns:

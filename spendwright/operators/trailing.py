@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.operators.joins import matching
+from spendwright.operators.joins import matching, spread
 
 WINDOW_MONTHS = 12
 MONTH = "month_start"
@@ -41,7 +41,7 @@ def trailing(monthly: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     ``IN_OWN_MONTH``, and the added column ``ACTIVE`` tells whether the month itself had a row.
     """
     active = F.expr(f"bool_or({IN_OWN_MONTH}) AS {ACTIVE}")
-    return in_windows(monthly.repartition(*keys)).groupBy(*keys, MONTH).agg(*aggregates, active)
+    return in_windows(spread(monthly, *keys)).groupBy(*keys, MONTH).agg(*aggregates, active)
 
 
 def trailing_spans(monthly: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -59,8 +59,7 @@ def trailing_spans(monthly: DataFrame, keys: Sequence[str], amount: str) -> Data
     listed = ", ".join(keys)
     timeline = f"PARTITION BY _hash, {listed} ORDER BY _month"
     return (
-        monthly.selectExpr(*keys, MONTH, amount, f"hash({listed}) AS _hash")
-        .repartition("_hash")
+        spread(monthly.selectExpr(*keys, MONTH, amount, f"hash({listed}) AS _hash"), "_hash")
         .selectExpr("_hash", *keys, events)
         .selectExpr(
             *keys,

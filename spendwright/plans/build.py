@@ -66,8 +66,8 @@ def loading_progress(change: Change, raw: DataFrame) -> dict:
 
 def _write_staging(change: Change, warehouse: Warehouse) -> None:
     """Write the staged and the quarantined copies from a single shuffle of the raw table."""
-    current = staging.current_and_keyless(warehouse["typed_copies"])
-    copies = staging.completed(current, warehouse["ownership_spans"])
+    current = staging.current_and_keyless(warehouse["checked_copies"])
+    copies = staging.completed(current, warehouse["ownership_spans"], warehouse.settings.scope)
     run = change.write("staging", STAGED, copies.selectExpr("*", f"{staging.IS_USABLE} ok"), "ok")
 
     def folders(part: str) -> list[str]:

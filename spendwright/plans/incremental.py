@@ -84,22 +84,18 @@ def _merge_staging(
         orphans = key_set(known.where(is_reloaded), F.col(KEY).alias(staging.RAW_KEY))
         arrived = stack([arrived, matching(raw.where(~is_reloaded & ~is_later), orphans)])
 
-    copies = staging.typed_copies(arrived, warehouse.settings.scope)
+    copies = staging.checked_copies(arrived)
     newer = staging.newer_copies(staging.current_and_keyless(copies), known.where(~is_reloaded))
     current = state(newer, "after")
+
+    spans, scope = warehouse["ownership_spans"], warehouse.settings.scope
+    rows = staging.completed(current.where(f"{KEY} IS NOT NULL"), spans, scope)
+    edits = rows.withColumn(REMOVED, ~F.expr(IS_USABLE)).drop(*staging.QUARANTINE_ONLY)
     dropped = staged.where(is_reloaded).join(current, KEY, "left_anti")
+    change.merge("staging", STAGED, stack([edits, dropped.withColumn(REMOVED, F.lit(True))]), [KEY])
+    kept = quarantine.where(~is_reloaded).join(current, KEY, "left_anti")
+    change.replace("staging", QUARANTINE, stack([kept, staging.quarantined_rows(current)]))
 
-    def update(name: str) -> None:
-        if name == QUARANTINE:
-            kept = quarantine.where(~is_reloaded).join(current, KEY, "left_anti")
-            change.replace("staging", name, stack([kept, staging.quarantined_rows(current)]))
-            return
-        rows = staging.completed(current.where(f"{KEY} IS NOT NULL"), warehouse["ownership_spans"])
-        edits = rows.withColumn(REMOVED, ~F.expr(IS_USABLE)).drop(*staging.QUARANTINE_ONLY)
-        removals = dropped.withColumn(REMOVED, F.lit(True))
-        change.merge("staging", name, stack([edits, removals]), [KEY])
-
-    concurrently(change.spark, update, [STAGED, QUARANTINE])
     awards = newer.selectExpr("explode(array(before.award_key, after.award_key)) AS award_key")
     return stack([awards, staged.where(is_reloaded).select("award_key")])
 

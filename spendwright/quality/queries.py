@@ -15,7 +15,7 @@ def quarantine_transactions(spark: SparkSession, location: str) -> DataFrame:
     store = Store.scratch(spark, "quarantine")
     with store.change() as change:
         change.replace("staging", "quarantine", warehouse["quarantine"])
-    return profiles.repair_list(store["quarantine"], warehouse["typed_copies"])
+    return profiles.repair_list(store["quarantine"], warehouse["checked_copies"])
 
 
 def qa_yearly_totals(spark: SparkSession, location: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendwright.functions import categories
+from spendwright.operators.joins import spread
 from spendwright.operators.ranking import first_per_key
 from spendwright.settings import Scope
 from spendwright.sources import zipped_csv
@@ -68,9 +69,8 @@ def unpack(
         "naics_code": (scope.industry_prefix,),
     }
     read = zipped_csv.VolumeReader(SOURCE_COLUMNS, columns, prefixes or {}, to_arrow_schema(schema))
-    tasks = int(volumes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = volumes.repartition(tasks, "volume_id").select("file_name", "fetched_at", "content")
-    records = spread.mapInArrow(read, schema)
+    zips = spread(volumes, "volume_id").select("file_name", "fetched_at", "content")
+    records = zips.mapInArrow(read, schema)
     return records.where(F.expr(IS_RECEIPT) | record_in_scope(scope)) if scope else records
 
 

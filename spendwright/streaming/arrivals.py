@@ -48,7 +48,8 @@ def update_arrivals(change: Change, raw: DataFrame, thresholds: Thresholds = Thr
     taken back, so a load may be split over batches and may even arrive after a later one.
     """
     lag = F.datediff(periods.utc_day("first_reported_at"), "action_date")
-    copies = staging.typed_copies(raw).where(f"{KEY} IS NOT NULL").select(
+    typed = staging.fully_typed(staging.checked_copies(raw)).where(f"{KEY} IS NOT NULL")
+    copies = typed.select(
         KEY,
         *_LOAD,
         F.coalesce(F.unix_micros("last_modified_at"), F.lit(_EARLIEST)).alias("version"),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.functions import money
-from spendwright.models import facts, staging
+from spendwright.functions import categories, money
+from spendwright.models import facts, ownership, staging
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
 from spendwright.operators.joins import key_set, matching, stack
@@ -26,7 +26,7 @@ _CELL = ("psc_group", "supplier_name", "month_start")
 _CURRENT_COLUMNS = ("award_key", "action_date", "obligation_amount")
 _TOTALS_COLUMNS = (
     "reasons",
-    "psc_group",
+    "psc_code",
     "reported_name",
     "action_date",
     "obligation_amount",
@@ -48,7 +48,7 @@ def _advance(
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch into a table of current copies. Returns the new ones and the displaced."""
     kept = KEY, *columns, "last_modified_at", "_source_file", "_loaded_at"
-    arrived = staging.current_copies(staging.typed_copies(raw).select(*kept))
+    arrived = staging.fully_typed(staging.current_copies(staging.checked_copies(raw).select(*kept)))
     if table not in change:
         change.replace(LAYER, table, arrived)
         return change[table], change[table].limit(0)
@@ -63,7 +63,12 @@ def update_current(change: Change, raw: DataFrame) -> None:
 
 
 def _cell_totals(copies: DataFrame, spans: DataFrame) -> DataFrame:
-    staged = staging.staged_rows(copies, spans).withColumnRenamed("action_month", "month_start")
+    staged = ownership.with_supplier(copies.where(IS_USABLE), spans).withColumns(
+        {
+            "psc_group": categories.psc_group("psc_code"),
+            "month_start": F.trunc("action_date", "month"),
+        }
+    )
     not_competed = money.total_or_zero("obligation_amount", "is_not_competed")
     return staged.groupBy(*_CELL).agg(
         F.expr("count(*) AS transactions"),

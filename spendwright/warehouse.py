@@ -101,11 +101,13 @@ def _risk_scores(w: Warehouse) -> DataFrame:
 
 _DERIVATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "ownership_spans": lambda w: ownership.ownership_spans(w["supplier_ownership"]),
-    "typed_copies": lambda w: staging.typed_copies(w["contract_transactions"], w.settings.scope),
-    "current_copies": lambda w: staging.current_copies(w["typed_copies"]),
-    "stage_transactions": lambda w: staging.staged_rows(w["current_copies"], w["ownership_spans"]),
+    "checked_copies": lambda w: staging.checked_copies(w["contract_transactions"]),
+    "current_copies": lambda w: staging.current_copies(w["checked_copies"]),
+    "stage_transactions": lambda w: staging.staged_rows(
+        w["current_copies"], w["ownership_spans"], w.settings.scope
+    ),
     "quarantine": lambda w: staging.quarantined_rows(
-        staging.current_and_keyless(w["typed_copies"])
+        staging.current_and_keyless(w["checked_copies"])
     ),
     "dim_date": lambda w: dimensions.dates(w["stage_transactions"], w.settings.scope),
     "supplier_sites": lambda w: dimensions.supplier_sites(w["stage_transactions"]),
