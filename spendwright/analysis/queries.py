@@ -66,3 +66,24 @@ def trace_category_spend(spark: SparkSession, location: str) -> DataFrame:
         warehouse["stage_transactions"],
         warehouse["contract_transactions"],
     )
+
+
+def concentration_movers(spark: SparkSession, location: str) -> DataFrame:
+    """The three suppliers behind each yearly change in a group's concentration index."""
+    return sensitivity.concentration_movers(Warehouse.open(spark, location)["stage_transactions"])
+
+
+def constant_dollar_spend(spark: SparkSession, location: str) -> DataFrame:
+    """Each group's yearly spend at the latest producer prices, to tell growth from inflation."""
+    warehouse = Warehouse.open(spark, location)
+    return spend.constant_dollar_spend(
+        warehouse["stage_transactions"], warehouse["fact_price_index"], warehouse["price_index_map"]
+    )
+
+
+def expiring_awards(spark: SparkSession, location: str) -> DataFrame:
+    """Large awards that end within a year, with the risk and price trend of their code."""
+    warehouse = Warehouse.open(spark, location)
+    return sourcing.expiring_awards(
+        warehouse["dim_contract"], warehouse["category_risk_scores"], warehouse.settings.thresholds
+    )

@@ -1,4 +1,4 @@
-"""How much a finding depends on name clean-up, on one large award, or on the score's weights."""
+"""How much a finding depends on name clean-up, on one award or supplier, or on the weights."""
 
 from dataclasses import replace
 
@@ -9,8 +9,8 @@ from spendwright.functions import money
 from spendwright.models import risk
 from spendwright.models.category_marts import CATEGORY_MONTH
 from spendwright.models.staging import with_action_year
-from spendwright.operators.joins import broadcast_if_small, spread, stack
-from spendwright.operators.ranking import first_per_key, hash_first
+from spendwright.operators.joins import broadcast_if_small, spread, stack, with_group_totals
+from spendwright.operators.ranking import first_per_key, hash_first, top_per_key
 from spendwright.operators.trailing import (
     ACTIVE,
     IN_OWN_MONTH,
@@ -107,6 +107,35 @@ def largest_award_effect(staged: DataFrame, thresholds: Thresholds = Thresholds(
     )
 
 
+def concentration_movers(staged: DataFrame, count: int = 3) -> DataFrame:
+    """The suppliers that moved a group's concentration most from one fiscal year to the next.
+
+    The index is a sum of squared shares, so its change splits exactly into one term per supplier,
+    those that came or went included. A year is compared only if both it and the last have an index.
+    """
+    year = ["psc_group", "fiscal_year"]
+    nets = with_action_year(staged).groupBy(*year, "supplier_name").agg(money.net_obligation())
+    holders = materialize(nets.where("net_obligation > 0"))
+    shares = with_group_totals(holders, year, money.total("net_obligation").alias("held"))
+    twice = "stack(2, fiscal_year, 0D, part, fiscal_year + 1, part, 0D) AS (year, before, after)"
+    compared = materialize(
+        shares.withColumn("part", money.share("net_obligation", "held"))
+        .selectExpr("psc_group", "supplier_name", twice)
+        .groupBy("psc_group", F.expr("year AS fiscal_year"), "supplier_name")
+        .agg(F.expr("max(before) AS prior_share"), F.expr("max(after) AS share"))
+        .selectExpr("*", "round(10000 * (share * share - prior_share * prior_share), 4) AS points")
+    )
+    totals = compared.groupBy(*year).agg(
+        F.expr("round(sum(points), 4) AS hhi_change"),
+        F.expr("max(prior_share) > 0 AND max(share) > 0 AS comparable"),
+    )
+    strongest = [F.abs("points").desc(), "supplier_name"]
+    movers = top_per_key(compared, year, strongest, count, "mover_rank")
+    return movers.join(totals.where("comparable"), year).select(
+        *year, "mover_rank", "supplier_name", "prior_share", "share", "points", "hhi_change"
+    )
+
+
 def weight_effect(scores: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Material categories rescored with equal weights, and with each indicator counted twice."""
     scenarios = [

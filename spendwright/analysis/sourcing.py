@@ -91,3 +91,28 @@ def traced_spend(scores: DataFrame, staged: DataFrame, raw: DataFrame) -> DataFr
         "files",
         "permalink",
     )
+
+
+def expiring_awards(
+    contracts: DataFrame, scores: DataFrame, thresholds: Thresholds = Thresholds(), months: int = 12
+) -> DataFrame:
+    """Large awards that end in the months after the latest report month, with their code's state.
+
+    Their follow-on purchases are the next chance to bring in competition or to question prices.
+    """
+    state = "hhi", "price_yoy_change", "priority_tier"
+    codes = at_level(scores, "psc").selectExpr("psc_code AS psc_key", "month_start", *state)
+    codes = materialize(codes)
+    latest = codes.agg(F.max("month_start")).scalar()
+    ahead = F.months_between(F.trunc("latest_end_date", "month"), latest)
+    large = contracts.where(F.col("net_obligation") >= thresholds.listed_contract_obligation)
+    expiring = large.where(ahead.between(1, months))
+    return expiring.join(codes.where(F.col("month_start") == latest), "psc_key", "left").selectExpr(
+        "contract_key",
+        "supplier_name",
+        "psc_key AS psc_code",
+        "latest_end_date",
+        "net_obligation",
+        "is_not_competed OR offers_received <=> 1 AS had_one_source",
+        *state,
+    )

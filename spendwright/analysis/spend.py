@@ -6,7 +6,8 @@ Fiscal years are worked out from the action date, not taken as reported.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.functions import money
+from spendwright.functions import money, periods
+from spendwright.models import risk
 from spendwright.models.staging import with_action_year
 from spendwright.operators.joins import with_group_totals
 from spendwright.operators.ranking import top_per_key
@@ -162,3 +163,35 @@ def program_profile(staged: DataFrame) -> DataFrame:
         F.expr("top.supplier_name AS top_supplier"),
         money.share("top.net", "net_obligation").alias("top_supplier_share"),
     )
+
+
+def constant_dollar_spend(
+    staged: DataFrame, fact_price_index: DataFrame, series_map: DataFrame
+) -> DataFrame:
+    """Each group's yearly spend at the latest prices of its series, which shows real growth.
+
+    A month is valued by the last positive observation up to its end. Spend from before a series
+    starts cannot be valued, and is shown apart.
+    """
+    by_month = f"PARTITION BY series_id ORDER BY {MONTH}"
+    levels = (
+        fact_price_index.where("index_value > 0")
+        .groupBy("series_id", MONTH)
+        .agg(F.expr("double(max_by(index_value, observation_date)) AS level"))
+        .selectExpr(
+            "series_id AS priced_series",
+            f"{MONTH} AS priced_from",
+            f"lead({MONTH}, 1, DATE '9999-12-31') OVER ({by_month}) AS priced_until",
+            f"first(level) OVER ({by_month} DESC) / level AS rise",
+        )
+    )
+    monthly = staged.groupBy("psc_group", "action_month").agg(money.net_obligation())
+    applies = """
+        series_id = priced_series AND priced_from <= action_month AND action_month < priced_until"""
+    valued = risk.with_price_series(monthly, series_map).join(levels, F.expr(applies), "left")
+    year = periods.fiscal_year("action_month").alias("fiscal_year")
+    return valued.groupBy("psc_group", year, F.expr("series_id AS price_series_id")).agg(
+        money.total("net_obligation").alias("net_obligation"),
+        F.expr("sum(net_obligation * rise) AS obligation_at_latest_prices"),
+        money.total_or_zero("net_obligation", "rise IS NULL").alias("unpriced_obligation"),
+    )

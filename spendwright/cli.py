@@ -124,13 +124,12 @@ class Commands:
 
     def stream(self) -> int:
         """Keep a live table current from a folder of arriving zips, or of raw Parquet files."""
-        job, folder = self.options.job, self.options.folder
-        if job == DELIVERIES:
+        job, folder = JOBS[self.options.job](self.warehouse), self.options.folder
+        if job.name == DELIVERIES:
             arriving = archives.stream_zip_files(self.spark, folder)
         else:
             arriving = self.spark.readStream.schema(RAW_SCHEMA).parquet(folder)
-        update = JOBS[job](self.warehouse)
-        runner.start(self.store, job, arriving, update, self.options.every).awaitTermination()
+        runner.start(self.store, job, arriving, self.options.every).awaitTermination()
         return SUCCESS
 
     def query(self) -> int:

@@ -67,7 +67,6 @@ def train(outcomes: DataFrame) -> PipelineModel:
         weightCol="count",
         regParam=PENALTY / cells.agg(F.sum("count")).first()[0],
         standardization=False,
-        tol=1e-10,
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
 

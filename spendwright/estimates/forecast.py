@@ -72,6 +72,8 @@ def forecast(actuals: DataFrame, start: date) -> DataFrame:
     history = materialize(_history(past, start))
     seasons = history.groupBy(F.month(MONTH).alias("month")).agg(F.expr("max(season) AS season"))
     season = "coalesce(season, usual_season)"
+    # A Poisson count's median is its mean plus about a third, rounded down.
+    median_count = f"floor(round(level * {season} + 1 / 3, 6))"
     return (
         past.select("psc_group")
         .distinct()
@@ -82,8 +84,7 @@ def forecast(actuals: DataFrame, start: date) -> DataFrame:
         .selectExpr(
             "psc_group",
             MONTH,
-            # A Poisson count's median is its mean plus about a third, rounded down.
-            f"coalesce(double(floor(level * {season} + 1 / 3)), 0) AS forecast_transactions",
+            f"coalesce(double({median_count}), 0) AS forecast_transactions",
             f"coalesce(spend * {season}, 0) AS forecast_obligation",
         )
     )

@@ -1,11 +1,13 @@
-"""What contractors report about their parents: over time, and followed up to the top company."""
+"""What contractors report about their parents: over time, up to the top, and along awards."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
+from spendwright.models.facts import ACTION_ORDER
 from spendwright.operators import graphs
 from spendwright.operators.joins import with_group_totals
+from spendwright.operators.sequences import with_previous
 from spendwright.session import scratch_table
 
 
@@ -57,3 +59,23 @@ def ultimate_parents(staged: DataFrame) -> DataFrame:
         "in_loop AS ends_in_loop",
         "family_obligation",
     )
+
+
+def award_transfers(staged: DataFrame) -> DataFrame:
+    """Actions whose supplier and parent id both differ from those of the award's preceding action.
+
+    Such spend moves between suppliers without any new purchase. If the contractor is the same, it
+    was sold or relabelled; if not, the award itself was handed over.
+    """
+    holder = "struct(supplier_name, parent_uei, recipient_uei)"
+    followed = with_previous(staged, ["award_key"], ACTION_ORDER, holder, "old")
+    changed = followed.where("supplier_name != old.supplier_name AND parent_uei != old.parent_uei")
+    return changed.selectExpr(
+        "transaction_key",
+        "award_key",
+        "action_date",
+        "old.supplier_name AS old_supplier",
+        "supplier_name AS new_supplier",
+        "recipient_uei = old.recipient_uei AS same_contractor",
+        "current_total_value_of_award",
+    )

@@ -38,3 +38,8 @@ def propose_ownership_rules(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     staged = warehouse["stage_transactions"]
     return proposals.propose_rules(staged, warehouse["supplier_ownership"])
+
+
+def award_transfers(spark: SparkSession, location: str) -> DataFrame:
+    """The actions with which an award changed hands, and whether its contractor did too."""
+    return parents.award_transfers(Warehouse.open(spark, location)["stage_transactions"])

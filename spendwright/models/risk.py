@@ -50,25 +50,27 @@ SCORE_COLUMNS = (
 )
 
 
+def with_price_series(rows: DataFrame, series_map: DataFrame) -> DataFrame:
+    """Add the ``series_id`` of each row's ``psc_group``, or else the default series."""
+    mapped = series_map.where("series_id IS NOT NULL").selectExpr("psc_group AS _row", "series_id")
+    own = rows.join(mapped, F.expr("psc_group = _row"), "left").drop("series_id")
+    return own.fillna(DEFAULT_SERIES_ROW, ["_row"]).join(mapped, "_row", "left").drop("_row")
+
+
 def with_price_exposure(
     metrics: DataFrame, fact_price_index: DataFrame, series_map: DataFrame
 ) -> DataFrame:
     """Add each category's price change in the month, and the trailing dollars exposed to it.
 
-    A group without a series of its own follows the default one. A month in which the series has
-    no observation stays null.
+    A month in which the category's series has no observation stays null.
     """
-    mapped = series_map.where("series_id IS NOT NULL").select("psc_group", "series_id")
-    map_row = F.expr(f"if(series_id IS NULL, '{DEFAULT_SERIES_ROW}', psc_group) AS psc_group")
     monthly_prices = fact_price_index.groupBy(
         F.expr("series_id AS price_series_id"), F.expr("month_start AS _month")
     ).agg(F.expr("max_by(yoy_change, observation_date) AS price_yoy_change"))
     same_month = F.expr("series_id = price_series_id AND month_start = _month")
+    grouped = metrics.withColumn("psc_group", categories.psc_group("category_code"))
     return (
-        metrics.withColumn("psc_group", categories.psc_group("category_code"))
-        .join(mapped, "psc_group", "left")
-        .select(*metrics.columns, map_row)
-        .join(mapped, "psc_group", "left")
+        with_price_series(grouped, series_map)
         .join(monthly_prices, same_month, "left")
         .selectExpr("*", "t12m_obligation * price_yoy_change AS cost_escalation_exposure")
         .drop("psc_group", "series_id", "_month")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, parsing, periods
 from spendwright.models import ownership
-from spendwright.operators.joins import key_set, matching
+from spendwright.operators.joins import Lookup, key_set
 from spendwright.operators.ranking import first_per_key, hash_first
 from spendwright.session import materialize
 from spendwright.settings import Scope
@@ -161,7 +161,7 @@ def quarantined_rows(current: DataFrame) -> DataFrame:
     return current.where(f"NOT {IS_USABLE}").selectExpr(KEY, "reasons", *VERSION, *source)
 
 
-def newer_copies(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_copies(arrived: DataFrame, stored: Lookup) -> DataFrame:
     """Of the newest copies of a batch, those that become current, as the struct ``after``.
 
     ``before`` is the row of ``stored`` that each one displaces, or null for a new transaction.
@@ -169,7 +169,7 @@ def newer_copies(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     neither replays nor the order of arrival matter. The result is materialized.
     """
     arrived = materialize(arrived)
-    held = matching(stored, key_set(arrived, KEY))
+    held = stored(key_set(arrived, KEY))
     version = f"struct({', '.join(VERSION)})"
     paired = arrived.selectExpr(KEY, "struct(*) AS after", f"{version} AS arrived").join(
         held.selectExpr(KEY, "struct(*) AS before", f"{version} AS held"), KEY, "left"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.operators.joins import key_set, matching
+from spendwright.operators.joins import Lookup, key_set
 from spendwright.operators.ranking import first_per_key
 from spendwright.session import materialize
 
@@ -18,9 +18,14 @@ def surviving(edits: DataFrame) -> DataFrame:
     return edits.where(f"NOT {REMOVED}").drop(REMOVED, EDIT_NUMBER)
 
 
+def last_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of several numbered edits to one key, the last."""
+    return first_per_key(edits, keys, [F.desc(EDIT_NUMBER)])
+
+
 def apply_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after its numbered edits. Of several edits to one key, the last holds."""
-    edited = surviving(first_per_key(edits, keys, [F.desc(EDIT_NUMBER)]))
+    """The table after its numbered edits."""
+    edited = surviving(last_edits(edits, keys))
     return edited.unionByName(rows.join(edits.select(*keys), list(keys), "left_anti"))
 
 
@@ -58,7 +63,7 @@ def as_edits(changes: DataFrame) -> DataFrame:
 
 
 def adjusted_totals(
-    stored: DataFrame, added: DataFrame, withdrawn: DataFrame, keys: Sequence[str]
+    stored: Lookup, added: DataFrame, withdrawn: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Edits that add some totals to a table of additive totals and take others back.
 
@@ -71,5 +76,5 @@ def adjusted_totals(
 
     negated = withdrawn.selectExpr(*keys, *[f"-{name} AS {name}" for name, _ in measures])
     moves = materialize(added.unionByName(negated).groupBy(*keys).agg(*sums).where(~all_zero))
-    cells = matching(stored, key_set(moves, *keys)).unionByName(moves).groupBy(*keys).agg(*sums)
+    cells = stored(key_set(moves, *keys)).unionByName(moves).groupBy(*keys).agg(*sums)
     return cells.withColumn(REMOVED, all_zero)

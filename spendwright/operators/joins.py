@@ -1,6 +1,6 @@
 """Ways of combining tables that hold whatever the size of either side."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,9 @@ from spendwright.session import materialize
 ALL = "(all)"
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A function from a key set to the rows of some table that match it.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""

@@ -19,9 +19,10 @@ _REPORT_AMOUNTS = {
     "supplier_monthly": "net_obligation",
     "contracts": "net_obligation",
 }
-_EXPORTED_WHOLE = (
+ANALYST_TABLES = (
     "category_monthly_metrics",
     "supplier_monthly_metrics",
+    "category_risk_scores",
     "fact_price_index",
     "dim_supplier",
     "dim_product_service",
@@ -42,7 +43,7 @@ def export_for_analysts(store: Store, warehouse: Warehouse) -> CsvExport:
     """Write the marts, two dimensions, the quality summaries and the sizes of all stored tables."""
     staged, thresholds = warehouse[STAGED], warehouse.settings.thresholds
     tables = {
-        **{name: warehouse[name] for name in _EXPORTED_WHOLE},
+        **{name: warehouse[name] for name in ANALYST_TABLES},
         "category_risk_scores": warehouse["category_risk_scores"].select(*SCORE_COLUMNS),
         "qa_yearly_totals": summaries.yearly_totals(staged),
         "qa_field_coverage": summaries.field_coverage(staged),

@@ -75,17 +75,21 @@ def _merge_staging(
 ) -> DataFrame:
     """Put newer copies into staging or quarantine. Returns the awards that they enter or leave."""
     raw, staged, quarantine = warehouse[RAW], change[STAGED], change[QUARANTINE]
-    known = stack([staged.select(KEY, *VERSION, "award_key"), quarantine.select(KEY, *VERSION)])
     is_reloaded = F.col("_source_file").isin(list(reloaded))
     is_later = F.expr("true" if since is None else f"_loaded_at > timestamp_micros({since:d})")
     arrived = raw.where(is_reloaded | is_later)
     if reloaded:
         # A transaction whose current copy went with its file falls back on its other copies.
-        orphans = key_set(known.where(is_reloaded), F.col(KEY).alias(staging.RAW_KEY))
+        lost = stack(table.where(is_reloaded).select(KEY) for table in (staged, quarantine))
+        orphans = key_set(lost, F.col(KEY).alias(staging.RAW_KEY))
         arrived = stack([arrived, matching(raw.where(~is_reloaded & ~is_later), orphans)])
 
-    copies = staging.checked_copies(arrived)
-    newer = staging.newer_copies(staging.current_and_keyless(copies), known.where(~is_reloaded))
+    def still_held(keys: DataFrame) -> DataFrame:
+        usable = change.lookup(STAGED)(keys).select(KEY, *VERSION, "award_key")
+        return stack([usable, matching(quarantine, keys).select(KEY, *VERSION)]).where(~is_reloaded)
+
+    newest = staging.current_and_keyless(staging.checked_copies(arrived))
+    newer = staging.newer_copies(newest, still_held)
     current = state(newer, "after")
 
     spans, scope = warehouse["ownership_spans"], warehouse.settings.scope
@@ -106,7 +110,7 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
     if FACT in change:
         awards = key_set(touched, "award_key")
         contracts = awards.withColumnRenamed("award_key", "contract_key")
-        actions = matching(change[STAGED], awards)
+        actions = change.lookup(STAGED)(awards)
         fact_changes = _replace_rows(change, FACT, contracts, facts.transactions(actions), [KEY])
         merged.add(FACT)
         if "dim_contract" in change:
@@ -125,7 +129,7 @@ def _replace_rows(
     change: Change, name: str, part: DataFrame, rows: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Make the part of a table that matches a key set equal to ``rows``. Returns what changed."""
-    changes = row_changes(matching(change[name], part), rows, keys)
+    changes = row_changes(change.lookup(name)(part), rows, keys)
     changes = materialize(changes.where("change != 'same'"))
     change.merge(LAYERS[name], name, as_edits(changes), keys)
     return changes
@@ -143,7 +147,8 @@ def _refresh_windows(change: Change, fact_changes: DataFrame, thresholds: Thresh
         category_marts.monthly_activity(state(fact_changes, side), thresholds)
         for side in ("after", "before")
     )
-    adjusted = materialize(adjusted_totals(before, added, withdrawn, ACTIVITY_KEYS))
+    stored = change.lookup(ACTIVITY)
+    adjusted = materialize(adjusted_totals(stored, added, withdrawn, ACTIVITY_KEYS))
     change.merge(LAYERS[ACTIVITY], ACTIVITY, adjusted, ACTIVITY_KEYS)
     activity = change[ACTIVITY]
 

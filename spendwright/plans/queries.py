@@ -9,14 +9,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendwright.models import dimensions
 from spendwright.models.category_marts import CATEGORY_MONTH
-from spendwright.models.dimensions import DIMENSION_KEYS
 from spendwright.models.staging import KEY
 from spendwright.operators.changes import last_known, row_changes
 from spendwright.plans import build, exports, incremental, ingest, refresh
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, SCORES, STAGED
 from spendwright.plans.ingest import PRICES, RAW
 from spendwright.quality import checks, data_tests
+from spendwright.session import scratch_table
 from spendwright.sources.csv_tables import export_csv
 from spendwright.sources.folder import InputFolder
 from spendwright.sources.schemas import LOOKUP_SCHEMAS
@@ -131,7 +132,7 @@ def export_report_tables(spark: SparkSession, folder: str) -> DataFrame:
 def export_marts_and_qa(spark: SparkSession, folder: str) -> DataFrame:
     """Write the analysts' CSV tables, and confirm them by reading them back."""
     store, inputs = _trial(spark, folder)
-    warehouse = build.build_tables(store, inputs, build.LAYERS)
+    warehouse = build.build_tables(store, inputs, [STAGED, ACTIVITY, *exports.ANALYST_TABLES])
     return exports.analyst_figures(exports.export_for_analysts(store, warehouse))
 
 
@@ -180,19 +181,18 @@ def fact_orphan_keys(
     spark: SparkSession, folder: str, published_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """The keys of today's fact that the dimensions as published at some time would not resolve."""
-    store, inputs = _trial(spark, folder)
-    published = build.build_tables(store, _as_of(inputs, published_at), [STAGED])
-    dimensions = {key: published[table] for table, key in DIMENSION_KEYS.items()}
-    return checks.orphan_keys(inputs[FACT], dimensions)
+    inputs = Warehouse.open(spark, folder)
+    # Each dimension holds just the keys of the fact that it was built with, but for the calendar.
+    earlier_fact = _as_of(inputs, published_at)[FACT]
+    known = scratch_table(earlier_fact.select(*dimensions.DIMENSION_KEYS.values()), "keys")
+    published = {key: known.select(key).distinct() for key in known.columns}
+    days = known.selectExpr("date_key AS action_date")
+    published["date_key"] = dimensions.dates(days, inputs.settings.scope)
+    return checks.orphan_keys(inputs[FACT], published)
 
 
-def merge_fact_increment(
-    spark: SparkSession, folder: str, built_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
-) -> DataFrame:
-    """Merge all later loads into the fact as built at some time, and tell how each row fared."""
-    store, inputs = _trial(spark, folder)
+def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     shown = [
-        KEY,
         "contract_key",
         "supplier_key",
         "psc_key",
@@ -202,10 +202,27 @@ def merge_fact_increment(
         "end_date",
         "end_date_moved_days",
     ]
+    changes = row_changes(before, after.select(KEY, *shown), [KEY])
+    return last_known(changes).select(KEY, "change", *shown)
+
+
+def merge_fact_increment(
+    spark: SparkSession, folder: str, built_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Merge all later loads into the fact as built at some time, and tell how each row fared."""
+    store, inputs = _trial(spark, folder)
     before = build.build_tables(store, _as_of(inputs, built_at), [STAGED, FACT])[FACT]
     incremental.merge_new_loads(store, inputs)
-    changes = row_changes(before, store[FACT].select(*shown), [KEY])
-    return last_known(changes).select(KEY, "change", *shown[1:])
+    return _fact_changes(before, store[FACT])
+
+
+def merge_reloaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all deliveries, merge them into the built fact, and list the rows that this changes."""
+    store, inputs = _trial(spark, folder, RAW)
+    before = build.build_tables(store, inputs, [STAGED, FACT])[FACT]
+    ingest.load_deliveries(store, inputs["source_archives"], inputs.settings.scope)
+    incremental.merge_new_loads(store, inputs)
+    return _fact_changes(before, store[FACT]).where("change != 'same'")
 
 
 def refresh_category_metrics_increment(

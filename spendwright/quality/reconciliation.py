@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
-from spendwright.models.category_marts import at_level
-from spendwright.operators.joins import stack
+from spendwright.operators.joins import listing, stack
 
 _WITHIN_A_CENT = "abs(difference) <= 0.01"
 
@@ -14,18 +13,15 @@ def marts_against_fact(
     supplier_metrics: DataFrame, category_metrics: DataFrame, fact: DataFrame
 ) -> DataFrame:
     """One row each for the supplier mart and the two levels of the category mart."""
-    amounts = {
-        "supplier": (supplier_metrics, "net_obligation"),
-        "category": (at_level(category_metrics, "psc"), "month_obligation"),
-        "group": (at_level(category_metrics, "psc_group"), "month_obligation"),
-    }
-    totals = stack(
-        rows.agg(
-            F.lit(mart).alias("mart"),
-            F.expr("count(*) AS mart_rows"),
-            money.total_or_zero(amount).alias("mart_total"),
-        )
-        for mart, (rows, amount) in amounts.items()
+    level = "if(category_level = 'psc', 'category', 'group') AS mart"
+    amounts = [
+        supplier_metrics.selectExpr("'supplier' AS mart", "1 AS one", "net_obligation AS amount"),
+        category_metrics.selectExpr(level, "1 AS one", "month_obligation AS amount"),
+        listing(fact.sparkSession, "mart", ["supplier", "category", "group"]),
+    ]
+    by_mart = stack(amounts).groupBy("mart")
+    totals = by_mart.agg(
+        F.expr("count(one) AS mart_rows"), money.total_or_zero("amount").alias("mart_total")
     )
     return (
         totals.withColumn("fact_total", fact.agg(money.total_or_zero("obligation_amount")).scalar())

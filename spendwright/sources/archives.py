@@ -5,6 +5,7 @@ with one name and fetch time, and it is accepted or rejected as a whole.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(zipped_csv)
 YEARLY_FILE = r"^FY([0-9]{4})_([0-9]+)_Contracts_Full_[0-9]+\.zip\z"
 SERIES = ("fiscal_year", "agency_code")
 
+MAX_WHOLE_VOLUME_BYTES = 8 * 2**20
+
 IS_RECEIPT = "_rows_read IS NOT NULL"
 
 _LABELS = "_source_file string, _loaded_at timestamp, _rows_read bigint, _error string"
@@ -59,8 +62,8 @@ def unpack(
     """The records of all volumes as raw rows, or those in ``scope``, plus one receipt per volume.
 
     A receipt (``IS_RECEIPT``) holds ``_rows_read`` and, for a volume that is no readable zip of
-    UTF-8 CSV with all source columns, ``_error``. Volumes are spread over tasks one by one while
-    they are still compressed, so that a large delivery is parsed by the whole cluster.
+    UTF-8 CSV with all source columns, ``_error``. Volumes, and the members of large ones, are
+    spread over tasks while still compressed, so that one delivery is parsed by the whole cluster.
     """
     schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in columns), _LABELS]))
     # Spark cannot push a filter into Python, so the reader is told what is not worth passing on.
@@ -69,8 +72,11 @@ def unpack(
         "naics_code": (scope.industry_prefix,),
     }
     read = zipped_csv.VolumeReader(SOURCE_COLUMNS, columns, prefixes or {}, to_arrow_schema(schema))
-    zips = spread(volumes, "volume_id").select("file_name", "fetched_at", "content")
-    records = zips.mapInArrow(read, schema)
+    zips = volumes.select("volume_id", "file_name", "fetched_at", "content")
+    split = partial(zipped_csv.split_volumes, max_bytes=MAX_WHOLE_VOLUME_BYTES)
+    pieces = zips.mapInArrow(split, zips.schema).selectExpr("*", "crc32(content) AS piece")
+    shuffled = spread(pieces, "volume_id", "piece").select("file_name", "fetched_at", "content")
+    records = shuffled.mapInArrow(read, schema)
     return records.where(F.expr(IS_RECEIPT) | record_in_scope(scope)) if scope else records
 
 

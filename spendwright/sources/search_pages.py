@@ -1,6 +1,6 @@
 """Pages of JSON answers from the publisher's search service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money, parsing
@@ -30,23 +30,27 @@ def unusable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where("results IS NULL").drop("results")
 
 
-def _field(name: str, json_types: str, data_type: str) -> str:
-    """A field of a result, null unless its JSON type matches the pattern ``json_types``."""
-    value = f"""try_variant_get(result, '$["{name}"]')"""
-    is_typed = f"schema_of_variant({value}) RLIKE r'^({json_types})'"
-    return f"if({is_typed}, try_cast({value} AS {data_type}), NULL)"
+def _number(field: str, json_types: str, data_type: str) -> Column:
+    """A field as a number, or null unless its JSON type matches the pattern ``json_types``."""
+    is_number = F.schema_of_variant(field).rlike(f"^({json_types})")
+    return F.when(is_number, F.col(field).try_cast(data_type))
 
 
 def search_results(parsed: DataFrame) -> DataFrame:
     """One row per transaction found, from the newest page that lists it."""
-    integer, number = r"BIGINT|DECIMAL\((19|[23]\d),0\)", "BIGINT|DECIMAL|DOUBLE"
-    listed = parsed.selectExpr(
-        "psc_code", "fetched_at", "page_id", "posexplode(results) AS (position, result)"
-    ).withColumns(
+    page = "psc_code", "fetched_at", "page_id"
+    fields = parsed.selectExpr(*page, "posexplode(results) AS (position, result)").selectExpr(
+        *page,
+        "position",
+        "try_variant_get(result, '$.internal_id') AS id",
+        """try_variant_get(result, '$["Action Date"]', 'string') AS day""",
+        """try_variant_get(result, '$["Transaction Amount"]') AS amount""",
+    )
+    listed = fields.withColumns(
         {
-            "internal_id": F.expr(_field("internal_id", integer, "decimal(38,0)")),
-            "action_date": parsing.day(_field("Action Date", "STRING", "string")),
-            "amount": F.expr(_field("Transaction Amount", number, money.TOTAL_TYPE)),
+            "internal_id": _number("id", r"BIGINT|DECIMAL\((19|[23]\d),0\)", "decimal(38,0)"),
+            "action_date": parsing.day("day"),
+            "amount": _number("amount", "BIGINT|DECIMAL|DOUBLE", money.TOTAL_TYPE),
         }
     )
     usable = listed.where("internal_id IS NOT NULL AND action_date IS NOT NULL")

@@ -20,11 +20,16 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwright.operators.changes import EDIT_NUMBER, REMOVED, apply_edits, surviving
+from spendwright.operators.changes import EDIT_NUMBER, REMOVED, apply_edits, last_edits, surviving
+from spendwright.operators.joins import Lookup, matching
 from spendwright.session import scratch_path
 from spendwright.sources.filesystem import FileSystem, new_folder_name
 
 MAX_PENDING_EDITS = 8
+MAX_EDIT_SHARE = 0.25
+
+# The note that lists folders which no table holds now, but which one may fall back on.
+SPARE = "spare_folders"
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -69,14 +74,7 @@ class Tables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.entries[name]
-        rows = self.read(table.folders, table.schema)
-        if table.source_files:
-            others = rows.where(~F.col("_source_file").isin(list(table.source_files)))
-            rows = others.unionByName(self.read(table.source_file_folders, table.schema))
-        if table.edits:
-            edits = self.read(table.edits, f"{table.schema}, {REMOVED} boolean, {EDIT_NUMBER} int")
-            rows = apply_edits(rows, edits, table.keys)
-        return rows
+        return self._edited(table, self._unedited(table))
 
     def __contains__(self, name: object) -> bool:
         return name in self.entries
@@ -87,6 +85,17 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.entries)
 
+    def lookup(self, name: str) -> Lookup:
+        """A reader of the table, as it is now, by key sets. It filters before it applies edits."""
+        table = self.entries[name]
+        rows = self._unedited(table)
+
+        def matching_rows(keys: DataFrame) -> DataFrame:
+            found = matching(rows, keys)
+            return matching(self._edited(table, found), keys) if table.edits else found
+
+        return matching_rows
+
     def read(self, folders: Iterable[str], schema: str) -> DataFrame:
         """The rows in some folders, published or not."""
         paths = [self.files.absolute(folder) for folder in folders]
@@ -96,7 +105,23 @@ class Tables(Mapping[str, DataFrame]):
 
     def stored_bytes(self, name: str) -> int:
         """The size of a table's files."""
-        return sum(map(self.files.size, self.entries[name].all_folders))
+        return self._bytes(self.entries[name].all_folders)
+
+    def _bytes(self, folders: Iterable[str]) -> int:
+        return sum(map(self.files.size, folders))
+
+    def _unedited(self, table: Table) -> DataFrame:
+        rows = self.read(table.folders, table.schema)
+        if not table.source_files:
+            return rows
+        others = rows.where(~F.col("_source_file").isin(list(table.source_files)))
+        return others.unionByName(self.read(table.source_file_folders, table.schema))
+
+    def _edited(self, table: Table, rows: DataFrame) -> DataFrame:
+        return apply_edits(rows, self._pending_edits(table), table.keys) if table.edits else rows
+
+    def _pending_edits(self, table: Table) -> DataFrame:
+        return self.read(table.edits, f"{table.schema}, {REMOVED} boolean, {EDIT_NUMBER} int")
 
 
 class Change(Tables):
@@ -147,16 +172,26 @@ class Change(Tables):
     def merge(self, layer: str, name: str, edits: DataFrame, keys: Sequence[str]) -> None:
         """Insert, update or, where the column ``REMOVED`` is true, delete one row per key.
 
-        Only the edits are written, until so many are pending that the table is rewritten with them.
+        Only the edits are written. The table is rewritten with them once they amount to a fixed
+        share of it, so that the cost of merging follows the edits and not the table.
         """
         if name not in self:
             self.replace(layer, name, surviving(edits))
             return
-        table = self.entries[name]
-        folder = self.write(layer, name, edits.withColumn(EDIT_NUMBER, F.lit(len(table.edits))))
-        self.define(name, replace(table, keys=list(keys), edits=[*table.edits, folder]))
-        if len(table.edits) >= MAX_PENDING_EDITS:
+        table = self._add_edits(name, replace(self.entries[name], keys=list(keys)), edits)
+        if len(table.edits) <= MAX_PENDING_EDITS:
+            return
+        if self._bytes(table.edits) > MAX_EDIT_SHARE * self._bytes(table.folders):
             self.replace(layer, name, self[name])
+        else:
+            combined = last_edits(self._pending_edits(table), keys)
+            self._add_edits(name, replace(table, edits=[]), combined)
+
+    def _add_edits(self, name: str, table: Table, edits: DataFrame) -> Table:
+        numbered = edits.withColumn(EDIT_NUMBER, F.lit(len(table.edits)))
+        folder = self.write(table.layer, name, numbered)
+        self.define(name, replace(table, edits=[*table.edits, folder]))
+        return self.entries[name]
 
     def _update(self, name: str, updated: Callable[[Table | None], Table]) -> None:
         self.entries[name] = updated(self.entries.get(name))
@@ -202,11 +237,8 @@ class Store(Tables):
 
     def unused_folders(self) -> list[str]:
         """Run folders that no published table reads from. Ask while no job is writing."""
-        used = {
-            "/".join(folder.split("/")[:3])
-            for table in self.entries.values()
-            for folder in table.all_folders
-        }
+        kept = [folder for table in self.entries.values() for folder in table.all_folders]
+        used = {"/".join(folder.split("/")[:3]) for folder in kept + self.notes.get(SPARE, [])}
         runs = [
             f"{table.layer}/{name}/{run}"
             for name, table in self.entries.items()

@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +33,34 @@ UNREADABLE = (
 )
 
 
+def _single_member_zips(content: bytes) -> list[bytes]:
+    """One zip per member, made by copying its compressed bytes. A damaged zip is left whole."""
+    try:
+        members = zipfile.ZipFile(io.BytesIO(content)).infolist()
+    except UNREADABLE:
+        return [content]
+    members.sort(key=attrgetter("header_offset"))
+    starts = [member.header_offset for member in members]
+    pieces = []
+    for member, start, end in zip(members, starts, [*starts[1:], len(content)]):
+        piece, member.header_offset = io.BytesIO(), 0
+        piece.write(content[start:end])
+        with zipfile.ZipFile(piece, "w") as directory:
+            directory.filelist.append(member)
+        pieces.append(piece.getvalue())
+    return pieces or [content]
+
+
+def split_volumes(volumes: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A ``mapInArrow`` function that makes a volume of each member of a large ``content``."""
+    for batch in volumes:
+        is_large = pc.greater(pc.binary_length(batch["content"]), max_bytes)
+        yield batch.filter(pc.invert(is_large))
+        for volume in batch.filter(is_large).to_pylist():
+            for piece in _single_member_zips(volume["content"]):
+                yield pa.RecordBatch.from_pylist([volume | {"content": piece}], batch.schema)
+
+
 @dataclass(frozen=True)
 class VolumeReader:
     """A ``mapInArrow`` function from (file name, fetch time, content) to records and receipts.

@@ -1,5 +1,7 @@
 """Keeping each file's latest good delivery in the raw table while volumes arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from spendwright.plans.ingest import DELIVERY, LOG, LOG_KEYS, RAW
 from spendwright.session import materialize
 from spendwright.settings import Scope
 from spendwright.sources.schemas import RAW_SCHEMA
-from spendwright.sources.store import Change, Table, Tables
+from spendwright.sources.store import SPARE, Change, Table, Tables
+from spendwright.streaming.runner import Job
 
 DELIVERIES = "deliveries"
 
@@ -27,7 +30,7 @@ def _combined(parts: DataFrame) -> DataFrame:
     )
 
 
-def ingest_volumes(change: Change, volumes: DataFrame, scope: Scope = Scope()) -> None:
+def _ingest_volumes(change: Change, volumes: DataFrame, scope: Scope) -> None:
     """Land a batch of volumes and judge their deliveries again on all volumes seen so far.
 
     A late bad volume can reject a delivery that the raw table already holds, and the file then
@@ -35,6 +38,9 @@ def ingest_volumes(change: Change, volumes: DataFrame, scope: Scope = Scope()) -
     its folders, and the raw table only points at the right ones: no record is written twice.
     """
     touched = materialize(ingest.land(change, volumes, scope))
+    landed = [folder for row in touched.select("folders").collect() for folder in row.folders]
+    change.note(SPARE, change.notes.get(SPARE, []) + landed)
+
     held_before: dict[str, list[str]] = {}
     if DELIVERIES in change:
         earlier = matching(change[DELIVERIES], touched.select("file_name"))
@@ -48,6 +54,11 @@ def ingest_volumes(change: Change, volumes: DataFrame, scope: Scope = Scope()) -
     change.merge("raw", LOG, entries.drop("error"), LOG_KEYS)
 
 
+def ingest_job(scope: Scope = Scope()) -> Job:
+    """Keep the raw table and the load log current from a stream of volumes."""
+    return Job(DELIVERIES, lambda volumes: volumes, partial(_ingest_volumes, scope=scope))
+
+
 def file_status(tables: Tables) -> DataFrame:
     """Per delivered file: its accepted and rejected deliveries, and what the raw table holds."""
     files = tables[DELIVERIES].groupBy("file_name")

@@ -1,5 +1,7 @@
 """Counting, for each load, how many of its transactions are new, late, corrected or stale."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from spendwright.functions import periods
 from spendwright.models import staging
 from spendwright.models.staging import KEY
 from spendwright.operators.changes import adjusted_totals
-from spendwright.operators.joins import key_set, matching
+from spendwright.operators.joins import key_set
 from spendwright.session import materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change
+from spendwright.streaming.runner import Job
 from spendwright.streaming.transactions import LAYER
 
 ARRIVALS = "load_arrivals"
@@ -20,6 +23,13 @@ _LOAD = ("_source_file", "_loaded_at")
 _EARLIEST = -(2**63)
 
 
+def _sightings(raw: DataFrame, late_days: int) -> DataFrame:
+    copies = staging.fully_typed(staging.checked_copies(raw)).where(f"{KEY} IS NOT NULL")
+    lag = F.datediff(periods.utc_day("first_reported_at"), "action_date")
+    version = F.coalesce(F.unix_micros("last_modified_at"), F.lit(_EARLIEST))
+    return copies.select(KEY, *_LOAD, version.alias("version"), (lag > late_days).alias("is_late"))
+
+
 def _once_per_load(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(KEY, *_LOAD).agg(
         F.expr("max(version) AS version"), F.expr("max(is_late) AS is_late")
@@ -41,26 +51,23 @@ def _load_counts(sightings: DataFrame) -> DataFrame:
     )
 
 
-def update_arrivals(change: Change, raw: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
-    """Add a batch to the counts of its loads.
-
-    The batch's transactions are judged again over their whole history and their old verdicts are
-    taken back, so a load may be split over batches and may even arrive after a later one.
-    """
-    lag = F.datediff(periods.utc_day("first_reported_at"), "action_date")
-    typed = staging.fully_typed(staging.checked_copies(raw)).where(f"{KEY} IS NOT NULL")
-    copies = typed.select(
-        KEY,
-        *_LOAD,
-        F.coalesce(F.unix_micros("last_modified_at"), F.lit(_EARLIEST)).alias("version"),
-        (lag > thresholds.late_report_days).alias("is_late"),
-    )
-    arrived = materialize(_once_per_load(copies))
+def _update_arrivals(change: Change, sightings: DataFrame) -> None:
+    arrived = materialize(_once_per_load(sightings))
     if SIGHTINGS in change:
-        known = materialize(_once_per_load(matching(change[SIGHTINGS], key_set(arrived, KEY))))
+        known = materialize(_once_per_load(change.lookup(SIGHTINGS)(key_set(arrived, KEY))))
         counts = _load_counts(_once_per_load(known.unionByName(arrived)))
-        edits = adjusted_totals(change[ARRIVALS], counts, _load_counts(known), _LOAD)
+        edits = adjusted_totals(change.lookup(ARRIVALS), counts, _load_counts(known), _LOAD)
         change.merge(LAYER, ARRIVALS, edits, _LOAD)
     else:
         change.replace(LAYER, ARRIVALS, _load_counts(arrived))
     change.append(LAYER, SIGHTINGS, arrived)
+
+
+def arrivals_job(thresholds: Thresholds = Thresholds()) -> Job:
+    """Keep each load's counts.
+
+    A batch's transactions are judged again over their whole history and their old verdicts are
+    taken back, so a load may be split over batches and may even arrive after a later one.
+    """
+    prepare = partial(_sightings, late_days=thresholds.late_report_days)
+    return Job(ARRIVALS, prepare, _update_arrivals)

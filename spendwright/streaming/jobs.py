@@ -1,21 +1,16 @@
 """The streaming jobs by name, each bound to the parameters of a warehouse."""
 
 from collections.abc import Callable
-from functools import partial
 
 from spendwright.streaming import archives, arrivals, transactions
-from spendwright.streaming.runner import Update
+from spendwright.streaming.runner import Job
 from spendwright.warehouse import Warehouse
 
-# Each job is named after the table that it keeps. The first reads volumes, the others raw rows.
-JOBS: dict[str, Callable[[Warehouse], Update]] = {
-    archives.DELIVERIES: lambda w: partial(archives.ingest_volumes, scope=w.settings.scope),
-    transactions.CURRENT: lambda w: transactions.update_current,
-    transactions.TOTALS: lambda w: partial(transactions.update_totals, spans=w["ownership_spans"]),
-    transactions.ALERTS: lambda w: partial(
-        transactions.update_alerts, thresholds=w.settings.thresholds
-    ),
-    arrivals.ARRIVALS: lambda w: partial(
-        arrivals.update_arrivals, thresholds=w.settings.thresholds
-    ),
+# The first job reads volumes, the others raw rows.
+JOBS: dict[str, Callable[[Warehouse], Job]] = {
+    archives.DELIVERIES: lambda w: archives.ingest_job(w.settings.scope),
+    transactions.CURRENT: lambda w: transactions.current_job(),
+    transactions.TOTALS: lambda w: transactions.totals_job(w["ownership_spans"]),
+    transactions.ALERTS: lambda w: transactions.alerts_job(w.settings.thresholds),
+    arrivals.ARRIVALS: lambda w: arrivals.arrivals_job(w.settings.thresholds),
 }

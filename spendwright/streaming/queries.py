@@ -12,11 +12,10 @@ from spendwright.warehouse import Warehouse
 
 
 def _streamed(
-    spark: SparkSession, folder: str, job: str, table: str = "contract_transactions"
+    spark: SparkSession, folder: str, name: str, table: str = "contract_transactions"
 ) -> Store:
-    store = Store.scratch(spark, "trial")
-    update = JOBS[job](Warehouse.open(spark, folder))
-    runner.catch_up(store, job, InputFolder(spark, folder).stream(table), update)
+    store, job = Store.scratch(spark, "trial"), JOBS[name](Warehouse.open(spark, folder))
+    runner.catch_up(store, job, InputFolder(spark, folder).stream(table))
     return store
 
 

@@ -1,27 +1,40 @@
 """Applying each batch of a stream to a store exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendwright.sources.store import Change, Store
 
-Update = Callable[[Change, DataFrame], None]
 
+@dataclass(frozen=True)
+class Job:
+    """A streaming job, named after the table that it keeps.
 
-def apply_once(store: Store, job: str, update: Update, batch: DataFrame, batch_id: int) -> None:
+    ``prepare`` narrows the stream before it is cut into batches, since Spark cannot prune the
+    columns of a batch afterwards. ``update`` merges one prepared batch into the tables.
+    """
+
+    name: str
+    prepare: Callable[[DataFrame], DataFrame]
+    update: Callable[[Change, DataFrame], None]
+
+    @property
+    def progress_note(self) -> str:
+        return f"last_batch/{self.name}"
+
+
+def apply_once(store: Store, job: Job, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's tables together with its number, and skip it if it is replayed."""
-    note = f"last_batch/{job}"
-    if batch_id > store.notes.get(note, -1):
+    if batch_id > store.notes.get(job.progress_note, -1):
         with store.change() as change:
-            update(change, batch)
-            change.note(note, batch_id)
+            job.update(change, batch)
+            change.note(job.progress_note, batch_id)
 
 
-def start(
-    store: Store, job: str, stream: DataFrame, update: Update, every: str | None = None
-) -> StreamingQuery:
+def start(store: Store, job: Job, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start or resume a job, whose progress is kept in the store.
 
     With an interval such as ``"10 minutes"`` it keeps running. Without one it works off what has
@@ -29,16 +42,17 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.option("checkpointLocation", store.files.absolute(f"_streams/{job}"))
-        .foreachBatch(lambda batch, batch_id: apply_once(store, job, update, batch, batch_id))
+        job.prepare(stream)
+        .writeStream.option("checkpointLocation", store.files.absolute(f"_streams/{job.name}"))
+        .foreachBatch(lambda batch, batch_id: apply_once(store, job, batch, batch_id))
         .trigger(**trigger)
         .start()
     )
 
 
-def catch_up(store: Store, job: str, stream: DataFrame, update: Update) -> None:
+def catch_up(store: Store, job: Job, stream: DataFrame) -> None:
     """Work off all that has arrived. The job's tables exist afterwards, even if nothing had."""
-    start(store, job, stream, update).awaitTermination()
-    if f"last_batch/{job}" not in store.notes:
+    start(store, job, stream).awaitTermination()
+    if job.name not in store:
         with store.change() as change:
-            update(change, store.spark.createDataFrame([], stream.schema))
+            job.update(change, job.prepare(store.spark.createDataFrame([], stream.schema)))

@@ -1,6 +1,7 @@
 """Live tables that follow each transaction's current copy: newest versions, totals and alerts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from spendwright.functions import categories, money
 from spendwright.models import facts, ownership, staging
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
-from spendwright.operators.joins import key_set, matching, stack
+from spendwright.operators.joins import key_set, stack
 from spendwright.operators.sequences import with_running_totals
 from spendwright.session import materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change
+from spendwright.streaming.runner import Job
 
 LAYER = "live"
 CURRENT = "current_transactions"
@@ -22,44 +24,32 @@ ALERTS = "extension_alerts"
 
 _CELL = ("psc_group", "supplier_name", "month_start")
 
-# What each job has to remember of a transaction's current copy.
-_CURRENT_COLUMNS = ("award_key", "action_date", "obligation_amount")
-_TOTALS_COLUMNS = (
-    "reasons",
-    "psc_code",
-    "reported_name",
-    "action_date",
-    "obligation_amount",
-    "is_not_competed",
-    "is_modification",
-)
-_ALERTS_COLUMNS = (
-    "reasons",
-    "award_key",
-    "action_date",
-    "modification_number",
-    "is_modification",
-    "end_date",
-)
-
-
-def _advance(
-    change: Change, table: str, raw: DataFrame, columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+
+def _copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What a job has to remember of each copy: its key, the given columns and its version."""
+    version = "last_modified_at", "_source_file", "_loaded_at"
+    return staging.fully_typed(staging.checked_copies(raw).select(KEY, *columns, *version))
+
+
+def _advance(change: Change, table: str, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch into a table of current copies. Returns the new ones and the displaced."""
-    kept = KEY, *columns, "last_modified_at", "_source_file", "_loaded_at"
-    arrived = staging.fully_typed(staging.current_copies(staging.checked_copies(raw).select(*kept)))
+    arrived = staging.current_copies(copies)
     if table not in change:
         change.replace(LAYER, table, arrived)
         return change[table], change[table].limit(0)
-    newer = staging.newer_copies(arrived, change[table])
+    newer = staging.newer_copies(arrived, change.lookup(table))
     change.merge(LAYER, table, state(newer, "after").withColumn(REMOVED, F.lit(False)), [KEY])
     return state(newer, "after"), state(newer, "before")
 
 
-def update_current(change: Change, raw: DataFrame) -> None:
+def _update_current(change: Change, copies: DataFrame) -> None:
+    _advance(change, CURRENT, copies)
+
+
+def current_job() -> Job:
     """Keep every transaction's newest version, usable or not."""
-    _advance(change, CURRENT, raw, _CURRENT_COLUMNS)
+    columns = "award_key", "action_date", "obligation_amount"
+    return Job(CURRENT, partial(_copies, columns=columns), _update_current)
 
 
 def _cell_totals(copies: DataFrame, spans: DataFrame) -> DataFrame:
@@ -78,23 +68,29 @@ def _cell_totals(copies: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def update_totals(change: Change, raw: DataFrame, spans: DataFrame) -> None:
-    """Keep monthly spend per group and supplier, taking back what displaced copies had added.
-
-    ``spans`` are the ownership spans, which must stay the same for the life of the table.
-    """
-    current, displaced = _advance(change, f"{TOTALS}_copies", raw, _TOTALS_COLUMNS)
+def _update_totals(change: Change, copies: DataFrame, spans: DataFrame) -> None:
+    current, displaced = _advance(change, f"{TOTALS}_copies", copies)
     added = _cell_totals(current, spans)
     if TOTALS not in change:
         change.replace(LAYER, TOTALS, added)
         return
-    edits = adjusted_totals(change[TOTALS], added, _cell_totals(displaced, spans), _CELL)
+    edits = adjusted_totals(change.lookup(TOTALS), added, _cell_totals(displaced, spans), _CELL)
     change.merge(LAYER, TOTALS, edits, _CELL)
 
 
+def totals_job(spans: DataFrame) -> Job:
+    """Keep monthly spend per group and supplier, taking back what displaced copies had added.
+
+    ``spans`` are the ownership spans, which must stay the same for the life of the table.
+    """
+    cell = "psc_code", "reported_name", "action_date"
+    columns = "reasons", *cell, "obligation_amount", "is_not_competed", "is_modification"
+    return Job(TOTALS, partial(_copies, columns=columns), partial(_update_totals, spans=spans))
+
+
 def extension_alerts(actions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One alert per extension, numbered and summed along its award."""
-    moved = facts.with_end_date_moves(actions)
+    moved = facts.with_end_date_moves(actions.drop(*VERSION))
     extensions = materialize(moved.where(facts.is_extension(thresholds)))
     totals = {"extension_number": "1", "total_moved_days": "end_date_moved_days"}
     return with_running_totals(extensions, ["award_key"], facts.ACTION_ORDER, totals).selectExpr(
@@ -109,15 +105,21 @@ def extension_alerts(actions: DataFrame, thresholds: Thresholds = Thresholds())
     )
 
 
-def update_alerts(change: Change, raw: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
-    """Raise, revise and withdraw extension alerts for the awards that a batch enters or leaves."""
-    copies = f"{ALERTS}_copies"
-    current, displaced = _advance(change, copies, raw, _ALERTS_COLUMNS)
-    actions = change[copies].where(IS_USABLE).drop(*VERSION)
+def _update_alerts(change: Change, copies: DataFrame, thresholds: Thresholds) -> None:
+    actions = f"{ALERTS}_copies"
+    current, displaced = _advance(change, actions, copies)
     if ALERTS not in change:
-        change.replace(LAYER, ALERTS, extension_alerts(actions, thresholds))
+        alerts = extension_alerts(change[actions].where(IS_USABLE), thresholds)
+        change.replace(LAYER, ALERTS, alerts)
         return
     awards = key_set(stack([current, displaced]), "award_key")
-    alerts = extension_alerts(matching(actions, awards), thresholds)
-    changes = row_changes(matching(change[ALERTS], awards), alerts, [KEY])
+    alerts = extension_alerts(change.lookup(actions)(awards).where(IS_USABLE), thresholds)
+    changes = row_changes(change.lookup(ALERTS)(awards), alerts, [KEY])
     change.merge(LAYER, ALERTS, as_edits(changes), [KEY])
+
+
+def alerts_job(thresholds: Thresholds = Thresholds()) -> Job:
+    """Raise, revise and withdraw extension alerts for the awards that a batch enters or leaves."""
+    place = "award_key", "action_date", "modification_number"
+    prepare = partial(_copies, columns=["reasons", *place, "is_modification", "end_date"])
+    return Job(ALERTS, prepare, partial(_update_alerts, thresholds=thresholds))

@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 
-from spendwright.plans import build, incremental, ingest
+from spendwright.plans import build, incremental, ingest, queries
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, QUARANTINE, STAGED
 from spendwright.sources.schemas import INPUT_SCHEMAS
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
+from tests import plain_loading as plain
 from tests import tangled
-from tests.builders import built_store, input_table, moment, record, rule, warehouse_of
-from tests.compare import assert_same, values
+from tests.builders import arrow_table, built_store, input_table, moment, record, rule, warehouse_of
+from tests.compare import assert_same, expected, values
 
 
 def test_every_table_follows_reloaded_files_and_new_rules(spark, tangled_data, tmp_path):
@@ -57,6 +58,25 @@ def test_only_the_touched_awards_and_windows_are_written(spark, store):
         assert_same(store[name], everything[name])
 
 
+def test_reloaded_files_change_just_the_fact_rows_that_a_rebuild_would(spark, tangled_data):
+    raw = plain.reloaded(tangled.records(), plain.deliveries(tangled.archives()))
+    changes = queries.merge_reloaded_files(spark, tangled_data)
+    shown = changes.drop("change").columns
+
+    def fact(**replaced) -> dict[str, tuple]:
+        rows = expected(tangled_data, FACT, **replaced).select(shown).to_pylist()
+        return {row["transaction_key"]: tuple(row.values()) for row in rows}
+
+    before, after = fact(), fact(contract_transactions=arrow_table(ingest.RAW, raw))
+    wanted = [
+        (*row, "delete" if key not in after else "update" if key in before else "insert")
+        for key, row in sorted((before | after).items())
+        if before.get(key) != after.get(key)
+    ]
+    assert {change for *_, change in wanted} == {"insert", "update", "delete"}
+    assert values(changes, *shown, "change") == wanted
+
+
 def test_there_is_no_merging_into_an_unbuilt_store(store):
     with pytest.raises(ValueError, match="not been built"):
         incremental.merge_new_loads(store, Warehouse())

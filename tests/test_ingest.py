@@ -60,6 +60,12 @@ def test_reloaded_files_are_replaced_as_a_whole(spark, folder):
     assert_same(stored, wanted.select(stored.columns))
 
 
+def test_splitting_volumes_by_member_changes_nothing(spark, store, sample_data, monkeypatch):
+    monkeypatch.setattr("spendwright.sources.archives.MAX_WHOLE_VOLUME_BYTES", 0)
+    ingest.load_deliveries(store, spark.read.parquet(f"{sample_data}/source_archives.parquet"))
+    assert_same(store[RAW], arrow_table(RAW, plain.reloaded([], delivered(sample_data))))
+
+
 def test_a_reloaded_year_replaces_all_its_editions(spark, folder):
     files: dict[str, list[dict]] = {}
     for row in plain.with_year_reloaded(read_input(folder, RAW), delivered(folder), 2026):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spendwright.cli import QUERIES
+from spendwright.operators.joins import key_set
 
 
 def plan_of(spark, name: str, location: str) -> str:
@@ -43,3 +44,13 @@ def test_copies_are_thinned_before_the_shuffle_and_unused_text_is_not_read(spark
 def test_a_report_on_a_built_warehouse_reads_only_marts(spark, sample_store):
     plan = plan_of(spark, "executive_kpis_by_month", sample_store.root)
     assert "category_risk_scores" in plan and "_transactions" not in plan
+
+
+def test_looking_up_a_few_keys_in_an_edited_table_does_not_shuffle_it(spark, store):
+    rows = spark.range(100).selectExpr("id", "false AS _removed")
+    with store.change() as change:
+        change.merge("live", "numbers", rows, ["id"])
+        change.merge("live", "numbers", rows, ["id"])
+    found = store.lookup("numbers")(key_set(spark.range(3), "id"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join LeftAnti.*\n.*Join LeftSemi.*broadcast", plan)

@@ -34,7 +34,9 @@ def test_a_second_writer_cannot_undo_the_first(spark, store):
     assert Store(spark, store.root).notes == {"writer": "first"}
 
 
-def test_merges_give_the_same_rows_before_and_after_a_rewrite(spark, store, monkeypatch):
+@pytest.mark.parametrize("edit_share", [0, 1000])
+def test_merged_rows_stay_the_same_when_edits_are_folded(spark, store, monkeypatch, edit_share):
+    monkeypatch.setattr("spendwright.sources.store.MAX_EDIT_SHARE", edit_share)
     monkeypatch.setattr("spendwright.sources.store.MAX_PENDING_EDITS", 2)
     wanted = {}
     for step in range(5):

@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the batches, their order, and the restarts in between."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from tests.builders import arrow_table, input_table, read_input, record, volumes
 from tests.compare import assert_same, expected, values
 
 
-def arrive(store: Store, job: str, update: runner.Update, table: str, *batches: list) -> Store:
+def arrive(store: Store, job: runner.Job, table: str, *batches: list) -> Store:
     """Land some files, then start the job afresh and let it take them one at a time."""
     inbox = Path(store.root).with_name("inbox")
     inbox.mkdir(exist_ok=True)
@@ -26,12 +27,12 @@ def arrive(store: Store, job: str, update: runner.Update, table: str, *batches:
         pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
     reader = store.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", 1)
     restarted = Store(store.spark, store.root)
-    runner.catch_up(restarted, job, reader.parquet(str(inbox)), update)
+    runner.catch_up(restarted, job, reader.parquet(str(inbox)))
     return restarted
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"),
+    ("name", "statement"),
     [
         (transactions.CURRENT, "stream_current_transactions"),
         (transactions.TOTALS, "stream_category_month_totals"),
@@ -39,25 +40,27 @@ def arrive(store: Store, job: str, update: runner.Update, table: str, *batches:
         (arrivals.ARRIVALS, "stream_late_arrivals"),
     ],
 )
-def test_shuffled_overlapping_batches_with_a_restart(spark, store, tangled_data, job, statement):
-    rows, update = tangled.records(), JOBS[job](Warehouse.open(spark, tangled_data))
-    arrive(store, job, update, RAW, rows[:300], rows[250:500])
-    finished = arrive(store, job, update, RAW, rows[500:] + rows[:40])
-    assert_same(finished[job], expected(tangled_data, statement))
+def test_shuffled_overlapping_batches_with_a_restart(spark, store, tangled_data, name, statement):
+    rows, job = tangled.records(), JOBS[name](Warehouse.open(spark, tangled_data))
+    arrive(store, job, RAW, rows[:300], rows[250:500])
+    finished = arrive(store, job, RAW, rows[500:] + rows[:40])
+    assert_same(finished[name], expected(tangled_data, statement))
 
 
 def test_a_batch_that_failed_halfway_is_applied_once(store):
+    job = archives.ingest_job()
+
     def failing(change, batch):
-        archives.ingest_volumes(change, batch)
+        job.update(change, batch)
         raise InterruptedError
 
     batch = volumes(("a.zip", "2026-01-01", zip_of(record("a"))))
     with pytest.raises(StreamingQueryException):
-        arrive(store, "ingest", failing, "source_archives", batch)
-    resumed = arrive(store, "ingest", archives.ingest_volumes, "source_archives")
+        arrive(store, replace(job, update=failing), "source_archives", batch)
+    resumed = arrive(store, job, "source_archives")
 
     replayed = input_table(store.spark, "source_archives", batch)
-    runner.apply_once(resumed, "ingest", archives.ingest_volumes, replayed, 0)
+    runner.apply_once(resumed, job, replayed, 0)
     assert (resumed[RAW].count(), resumed[LOG].count()) == (1, 1)
 
 
@@ -71,11 +74,11 @@ def test_a_late_bad_volume_brings_back_the_previous_delivery(store):
         ("a.zip", "2026-02-01", b"no zip"),
         ("b.zip", "2026-02-01", b"no zip"),
     )
-    job, key = ("ingest", archives.ingest_volumes), "contract_transaction_unique_key"
-    store = arrive(store, *job, "source_archives", parts[:3])
+    job, key = archives.ingest_job(), "contract_transaction_unique_key"
+    store = arrive(store, job, "source_archives", parts[:3])
     assert values(store[RAW], key) == [("new",), ("only",)]
 
-    store = arrive(store, *job, "source_archives", parts[3:4], parts[4:])
+    store = arrive(store, job, "source_archives", parts[3:4], parts[4:])
     assert values(store[RAW], key) == [("old 1",), ("old 2",)]
     assert values(store[LOG], "source_file", "rows_loaded") == [("a.zip", 2)]
     status = archives.file_status(store).drop("loaded_at")
