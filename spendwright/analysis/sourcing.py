@@ -44,6 +44,7 @@ def second_sources(
         nets.where("net > 0")
         .groupBy(*market, "supplier_name")
         .agg(
+            # One entry per code of the group, so the code book bounds the list.
             F.expr("sort_array(collect_list(psc_code)) AS codes"),
             money.total("net").alias("related_obligation"),
         )

@@ -10,6 +10,10 @@ def _sum(amount: str, where: str | None) -> str:
     return f"sum({amount})" if where is None else f"sum({amount}) FILTER (WHERE {where})"
 
 
+def _cents(amount: str) -> str:
+    return f"double(CAST(CAST({amount} AS {TOTAL_TYPE}) * 100 AS decimal(30,0)))"
+
+
 def total(amount: str, where: str | None = None) -> Column:
     """The sum over the rows that meet ``where``; null if there are none."""
     return F.expr(f"CAST({_sum(amount, where)} AS {TOTAL_TYPE})")
@@ -37,15 +41,16 @@ def difference(amount: str, less: str) -> Column:
 
 def cents(amount: str) -> Column:
     """An amount as a floating-point number of cents, which is exact up to 90 trillion dollars."""
-    return F.expr(f"double(CAST(CAST({amount} AS {TOTAL_TYPE}) * 100 AS decimal(30,0)))")
+    return F.expr(_cents(amount))
 
 
 def share(part: str, whole: str) -> Column:
     """``part / whole``, null when the whole is zero.
 
     Dividing whole cents makes equal fractions equal doubles, so that they tie when ranked.
+    Adding zero turns a negative zero into a plain one.
     """
-    return F.try_divide(cents(part), cents(whole))
+    return F.expr(f"try_divide({_cents(part)}, {_cents(whole)}) + 0D")
 
 
 def hhi(net: str, where: str = "true") -> Column:

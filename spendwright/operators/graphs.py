@@ -33,7 +33,8 @@ def components(edges: DataFrame) -> DataFrame:
             f"struct(xxhash64('pass {len(merges)}', {end}) AS draw, {end} AS node)"
             for end in ("node", "neighbor")
         )
-        merged = links.groupBy("node").agg(F.expr(f"least({own}, min({other})).node AS label"))
+        label = F.expr(f"least({own}, min({other})).node AS label")
+        merged = scratch_table(links.groupBy("node").agg(label), "labels")
         merges.append(merged)
         contracted = _relabelled(_relabelled(links, "node", merged), "neighbor", merged)
         links = scratch_table(contracted.where("node != neighbor").distinct(), "links")

@@ -32,6 +32,7 @@ LAYERS = {
     **dict.fromkeys([METRICS, BEHAVIOR, SCORES], "marts"),
     **dict.fromkeys(["supplier_monthly_metrics", "contract_risk_summary"], "marts"),
 }
+_PARTITIONED_BY = {FACT: "fiscal_year"}
 
 # Staging and prices come first. Two independent chains of steps then build on them.
 _FOUNDATION = (STAGED, "fact_price_index")
@@ -88,7 +89,7 @@ def write_tables(change: Change, inputs: Warehouse, names: Collection[str]) -> N
         if name == STAGED:
             _write_staging(change, warehouse)
         else:
-            change.replace(LAYERS[name], name, warehouse.derive(name))
+            change.replace(LAYERS[name], name, warehouse.derive(name), _PARTITIONED_BY.get(name))
 
     def write_steps(steps: Sequence[Sequence[str]]) -> None:
         for step in steps:

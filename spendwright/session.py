@@ -27,7 +27,7 @@ def session_builder(app_name: str = "spendwright") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "16")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendwright.operators.changes import EDIT_NUMBER, REMOVED, apply_edits, last_edits, surviving
 from spendwright.operators.joins import Lookup, matching
@@ -48,6 +49,7 @@ class Table:
     layer: str
     schema: str
     folders: list[str] = field(default_factory=list)
+    split_by: str | None = None
     source_files: dict[str, list[str]] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     edits: list[str] = field(default_factory=list)
@@ -112,6 +114,9 @@ class Tables(Mapping[str, DataFrame]):
 
     def _unedited(self, table: Table) -> DataFrame:
         rows = self.read(table.folders, table.schema)
+        if table.split_by:
+            # Spark reads a partition column as the last one.
+            rows = rows.selectExpr(*StructType.fromDDL(table.schema).names)
         if not table.source_files:
             return rows
         others = rows.where(~F.col("_source_file").isin(list(table.source_files)))
@@ -146,9 +151,10 @@ class Change(Tables):
         """Make a table consist of the given folders, whatever it held before."""
         self._update(name, lambda _: table)
 
-    def replace(self, layer: str, name: str, rows: DataFrame) -> None:
-        """Replace all rows of a table."""
-        self.define(name, Table(layer, schema_of(rows), [self.write(layer, name, rows)]))
+    def replace(self, layer: str, name: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Replace all rows of a table, partitioning its files by the column ``split_by``."""
+        folder = self.write(layer, name, rows, split_by)
+        self.define(name, Table(layer, schema_of(rows), [folder], split_by))
 
     def replace_source_files(self, name: str, given: Table) -> None:
         """Replace the rows of the files that ``given`` lists. One without folders is emptied."""
@@ -182,7 +188,7 @@ class Change(Tables):
         if len(table.edits) <= MAX_PENDING_EDITS:
             return
         if self._bytes(table.edits) > MAX_EDIT_SHARE * self._bytes(table.folders):
-            self.replace(layer, name, self[name])
+            self.replace(layer, name, self[name], table.split_by)
         else:
             combined = last_edits(self._pending_edits(table), keys)
             self._add_edits(name, replace(table, edits=[]), combined)

@@ -54,3 +54,9 @@ def test_looking_up_a_few_keys_in_an_edited_table_does_not_shuffle_it(spark, sto
     found = store.lookup("numbers")(key_set(spark.range(3), "id"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join LeftAnti.*\n.*Join LeftSemi.*broadcast", plan)
+
+
+def test_one_year_of_the_stored_fact_is_read_on_its_own(sample_store):
+    year = sample_store["fact_transactions"].where("fiscal_year = 2024")
+    plan = year._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2024", plan)
