@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 from spendwright.functions import money, periods
 from spendwright.models import risk
 from spendwright.models.staging import with_action_year
-from spendwright.operators.joins import with_group_totals
+from spendwright.operators.joins import broadcast_if_small
 from spendwright.operators.ranking import top_per_key
 from spendwright.operators.sequences import with_running_totals
-from spendwright.operators.trailing import (
-    ACTIVE,
-    IN_OWN_MONTH,
-    MONTH,
-    drop_idle_months,
-    in_report_months,
-    trailing,
-)
+from spendwright.operators.trailing import ACTIVE, IN_OWN_MONTH, MONTH, drop_idle_months, trailing
 from spendwright.session import materialize
 
 
@@ -39,8 +32,8 @@ def trailing_shares(supplier_months: DataFrame) -> DataFrame:
     )
     ranked = with_running_totals(windows, market, ["-t12m_obligation", "supplier_name"], {"n": "1"})
     held = money.total("t12m_obligation", "t12m_obligation > 0").alias("held")
-    shared = with_group_totals(ranked, market, held, over=windows)
-    return in_report_months(shared, windows.where(ACTIVE)).select(
+    markets = drop_idle_months(windows.groupBy(*market).agg(held, F.bool_or(ACTIVE).alias(ACTIVE)))
+    return ranked.join(broadcast_if_small(materialize(markets)), market).select(
         *market,
         "supplier_name",
         "month_obligation",

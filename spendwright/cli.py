@@ -119,7 +119,8 @@ class Commands:
     def monthly_refresh(self) -> int:
         """Reload the current fiscal year and the prices, then rebuild, test and export."""
         inputs = self._volumes(), self._downloads(), self.options.run_date
-        print(refresh.monthly_refresh(self.store, self.warehouse, *inputs).folder)
+        merge = self.options.merge
+        print(refresh.monthly_refresh(self.store, self.warehouse, *inputs, merge=merge).folder)
         return SUCCESS
 
     def stream(self) -> int:
@@ -132,6 +133,12 @@ class Commands:
         runner.start(self.store, job, arriving, self.options.every).awaitTermination()
         return SUCCESS
 
+    def queries(self) -> int:
+        """List all queries with what they tell."""
+        for name, query in QUERIES.items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return SUCCESS
+
     def query(self) -> int:
         """Show a query's first rows, or write all of them as Parquet."""
         rows = QUERIES[self.options.name](self.spark, self.options.store)
@@ -163,13 +170,14 @@ _ARGUMENTS = {
     "archives": {"nargs": "+", "help": "zip files, or folders of them"},
     "year": {"type": int},
     "job": {"choices": list(JOBS)},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see the queries command"},
     "--first-year": {"type": int},
     "--last-year": {"type": int},
     "--agency": {"action": "append", "help": "an agency code; all agencies if left out"},
     "--prices": {"required": True, "help": "a folder of files named <series id>.csv"},
     "--series": {"action": "append", "default": [], "metavar": "ID=NAME", "help": "a series name"},
     "--run-date": {"type": date.fromisoformat, "default": date.today()},
+    "--merge": {"action": "store_true", "help": "merge into the built tables, without a rebuild"},
     "--analyst": {"action": "store_true", "help": "the analysts' tables, not the dashboard's"},
     "--every": {"help": "keep running at this interval, such as '10 minutes'"},
     "--output": {"help": "a folder that does not exist yet"},
@@ -188,8 +196,9 @@ _COMMANDS = {
     Commands.test: [],
     Commands.export: ["--analyst"],
     Commands.full_refresh: ["--prices", "--series"],
-    Commands.monthly_refresh: ["archives", "--prices", "--series", "--run-date"],
+    Commands.monthly_refresh: ["archives", "--prices", "--series", "--run-date", "--merge"],
     Commands.stream: ["job", "folder", "--every"],
+    Commands.queries: [],
     Commands.query: ["name", "--output"],
     Commands.unused: [],
 }
@@ -213,5 +222,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("spendwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     return options.run(Commands(spark, options))

@@ -48,7 +48,9 @@ def instant(column: str) -> Column:
     clock = f"if({length} < 19, left({text}, 10) || ' 00:00:00', left({text}, 19)) || 'Z'"
     offset = f"if({length} IN (13, 22), try_cast(right({text}, 3) AS int), 0)"
     seconds = f"unix_seconds(try_cast({clock} AS timestamp)) - 3600 * {offset}"
-    return _when_written_as(column, _MOMENT, f"timestamp_seconds({seconds})")
+    # Nearly all values have both a time and an offset, and a plain cast reads those much faster.
+    in_full = f"if({length} = 22, try_cast({column} AS timestamp), NULL)"
+    return _when_written_as(column, _MOMENT, f"coalesce({in_full}, timestamp_seconds({seconds}))")
 
 
 def standard_name(column: str) -> Column:

@@ -20,20 +20,21 @@ def core(name: str) -> Column:
 
 
 def _close_cores(cores: DataFrame) -> DataFrame:
-    """The pairs ``core_a < core_b`` that are exactly one edit apart.
+    """The ids ``id_a < id_b`` of the cores that are one edit apart.
 
     Each core is filed under every pattern that has a wildcard in place of one character or between
     two. Two cores share a pattern only if they are one edit apart, and always if they are. So no
     pair is missed, none is tried in vain, and a pattern holds at most one core per character.
+    Only hashes are shuffled, however long the names are.
     """
+    pattern = "xxhash64(left(core, kept), substr(core, kept + replaced + 1))"
     patterns = (
-        cores.selectExpr("core", "explode(sequence(0, 2 * length(core))) AS slot")
-        .selectExpr("core", "int(slot DIV 2) AS kept", "slot % 2 AS replaced")
-        .selectExpr("core", "xxhash64(left(core, kept), substr(core, kept + replaced + 1)) pattern")
+        cores.selectExpr("id", "core", "explode(sequence(0, 2 * length(core))) AS slot")
+        .selectExpr("id", "core", "int(slot DIV 2) AS kept", "slot & 1 AS replaced")
+        .selectExpr("id", pattern)
     )
-    shared = patterns.toDF("core_a", "pattern").join(patterns.toDF("core_b", "pattern"), "pattern")
-    close = shared.where("core_a < core_b AND levenshtein(core_a, core_b, 1) = 1")
-    return close.select("core_a", "core_b").distinct()
+    shared = patterns.toDF("id_a", "pattern").join(patterns.toDF("id_b", "pattern"), "pattern")
+    return shared.where("id_a < id_b").select("id_a", "id_b").distinct()
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -41,21 +42,24 @@ def similar_names(names: DataFrame) -> DataFrame:
 
     ``names`` has one row per ``name``, with its ``net_obligation``.
     """
-    long_enough = F.length("core") >= MIN_CORE_LENGTH
-    named = materialize(names.withColumn("core", core("name")).where(long_enough))
-    cores = named.groupBy("core").count()
-    equal = cores.where("count > 1").selectExpr("core AS core_a", "core AS core_b")
+    long_enough = names.withColumn("core", core("name")).where(F.length("core") >= MIN_CORE_LENGTH)
+    named = materialize(long_enough.withColumn("id", F.xxhash64("core")))
+    cores = named.select("id", "core").distinct()
+    repeated = named.groupBy("id").count().where("count > 1").selectExpr("id AS id_a", "id AS id_b")
     pairs = (
-        equal.unionByName(_close_cores(cores))
-        .join(named.selectExpr("core AS core_a", "struct(*) AS a"), "core_a")
-        .join(named.selectExpr("core AS core_b", "struct(*) AS b"), "core_b")
+        repeated.unionByName(_close_cores(cores))
+        .join(named.selectExpr("id AS id_a", "struct(*) AS a"), "id_a")
+        .join(named.selectExpr("id AS id_b", "struct(*) AS b"), "id_b")
+        .where("id_a != id_b OR a.name < b.name")
     )
-    return pairs.where("core_a != core_b OR a.name < b.name").select(
+    measured = pairs.select(
         F.expr("least(a.name, b.name) AS name_a"),
         F.expr("greatest(a.name, b.name) AS name_b"),
-        F.expr("int(core_a != core_b) AS distance"),
+        F.expr("levenshtein(a.core, b.core, 1) AS distance"),
         money.or_zero("a.net_obligation + b.net_obligation").alias("combined_obligation"),
     )
+    # Only a hash collision can have let a more distant pair through.
+    return measured.where("distance IN (0, 1)")
 
 
 def similar_suppliers(staged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, keys, money, periods
 from spendwright.models.facts import ACTION_ORDER
-from spendwright.operators.ranking import first_per_key
+from spendwright.operators.ranking import first_per_key, hash_first
 from spendwright.settings import Scope
 
 DIMENSION_KEYS = {
@@ -128,16 +128,16 @@ def contracts(staged: DataFrame) -> DataFrame:
     The last supplier's name is kept beside its key, so that the award mart needs no join on a key
     that the largest supplier dominates.
     """
-    order = f"struct({', '.join(ACTION_ORDER)})"
-    first = """struct(
-        award_piid, parent_award_piid, award_type, action_date, performance_start_date, end_date,
-        obligation_amount, permalink)"""
-    last = """struct(
+    order = ", ".join(ACTION_ORDER)
+    first_terms = """
+        award_piid, parent_award_piid, award_type, performance_start_date, end_date,
+        obligation_amount, permalink"""
+    last_terms = """
         supplier_name, psc_code, pricing_type, extent_competed, is_not_competed, offers_received,
-        action_date, end_date, current_total_value_of_award, potential_total_value_of_award)"""
-    awards = staged.groupBy("award_key").agg(
-        F.expr(f"min_by({first}, {order}) AS first"),
-        F.expr(f"max_by({last}, {order}) AS last"),
+        end_date, current_total_value_of_award, potential_total_value_of_award"""
+    awards = staged.groupBy(*hash_first("award_key")).agg(
+        F.expr(f"min(struct({order}, {first_terms})) AS first"),
+        F.expr(f"max(struct({order}, {last_terms})) AS last"),
         money.net_obligation(),
         F.expr("count(*) AS action_count"),
         F.expr("count_if(is_modification) AS modification_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwright.models.category_marts import CATEGORY_MONTH
 from spendwright.models.risk import SCORE_COLUMNS
+from spendwright.settings import Settings
 from spendwright.warehouse import Warehouse
 
 
@@ -97,6 +98,12 @@ def category_price_exposure(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def category_risk_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Each month's categories, scored on five risk indicators and sorted into priority tiers."""
-    return Warehouse.open(spark, location)["category_risk_scores"].select(*SCORE_COLUMNS)
+def category_risk_scores(
+    spark: SparkSession, location: str, settings: Settings | None = None
+) -> DataFrame:
+    """Each month's categories, scored on five risk indicators and sorted into priority tiers.
+
+    With ``settings``, they are scored anew under those thresholds and indicator weights.
+    """
+    warehouse, name = Warehouse.open(spark, location, settings), "category_risk_scores"
+    return (warehouse.derive(name) if settings else warehouse[name]).select(*SCORE_COLUMNS)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwright.session import materialize
+from spendwright.session import materialize, task_count
 
 ALL = "(all)"
 MAX_BROADCAST_ROWS = 1_000_000
@@ -25,7 +25,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def also_under_all(rows: DataFrame, *columns: str) -> DataFrame:

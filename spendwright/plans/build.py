@@ -10,10 +10,11 @@ from spendwright.functions import money
 from spendwright.models import staging
 from spendwright.models.dimensions import DIMENSION_KEYS
 from spendwright.operators.joins import stack
-from spendwright.plans.ingest import RAW
+from spendwright.plans.ingest import PRICES, RAW
 from spendwright.quality import checks, data_tests
 from spendwright.session import concurrently
 from spendwright.sources.csv_tables import CsvExport
+from spendwright.sources.schemas import LOOKUP_SCHEMAS
 from spendwright.sources.store import Change, Store, Table, schema_of
 from spendwright.warehouse import Warehouse
 
@@ -58,10 +59,12 @@ logger = logging.getLogger(__name__)
 
 
 def loading_progress(change: Change, raw: DataFrame) -> dict:
-    """The raw table's latest load time in microseconds, and the folders of its loaded files."""
+    """The raw table's latest load time in microseconds, and the folders of all that was loaded."""
+    inputs = [name for name in (PRICES, *LOOKUP_SCHEMAS) if name in change]
     return {
         "loaded_through": raw.selectExpr("unix_micros(max(_loaded_at))").first()[0],
         "source_files": change.entries[RAW].source_files if RAW in change else {},
+        **{name: change.entries[name].folders for name in inputs},
     }
 
 

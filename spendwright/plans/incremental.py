@@ -19,7 +19,7 @@ from spendwright.operators.joins import key_set, matching, stack
 from spendwright.operators.trailing import MONTH, in_report_months, in_windows, window_months
 from spendwright.plans import build
 from spendwright.plans.build import ACTIVITY, FACT, LAYERS, QUARANTINE, STAGED, STAGED_FROM
-from spendwright.plans.ingest import RAW
+from spendwright.plans.ingest import RAW, RULES
 from spendwright.session import concurrently, materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change, Store
@@ -28,10 +28,17 @@ from spendwright.warehouse import Warehouse
 _WINDOWED_MARTS = {build.METRICS: category_marts.metrics, build.BEHAVIOR: category_marts.behavior}
 
 
-def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
-    """Merge what was loaded, reloaded or dropped since staging last ran. False if nothing was."""
+def _require_built(store: Store) -> None:
     if STAGED_FROM not in store.notes:
-        raise ValueError(f"{store.root} has not been built yet, so there is nothing to merge into")
+        raise ValueError(f"{store.root} has not been built yet, so there is nothing to update")
+
+
+def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
+    """Merge the files, prices and lookups loaded since staging last ran. False if none were.
+
+    Rows that reach the raw table by other means than a load are recognized by their load time.
+    """
+    _require_built(store)
     with store.change() as change:
         warehouse = inputs.over(change)
         merged, loaded = change.notes[STAGED_FROM], build.loading_progress(change, warehouse[RAW])
@@ -42,23 +49,22 @@ def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
             for name, folders in loaded["source_files"].items()
             if folders != merged["source_files"].get(name)
         ]
-        touched = _merge_staging(change, warehouse, merged["loaded_through"], reloaded)
-        _follow_staging(change, inputs, touched)
+        touched = [_merge_staging(change, warehouse, merged["loaded_through"], reloaded)]
+        if loaded.get(RULES) != merged.get(RULES):
+            touched.append(_restate_staging(change).select("award_key"))
+        _follow_staging(change, inputs, stack(touched))
         change.note(STAGED_FROM, loaded)
     return True
 
 
 def restate_ownership(store: Store, inputs: Warehouse, rules: DataFrame) -> DataFrame:
     """Put new ownership rules into effect, and report the spend that moves between suppliers."""
+    _require_built(store)
     with store.change() as change:
-        change.replace("lookups", "supplier_ownership", rules)
-        staged = change[STAGED].withColumnRenamed("supplier_name", "old_supplier")
-        restated = ownership.with_supplier(staged, ownership.ownership_spans(rules))
-        moved = materialize(restated.where("supplier_name != old_supplier"))
-        if not moved.isEmpty():
-            edits = moved.drop("old_supplier").withColumn(REMOVED, F.lit(False))
-            change.merge("staging", STAGED, edits, [KEY])
-            _follow_staging(change, inputs, moved)
+        change.replace("lookups", RULES, rules)
+        moved = _restate_staging(change)
+        _follow_staging(change, inputs, moved)
+        change.note(STAGED_FROM, change.notes[STAGED_FROM] | {RULES: change.entries[RULES].folders})
     return moved.groupBy(
         "old_supplier",
         F.expr("supplier_name AS new_supplier"),
@@ -70,6 +76,17 @@ def restate_ownership(store: Store, inputs: Warehouse, rules: DataFrame) -> Data
     )
 
 
+def _restate_staging(change: Change) -> DataFrame:
+    """Update the staged rows that the stored rules give another supplier, and return them."""
+    staged = change[STAGED].withColumnRenamed("supplier_name", "old_supplier")
+    restated = ownership.with_supplier(staged, ownership.ownership_spans(change[RULES]))
+    moved = materialize(restated.where("supplier_name != old_supplier"))
+    if not moved.isEmpty():
+        edits = moved.drop("old_supplier").withColumn(REMOVED, F.lit(False))
+        change.merge("staging", STAGED, edits, [KEY])
+    return moved
+
+
 def _merge_staging(
     change: Change, warehouse: Warehouse, since: int | None, reloaded: Collection[str]
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from spendwright.sources.store import Change, Store, Table, schema_of
 RAW = "contract_transactions"
 LOG = "load_log"
 PRICES = "price_index"
+RULES = "supplier_ownership"
 
 DELIVERY = ("file_name", "fetched_at")
 FIGURES = ("rows_read", "rows_loaded", "net_obligation_loaded")

@@ -4,6 +4,7 @@ Each runs its job in full into a new store in the cluster's shared folder, leave
 are, and returns what the job stored, read back from storage.
 """
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,17 @@ def reload_source_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def backfill_fiscal_years(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every year in scope from each agency's newest yearly archive."""
+def backfill_fiscal_years(
+    spark: SparkSession,
+    folder: str,
+    first_year: int = 2018,
+    last_year: int = 2026,
+    agencies: Collection[str] | None = None,
+) -> DataFrame:
+    """Load every year of a period from each agency's newest yearly archive."""
     store, inputs = _trial(spark, folder)
-    scope = inputs.settings.scope
-    years = scope.first_fiscal_year, scope.last_fiscal_year
-    return ingest.backfill(store, inputs["source_archives"], *years, scope=scope)
+    volumes, scope = inputs["source_archives"], inputs.settings.scope
+    return ingest.backfill(store, volumes, first_year, last_year, agencies, scope)
 
 
 def reload_fiscal_year(spark: SparkSession, folder: str, fiscal_year: int = 2026) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from spendwright.plans import ingest
+from spendwright.plans import incremental, ingest
 from spendwright.plans.build import build_warehouse
 from spendwright.plans.exports import export_report
 from spendwright.sources.csv_tables import CsvExport
@@ -22,11 +22,23 @@ def full_refresh(store: Store, inputs: Warehouse, price_downloads: DataFrame) ->
 
 
 def monthly_refresh(
-    store: Store, inputs: Warehouse, volumes: DataFrame, price_downloads: DataFrame, run_date: date
+    store: Store,
+    inputs: Warehouse,
+    volumes: DataFrame,
+    price_downloads: DataFrame,
+    run_date: date,
+    merge: bool = False,
 ) -> CsvExport:
-    """Reload the fiscal year of ``run_date``, whose files change monthly, then refresh all else."""
+    """Reload the fiscal year of ``run_date``, whose files change monthly, then refresh all else.
+
+    With ``merge``, the built tables are updated instead of rebuilt, to the same result.
+    """
     scope = inputs.settings.scope
     deliveries = ingest.reload_fiscal_year(store, volumes, scope.fiscal_year_of(run_date), scope)
     for rejected in deliveries.where("status = 'rejected'").collect():
         logger.warning("%s was rejected: %s", rejected.file_name, rejected.error)
-    return full_refresh(store, inputs, price_downloads)
+    if not merge:
+        return full_refresh(store, inputs, price_downloads)
+    ingest.load_prices(store, price_downloads)
+    incremental.merge_new_loads(store, inputs)
+    return export_report(store, inputs.over(store))

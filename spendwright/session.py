@@ -34,6 +34,18 @@ def session_builder(app_name: str = "spendwright") -> SparkSession.Builder:
     )
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but no more than a single machine can use."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if _is_single_machine(spark):
+        return min(partitions, 2 * spark.sparkContext.defaultParallelism)
+    return partitions
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -42,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spendwright-")
     if context.getCheckpointDir() is None:

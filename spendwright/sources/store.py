@@ -12,6 +12,7 @@ One process writes to a store at a time. Any number may read it.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -32,6 +33,8 @@ MAX_EDIT_SHARE = 0.25
 # The note that lists folders which no table holds now, but which one may fall back on.
 SPARE = "spare_folders"
 
+logger = logging.getLogger(__name__)
+
 
 def schema_of(rows: DataFrame) -> str:
     """The columns of ``rows`` as DDL, all nullable."""
@@ -221,7 +224,9 @@ class Store(Tables):
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
         """A new, empty store in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, label))
+        root = scratch_path(spark, label)
+        logger.info("Writing to %s", root)
+        return cls(spark, root)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -242,12 +247,20 @@ class Store(Tables):
             self.entries, self.notes, self._version = entries, notes, self._version + 1
 
     def unused_folders(self) -> list[str]:
-        """Run folders that no published table reads from. Ask while no job is writing."""
-        kept = [folder for table in self.entries.values() for folder in table.all_folders]
-        used = {"/".join(folder.split("/")[:3]) for folder in kept + self.notes.get(SPARE, [])}
-        runs = [
-            f"{table.layer}/{name}/{run}"
-            for name, table in self.entries.items()
-            for run in self.files.names(f"{table.layer}/{name}/*")
-        ]
-        return [self.files.absolute(run) for run in runs if run not in used]
+        """Folders that no published table reads from. Ask while no job is writing.
+
+        They are left by earlier builds, by stopped jobs, and by rejected or replaced deliveries.
+        """
+        used = {folder for table in self.entries.values() for folder in table.all_folders}
+        used.update(self.notes.get(SPARE, []))
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self.files.names(f"{parent}/[^_.]*")):
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used:
+                    yield self.files.absolute(folder)
+
+        homes = [f"{table.layer}/{name}" for name, table in self.entries.items()]
+        return [folder for home in homes for folder in unused_in(home)]

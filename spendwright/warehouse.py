@@ -46,10 +46,13 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> Warehouse:
-        """The warehouse at ``location``, which is either a store or a folder of input tables."""
+    def open(
+        cls, spark: SparkSession, location: str, settings: Settings | None = None
+    ) -> Warehouse:
+        """The store or the folder of input tables at ``location``, by default with its settings."""
         store = Store(spark, location)
-        return cls(store or InputFolder(spark, location), settings=read_settings(store.files))
+        tables = store or InputFolder(spark, location)
+        return cls(tables, settings=settings or read_settings(store.files))
 
     def over(self, *sources: Mapping[str, DataFrame]) -> Warehouse:
         """A warehouse like this one, in which the tables of ``sources`` come first."""

@@ -25,6 +25,7 @@ def test_a_warehouse_is_set_up_refreshed_and_queried(spark, tmp_path, capsys):
         "zips/FY2023_1_Contracts_Full_1.zip": zip_of(action("a", day="2023-01-15")),
         "zips/FY2024_1_Contracts_Full_1.zip": zip_of(action("b"), action("withdrawn")),
         "newer/FY2024_1_Contracts_Full_2.zip": zip_of(action("b", amount="250")),
+        "newest/FY2024_1_Contracts_Full_3.zip": zip_of(action("c", amount="7")),
         "bad/east_2024-01.zip": b"no zip",
     }
     for name, content in files.items():
@@ -47,6 +48,10 @@ def test_a_warehouse_is_set_up_refreshed_and_queried(spark, tmp_path, capsys):
     assert spend == [("ALDER", 100), ("ELM, INC.", 250)]
     assert values(export["price_index"], "series_name") == [("Parts",)]
 
+    assert run("monthly-refresh {0}/newest --run-date 2024-03-08 --merge" + prices) == SUCCESS
+    merged = CsvExport(spark, str(tmp_path / "store/exports/report"))["supplier_monthly"]
+    assert values(merged, "supplier_name", "net_obligation") == [("ALDER", 100), ("ELM, INC.", 7)]
+
     assert run("test") == SUCCESS
     assert run("query category_risk_scores --output {0}/scores") == SUCCESS
     assert pq.read_table(tmp_path / "scores")["priority_tier"].to_pylist() == ["4 Monitor"] * 4

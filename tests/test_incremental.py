@@ -15,11 +15,15 @@ from tests.builders import arrow_table, built_store, input_table, moment, record
 from tests.compare import assert_same, expected, values
 
 
-def test_every_table_follows_reloaded_files_and_new_rules(spark, tangled_data, tmp_path):
+def test_every_table_follows_new_files_prices_and_rules(spark, tangled_data, tmp_path):
     store = built_store(spark, tangled_data, tmp_path / "merged")
     ingest.load_deliveries(store, store["source_archives"])
+    ingest.load_prices(store, store["price_downloads"])
+    with store.change() as change:
+        change.replace("lookups", ingest.RULES, store[ingest.RULES].where("supplier_name != 'FIR'"))
     assert incremental.merge_new_loads(store, Warehouse())
     assert not incremental.merge_new_loads(Store(spark, store.root), Warehouse())
+    assert store["dim_supplier"].where("supplier_name = 'FIR'").isEmpty()
 
     rules = input_table(spark, "supplier_ownership", [*tangled.rules()[2:], rule("U3", "CEDAR")])
     assert not incremental.restate_ownership(store, Warehouse(), rules).isEmpty()

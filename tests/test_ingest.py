@@ -166,6 +166,13 @@ def test_one_bad_volume_rejects_its_whole_delivery(store):
     assert store[RAW].isEmpty() and store[LOG].isEmpty()
 
 
+def test_what_a_rejected_delivery_left_behind_is_listed_as_unused(spark, store):
+    parts = [("a", zip_of(record("kept"))), ("b", zip_of(record("refused"))), ("b", b"no zip")]
+    load(store, *[(name, "2026-01-01", content) for name, content in parts])
+    unused = spark.read.parquet(*store.unused_folders()).dropna(subset=KEY)
+    assert (values(store[RAW], KEY), values(unused, KEY)) == ([("kept",)], [("refused",)])
+
+
 def test_loading_twice_is_loading_once_and_an_empty_delivery_clears_its_file(store):
     both = [(name, "2026-01-01", zip_of(record(name), record(name))) for name in ("a", "b")]
     load(store, *both)
