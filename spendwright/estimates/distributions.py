@@ -49,7 +49,8 @@ def award_size_percentiles(staged: DataFrame) -> DataFrame:
     """Percentiles of what new awards obligate, per group and over all groups, in each year."""
     year = ["psc_group", "fiscal_year"]
     new_awards = with_action_year(staged.where("NOT is_modification AND obligation_amount > 0"))
-    amounts = also_under_all(new_awards.selectExpr(*year, "obligation_amount amount"), "psc_group")
+    sizes = new_awards.selectExpr(*year, "obligation_amount AS amount")
+    amounts = also_under_all(sizes, "psc_group")
     fractions = [percent / 100 for percent in PERCENTILES]
     names = [f"p{percent}" for percent in PERCENTILES]
     summary = amounts.groupBy(*year).agg(

@@ -21,6 +21,8 @@ HISTORY_YEARS = 5
 YEARLY_DECAY = 0.5
 # With this many actions, a group's last year counts as much as its long-run level.
 CREDIBLE_ACTIONS = 500
+# This much of the difference between those two is taken for a trend that goes on.
+TREND_CARRIED = 0.5
 
 
 def monthly_actuals(staged: DataFrame) -> DataFrame:
@@ -49,19 +51,20 @@ def _history(past: DataFrame, start: date) -> DataFrame:
 def _levels(history: DataFrame) -> DataFrame:
     """Each group's actions and spend per unit of season.
 
-    The busier a group, the more its last year is trusted over its long run. Half of the difference
-    between the two is taken for a trend that goes on.
+    The busier a group, the more its last year is trusted over its long run.
     """
     weight = f"pow({YEARLY_DECAY}, (age - 1) DIV 12)"
     last_year = "FILTER (WHERE age <= 12)"
     groups = history.groupBy("psc_group").agg(
         F.expr(f"sum({weight} * actions) / sum({weight} * season) AS long_run"),
         F.expr(f"sum(actions) {last_year} / sum(season) {last_year} AS recent"),
-        F.expr(f"1 - {CREDIBLE_ACTIONS} / ({CREDIBLE_ACTIONS} + sum(actions) {last_year}) trust"),
+        F.expr(f"sum(actions) {last_year} AS recent_actions"),
         F.expr("median(double(net) / season) FILTER (WHERE age <= 36) AS spend"),
         F.expr("avg(season) AS usual_season"),
     )
-    level = "greatest(long_run + coalesce(1.5 * trust * (recent - long_run), 0), 0) AS level"
+    trust = f"recent_actions / (recent_actions + {CREDIBLE_ACTIONS})"
+    shift = f"{1 + TREND_CARRIED} * {trust} * (recent - long_run)"
+    level = f"greatest(long_run + coalesce({shift}, 0), 0) AS level"
     return groups.selectExpr("psc_group", level, "spend", "usual_season")
 
 

@@ -6,9 +6,10 @@ Three kinds of rule follow from how contractors' reported parents behave over ti
 - *mislabel*: a parent shows up for a while, but its contractors keep their usual parent.
 - *unit*: a company is given as a parent, although it reports a parent of its own.
 
-Three more follow from names:
+Four more follow from names:
 
 - *spelling*: a name shares its parent id with a more common name that it resembles.
+- *alias*: a name shares its parent id with a more common name that it does not resemble.
 - *look-alike*: a name is all but the same as a more common one, but no id ties them together.
 - *namesake*: a name opens with the same uncommon word as that of a larger company.
 
@@ -32,7 +33,7 @@ CURRENT_DAYS = 365
 HANDOVER_DAYS = 120
 # What a company's word about its own parent counts for, against all its contractors agreeing.
 OWN_WORD = 0.8
-# The share of their characters in which two names under one id may differ.
+# The share of their characters in which two spellings of one name may differ.
 MAX_SPELLING_DIFFERENCE = 0.25
 # An opening word that is shorter, or that more companies share, is taken for a common word.
 MIN_BRAND_LENGTH, MAX_BRAND_COMPANIES = 6, 10
@@ -42,6 +43,7 @@ _REASONS = {
     "mislabel": "reported for a while for contractors that stayed with this parent",
     "unit": "given as a parent, but itself reports this one",
     "spelling": "similar name under the same parent id",
+    "alias": "another name under the same parent id",
     "look-alike": "nearly the same name under another parent id",
     "namesake": "opens with the same uncommon word",
 }
@@ -136,14 +138,14 @@ def _changes_of_owner(votes: DataFrame, homes: DataFrame, companies: DataFrame)
     return weighed.select(*_PROPOSAL, "valid_from", "valid_to")
 
 
-def _spellings(homes: DataFrame, companies: DataFrame) -> DataFrame:
+def _same_id(homes: DataFrame, companies: DataFrame) -> DataFrame:
     own, main = names.core("name"), names.core("supplier_name")
     difference = F.levenshtein(own, main) / F.greatest(F.length(own), F.length(main), F.lit(1))
+    kind = f"if(difference <= {MAX_SPELLING_DIFFERENCE}, 'spelling', 'alias') AS kind"
     return (
         homes.join(companies.selectExpr("parent_uei", "name AS supplier_name"), "parent_uei")
         .withColumn("difference", difference)
-        .where(F.col("difference") <= MAX_SPELLING_DIFFERENCE)
-        .selectExpr("*", "'spelling' AS kind", "loyalty * (1 - difference) AS confidence")
+        .selectExpr("*", kind, "loyalty * (1 - difference) AS confidence")
     )
 
 
@@ -213,12 +215,21 @@ def propose_rules(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """
     sightings = materialize(_sightings(staged))
     homes = materialize(_homes(sightings))
-    companies = first_per_key(homes, ["parent_uei"], [F.desc("actions"), "name"])
-
-    owners = _changes_of_owner(_votes(materialize(_ties(sightings))), homes, companies)
-    alike = _spellings(homes, companies), _look_alikes(companies), _namesakes(companies)
+    # A name that the rules already give as an owner stays the name of its company.
+    owners_so_far = ownership.valid_rules(rules).selectExpr("supplier_name AS name", "true AS kept")
+    preferred = [F.desc("kept"), F.desc("actions"), "name"]
+    flagged = homes.join(owners_so_far.distinct(), "name", "left")
+    companies = materialize(first_per_key(flagged, ["parent_uei"], preferred))
+
+    owners = materialize(_changes_of_owner(_votes(materialize(_ties(sightings))), homes, companies))
+    alike = _same_id(homes, companies), _look_alikes(companies), _namesakes(companies)
     always = f"{_EVER_SINCE} AS valid_from", f"{_EVER_AFTER} AS valid_to"
-    renamings = stack(found.selectExpr(*_PROPOSAL, *always) for found in alike)
+    backwards = owners.selectExpr("supplier_name AS name", "name AS supplier_name")
+    renamings = (
+        stack(found.selectExpr(*_PROPOSAL, *always) for found in alike)
+        .join(owners_so_far, "name", "left_anti")
+        .join(backwards, backwards.columns, "left_anti")
+    )
 
     chosen = stack(_best_new_rule(candidates, rules) for candidates in (renamings, owners))
     until_next = "least(valid_to, lead(valid_from) OVER (PARTITION BY name ORDER BY valid_from))"

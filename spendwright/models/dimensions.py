@@ -87,8 +87,8 @@ def with_category_name(rows: DataFrame, group_names: DataFrame) -> DataFrame:
 
 def products(staged: DataFrame, group_names: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """One row per product or service code, described as in its latest action."""
-    latest = F.expr("max_by(psc_description, struct(action_date, transaction_key)) psc_description")
-    codes = staged.groupBy("psc_code").agg(latest)
+    latest = F.expr("max_by(psc_description, struct(action_date, transaction_key))")
+    codes = staged.groupBy("psc_code").agg(latest.alias("psc_description"))
     grouped = codes.withColumn("psc_group", categories.psc_group("psc_code"))
     return with_category_name(grouped, group_names).select(
         F.expr("psc_code AS psc_key"),

@@ -72,14 +72,15 @@ def _write_staging(change: Change, warehouse: Warehouse) -> None:
     """Write the staged and the quarantined copies from a single shuffle of the raw table."""
     current = staging.current_and_keyless(warehouse["checked_copies"])
     copies = staging.completed(current, warehouse["ownership_spans"], warehouse.settings.scope)
-    run = change.write("staging", STAGED, copies.selectExpr("*", f"{staging.IS_USABLE} ok"), "ok")
+    judged = copies.withColumn("usable", F.expr(staging.IS_USABLE))
+    run = change.write("staging", STAGED, judged, split_by="usable")
 
     def folders(part: str) -> list[str]:
         return [f"{run}/{part}"] if change.files.exists(f"{run}/{part}") else []
 
     staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY))
-    change.define(STAGED, Table("staging", staged_schema, folders("ok=true")))
-    unusable = change.read(folders("ok=false"), schema_of(copies))
+    change.define(STAGED, Table("staging", staged_schema, folders("usable=true")))
+    unusable = change.read(folders("usable=false"), schema_of(copies))
     change.replace("staging", QUARANTINE, staging.quarantined_rows(unusable))
     change.note(STAGED_FROM, loading_progress(change, warehouse[RAW]))
 

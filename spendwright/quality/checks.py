@@ -39,10 +39,10 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 def overlapping_rules(rules: DataFrame) -> DataFrame:
     """One row per pair of rules that cover the same name on the same day, equal starts included."""
     in_order = "PARTITION BY reported_name ORDER BY valid_from, valid_to, supplier_name"
-    numbered = ownership.valid_rules(rules).selectExpr("*", f"row_number() OVER ({in_order}) place")
-    first, second = numbered.alias("a"), numbered.alias("b")
-    starts_inside = "a.place < b.place AND b.valid_from < a.valid_to"
-    return first.join(second, "reported_name").where(starts_inside).selectExpr(
+    place = F.expr(f"row_number() OVER ({in_order})")
+    numbered = ownership.valid_rules(rules).withColumn("place", place)
+    same_name = numbered.alias("a").join(numbered.alias("b"), "reported_name")
+    return same_name.where("a.place < b.place AND b.valid_from < a.valid_to").selectExpr(
         "reported_name AS reported_parent_name",
         "a.supplier_name AS first_supplier",
         "b.supplier_name AS second_supplier",

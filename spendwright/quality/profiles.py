@@ -41,11 +41,13 @@ def scope_profile(volumes: DataFrame, scope: Scope = Scope()) -> DataFrame:
         )
     )
     delivery = ["file_name", "fetched_at"]
-    deliveries = unpacked.where("is_receipt").groupBy(*delivery).agg(F.expr("min(_error) error"))
-    current = key_set(archives.latest_accepted(deliveries), *delivery)
-    slices = f"""explode(if(basis IS NULL,
-        array('{OUT_OF_SCOPE}', '{EVERYTHING}'), array(basis, '{IN_SCOPE}', '{EVERYTHING}')))"""
-    records = matching(unpacked.where("NOT is_receipt"), current).selectExpr("*", f"{slices} slice")
+    verdicts = unpacked.where("is_receipt").groupBy(*delivery).agg(F.expr("min(_error) AS error"))
+    held = key_set(archives.latest_accepted(verdicts), *delivery)
+    slices = f"""
+        if(basis IS NULL, array('{OUT_OF_SCOPE}'), array(basis, '{IN_SCOPE}'))
+        || array('{EVERYTHING}')"""
+    records = matching(unpacked.where("NOT is_receipt"), held)
+    records = records.withColumn("slice", F.explode(F.expr(slices)))
     every_slice = listing(volumes.sparkSession, "slice", SLICES)
     return (
         stack([records, every_slice])
@@ -66,7 +68,7 @@ def scope_profile(volumes: DataFrame, scope: Scope = Scope()) -> DataFrame:
 def _versioned(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
-            staging.KEY: F.col("contract_transaction_unique_key"),
+            staging.KEY: F.col(staging.RAW_KEY),
             "last_modified_at": parsing.instant("last_modified_date"),
         }
     )
@@ -82,9 +84,8 @@ def field_profile(raw: DataFrame) -> DataFrame:
     )
     value = F.expr("if(trim(text) != '', text, NULL) AS value")
     frequencies = cells.groupBy("place", value).count()
-    every_column = raw.sparkSession.range(len(SOURCE_COLUMNS), numPartitions=1).selectExpr(
-        "int(id) AS place", "0L AS count"
-    )
+    places = listing(raw.sparkSession, "place", range(len(SOURCE_COLUMNS)))
+    every_column = places.selectExpr("place", "0L AS count")
     filled = "FILTER (WHERE value IS NOT NULL)"
     columns = stack([frequencies, every_column]).groupBy("place")
     return columns.agg(

@@ -43,7 +43,7 @@ def staged_against_search(staged: DataFrame, requests: DataFrame, results: DataF
         F.expr("max(end_date) AS end_date")
     )
     requested = F.expr("psc_code = requested_code AND action_date BETWEEN start_date AND end_date")
-    found = results.selectExpr("psc_code", "action_date", "1L search_count", "amount search_net")
+    found = results.selectExpr("*", "1L AS search_count", "amount AS search_net")
     sides = stack([found, days.join(periods, requested, "left_semi")])
     months = sides.groupBy("psc_code", F.trunc("action_date", "month").alias("month_start")).agg(
         F.expr("coalesce(sum(search_count), 0) AS search_count"),

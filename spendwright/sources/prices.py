@@ -39,7 +39,8 @@ def read_price_files(
 def _lines(downloads: DataFrame) -> DataFrame:
     """One row per line; the header is ``line_number`` 0, and an empty file has a null line."""
     lines = downloads.selectExpr("*", f"posexplode_outer({_RECORDS}) AS (line_number, line)")
-    return lines.drop("content").selectExpr("*", f"{_FIELDS} AS fields").withColumns(
+    split = lines.drop("content").selectExpr("*", f"{_FIELDS} AS fields")
+    return split.withColumns(
         {
             "observation_date": parsing.day("fields.day"),
             "index_value": parsing.number("fields.value", "decimal(18,6)"),

@@ -77,8 +77,10 @@ def test_proposals_tell_takeovers_from_mislabels_units_and_spellings(spark):
         *history("twin", "twin", "OAKFIELD SYSTEMS LLC", range(2024, 2025)),
         *history("alone", "alone", "CEDAR OPTICS", always),
         *history("alone", "alone", "CEDAR OPTICS CO", range(2020, 2021)),
+        *history("apart", "apart", "MAPLE FORGE", always),
+        *history("apart", "apart", "MAPLE FORGE LTD", range(2020, 2021)),
     ]
-    known = [rule("CEDAR OPTICS CO", "CEDAR OPTICS")]
+    known = [rule("CEDAR OPTICS CO", "CEDAR OPTICS"), rule("MAPLE FORGE", "MAPLE FORGE LTD")]
     warehouse = warehouse_of(spark, records, supplier_ownership=known)
     found = proposals.propose_rules(
         warehouse["stage_transactions"], warehouse["supplier_ownership"]
