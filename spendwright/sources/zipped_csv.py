@@ -8,16 +8,20 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from operator import attrgetter, itemgetter
+from functools import reduce
+from operator import attrgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.csv import ConvertOptions, InvalidRow, ParseOptions, ReadOptions, read_csv
 
+BLOCK_CHARACTERS = 2**22
 BATCH_RECORDS = 2_000
-_MAX_FIELD_CHARACTERS = 2**31 - 1
+
+# A line put after each block. It comes out as a record of its own unless a quote is still open.
+_END_OF_BLOCK = "\0end of block"
 
 # What a damaged, encrypted or wrongly encoded file raises. The bytes are in memory, so none of
 # these can be a passing fault of the machine.
@@ -61,6 +65,23 @@ def split_volumes(volumes: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator
                 yield pa.RecordBatch.from_pylist([volume | {"content": piece}], batch.schema)
 
 
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    return (fields for fields in csv.reader(lines) if len(fields) > 1 or "".join(fields).strip())
+
+
+def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """The same rows in tables of a useful size, since each batch has a cost of its own."""
+    waiting, records = [], 0
+    for table in tables:
+        waiting.append(table)
+        records += table.num_rows
+        if records >= BATCH_RECORDS:
+            yield pa.concat_tables(waiting).combine_chunks()
+            waiting, records = [], 0
+    if waiting:
+        yield pa.concat_tables(waiting).combine_chunks()
+
+
 @dataclass(frozen=True)
 class VolumeReader:
     """A ``mapInArrow`` function from (file name, fetch time, content) to records and receipts.
@@ -76,44 +97,89 @@ class VolumeReader:
     schema: pa.Schema
 
     def __call__(self, volumes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-        rows, width = self._rows(volumes), len(self.columns)
-        while batch := list(islice(rows, BATCH_RECORDS)):
-            arrays = pa.array(batch, pa.struct(self.schema)).flatten()
-            filled = [pc.if_else(pc.equal(text, ""), None, text) for text in arrays[:width]]
-            yield pa.record_batch(filled + arrays[width:], schema=self.schema)
-
-    def _rows(self, volumes: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tests = [(self.columns.index(name), starts) for name, starts in self.prefixes.items()]
-        for batch in volumes:
-            for file_name, fetched_at, content in zip(*batch.columns):
-                delivery, count, failure = (file_name.as_py(), fetched_at.value), 0, None
-                try:
-                    for count, values in enumerate(self._read_zip(content.as_py()), 1):
-                        if not tests or any(values[at].startswith(starts) for at, starts in tests):
-                            yield (*values, *delivery, None, None)
-                except UNREADABLE as error:
-                    failure = str(error) or type(error).__name__
-                yield (*[None] * len(self.columns), *delivery, count, failure)
-
-    def _read_zip(self, content: bytes) -> Iterator[tuple[str, ...]]:
-        """The records of every CSV member. No member is ever unpacked whole."""
+        csv.field_size_limit(2**31 - 1)
+        rows = (volume for batch in volumes for volume in zip(*batch.columns))
+        for records in _combined(table for volume in rows for table in self._read_volume(*volume)):
+            yield from self._wanted(records).to_batches()
+
+    def _read_volume(
+        self, file_name: pa.Scalar, fetched_at: pa.Scalar, content: pa.Scalar
+    ) -> Iterator[pa.Table]:
+        delivery, count, failure = (file_name.as_py(), fetched_at.value), 0, None
+        try:
+            for records in self._read_zip(content.as_py()):
+                count += records.num_rows
+                yield self._labelled(records.columns, *delivery, None, None)
+        except UNREADABLE as error:
+            failure = str(error) or type(error).__name__
+        no_values = [pa.nulls(1, pa.string())] * len(self.columns)
+        yield self._labelled(no_values, *delivery, count, failure)
+
+    def _wanted(self, records: pa.Table) -> pa.Table:
+        tests = [
+            pc.starts_with(records[name], prefix)
+            for name, prefixes in self.prefixes.items()
+            for prefix in prefixes
+        ]
+        is_receipt = pc.is_valid(records["_rows_read"])
+        return records.filter(reduce(pc.or_kleene, tests, is_receipt)) if tests else records
+
+    def _labelled(self, values: list[pa.Array], *labels: object) -> pa.Table:
+        typed = map(pa.scalar, labels, self.schema.types[len(values) :])
+        constants = [pa.repeat(label, len(values[0])) for label in typed]
+        return pa.table(values + constants, schema=self.schema)
+
+    def _read_zip(self, content: bytes) -> Iterator[pa.Table]:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             for member in archive.infolist():
                 if not member.filename.lower().endswith(".csv"):
                     continue
                 try:
                     with io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="") as text:
-                        yield from self._read_csv(text)
+                        yield from self._read_member(text)
                 except UNREADABLE as error:
                     raise ValueError(f"{member.filename}: {error}") from error
 
-    def _read_csv(self, text: io.TextIOBase) -> Iterator[tuple[str, ...]]:
-        lines = csv.reader(text, strict=True)
-        records = (fields for fields in lines if len(fields) > 1 or "".join(fields).strip())
-        header = next(records, [])
+    def _read_member(self, text: io.TextIOBase) -> Iterator[pa.Table]:
+        """A member's records, a block of lines at a time, so that it is never unpacked whole."""
+        header = next(_records(text), [])
         absent = [name for name in self.required if name not in header]
         if absent:
             raise ValueError(f"the header lacks {', '.join(absent)}")
-        pick, width = itemgetter(*map(header.index, self.columns)), len(header)
-        return (pick(row if len(row) >= width else row + [""] * width) for row in records)
+        block = ""
+        while more := text.read(max(BLOCK_CHARACTERS, len(block))) + text.readline():
+            block += more
+            records = self._parse(block, header)
+            if records is not None:
+                block = ""
+                yield records
+        if block:
+            raise ValueError("a quoted field is never closed")
+
+    def _parse(self, block: str, header: Sequence[str]) -> pa.Table | None:
+        """The records of some lines, or None if the lines end inside a quoted field."""
+        ragged: list[str] = []
+
+        def set_aside(row: InvalidRow) -> str:
+            ragged.append(row.text)
+            return "skip"
+
+        data = f"\n{block}\n{_END_OF_BLOCK}\n".encode()
+        schema = pa.schema((name, pa.string()) for name in self.columns)
+        records = read_csv(
+            pa.BufferReader(data),
+            ReadOptions(column_names=header, block_size=len(data), use_threads=False),
+            ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+            ConvertOptions(
+                include_columns=self.columns,
+                column_types=schema,
+                null_values=[""],
+                strings_can_be_null=True,
+                check_utf8=False,
+            ),
+        )
+        if not ragged or ragged.pop() != _END_OF_BLOCK:
+            return None
+        # Arrow takes only records with as many fields as the header. Missing fields are null.
+        rest = [{name: text or None for name, text in zip(header, row)} for row in _records(ragged)]
+        return pa.concat_tables([records, pa.Table.from_pylist(rest, schema)]) if rest else records
