@@ -99,7 +99,8 @@ def _votes(ties: DataFrame) -> DataFrame:
     Its main parent is the largest of those that are still current for it.
     """
     current = ties.where(f"datediff(last_seen, last_day) <= {CURRENT_DAYS}")
-    main = first_per_key(current, ["recipient_uei"], [F.desc("parent_actions"), "parent_uei"])
+    tie = "struct(parent_uei, parent_actions, actions, first_day, last_day)"
+    main = F.expr(f"min_by({tie}, struct(-parent_actions, parent_uei)) AS main")
     kind = f"""
         CASE WHEN first_day < main.first_day AND last_day <= main.first_day + {HANDOVER_DAYS}
                  THEN 'takeover'
@@ -108,7 +109,7 @@ def _votes(ties: DataFrame) -> DataFrame:
              WHEN last_day < main.last_day THEN 'mislabel'
         END AS kind"""
     return (
-        ties.join(main.selectExpr("recipient_uei", "struct(*) AS main"), "recipient_uei")
+        with_group_totals(ties, ["recipient_uei"], main, over=current)
         .where("parent_uei != main.parent_uei")
         .selectExpr("*", "main.parent_uei AS owner_uei", kind)
         .where("kind IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Lag and running totals over ordered sequences of any length.
+"""Lag and running aggregates over ordered sequences of any length.
 
 A plain window sends all rows of a key to one task. These operators first cut long sequences into
 segments at *markers*: rows picked by hash, much as range partitioning picks its bounds. A key gets
@@ -14,19 +14,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEGMENT_ROWS = 20_000
+SEGMENT_ROWS = 4_000
 _SEARCH_DEPTH = 14
 MAX_MARKERS = 2**_SEARCH_DEPTH - 1
 
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def _markers(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: str, segment_rows: int
 ) -> DataFrame:
-    """Each key's markers in order. All keys together have no more than ``MAX_MARKERS``."""
+    """Each key's markers in order. All keys together have no more than ``MAX_MARKERS``.
+
+    Candidates are first packed into full partitions, so that each passes on only its best few.
+    """
     marker = f"struct(struct({', '.join(order)}) AS place, {carried} AS carried) AS marker"
     return (
         rows.selectExpr(*keys, marker, f"xxhash64({order[-1]}) AS draw")
         .where(f"pmod(draw, {segment_rows:d}) = 0")
+        .repartition("draw")
         .orderBy("draw", *keys)
         .limit(MAX_MARKERS)
         .groupBy(*keys)
@@ -37,6 +43,7 @@ def _markers(
 def _segmented(rows: DataFrame, markers: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the key's ``_markers`` and ``_segment``, the number of them that lie before the row."""
     # Written out step by step, the binary search stays in generated code and copies no markers.
+    # Never filter on its result: Spark would inline the steps, doubling the filter with each one.
     search, passed = [f"struct({', '.join(order)}) AS _place"], "0"
     for power in reversed(range(_SEARCH_DEPTH)):
         is_before = f"get(_markers, {passed} + {2**power - 1}).place < _place"
@@ -71,6 +78,28 @@ def with_previous(
     return carrying.selectExpr(*rows.columns, previous)
 
 
+def _brought_forward(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: str,
+    values: Mapping[str, str],
+    segment_rows: int,
+) -> DataFrame:
+    """Segment the rows, and add ``_<name>``: each value aggregated over the earlier segments."""
+    segmented = _segmented(rows, _markers(rows, keys, order, "0", segment_rows), order)
+    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY _segment {_BEFORE}"
+    carried = [f"{function}(_{name}) OVER ({earlier}) AS _{name}" for name in values]
+    # At most two rows per marker, which bounds the broadcast.
+    segments = (
+        segmented.where("_markers IS NOT NULL")
+        .groupBy(*keys, "_segment")
+        .agg(*[F.expr(f"{function}({value}) AS _{name}") for name, value in values.items()])
+        .selectExpr(*keys, "_segment", *carried)
+    )
+    return segmented.join(F.broadcast(segments), [*keys, "_segment"], "left")
+
+
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -83,20 +112,27 @@ def with_running_totals(
     The expressions must not be null. The running total of ``1`` is a row number. The input is
     read three times, so pass one that is stored or materialized.
     """
-    segmented = _segmented(rows, _markers(rows, keys, order, "0", segment_rows), order)
-    across = f"PARTITION BY {', '.join(keys)} ORDER BY _segment"
-    earlier = [f"sum(_{name}) OVER ({across}) - _{name} AS _{name}" for name in totals]
-    # At most two rows per marker, which bounds the broadcast.
-    brought_forward = (
-        segmented.where("_markers IS NOT NULL")
-        .groupBy(*keys, "_segment")
-        .agg(*[F.expr(f"sum({value}) AS _{name}") for name, value in totals.items()])
-        .selectExpr(*keys, "_segment", *earlier)
-    )
     so_far = f"{_within_segment(keys, order)} ROWS UNBOUNDED PRECEDING"
     running = [
         f"sum({value}) OVER ({so_far}) + coalesce(_{name}, 0) AS {name}"
         for name, value in totals.items()
     ]
-    joined = segmented.join(F.broadcast(brought_forward), [*keys, "_segment"], "left")
-    return joined.selectExpr(*rows.columns, *running)
+    segmented = _brought_forward(rows, keys, order, "sum", totals, segment_rows)
+    return segmented.selectExpr(*rows.columns, *running)
+
+
+def with_earlier_maximum(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    name: str,
+    segment_rows: int = SEGMENT_ROWS,
+) -> DataFrame:
+    """Add ``name``: the greatest ``column`` among the key's preceding rows, else null.
+
+    The input is read three times, so pass one that is stored or materialized.
+    """
+    in_segment = f"max({column}) OVER ({_within_segment(keys, order)} {_BEFORE})"
+    segmented = _brought_forward(rows, keys, order, "max", {name: column}, segment_rows)
+    return segmented.selectExpr(*rows.columns, f"greatest({in_segment}, _{name}) AS {name}")

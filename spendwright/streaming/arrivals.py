@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spendwright.functions import periods
 from spendwright.models import staging
 from spendwright.models.staging import KEY
-from spendwright.operators.changes import adjusted_totals
+from spendwright.operators.changes import REMOVED, adjusted_totals
 from spendwright.operators.joins import key_set
+from spendwright.operators.sequences import with_earlier_maximum
 from spendwright.session import materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change
@@ -37,11 +38,9 @@ def _once_per_load(sightings: DataFrame) -> DataFrame:
 
 
 def _load_counts(sightings: DataFrame) -> DataFrame:
-    """Judge each sighting against earlier loads. A window has at most one row per load."""
-    earlier_loads = f"""
-        PARTITION BY {KEY} ORDER BY _loaded_at, _source_file
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    judged = sightings.selectExpr("*", f"max(version) OVER ({earlier_loads}) AS known")
+    """Judge each of some materialized sightings against those of earlier loads."""
+    order = [f"struct(_loaded_at, _source_file, {KEY})"]
+    judged = with_earlier_maximum(sightings, [KEY], order, "version", "known")
     return judged.groupBy(*_LOAD).agg(
         F.expr("count_if(known IS NULL) AS new_rows"),
         F.expr("count_if(version > known) AS corrected_rows"),
@@ -52,15 +51,16 @@ def _load_counts(sightings: DataFrame) -> DataFrame:
 
 
 def _update_arrivals(change: Change, sightings: DataFrame) -> None:
-    arrived = materialize(_once_per_load(sightings))
+    history = materialize(_once_per_load(sightings))
     if SIGHTINGS in change:
-        known = materialize(_once_per_load(change.lookup(SIGHTINGS)(key_set(arrived, KEY))))
-        counts = _load_counts(_once_per_load(known.unionByName(arrived)))
-        edits = adjusted_totals(change.lookup(ARRIVALS), counts, _load_counts(known), _LOAD)
+        known = materialize(change.lookup(SIGHTINGS)(key_set(history, KEY)))
+        history = materialize(_once_per_load(known.unionByName(history)))
+        added, withdrawn = _load_counts(history), _load_counts(known)
+        edits = adjusted_totals(change.lookup(ARRIVALS), added, withdrawn, _LOAD)
         change.merge(LAYER, ARRIVALS, edits, _LOAD)
     else:
-        change.replace(LAYER, ARRIVALS, _load_counts(arrived))
-    change.append(LAYER, SIGHTINGS, arrived)
+        change.replace(LAYER, ARRIVALS, _load_counts(history))
+    change.merge(LAYER, SIGHTINGS, history.withColumn(REMOVED, F.lit(False)), [KEY, *_LOAD])
 
 
 def arrivals_job(thresholds: Thresholds = Thresholds()) -> Job:

@@ -41,6 +41,13 @@ def test_running_totals_do_not_depend_on_the_cuts(events, segment_rows):
     assert_same(cut, plain)
 
 
+@pytest.mark.parametrize("segment_rows", [1, 25, 10**9])
+def test_earlier_maxima_do_not_depend_on_the_cuts(events, segment_rows):
+    cut = sequences.with_earlier_maximum(events, ["key"], ["id"], "value * id", "top", segment_rows)
+    over = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    assert_same(cut, events.selectExpr("*", f"max(value * id) {over} AS top"))
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(400_000).selectExpr("'hot' AS key", "id", "md5(string(id)) AS value")
     already_by_key = rows.repartition(8, "key")
