@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spendwright.models.risk import SCORE_COLUMNS
-from spendwright.plans.build import STAGED, stored_figures, table_figures
+from spendwright.plans.build import SCORES, STAGED, stored_figures, table_figures
 from spendwright.quality import summaries
 from spendwright.reports.tables import ReportTables
 from spendwright.sources.csv_tables import CsvExport, export_csv
@@ -42,16 +42,19 @@ def report_figures(export: CsvExport) -> DataFrame:
 def export_for_analysts(store: Store, warehouse: Warehouse) -> CsvExport:
     """Write the marts, two dimensions, the quality summaries and the sizes of all stored tables."""
     staged, thresholds = warehouse[STAGED], warehouse.settings.thresholds
-    tables = {
-        **{name: warehouse[name] for name in ANALYST_TABLES},
-        "category_risk_scores": warehouse["category_risk_scores"].select(*SCORE_COLUMNS),
+    listings = {
         "qa_yearly_totals": summaries.yearly_totals(staged),
         "qa_field_coverage": summaries.field_coverage(staged),
-        "qa_top_suppliers": summaries.top_suppliers(staged),
         "qa_supplier_by_year": summaries.large_supplier_years(staged, thresholds),
         "qa_reported_names": summaries.large_reported_names(staged, thresholds),
         "qa_table_sizes": stored_figures(store, list(store)).drop("net_obligation"),
     }
+    tables = {
+        **{name: warehouse[name] for name in ANALYST_TABLES},
+        SCORES: warehouse[SCORES].select(*SCORE_COLUMNS),
+        "qa_top_suppliers": summaries.top_suppliers(staged),
+        **{name: rows.orderBy(rows.columns[:2]) for name, rows in listings.items()},
+    }
     return export_csv(store.spark, tables, store.files.absolute(ANALYST_FOLDER))
 
 

@@ -16,12 +16,10 @@ from spendwright.models.staging import KEY
 from spendwright.operators.changes import last_known, row_changes
 from spendwright.plans import build, exports, incremental, ingest, refresh
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, SCORES, STAGED
-from spendwright.plans.ingest import PRICES, RAW
+from spendwright.plans.ingest import PRICES, RAW, RULES
 from spendwright.quality import checks, data_tests
 from spendwright.session import scratch_table
-from spendwright.sources.csv_tables import export_csv
 from spendwright.sources.folder import InputFolder
-from spendwright.sources.schemas import LOOKUP_SCHEMAS
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 
@@ -110,14 +108,11 @@ def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, folder: str, lookups: str | None = None) -> DataFrame:
     """Build all tables and return their figures.
 
-    ``lookups`` is the folder of the three hand-kept CSV files. Without one, the input's lookup
-    tables are first saved beside the new store in that form, ready to be kept by hand.
+    ``lookups`` is a folder of the three hand-kept CSV files, to use instead of the input's tables.
     """
     store, inputs = _trial(spark, folder)
-    if lookups is None:
-        tables = {name: inputs[name] for name in LOOKUP_SCHEMAS}
-        lookups = export_csv(spark, tables, store.files.absolute("exports/lookups")).folder
-    ingest.load_lookups(store, lookups)
+    if lookups is not None:
+        ingest.load_lookups(store, lookups)
     build.build_warehouse(store, inputs)
     return build.stored_figures(store, [name for name in build.LAYERS if name != ACTIVITY])
 
@@ -262,7 +257,7 @@ def restate_ownership_change(
 ) -> DataFrame:
     """Add the rules that start on or after some day to stored staging, and report what moves."""
     store, inputs = _trial(spark, folder)
-    rules = inputs["supplier_ownership"]
+    rules = inputs[RULES]
     earlier_rules = rules.where(F.col("valid_from") < new_rules_from)
-    build.build_tables(store, inputs.over({"supplier_ownership": earlier_rules}), [STAGED])
+    build.build_tables(store, inputs.over({RULES: earlier_rules}), [STAGED])
     return incremental.restate_ownership(store, inputs, rules)
