@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendwright.functions import money, periods
 from spendwright.models.category_marts import at_level
 from spendwright.models.staging import KEY, RAW_KEY, with_action_year
+from spendwright.operators.key_sets import KeySet
 from spendwright.operators.ranking import top_per_key
 from spendwright.session import materialize
 from spendwright.settings import Thresholds
@@ -77,20 +78,13 @@ def traced_spend(scores: DataFrame, staged: DataFrame, raw: DataFrame) -> DataFr
     """The transactions behind the most exposed codes, with their file and their public link."""
     # Five rows a year, which bounds the broadcast.
     exposed = F.broadcast(materialize(most_exposed(scores)))
-    traced = with_action_year(staged).join(exposed, ["fiscal_year", "psc_code"])
-    copies = raw.groupBy(F.col(RAW_KEY).alias(KEY))
-    return traced.join(copies.agg(F.expr("count(DISTINCT _source_file) AS files")), KEY).select(
-        KEY,
-        "fiscal_year",
-        "exposure_rank",
-        "psc_code",
-        "award_key",
-        "supplier_name",
-        "action_date",
-        "obligation_amount",
-        "_source_file",
-        "files",
-        "permalink",
+    shown = "award_key", "supplier_name", "action_date", "obligation_amount", "_source_file"
+    rows = with_action_year(staged).select(KEY, "fiscal_year", "psc_code", *shown, "permalink")
+    traced = materialize(rows.join(exposed, ["fiscal_year", "psc_code"]))
+    copies = KeySet.of(traced, KEY).pick(raw.withColumnRenamed(RAW_KEY, KEY))
+    files = copies.groupBy(KEY).agg(F.expr("count(DISTINCT _source_file) AS files"))
+    return traced.join(files, KEY).select(
+        KEY, "fiscal_year", "exposure_rank", "psc_code", *shown, "files", "permalink"
     )
 
 

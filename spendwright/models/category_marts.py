@@ -90,7 +90,7 @@ def metrics(cells: DataFrame, only: DataFrame | None = None) -> DataFrame:
     A supplier's share is its net over the sum of all positive nets; one that returned more than it
     got holds none. Sums and leaders are both reduced on the map side, so no task ever holds all
     suppliers of a category. ``cells`` is stored or materialized activity at both levels. If it is
-    only a part of the activity, ``only`` is the key set of the windows that it is complete for.
+    only a part of the activity, ``only`` lists the windows that it is complete for.
     """
     spend = trailing(
         _category_months(cells, "net_obligation", "not_competed"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, parsing, periods
 from spendwright.models import ownership
-from spendwright.operators.joins import Lookup, key_set
+from spendwright.operators.key_sets import KeySet, Lookup
 from spendwright.operators.ranking import first_per_key, hash_first
 from spendwright.session import materialize
 from spendwright.settings import Scope
@@ -169,7 +169,7 @@ def newer_copies(arrived: DataFrame, stored: Lookup) -> DataFrame:
     neither replays nor the order of arrival matter. The result is materialized.
     """
     arrived = materialize(arrived)
-    held = stored(key_set(arrived, KEY))
+    held = stored(KeySet.of(arrived, KEY))
     version = f"struct({', '.join(VERSION)})"
     paired = arrived.selectExpr(KEY, "struct(*) AS after", f"{version} AS arrived").join(
         held.selectExpr(KEY, "struct(*) AS before", f"{version} AS held"), KEY, "left"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendwright.operators.joins import Lookup, key_set
+from spendwright.operators.key_sets import KeySet, Lookup
 from spendwright.operators.ranking import first_per_key
 from spendwright.session import materialize
 
@@ -23,10 +23,10 @@ def last_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(edits, keys, [F.desc(EDIT_NUMBER)])
 
 
-def apply_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table after its numbered edits."""
-    edited = surviving(last_edits(edits, keys))
-    return edited.unionByName(rows.join(edits.select(*keys), list(keys), "left_anti"))
+def apply_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The table after its numbered edits, which have ``count`` rows between them."""
+    untouched = KeySet(edits.select(*keys), count).omit(rows)
+    return untouched.unionByName(surviving(last_edits(edits, keys)))
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,5 +76,5 @@ def adjusted_totals(
 
     negated = withdrawn.selectExpr(*keys, *[f"-{name} AS {name}" for name, _ in measures])
     moves = materialize(added.unionByName(negated).groupBy(*keys).agg(*sums).where(~all_zero))
-    cells = stored(key_set(moves, *keys)).unionByName(moves).groupBy(*keys).agg(*sums)
+    cells = stored(KeySet.of(moves, *keys)).unionByName(moves).groupBy(*keys).agg(*sums)
     return cells.withColumn(REMOVED, all_zero)

@@ -1,19 +1,16 @@
 """Ways of combining tables that hold whatever the size of either side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwright.session import materialize, task_count
+from spendwright.session import task_count
 
 ALL = "(all)"
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A function from a key set to the rows of some table that match it.
-Lookup = Callable[[DataFrame], DataFrame]
-
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
@@ -48,14 +45,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def key_set(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """The distinct ``keys`` of ``rows``, computed once, to pass to :func:`matching`."""
-    return broadcast_if_small(materialize(rows.select(*keys).distinct()))
-
-
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
-    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
 def with_group_totals(

@@ -15,7 +15,8 @@ from spendwright.models import category_marts, dimensions, facts, ownership, sta
 from spendwright.models.category_marts import ACTIVITY_KEYS, CATEGORY_MONTH, at_both_levels
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
-from spendwright.operators.joins import key_set, matching, stack
+from spendwright.operators.joins import stack
+from spendwright.operators.key_sets import KeySet
 from spendwright.operators.trailing import MONTH, in_report_months, in_windows, window_months
 from spendwright.plans import build
 from spendwright.plans.build import ACTIVITY, FACT, LAYERS, QUARANTINE, STAGED, STAGED_FROM
@@ -81,9 +82,8 @@ def _restate_staging(change: Change) -> DataFrame:
     staged = change[STAGED].withColumnRenamed("supplier_name", "old_supplier")
     restated = ownership.with_supplier(staged, ownership.ownership_spans(change[RULES]))
     moved = materialize(restated.where("supplier_name != old_supplier"))
-    if not moved.isEmpty():
-        edits = moved.drop("old_supplier").withColumn(REMOVED, F.lit(False))
-        change.merge("staging", STAGED, edits, [KEY])
+    edits = moved.drop("old_supplier").withColumn(REMOVED, F.lit(False))
+    change.merge("staging", STAGED, edits, [KEY])
     return moved
 
 
@@ -98,12 +98,12 @@ def _merge_staging(
     if reloaded:
         # A transaction whose current copy went with its file falls back on its other copies.
         lost = stack(table.where(is_reloaded).select(KEY) for table in (staged, quarantine))
-        orphans = key_set(lost, F.col(KEY).alias(staging.RAW_KEY))
-        arrived = stack([arrived, matching(raw.where(~is_reloaded & ~is_later), orphans)])
+        orphans = KeySet.of(lost, F.col(KEY).alias(staging.RAW_KEY))
+        arrived = stack([arrived, orphans.pick(raw.where(~is_reloaded & ~is_later))])
 
-    def still_held(keys: DataFrame) -> DataFrame:
+    def still_held(keys: KeySet) -> DataFrame:
         usable = change.lookup(STAGED)(keys).select(KEY, *VERSION, "award_key")
-        return stack([usable, matching(quarantine, keys).select(KEY, *VERSION)]).where(~is_reloaded)
+        return stack([usable, keys.pick(quarantine).select(KEY, *VERSION)]).where(~is_reloaded)
 
     newest = staging.current_and_keyless(staging.checked_copies(arrived))
     newer = staging.newer_copies(newest, still_held)
@@ -125,8 +125,8 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
     """Bring every stored table below staging up to date, given the awards that were touched."""
     merged = {STAGED}
     if FACT in change:
-        awards = key_set(touched, "award_key")
-        contracts = awards.withColumnRenamed("award_key", "contract_key")
+        awards = KeySet.of(touched, "award_key")
+        contracts = awards.named("contract_key")
         actions = change.lookup(STAGED)(awards)
         fact_changes = _replace_rows(change, FACT, contracts, facts.transactions(actions), [KEY])
         merged.add(FACT)
@@ -143,7 +143,7 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
 
 
 def _replace_rows(
-    change: Change, name: str, part: DataFrame, rows: DataFrame, keys: Sequence[str]
+    change: Change, name: str, part: KeySet, rows: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Make the part of a table that matches a key set equal to ``rows``. Returns what changed."""
     changes = row_changes(change.lookup(name)(part), rows, keys)
@@ -175,12 +175,12 @@ def _refresh_windows(change: Change, fact_changes: DataFrame, thresholds: Thresh
         sides.groupBy(MONTH).agg(F.expr("min(side) = 0 AS had"), F.expr("max(side) = 1 AS has"))
     )
     flipped = in_report_months(_windows_holding(activity), months.where("had != has"))
-    affected = key_set(stack([_windows_holding(adjusted), flipped]), *CATEGORY_MONTH)
-    feeding = key_set(window_months(affected), *CATEGORY_MONTH)
-    cells = materialize(matching(at_both_levels(activity), feeding))
+    affected = KeySet.of(stack([_windows_holding(adjusted), flipped]), *CATEGORY_MONTH)
+    feeding = KeySet.of(window_months(affected.rows), *CATEGORY_MONTH)
+    cells = materialize(feeding.pick(at_both_levels(activity)))
 
     def refresh(name: str) -> None:
-        rows = _WINDOWED_MARTS[name](cells, in_report_months(affected, months.where("has")))
+        rows = _WINDOWED_MARTS[name](cells, in_report_months(affected.rows, months.where("has")))
         _replace_rows(change, name, affected, rows, CATEGORY_MONTH)
 
     concurrently(change.spark, refresh, [name for name in _WINDOWED_MARTS if name in change])

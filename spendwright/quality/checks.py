@@ -9,7 +9,8 @@ from spendwright.functions import categories, money
 from spendwright.models import ownership
 from spendwright.models.category_marts import at_level
 from spendwright.models.dimensions import with_category_name
-from spendwright.operators.joins import key_set, matching, stack
+from spendwright.operators.joins import stack
+from spendwright.operators.key_sets import KeySet
 from spendwright.settings import Thresholds
 
 
@@ -54,9 +55,9 @@ def overlapping_rules(rules: DataFrame) -> DataFrame:
 def with_doubtful_spend(overlaps: DataFrame, staged: DataFrame) -> DataFrame:
     """Add the transactions and dollars that fall on each overlap's days."""
     period = ["reported_parent_name", "overlap_from", "overlap_to"]
-    names = key_set(overlaps, F.expr("reported_parent_name AS reported_name"))
+    names = KeySet.of(overlaps, F.expr("reported_parent_name AS reported_name"))
     days = (
-        matching(staged, names)
+        names.pick(staged)
         .groupBy("reported_name", "action_date")
         .agg(F.expr("count(*) AS actions"), money.total("obligation_amount").alias("net"))
     )

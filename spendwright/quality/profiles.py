@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, money, parsing
 from spendwright.models import staging
-from spendwright.operators.joins import key_set, listing, matching, stack
+from spendwright.operators.joins import listing, stack
+from spendwright.operators.key_sets import KeySet
 from spendwright.session import materialize
 from spendwright.settings import Scope
 from spendwright.sources import archives
@@ -42,11 +43,11 @@ def scope_profile(volumes: DataFrame, scope: Scope = Scope()) -> DataFrame:
     )
     delivery = ["file_name", "fetched_at"]
     verdicts = unpacked.where("is_receipt").groupBy(*delivery).agg(F.expr("min(_error) AS error"))
-    held = key_set(archives.latest_accepted(verdicts), *delivery)
+    held = KeySet.of(archives.latest_accepted(verdicts), *delivery)
     slices = f"""
         if(basis IS NULL, array('{OUT_OF_SCOPE}'), array(basis, '{IN_SCOPE}'))
         || array('{EVERYTHING}')"""
-    records = matching(unpacked.where("NOT is_receipt"), held)
+    records = held.pick(unpacked.where("NOT is_receipt"))
     records = records.withColumn("slice", F.explode(F.expr(slices)))
     every_slice = listing(volumes.sparkSession, "slice", SLICES)
     return (
@@ -132,7 +133,7 @@ def revisions(raw: DataFrame) -> DataFrame:
 
 def repair_list(quarantine: DataFrame, copies: DataFrame) -> DataFrame:
     """Quarantined transactions, and whether another of their copies would have passed."""
-    listed = matching(copies.where(staging.IS_USABLE), key_set(quarantine, staging.KEY))
+    listed = KeySet.of(quarantine, staging.KEY).pick(copies.where(staging.IS_USABLE))
     usable = listed.selectExpr(staging.KEY, "true AS usable").distinct()
     return quarantine.join(usable, staging.KEY, "left").selectExpr(
         staging.KEY,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendwright.operators.changes import EDIT_NUMBER, REMOVED, apply_edits, last_edits, surviving
-from spendwright.operators.joins import Lookup, matching
+from spendwright.operators.key_sets import MAX_FILTERED_KEYS, KeySet, Lookup
 from spendwright.session import scratch_path
 from spendwright.sources.filesystem import FileSystem, new_folder_name
 
@@ -56,6 +56,7 @@ class Table:
     source_files: dict[str, list[str]] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     edits: list[str] = field(default_factory=list)
+    edited_rows: int = 0
 
     @property
     def source_file_folders(self) -> list[str]:
@@ -95,9 +96,9 @@ class Tables(Mapping[str, DataFrame]):
         table = self.entries[name]
         rows = self._unedited(table)
 
-        def matching_rows(keys: DataFrame) -> DataFrame:
-            found = matching(rows, keys)
-            return matching(self._edited(table, found), keys) if table.edits else found
+        def matching_rows(keys: KeySet) -> DataFrame:
+            found = keys.pick(rows)
+            return keys.pick(self._edited(table, found)) if table.edits else found
 
         return matching_rows
 
@@ -126,7 +127,9 @@ class Tables(Mapping[str, DataFrame]):
         return others.unionByName(self.read(table.source_file_folders, table.schema))
 
     def _edited(self, table: Table, rows: DataFrame) -> DataFrame:
-        return apply_edits(rows, self._pending_edits(table), table.keys) if table.edits else rows
+        if not table.edits:
+            return rows
+        return apply_edits(rows, self._pending_edits(table), table.keys, table.edited_rows)
 
     def _pending_edits(self, table: Table) -> DataFrame:
         return self.read(table.edits, f"{table.schema}, {REMOVED} boolean, {EDIT_NUMBER} int")
@@ -182,24 +185,28 @@ class Change(Tables):
         """Insert, update or, where the column ``REMOVED`` is true, delete one row per key.
 
         Only the edits are written. The table is rewritten with them once they amount to a fixed
-        share of it, so that the cost of merging follows the edits and not the table.
+        share of it, or are so many that every reader would have to shuffle the table.
         """
         if name not in self:
             self.replace(layer, name, surviving(edits))
             return
         table = self._add_edits(name, replace(self.entries[name], keys=list(keys)), edits)
-        if len(table.edits) <= MAX_PENDING_EDITS:
-            return
-        if self._bytes(table.edits) > MAX_EDIT_SHARE * self._bytes(table.folders):
+        is_due = len(table.edits) > MAX_PENDING_EDITS
+        if table.edited_rows > MAX_FILTERED_KEYS or (is_due and self._is_much_edited(table)):
             self.replace(layer, name, self[name], table.split_by)
-        else:
+        elif is_due:
             combined = last_edits(self._pending_edits(table), keys)
-            self._add_edits(name, replace(table, edits=[]), combined)
+            self._add_edits(name, replace(table, edits=[], edited_rows=0), combined)
+
+    def _is_much_edited(self, table: Table) -> bool:
+        return self._bytes(table.edits) > MAX_EDIT_SHARE * self._bytes(table.folders)
 
     def _add_edits(self, name: str, table: Table, edits: DataFrame) -> Table:
         numbered = edits.withColumn(EDIT_NUMBER, F.lit(len(table.edits)))
         folder = self.write(table.layer, name, numbered)
-        self.define(name, replace(table, edits=[*table.edits, folder]))
+        total = table.edited_rows + self.read([folder], table.schema).count()
+        if total > table.edited_rows:
+            self.define(name, replace(table, edits=[*table.edits, folder], edited_rows=total))
         return self.entries[name]
 
     def _update(self, name: str, updated: Callable[[Table | None], Table]) -> None:

@@ -9,7 +9,7 @@ from spendwright.functions import periods
 from spendwright.models import staging
 from spendwright.models.staging import KEY
 from spendwright.operators.changes import REMOVED, adjusted_totals
-from spendwright.operators.joins import key_set
+from spendwright.operators.key_sets import KeySet
 from spendwright.operators.sequences import with_earlier_maximum
 from spendwright.session import materialize
 from spendwright.settings import Thresholds
@@ -53,7 +53,7 @@ def _load_counts(sightings: DataFrame) -> DataFrame:
 def _update_arrivals(change: Change, sightings: DataFrame) -> None:
     history = materialize(_once_per_load(sightings))
     if SIGHTINGS in change:
-        known = materialize(change.lookup(SIGHTINGS)(key_set(history, KEY)))
+        known = materialize(change.lookup(SIGHTINGS)(KeySet.of(history, KEY)))
         history = materialize(_once_per_load(known.unionByName(history)))
         added, withdrawn = _load_counts(history), _load_counts(known)
         edits = adjusted_totals(change.lookup(ARRIVALS), added, withdrawn, _LOAD)

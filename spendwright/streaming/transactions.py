@@ -10,7 +10,8 @@ from spendwright.functions import categories, money
 from spendwright.models import facts, ownership, staging
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
-from spendwright.operators.joins import key_set, stack
+from spendwright.operators.joins import stack
+from spendwright.operators.key_sets import KeySet
 from spendwright.operators.sequences import with_running_totals
 from spendwright.session import materialize
 from spendwright.settings import Thresholds
@@ -112,7 +113,7 @@ def _update_alerts(change: Change, copies: DataFrame, thresholds: Thresholds) ->
         alerts = extension_alerts(change[actions].where(IS_USABLE), thresholds)
         change.replace(LAYER, ALERTS, alerts)
         return
-    awards = key_set(stack([current, displaced]), "award_key")
+    awards = KeySet.of(stack([current, displaced]), "award_key")
     alerts = extension_alerts(change.lookup(actions)(awards).where(IS_USABLE), thresholds)
     changes = row_changes(change.lookup(ALERTS)(awards), alerts, [KEY])
     change.merge(LAYER, ALERTS, as_edits(changes), [KEY])

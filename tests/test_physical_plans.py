@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spendwright.cli import QUERIES
-from spendwright.operators.joins import key_set
+from spendwright.operators.key_sets import KeySet
 
 
 def plan_of(spark, name: str, location: str) -> str:
@@ -51,7 +51,7 @@ def test_looking_up_a_few_keys_in_an_edited_table_does_not_shuffle_it(spark, sto
     with store.change() as change:
         change.merge("live", "numbers", rows, ["id"])
         change.merge("live", "numbers", rows, ["id"])
-    found = store.lookup("numbers")(key_set(spark.range(3), "id"))
+    found = store.lookup("numbers")(KeySet.of(spark.range(3), "id"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join LeftAnti.*\n.*Join LeftSemi.*broadcast", plan)
 
