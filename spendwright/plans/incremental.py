@@ -2,7 +2,8 @@
 
 A change travels down a chain, and each link narrows the work for the next: changed transactions
 name the awards whose fact rows are recomputed, changed fact rows adjust the monthly activity, and
-changed activity names the trailing windows to recompute. Only rows that differ are written.
+changed activity names the trailing windows to recompute. Only rows that differ are written. The
+other dimensions, the supplier and award marts and the scores are then rebuilt from these tables.
 """
 
 from collections.abc import Collection, Sequence
