@@ -24,7 +24,7 @@ from spendwright.sources.store import Store
 from spendwright.streaming import runner
 from spendwright.streaming.archives import DELIVERIES
 from spendwright.streaming.jobs import JOBS
-from spendwright.warehouse import Warehouse, read_settings
+from spendwright.warehouse import MissingTableError, Warehouse, read_settings
 
 SUCCESS, FINDINGS = 0, 1
 
@@ -220,8 +220,12 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spendwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    return options.run(Commands(spark, options))
+    try:
+        return options.run(Commands(spark, options))
+    except MissingTableError as error:
+        parser.error(str(error))

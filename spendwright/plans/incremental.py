@@ -25,14 +25,14 @@ from spendwright.plans.ingest import RAW, RULES
 from spendwright.session import concurrently, materialize
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change, Store
-from spendwright.warehouse import Warehouse
+from spendwright.warehouse import MissingTableError, Warehouse
 
 _WINDOWED_MARTS = {build.METRICS: category_marts.metrics, build.BEHAVIOR: category_marts.behavior}
 
 
 def _require_built(store: Store) -> None:
     if STAGED_FROM not in store.notes:
-        raise ValueError(f"{store.root} has not been built yet, so there is nothing to update")
+        raise MissingTableError(f"{store.root} has not been built, so there is nothing to update")
 
 
 def merge_new_loads(store: Store, inputs: Warehouse) -> bool:

@@ -38,7 +38,10 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 
 
 def overlapping_rules(rules: DataFrame) -> DataFrame:
-    """One row per pair of rules that cover the same name on the same day, equal starts included."""
+    """One row per pair of rules that cover the same name on the same day, equal starts included.
+
+    Rules are kept by hand, a few per name, so pairing those of one name stays small.
+    """
     in_order = "PARTITION BY reported_name ORDER BY valid_from, valid_to, supplier_name"
     place = F.expr(f"row_number() OVER ({in_order})")
     numbered = ownership.valid_rules(rules).withColumn("place", place)

@@ -12,10 +12,12 @@ from spendwright.warehouse import Warehouse
 def quarantine_transactions(spark: SparkSession, location: str) -> DataFrame:
     """Set aside the transactions that lack a required field, and list them for repair."""
     warehouse = Warehouse.open(spark, location)
-    store = Store.scratch(spark, "quarantine")
-    with store.change() as change:
-        change.replace("staging", "quarantine", warehouse["quarantine"])
-    return profiles.repair_list(store["quarantine"], warehouse["checked_copies"])
+    if not warehouse.is_at_hand("quarantine"):
+        store = Store.scratch(spark, "quarantine")
+        with store.change() as change:
+            change.replace("staging", "quarantine", warehouse["quarantine"])
+        warehouse = warehouse.over(store)
+    return profiles.repair_list(warehouse["quarantine"], warehouse["checked_copies"])
 
 
 def qa_yearly_totals(spark: SparkSession, location: str) -> DataFrame:

@@ -44,6 +44,7 @@ def top_suppliers(staged: DataFrame, count: int = 200) -> DataFrame:
         money.net_obligation(),
     )
     largest = suppliers.orderBy(F.desc("net_obligation"), "supplier_name").limit(count)
+    # The window has no partition, but it sees only the rows that were kept.
     return largest.selectExpr(
         "supplier_name",
         "row_number() OVER (ORDER BY net_obligation DESC, supplier_name) AS supplier_rank",

@@ -25,6 +25,10 @@ from spendwright.sources.store import Store
 SETTINGS_FILE = "settings.toml"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that has not been loaded or built."""
+
+
 def read_settings(files: FileSystem) -> Settings:
     """The settings kept beside the data, or the defaults if there are none."""
     if not files.exists(SETTINGS_FILE):
@@ -70,7 +74,7 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """A table as it follows from the tables that it depends on, even if it is stored."""
         if name not in _DERIVATIONS:
-            raise KeyError(f"the table {name} has not been loaded")
+            raise MissingTableError(f"the table {name} has not been loaded")
         return _DERIVATIONS[name](self)
 
     def __getitem__(self, name: str) -> DataFrame:

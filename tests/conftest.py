@@ -11,13 +11,14 @@ from tests.builders import built_store
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any result that depends on the time zone fails."""
+    """A session that retries a task once. It is far from UTC, to expose any reliance on that."""
     session = (
         session_builder("spendwright-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendwright.plans import build, exports, queries
 from spendwright.plans.ingest import RAW
 from spendwright.quality import data_tests
-from spendwright.warehouse import Warehouse
+from spendwright.warehouse import MissingTableError, Warehouse
 from tests import plain_loading as plain
 from tests.builders import arrow_table, built_store, read_input, write_inputs
 from tests.compare import assert_same, expected, values
@@ -103,5 +103,5 @@ def test_the_data_tests_notice_broken_tables(tangled_store):
 
 
 def test_a_build_names_the_input_that_is_missing(store):
-    with pytest.raises(KeyError, match="contract_transactions has not been loaded"):
+    with pytest.raises(MissingTableError, match="contract_transactions has not been loaded"):
         build.build_warehouse(store, Warehouse())

@@ -1,8 +1,9 @@
 """From files on disk to exported tables, through the command line. All inputs are made up."""
 
 import pyarrow.parquet as pq
+import pytest
 
-from spendwright.cli import FINDINGS, SUCCESS, main
+from spendwright.cli import FINDINGS, QUERIES, SUCCESS, main
 from spendwright.sources.csv_tables import CsvExport
 from spendwright.sources.store import Store
 from tests.builders import record, zip_of
@@ -65,3 +66,15 @@ def test_zips_are_streamed_in_from_a_folder(spark, tmp_path):
         assert main(command) == SUCCESS
     raw = Store(spark, command[0])["contract_transactions"]
     assert values(raw, "_source_file") == [("a.zip",), ("b.ZIP",)]
+
+
+def test_a_missing_input_is_named_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main([str(tmp_path), "build"])
+    assert "contract_transactions has not been loaded" in capsys.readouterr().err
+
+
+def test_every_query_is_listed_with_its_purpose(spark, tmp_path, capsys):
+    assert main([str(tmp_path), "queries"]) == SUCCESS
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == QUERIES.keys() and all(listed.values())

@@ -8,7 +8,7 @@ from spendwright.plans import build, incremental, ingest, queries
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, QUARANTINE, STAGED
 from spendwright.sources.schemas import INPUT_SCHEMAS
 from spendwright.sources.store import Store
-from spendwright.warehouse import Warehouse
+from spendwright.warehouse import MissingTableError, Warehouse
 from tests import plain_loading as plain
 from tests import tangled
 from tests.builders import arrow_table, built_store, input_table, moment, record, rule, warehouse_of
@@ -82,5 +82,5 @@ def test_reloaded_files_change_just_the_fact_rows_that_a_rebuild_would(spark, ta
 
 
 def test_there_is_no_merging_into_an_unbuilt_store(store):
-    with pytest.raises(ValueError, match="not been built"):
+    with pytest.raises(MissingTableError, match="not been built"):
         incremental.merge_new_loads(store, Warehouse())
