@@ -136,7 +136,7 @@ def test_text_arrives_exactly_as_delivered(store):
     awkward = record("a", transaction_description=description, recipient_name="NA", cage_code="")
     columns = ["product_or_service_code", KEY, "extra", *reversed(SOURCE_COLUMNS[1:])]
     members = {
-        "one.CSV": "﻿" + csv_text([awkward], list(dict.fromkeys(columns))) + "\n1510,short\n",
+        "one.CSV": "\ufeff" + csv_text([awkward], list(dict.fromkeys(columns))) + "\n1510,short\n",
         "two.csv": csv_text([]),
         "readme.txt": b"\xff not text",
     }

@@ -29,7 +29,7 @@ def test_records_do_not_depend_on_where_blocks_end(monkeypatch, block_characters
     monkeypatch.setattr(zipped_csv, "BLOCK_CHARACTERS", block_characters)
     random = Random(1)
     quoted = ['""', '"a,b"', '"two\nlines"', '"\r\n\r\n"', '"say ""x"""', '"\n1,2,3\n"', '"\\"']
-    fields = ["", "NA", " é ", '12" pipe', "\\", "﻿x", *quoted]
+    fields = ["", "NA", " é ", '12" pipe', "\\", "\ufeffx", *quoted]
     lines = [",".join(random.choices(fields, k=random.choice([0, 2, 3, 3, 4]))) for _ in range(400)]
     text = line_end.join(["", "a,b,c", *lines])
 
