@@ -9,7 +9,7 @@ from spendwright.functions import money
 from spendwright.models import risk
 from spendwright.models.category_marts import CATEGORY_MONTH
 from spendwright.models.staging import with_action_year
-from spendwright.operators.joins import broadcast_if_small, spread, stack, with_group_totals
+from spendwright.operators.joins import broadcast_if_small, stack, with_group_totals
 from spendwright.operators.ranking import first_per_key, hash_first, top_per_key
 from spendwright.operators.trailing import (
     ACTIVE,
@@ -19,6 +19,7 @@ from spendwright.operators.trailing import (
     drop_idle_months,
     each_month,
     in_windows,
+    trailing,
     trailing_spans,
 )
 from spendwright.session import materialize
@@ -75,21 +76,23 @@ def largest_award_effect(staged: DataFrame, thresholds: Thresholds = Thresholds(
     leaders = broadcast_if_small(materialize(_largest_awards(cells)))
 
     monthly = cells.groupBy(*supplier, MONTH).agg(money.total("net").alias("net"))
-    everything = in_windows(spread(monthly, *supplier))
-    left_out = in_windows(cells.join(leaders, award, "left_semi")).join(leaders, [*award, MONTH])
-    holders = (
-        stack([everything, left_out.withColumnRenamed("net", "left_out")])
-        .groupBy(*supplier, MONTH)
-        .agg(
-            money.total("net").alias("net"),
-            money.difference("sum(net)", "coalesce(sum(left_out), 0)").alias("rest"),
-            F.expr(f"bool_or({IN_OWN_MONTH}) AS {ACTIVE}"),
-        )
+    left_out = (
+        in_windows(cells.join(leaders, award, "left_semi"))
+        .join(leaders, [*award, MONTH], "left_semi")
+        .selectExpr(*supplier, MONTH, "net AS left_out")
+    )
+    # What is left out is dated by its window already, so it counts in its own month only.
+    holders = trailing(
+        stack([monthly, left_out]),
+        supplier,
+        money.total("net").alias("net"),
+        money.total_or_zero("left_out", IN_OWN_MONTH).alias("left_out"),
+        F.expr(f"bool_or({IN_OWN_MONTH} AND left_out IS NULL) AS has_actions"),
     )
     windows = holders.groupBy("psc_group", MONTH).agg(
         money.hhi("net").alias("hhi"),
-        money.hhi("rest").alias("hhi_without"),
-        F.bool_or(ACTIVE).alias(ACTIVE),
+        money.hhi("(net - left_out)").alias("hhi_without"),
+        F.bool_or("has_actions").alias(ACTIVE),
     )
     return (
         drop_idle_months(windows)
