@@ -1,6 +1,7 @@
 """A merged or restated warehouse equals one that was built afresh."""
 
 from datetime import date
+from urllib.parse import urlparse
 
 import pytest
 
@@ -34,6 +35,10 @@ def test_every_table_follows_new_files_prices_and_rules(spark, tangled_data, tmp
     for name in (*build.LAYERS, QUARANTINE, "test_results"):
         assert_same(store[name], fresh[name])
 
+    unused = tuple(f"{urlparse(folder).path}/" for folder in store.unused_folders())
+    still_read = [urlparse(file).path for table in store.values() for file in table.inputFiles()]
+    assert unused and not any(file.startswith(unused) for file in still_read)
+
 
 def test_only_the_touched_awards_and_windows_are_written(spark, store):
     early = [

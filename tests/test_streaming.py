@@ -77,6 +77,7 @@ def test_a_late_bad_volume_brings_back_the_previous_delivery(store):
     job, key = archives.ingest_job(), "contract_transaction_unique_key"
     store = arrive(store, job, "source_archives", parts[:3])
     assert values(store[RAW], key) == [("new",), ("only",)]
+    assert all(folder.endswith("receipts") for folder in store.unused_folders())
 
     store = arrive(store, job, "source_archives", parts[3:4], parts[4:])
     assert values(store[RAW], key) == [("old 1",), ("old 2",)]
