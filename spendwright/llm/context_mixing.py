@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from spendwright.llm.arrays import GOLDEN, offsets_of, ranges, scrambled
+from spendwright.llm.arrays import GOLDEN, offsets_of, scrambled
 from spendwright.llm.text import Words
 
 ORDERS = 6
@@ -30,7 +30,8 @@ _GATES = _LEVELS * _LEVELS
 _MAP_BINS = 24
 _TRAINING_GRAMS = 256
 _TRAINING_RATE = 0.08
-_BLOCK_BYTES = 128
+_BLOCK_BYTES = 256
+_TEXTS_AT_ONCE = 8
 _TEXT_RATE = np.float32(0.0002)
 
 _SHIFTS = np.arange(7, -1, -1)
@@ -49,10 +50,12 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, context = Words.of(texts), ORDERS - 1
     starts = words.bounds[words.first]
     stream = np.pad(np.insert(words.data, np.repeat(starts, context), END), (0, 8))
-    eights = np.ndarray(len(stream) - 7, "<u8", stream, strides=(1,))
-    lengths = np.diff(starts) + 1
-    places = ranges(starts[:-1] + context * np.arange(len(lengths)), lengths)
-    return eights[places] & (1 << 8 * ORDERS) - 1, offsets_of(lengths)
+    eights = np.ndarray(len(stream) - 8 - context, "<u8", stream, strides=(1,))
+    # Of the marks between two texts the first is predicted. The others only pad the next context.
+    after_end = starts[1:-1] + context * np.arange(len(starts) - 2) + 1
+    grams = np.delete(eights, (after_end[:, None] + np.arange(context - 1)).ravel())
+    grams &= (1 << 8 * ORDERS) - 1
+    return grams, offsets_of(np.diff(starts) + 1)
 
 
 def _newest(grams: np.ndarray) -> np.ndarray:
@@ -169,18 +172,28 @@ class BitModel:
         bytes moves them down that block's gradient. Texts advance side by side but share nothing.
         """
         grams, offsets = text_grams(texts)
-        distinct = pa.array(grams).dictionary_encode()
-        predictions = self._predictions(distinct.dictionary.to_numpy())
-        rows, lengths = distinct.indices.to_numpy(), np.diff(offsets)
-        nats, weights = np.zeros(len(lengths)), np.zeros((len(lengths), ORDERS + 1), np.float32)
-        weights[:, ORDERS] = 1
-        for start in range(0, lengths.max(), _BLOCK_BYTES):
-            active, block = np.flatnonzero(lengths > start), start + np.arange(_BLOCK_BYTES)
-            inside = np.repeat(block < lengths[active, None], 8, axis=1)
-            seen = predictions.take(rows.take(offsets[active, None] + block, mode="clip"), axis=0)
-            seen = seen.reshape(len(active), -1, ORDERS + 1)
-            against = np.exp(np.minimum(-(seen @ weights[active, :, None])[..., 0], 60)) * inside
-            nats[active] += np.log(1 + against).sum(axis=1)
-            gradient = (against / (1 + against))[:, None] @ seen
-            weights[active, :ORDERS] += _TEXT_RATE * gradient[:, 0, :ORDERS]
+        grams = pa.array(grams).dictionary_encode()
+        predictions, rows = self._predictions(grams.dictionary.to_numpy()), grams.indices.to_numpy()
+        lengths, nats = np.diff(offsets), np.zeros(len(texts))
+        for alike in np.array_split(np.argsort(lengths), -(-len(texts) // _TEXTS_AT_ONCE)):
+            nats[alike] = _online_loss(predictions, rows, offsets[alike], lengths[alike])
         return nats / np.log(2), lengths
+
+
+def _online_loss(
+    predictions: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The loss in nats of texts of ascending ``lengths``, whose bytes have these ``rows``."""
+    nats, weights = np.zeros(len(lengths)), np.zeros((len(lengths), ORDERS + 1), np.float32)
+    weights[:, ORDERS] = 1
+    for start in range(0, lengths[-1], _BLOCK_BYTES):
+        first, ending = np.searchsorted(lengths, [start + 1, start + _BLOCK_BYTES])
+        block = rows.take(starts[first:, None] + np.arange(start, start + _BLOCK_BYTES), mode="clip")
+        seen = predictions.take(block, axis=0).reshape(len(block), -1, ORDERS + 1)
+        against = np.exp(np.minimum((seen @ -weights[first:, :, None])[..., 0], 60))
+        for text in range(first, ending):
+            against[text - first, 8 * (lengths[text] - start) :] = 0
+        either = 1 + against
+        nats[first:] += np.log(either).sum(axis=1)
+        weights[first:, :ORDERS] += _TEXT_RATE * ((against / either)[:, None] @ seen)[:, 0, :ORDERS]
+    return nats

@@ -29,7 +29,8 @@ from spendwright.llm.text import MEGABYTE, Words
 from spendwright.llm.vocabulary import BROADCAST_BYTES, word_counts, word_sums
 
 TABLE_BITS = 23
-_GRAMS_PER_TASK = 500_000
+_GRAMS_PER_TASK = 250_000
+_BATCH_BYTES = 5 * MEGABYTE
 
 
 def _gram_counts(docs: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def _gram_counts(docs: DataFrame) -> DataFrame:
         grams, times = np.unique(text_grams(batch["text"])[0], return_counts=True)
         return {"gram": grams.view(np.int64), "times": times}
 
-    partial = map_texts(docs, count, "gram long, times long", 6 * MEGABYTE)
+    partial = map_texts(docs, count, "gram long, times long", _BATCH_BYTES)
     return stored(partial.groupBy("gram").agg(F.sum("times").alias("times")), "byte-grams")
 
 
@@ -101,7 +102,8 @@ class ContextMixingModel:
             bits, lengths = BitModel(odds, levels, Mixer.changed_by(changes)).bits(batch["text"])
             return {"doc_id": batch["doc_id"], "n_bytes": lengths, "bits": bits}
 
-        rows = map_texts(corpus(docs), measure, "doc_id long, n_bytes long, bits double", 2 * MEGABYTE)
+        schema = "doc_id long, n_bytes long, bits double"
+        rows = map_texts(corpus(docs), measure, schema, _BATCH_BYTES)
         return rows.selectExpr("*", "bits / n_bytes AS bits_per_byte", "-bits * log10(2) AS score")
 
 
