@@ -40,14 +40,16 @@ def _winnowed(words: Words, spans: Sequence[int], gram_words: int) -> pa.Array:
     word, fingerprint, span = found[:, np.argsort(found[0], kind="stable")]
     offsets = np.searchsorted(word, words.first)
     first, end = (np.repeat(at, np.diff(offsets)) for at in (words.first[:-1], words.first[1:]))
+    back = np.maximum(word - np.maximum(span - gram_words, 0), first)
+    text_start = words.bounds[first]
     return struct_lists(
         offsets,
         fingerprint=fingerprint,
         span=span,
         position=word - first,
-        reach_back=words.bounds[np.maximum(word - np.maximum(span - gram_words, 0), first)],
-        at=words.bounds[word],
-        reach=words.bounds[np.minimum(word + span, end)],
+        reach_back=words.bounds[back] - text_start,
+        at=words.bounds[word] - text_start,
+        reach=words.bounds[np.minimum(word + span, end)] - text_start,
     )
 
 
