@@ -26,10 +26,11 @@ from spendwright.llm.text import MEGABYTE, Words, alphabet, text_batches
 from spendwright.operators.joins import broadcast_if_small
 
 BUCKET_BITS = 13
-_FAMILIES = 4
-# The target model starts from this many n-grams per bucket, spread like the raw corpus. A small
-# target then leaves the ratio near 1, instead of punishing all that it happens to lack.
-_PRIOR_PER_BUCKET = 20
+# The target model starts from this many n-grams per bucket of each family, spread like the raw
+# corpus. A small target then leaves the ratio of words near 1, instead of punishing all that it
+# happens to lack. Shapes are so few that any target shows them well.
+_PRIOR_PER_BUCKET = np.array([[50], [50], [0.1], [0.1]])
+_FAMILIES = len(_PRIOR_PER_BUCKET)
 _SPLIT_KEEPING_CASE = alphabet(rb"[\x20\x09-\x0D]", lower=False)
 
 
