@@ -50,7 +50,7 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, context = Words.of(texts), ORDERS - 1
     starts = words.bounds[words.first]
     stream = np.pad(np.insert(words.data, np.repeat(starts, context), END), (0, 8))
-    eights = np.ndarray(len(stream) - 8 - context, "<u8", stream, strides=(1,))
+    eights = np.ndarray(len(stream) - 7 - 2 * context, "<u8", stream, strides=(1,))
     # Of the marks between two texts the first is predicted. The others only pad the next context.
     after_end = starts[1:-1] + context * np.arange(len(starts) - 2) + 1
     grams = np.delete(eights, (after_end[:, None] + np.arange(context - 1)).ravel())
@@ -152,7 +152,7 @@ class BitModel:
     levels: np.ndarray
     mixer: Mixer
 
-    def _predictions(self, grams: np.ndarray) -> np.ndarray:
+    def predictions(self, grams: np.ndarray) -> np.ndarray:
         """Per gram and bit, the inputs and then the refined log odds, all of the true bit."""
         predictions = np.empty((len(grams), 8, ORDERS + 1), np.float32)
         for start in range(0, len(grams), GRAMS_AT_ONCE):
@@ -173,7 +173,7 @@ class BitModel:
         """
         grams, offsets = text_grams(texts)
         grams = pa.array(grams).dictionary_encode()
-        predictions, rows = self._predictions(grams.dictionary.to_numpy()), grams.indices.to_numpy()
+        predictions, rows = self.predictions(grams.dictionary.to_numpy()), grams.indices.to_numpy()
         lengths, nats = np.diff(offsets), np.zeros(len(texts))
         for alike in np.array_split(np.argsort(lengths), -(-len(texts) // _TEXTS_AT_ONCE)):
             nats[alike] = _online_loss(predictions, rows, offsets[alike], lengths[alike])
