@@ -15,17 +15,21 @@ MIN_USES = 4
 MIN_SAVING = 0.005
 
 
-def _replaceable(pairs: np.ndarray, min_uses: int) -> np.ndarray:
-    """Positions of frequent pairs that don't overlap. Of two that do, the more frequent wins."""
-    counts = np.bincount(pairs)
-    tiebreak = (scrambled(np.arange(len(counts))) >> 33).view(np.int64)
-    priority = np.pad(np.where(counts >= min_uses, counts << 31 | tiebreak, 0)[pairs], 1)
-    own = priority[1:-1]
-    wins = np.flatnonzero((own >= priority[:-2]) & (own >= priority[2:]) & (own > 0))
+def _winners(places: np.ndarray, priority: np.ndarray) -> np.ndarray:
+    """Choose among the pairs at ascending ``places``, so that of two that overlap the first in
+    priority wins. Returns indices into ``places``.
+    """
+    overlaps, rise = np.diff(places) == 1, np.diff(priority)
+    beaten = np.zeros(len(places), bool)
+    beaten[:-1] = overlaps & (rise > 0)
+    beaten[1:] |= overlaps & (rise < 0)
+    wins = np.flatnonzero(~beaten)
     # Neighbors both win only if they tie, as in a run of one symbol. Every other one stays.
-    order = np.arange(len(wins))
-    starts = run_starts(wins - order)
-    return wins[(order - np.repeat(starts, np.diff(starts, append=len(wins)))) & 1 == 0]
+    tied = np.flatnonzero(np.diff(places[wins]) == 1) + 1
+    order = np.arange(len(tied))
+    starts = run_starts(tied - order)
+    in_run = order - np.repeat(starts, np.diff(starts, append=len(tied)))
+    return np.delete(wins, tied[in_run % 2 == 0])
 
 
 @dataclass(frozen=True)
@@ -49,27 +53,45 @@ class Grammar:
         """
         symbols, first_rule = ids.astype(ID_TYPE), int(ids.max(initial=0)) + 1
         grammar = cls(first_rule, np.empty((0, 2), ID_TYPE), np.empty(0, ID_TYPE), symbols)
-        while len(grammar.symbols) > min_uses:
-            before, grammar = len(grammar.symbols), grammar._with_more_rules(min_uses)
+        live = np.arange(len(symbols) - 1)
+        while len(live):
+            before = len(grammar.symbols)
+            grammar, live = grammar._with_more_rules(live, min_uses)
             if len(grammar.symbols) >= before * (1 - min_saving):
                 break
         return grammar
 
-    def _with_more_rules(self, min_uses: int) -> Grammar:
+    def _with_more_rules(self, live: np.ndarray, min_uses: int) -> tuple[Grammar, np.ndarray]:
+        """One pass over the pairs that start at ``live``, and the pairs for the next pass.
+
+        A pair of old symbols never becomes more frequent, so a rare one is not counted again.
+        """
         symbols = self.symbols.copy()
-        encoded = pa.array(symbols[1:].astype("<u8") << 32 | symbols[:-1]).dictionary_encode()
-        pairs = encoded.indices.to_numpy()
-        places = _replaceable(pairs, min_uses)
-        is_rule = np.bincount(pairs[places], minlength=len(encoded.dictionary)) >= min_uses
-        places = places[is_rule[pairs[places]]]
-        symbols[places] = (self.first_rule + len(self.rules) + np.cumsum(is_rule) - 1)[pairs[places]]
+        adjacent = np.ndarray(len(symbols) - 1, "<u8", symbols, strides=symbols.strides)
+        encoded = pa.array(adjacent[live]).dictionary_encode()
+        pairs = encoded.indices.to_numpy().astype(np.intp)
+        counts = np.bincount(pairs)
+        frequent = np.flatnonzero((counts >= min_uses)[pairs])
+        live, pairs = live[frequent], pairs[frequent]
+
+        tiebreak = (scrambled(np.arange(len(counts))) >> 33).view(np.int64)
+        wins = _winners(live, (counts << 31 | tiebreak)[pairs])
+        is_rule = np.bincount(pairs[wins], minlength=len(counts)) >= min_uses
+        wins = wins[is_rule[pairs[wins]]]
+        places, new_symbols = live[wins], self.first_rule + len(self.rules) + np.cumsum(is_rule) - 1
+        symbols[places] = new_symbols[pairs[wins]]
         rules = encoded.dictionary.to_numpy()[is_rule].view(ID_TYPE).reshape(-1, 2)
-        return Grammar(
+
+        is_live, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        is_live[live], is_live[places - 1], stays[places + 1] = True, True, False
+        kept = np.flatnonzero(stays)
+        grammar = Grammar(
             self.first_rule,
             np.concatenate([self.rules, rules]),
             np.concatenate([self.lengths, self._spans(rules).sum(axis=1, dtype=ID_TYPE)]),
-            np.delete(symbols, places + 1),
+            symbols[kept],
         )
+        return grammar, np.flatnonzero(is_live[kept[:-1]])
 
     def _spans(self, symbols: np.ndarray) -> np.ndarray:
         """The number of ids that each symbol stands for."""
