@@ -158,7 +158,7 @@ class BitModel:
         for start in range(0, len(grams), GRAMS_AT_ONCE):
             some, out = (rows[start : start + GRAMS_AT_ONCE] for rows in (grams, predictions))
             newest, found = _newest(some), slots(some, len(self.odds))
-            inputs = self.odds.take(found)
+            inputs = self.odds.take(found).astype(np.float32)
             mixed, cells = self.mixer.mix(inputs, _gates(self.levels.take(found[:, -2:])), newest)
             out[..., :ORDERS] = inputs.transpose(0, 2, 1)
             out[..., ORDERS] = mixed + self.mixer.corrections.take(cells)

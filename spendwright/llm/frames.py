@@ -17,26 +17,31 @@ from spendwright.session import scratch_path
 Columns = Mapping[str, object]
 Batches = Iterator[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_CELLS = 1 << 13
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+}
 
 
 @contextmanager
-def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run actions with small Arrow batches, and have Spark free their shuffle files as they end."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for setting in _FRUGAL_SETTINGS.items():
+            spark.conf.set(*setting)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read them back from there."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    with shuffle_files_released(spark):
+    with frugally(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -91,7 +96,9 @@ def map_batches(
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        return (_record_batch(columns, types) for columns in step(batches))
+        yield from (_record_batch(columns, types) for columns in step(batches))
+        # The worker lives on, and would otherwise hold this task's peak beside the next one's.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -141,7 +148,10 @@ def summed_tables(
 
     schema = "start long, cells binary"
     slices = spread(map_batches(rows, sliced, schema), "start")
+    with frugally(rows.sparkSession):
+        fetched = map_batches(slices, added, schema).collect()
     total = np.zeros(cells, dtype)
-    for start, part in map_batches(slices, added, schema).collect():
+    while fetched:
+        start, part = fetched.pop()
         total[start : start + _SLICE_CELLS] = np.frombuffer(part, dtype)
     return total

@@ -30,7 +30,8 @@ from spendwright.llm.vocabulary import BROADCAST_BYTES, word_counts, word_sums
 
 TABLE_BITS = 23
 _GRAMS_PER_TASK = 250_000
-_BATCH_BYTES = 5 * MEGABYTE
+_SLOTS_AT_ONCE = 1 << 16
+_BATCH_BYTES = 4 * MEGABYTE
 
 
 def _gram_counts(docs: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def _gram_arrays(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class ContextMixingModel:
     """Each slot's log ``odds`` and evidence ``levels``, and the trained ``changes`` to the mixer.
 
-    The tables take five bytes per slot, whatever the size of the corpus.
+    The tables take three bytes per slot, whatever the size of the corpus.
     """
 
     odds: np.ndarray
@@ -87,7 +88,11 @@ class ContextMixingModel:
         shuffled = shares.sortWithinPartitions(F.xxhash64("gram"))
         changes, uses = summed_tables(shuffled, train, 2 * Mixer.SIZE, np.float64).reshape(2, -1)
         shared.destroy()
-        return cls(*evidence(*counts.T), changes / np.maximum(uses, 1))
+        odds, levels = np.empty(size, np.float16), np.empty(size, np.uint8)
+        for start in range(0, size, _SLOTS_AT_ONCE):
+            some = slice(start, start + _SLOTS_AT_ONCE)
+            odds[some], levels[some] = evidence(*counts[some].T)
+        return cls(odds, levels, changes / np.maximum(uses, 1))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's ``n_bytes``, ``bits``, ``bits_per_byte`` and log10 probability ``score``.
@@ -103,7 +108,7 @@ class ContextMixingModel:
             return {"doc_id": batch["doc_id"], "n_bytes": lengths, "bits": bits}
 
         schema = "doc_id long, n_bytes long, bits double"
-        rows = map_texts(corpus(docs), measure, schema, _BATCH_BYTES)
+        rows = stored(map_texts(corpus(docs), measure, schema, _BATCH_BYTES), "code-lengths")
         return rows.selectExpr("*", "bits / n_bytes AS bits_per_byte", "-bits * log10(2) AS score")
 
 

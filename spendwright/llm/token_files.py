@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendwright.llm.arrays import offsets_of
-from spendwright.llm.frames import Batches, Columns, corpus, map_batches, shuffle_files_released
+from spendwright.llm.frames import Batches, Columns, corpus, frugally, map_batches
 from spendwright.llm.grammar import Grammar
 from spendwright.llm.text import MEGABYTE, binary_array, text_batches
 from spendwright.llm.tokens import ID_TYPE, Vocabulary
@@ -67,7 +67,7 @@ def write_token_files(
             offset += len(ids)
 
     shards = map_batches(corpus(docs).orderBy("doc_id"), compress, _SHARDS)
-    with shuffle_files_released(spark):
+    with frugally(spark):
         shards.write.options(**_WRITER_OPTIONS).parquet(f"{path}/shards")
     written = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
     sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -18,9 +18,9 @@ from spendwright.llm.text import MEGABYTE, Words
 
 Splitter = Callable[[pa.Array], Words]
 
-BROADCAST_BYTES = 96 * MEGABYTE
+BROADCAST_BYTES = 48 * MEGABYTE
 _LONGEST_BROADCAST_WORD = 48
-_BATCH_BYTES = 8 * MEGABYTE
+_BATCH_BYTES = 6 * MEGABYTE
 
 
 def word_counts(docs: DataFrame, split: Splitter, groups: int) -> DataFrame:
