@@ -94,8 +94,8 @@ class Layout:
     roles: Mapping[str, str] | None = None
 
     def read(self, record: object) -> list[tuple[str, str]]:
-        roles = self.roles or {}
-        return [(roles.get(role, role), text) for part in self.parts for role, text in part.read(record)]
+        turns = (turn for part in self.parts for turn in part.read(record))
+        return [((self.roles or {}).get(role, role), text) for role, text in turns]
 
 
 _SYSTEM = Turn(["system"], "system", optional=True)
@@ -170,8 +170,9 @@ def canonical_turns(
     def convert_all(batches: Batches) -> Iterator[Columns]:
         selected: dict[str, Layout | None] = {}
         for batch in text_batches(batches, MEGABYTE):
-            keys, names, turns = zip(*(convert(text, selected) for text in batch["text"].to_pylist()))
-            yield {"conv_id": batch["conv_id"], "fingerprint": keys, "layout": names, "turns": turns}
+            ids, texts = batch["conv_id"], batch["text"].to_pylist()
+            keys, names, turns = zip(*(convert(text, selected) for text in texts))
+            yield {"conv_id": ids, "fingerprint": keys, "layout": names, "turns": turns}
 
     text = "binary(coalesce(string(record), '')) AS text"
     rows = records.selectExpr("bigint(conv_id) AS conv_id", text)

@@ -39,7 +39,7 @@ class Template:
         return [self.begin, self.opening, self.closing, self.end, *self.reserved]
 
     def escape(self, text: str) -> str:
-        """Break up all control strings, and any that the text's end would form with what follows."""
+        """Break up all control strings, and any that the text's end would form with a mark."""
         text = text.replace("\\", "\\\\")
         for mark in self._controls:
             rests = [re.escape(mark[1:])]
@@ -94,7 +94,7 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
 
 
 def parse_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Add the ``turns`` that ``text`` holds, and the unescaped ``loss_text`` under ``loss_spans``."""
+    """Add the ``turns`` in ``text``, and the unescaped ``loss_text`` under ``loss_spans``."""
     kind = pa.struct([("turns", pa.list_(_TURN_TYPE)), ("loss_text", pa.string())])
 
     def parse_one(text: str | None, spans: list[dict] | None) -> tuple | None:

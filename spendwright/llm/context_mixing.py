@@ -132,13 +132,14 @@ def train_mixer(counts: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarr
             seen = counts.take(slots(grams, len(counts)), axis=0)
             inputs, levels = evidence(seen[..., 0] - ~is_one, seen[..., 1] - is_one)
             mixed, cells = mixer.mix(inputs, gates := _gates(levels), newest)
-            errors, map_errors = (
-                times * signs * _miss(signs * odds) for odds in (mixed, mixed + mixer.corrections[cells])
-            )
+            errors = times * signs * _miss(signs * mixed)
+            map_errors = times * signs * _miss(signs * (mixed + mixer.corrections[cells]))
             weights = gates[:, None] * ORDERS + np.arange(ORDERS)[:, None]
             touched = np.append(weights, _GATES * ORDERS + cells)
-            gradient = np.bincount(touched, np.append(inputs * errors[:, None], map_errors), Mixer.SIZE)
-            uses += np.bincount(touched, np.append(np.repeat(times, ORDERS, axis=0), times), Mixer.SIZE)
+            slopes = np.append(inputs * errors[:, None], map_errors)
+            bits = np.append(np.repeat(times, ORDERS, axis=0), times)
+            gradient = np.bincount(touched, slopes, Mixer.SIZE)
+            uses += np.bincount(touched, bits, Mixer.SIZE)
             squares += gradient**2
             changes += _TRAINING_RATE * gradient / np.sqrt(squares + 1)
     return changes, uses
@@ -188,7 +189,7 @@ def _online_loss(
     weights[:, ORDERS] = 1
     for start in range(0, lengths[-1], _BLOCK_BYTES):
         first, ending = np.searchsorted(lengths, [start + 1, start + _BLOCK_BYTES])
-        block = rows.take(starts[first:, None] + np.arange(start, start + _BLOCK_BYTES), mode="clip")
+        block = rows.take(starts[first:, None] + start + np.arange(_BLOCK_BYTES), mode="clip")
         seen = predictions.take(block, axis=0).reshape(len(block), -1, ORDERS + 1)
         against = np.exp(np.minimum((seen @ -weights[first:, :, None])[..., 0], 60))
         for text in range(first, ending):

@@ -54,7 +54,7 @@ def _winnowed(words: Words, spans: Sequence[int], gram_words: int) -> pa.Array:
 
 
 def _fingerprints(texts: DataFrame, key: str, spans: Sequence[int], gram_words: int) -> DataFrame:
-    """A row per fingerprint, ``number``ed within its text, with the words ``before`` and ``onward``.
+    """Each fingerprint with its ``number`` in the text and the words ``before`` and ``onward``.
 
     A text without fingerprints has one row of nulls. All rows carry the text's ``n_words``.
     """
@@ -88,13 +88,17 @@ def _benchmark_fingerprints(benchmark: DataFrame, window_words: int, gram_words:
     items = benchmark.selectExpr("string(item_id) AS item_id", "binary(string(text)) AS text")
     prints = _fingerprints(items.dropna(), "item_id", range(1, window_words + 1), gram_words)
     own = prints.where(F.col("span") == F.least("n_words", F.lit(window_words))).selectExpr(
-        "fingerprint", "item_id", "span AS item_span", "before AS item_before", "onward AS item_onward"
+        "fingerprint",
+        "item_id",
+        "span AS item_span",
+        "before AS item_before",
+        "onward AS item_onward",
     )
     return stored(own.distinct(), "benchmark-fingerprints")
 
 
 def _words_in_common(one: str, other: str, backward: bool = False) -> str:
-    """SQL for the number of words on which two strings agree from their start, or from their end."""
+    """SQL for the number of words on which two strings agree from their start, or their end."""
     one, other = (f"split({words}, ' ')" for words in (one, other))
     if backward:
         one, other = f"reverse({one})", f"reverse({other})"
@@ -123,8 +127,10 @@ def benchmark_overlap(
     size = "sum(64 + octet_length(concat(item_id, item_before, item_onward)))"
     spans, size = items.selectExpr("collect_set(item_span)", f"coalesce({size}, 0)").first()
     prints = _fingerprints(corpus(docs), "doc_id", sorted(spans) or [window_words], gram_words)
+    if size <= broadcast_bytes:
+        items = F.broadcast(items)
     # A document's first row stays even without a hit, so that the document is reported.
-    met = prints.join(F.broadcast(items) if size <= broadcast_bytes else items, "fingerprint", "left")
+    met = prints.join(items, "fingerprint", "left")
     extended = met.where("item_id IS NOT NULL OR coalesce(number, 0) = 0").selectExpr(
         "*",
         f"position - {_words_in_common('before', 'item_before', backward=True)} AS start",
@@ -137,7 +143,10 @@ def benchmark_overlap(
     )
     hit_words = "array_distinct(flatten(transform(hits, hit -> sequence(hit.start, hit.stop - 1))))"
     return hits.selectExpr(
-        "doc_id", "n_words", f"sort_array({hit_words}) AS hit_words", "sort_array(item_ids) AS item_ids"
+        "doc_id",
+        "n_words",
+        f"sort_array({hit_words}) AS hit_words",
+        "sort_array(item_ids) AS item_ids",
     )
 
 

@@ -80,7 +80,7 @@ def _block_pairs(blocked: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _traverse(pair: pa.Table, min_cosine: float) -> Columns:
-    """For each linked node of two blocks: the vectors that it links to, and the least it reaches."""
+    """For each linked node of two blocks: its number of links, and the least node it reaches."""
     pair = pair.sort_by("node")
     nodes, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
     points, is_low = _unit_vectors(pair["vector"]), pc.equal(pair["block"], pair["low"]).to_numpy()
@@ -136,7 +136,7 @@ def embedding_groups(
     links = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
 
     copies = usable.join(nodes.where("copies > 1"), ["label", "vector"])
-    members = rows.select("vec_id").join(copies.select("vec_id", "node", "copies"), "vec_id", "left")
+    members = rows.select("vec_id").join(copies, "vec_id", "left")
     members = members.withColumn("node", F.coalesce("node", "vec_id")).join(links, "node", "left")
     return members.selectExpr(
         "vec_id",

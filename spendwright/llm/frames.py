@@ -46,7 +46,9 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)) -> DataFrame:
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)
+) -> DataFrame:
     """Drop rows without a ``key``, and of those that share one keep the greatest in ``by``.
 
     Repeats are found from the key column alone, so only repeated rows are shuffled. Input that is
@@ -70,7 +72,7 @@ def in_order_of(original: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def corpus(docs: DataFrame, *others: str) -> DataFrame:
-    """One row per document: its ``doc_id``, its ``text`` as bytes and never null, and ``others``."""
+    """One row per document: ``doc_id``, ``text`` as bytes and never null, and ``others``."""
     text = "cast(coalesce(string(text), '') AS binary) AS text"
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", text, *others)
     return one_row_per_id(rows, by=rows.columns[1:])

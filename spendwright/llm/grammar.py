@@ -16,9 +16,7 @@ MIN_SAVING = 0.005
 
 
 def _winners(places: np.ndarray, priority: np.ndarray) -> np.ndarray:
-    """Choose among the pairs at ascending ``places``, so that of two that overlap the first in
-    priority wins. Returns indices into ``places``.
-    """
+    """The indices of those pairs, at ascending ``places``, that no overlapping pair outranks."""
     overlaps, rise = np.diff(places) == 1, np.diff(priority)
     beaten = np.zeros(len(places), bool)
     beaten[:-1] = overlaps & (rise > 0)
@@ -45,7 +43,9 @@ class Grammar:
     symbols: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, min_uses: int = MIN_USES, min_saving: float = MIN_SAVING) -> Grammar:
+    def of(
+        cls, ids: np.ndarray, min_uses: int = MIN_USES, min_saving: float = MIN_SAVING
+    ) -> Grammar:
         """Replace frequent pairs by new symbols, many pairs in each pass.
 
         It ends when no pair can be replaced ``min_uses`` times, or a pass has shortened the
@@ -99,7 +99,7 @@ class Grammar:
         return np.insert(self.lengths, 0, 1).take(rule, mode="clip")
 
     def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``. Only symbols that reach into there are expanded."""
+        """The ids from ``start`` up to ``stop``. Only the symbols over them are expanded."""
         offsets = offsets_of(self._spans(self.symbols))
         start, stop, _ = slice(start, stop).indices(offsets[-1])
         if start >= stop:

@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendwright.llm.arrays import GOLDEN, scrambled, segment_sums
-from spendwright.llm.frames import Batches, Columns, corpus, map_texts, stored, summed_tables, without
+from spendwright.llm.frames import (
+    Batches,
+    Columns,
+    corpus,
+    map_texts,
+    stored,
+    summed_tables,
+    without,
+)
 from spendwright.llm.text import MEGABYTE, Words, alphabet, text_batches
 from spendwright.operators.joins import broadcast_if_small
 
@@ -69,7 +77,9 @@ class ImportanceModel:
     bucket_bits: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, target: DataFrame, bucket_bits: int = BUCKET_BITS) -> ImportanceModel:
+    def fit(
+        cls, docs: DataFrame, target: DataFrame, bucket_bits: int = BUCKET_BITS
+    ) -> ImportanceModel:
         """Count all ``docs`` as raw text, and those whose ``doc_id`` is in ``target`` as target.
 
         Without any target text the two models are the same, and every weight is 1.
@@ -80,7 +90,8 @@ class ImportanceModel:
             for batch in text_batches(batches, MEGABYTE):
                 words = Words.of(batch["text"], _SPLIT_KEEPING_CASE)
                 side = np.repeat(batch["side"].to_numpy() * buckets, words.counts)
-                for family, found in zip(table.reshape(_FAMILIES, -1), _features(words, bucket_bits)):
+                families = table.reshape(_FAMILIES, -1)
+                for family, found in zip(families, _features(words, bucket_bits)):
                     family += np.bincount(side + found, minlength=2 * buckets)
 
         ids = stored(target.selectExpr("doc_id", "1 AS side").distinct(), "target")

@@ -91,7 +91,8 @@ class LanguageModel:
 
     def _backed_off(self, unseen: DataFrame) -> DataFrame:
         """The costs of unseen words. Only those without a known n-gram try the next shorter n."""
-        unseen = stored(spread(unseen, "word").withColumn("id", F.monotonically_increasing_id()), "unseen")
+        numbered = spread(unseen, "word").withColumn("id", F.monotonically_increasing_id())
+        unseen = stored(numbered, "unseen-words")
         means = F.array(*(F.avg(F.col("costs")[at]) for at in range(len(self.languages))))
         found, left, remaining = [], unseen, unseen.count()
         for n in sorted(self.grams, reverse=True):
@@ -117,7 +118,7 @@ class LanguageModel:
             _readable(docs), _letter_words, self.words, len(self.languages), unseen, broadcast_bytes
         )
         sums = sums.withColumn("least", F.array_min("sums"))
-        winner = F.element_at(F.lit(list(self.languages)), F.expr("int(array_position(sums, least))"))
+        winner = F.lit(list(self.languages))[F.expr("int(array_position(sums, least)) - 1")]
         named = sums.withColumn(
             "lang_pred", F.when(F.col("n_words") > 0, winner).otherwise(UNDETERMINED)
         )

@@ -176,7 +176,7 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Put packed pieces together: per sequence its ``ids``, and its pieces' documents and offsets."""
+    """Put packed pieces together: per sequence its ``ids``, ``doc_ids`` and their ``offsets``."""
     parts = F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts")
     return packed.groupBy("sequence_id").agg(parts).selectExpr(
         "sequence_id",

@@ -61,7 +61,7 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def context_mixing_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability by context mixing and by word counts; a seventh held out."""
+    """Log10 probabilities by context mixing and by word counts, with a seventh held out."""
     docs = table(spark, sf_dir, "documents")
     training = docs.where(~_held_out(7))
     base = unigram_scores(docs, training)
@@ -107,7 +107,7 @@ def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     docs, benchmark = table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark")
     return benchmark_overlap(docs, benchmark).selectExpr(
         "doc_id",

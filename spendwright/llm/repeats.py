@@ -103,7 +103,8 @@ def _fragments(docs: DataFrame, suspects: DataFrame, min_length: int) -> DataFra
         first = offsets[doc] + start
         slices = map(slice, first.tolist(), (first + windows + min_length - 1).tolist())
         fragments = list(map(data.tobytes().__getitem__, slices))
-        return {"doc_id": batch["doc_id"].take(doc), "start": start, "lead": lead, "bytes": fragments}
+        doc_ids = batch["doc_id"].take(doc)
+        return {"doc_id": doc_ids, "start": start, "lead": lead, "bytes": fragments}
 
     schema = "doc_id long, start int, lead int, bytes binary"
     return map_texts(docs.join(suspects, "doc_id"), cut, schema)
@@ -122,8 +123,9 @@ def _bucketed(fragments: DataFrame, min_length: int, width: int) -> DataFrame:
         f"greatest(0, lead - band - {width - 1}) AS first",
         f"least(lead - band, length(bytes) - {min_length}) AS last",
     )
+    in_common = f"substring(bytes, int(lead - band + 1), {min_length - width + 1})"
     cut = banded.selectExpr(
-        f"xxhash64(band, substring(bytes, int(lead - band + 1), {min_length - width + 1})) AS bucket",
+        f"xxhash64(band, {in_common}) AS bucket",
         "int(lead - first) AS lead",
         f"substring(bytes, int(first + 1), int(last - first + {min_length})) AS bytes",
         "struct(doc_id, int(start + first) AS start) AS place",
@@ -233,8 +235,8 @@ def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = _kept_parts(texts, spans)
-    return pa.array(["".join(p.decode(errors="ignore") for p in parts) for parts in kept], pa.string())
+    kept = ([part.decode(errors="ignore") for part in parts] for parts in _kept_parts(texts, spans))
+    return pa.array(list(map("".join, kept)), pa.string())
 
 
 def split_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

@@ -68,7 +68,7 @@ class _Segment:
 
 
 def _segments(rows: int, max_distance: int, count: int | None) -> list[_Segment]:
-    """Segments of about log2(rows) bits, with radii so small that no close pair escapes them all."""
+    """Segments of about log2(rows) bits, with the least radii that no close pair escapes."""
     count = count or (2 if rows > 1 << 26 else 3)
     segments = []
     for number, (low, high) in enumerate(pairwise(64 * at // count for at in range(count + 1))):
@@ -80,7 +80,8 @@ def _segments(rows: int, max_distance: int, count: int | None) -> list[_Segment]
 
 def _routed(nodes: DataFrame, number: int, segment: _Segment) -> DataFrame:
     """Send a fingerprint to its own cell and to the greater ones within the segment's radius."""
-    ball = [mask for count in range(segment.radius + 1) for mask in _flips(segment.cell_bits, count)]
+    spheres = (_flips(segment.cell_bits, count) for count in range(segment.radius + 1))
+    ball = [mask for sphere in spheres for mask in sphere]
     home = F.shiftrightunsigned("fingerprint", segment.shift + segment.local_bits)
     home = home.bitwiseAND((1 << segment.cell_bits) - 1)
     flipped = nodes.withColumn("mask", F.explode(F.lit(ball))).withColumn("home", home)
@@ -105,7 +106,7 @@ def _tiled(routed: DataFrame, tile_rows: int) -> DataFrame:
     for side, is_own_side in (("table", "NOT is_probe"), ("probe", "is_probe")):
         blocks = f"greatest({side}_blocks, 1)"
         own, every = f"array(pmod(xxhash64(node), {blocks}))", f"sequence(0, {blocks} - 1)"
-        tiled = tiled.withColumn(f"{side}_block", F.expr(f"explode(if({is_own_side}, {own}, {every}))"))
+        tiled = tiled.selectExpr("*", f"explode(if({is_own_side}, {own}, {every})) AS {side}_block")
     return tiled.drop("table_blocks", "probe_blocks")
 
 

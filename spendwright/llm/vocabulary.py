@@ -24,7 +24,7 @@ _BATCH_BYTES = 6 * MEGABYTE
 
 
 def word_counts(docs: DataFrame, split: Splitter, groups: int) -> DataFrame:
-    """Per ``word``, its ``counts`` in each of the documents' ``group`` (from 0), and the ``total``."""
+    """Per ``word``, its ``counts`` in each ``group`` of documents (from 0), and the ``total``."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         words = split(batch["text"])

@@ -18,7 +18,8 @@ CLASHING = ("spans", "runs", "row", "part", "side", "group", "kept", "rank", "le
 
 def prose(seed: int, words: int) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    spelled = (random.choices(_SYLLABLES, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_texts() -> dict[int, str | None]:

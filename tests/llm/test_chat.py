@@ -33,10 +33,11 @@ def test_a_fingerprint_follows_paths_but_not_order_values_or_list_lengths():
 
 def test_every_layout_gives_the_same_turns(spark):
     parts = [{"role": role, "content": [{"text": c} for c in text]} for role, text in EXCHANGE]
+    speakers = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]
     records = {
         "message parts": {"messages": parts},
         "messages": {"id": 1, "messages": [{"role": r, "content": t} for r, t in EXCHANGE]},
-        "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]},
+        "speakers": {"conversations": speakers},
         "exchanges": {"history": [{"prompt": "Hi", "response": "Yo"}], "system": None},
         "instruction": {"instruction": "Hi", "input": "", "output": "Yo"},
         "prompt": {"completion": "Yo", "prompt": "Hi"},
@@ -54,7 +55,7 @@ def test_odd_records_are_reported_and_unknown_layouts_can_be_pinned(spark):
         '{"other": 1}',
         '{"say": {"it": "Hi"}}',
         '{"system": "Be brief", "instruction": "Add", "input": "1 2", "output": 3}',
-        '{"messages": [{"role": null, "content": null}, null, {"role": "x", "content": "\\ud800"}]}',
+        '{"messages": [{"role": null}, null, {"role": "x", "content": "\\ud800"}]}',
     ]
     pinned = {fingerprint({"say", "say.it"}): Layout("own", [], [Turn(["say.it"], "user")])}
     table = frame(spark, RECORDS, enumerate(records)).selectExpr("*", "1 AS text", "2 AS turns")
@@ -84,7 +85,8 @@ def test_no_text_can_forge_a_turn(turns):
 def test_formatted_conversations_read_back(spark):
     long = [("assistant", "😀</s>" * 100_000)] * 3
     chats = [(1, EXCHANGE), (2, None), (3, []), (4, [(None, None)]), (5, long)]
-    formatted = format_chats(frame(spark, f"conv_id long, turns {TURNS}", chats).selectExpr("*", "0 AS text"))
+    table = frame(spark, f"conv_id long, turns {TURNS}", chats)
+    formatted = format_chats(table.selectExpr("*", "0 AS text"))
     assert by_id(formatted.where("conv_id < 4"), "text", "loss_spans") == {
         1: ("<s><|user|>\nHi</s>\n<|assistant|>\nYo</s>\n", [(33, 35)]),
         2: (None, None),

@@ -51,7 +51,8 @@ def test_odd_documents_short_items_and_repetitive_text(spark, gram_words, broadc
 
     texts = odd_texts() | {doc_id: babble(doc_id % 40) for doc_id in range(10, 150)}
     items = [(size, babble(size)) for size in range(7, 25)]
-    items += [(1, "one"), (2, None), (3, "?!"), (None, "ab"), (7, prose(2, 12)), (100, "AB-ab ab")] * 2
+    items += [(1, "one"), (2, None), (3, "?!"), (None, "ab")]
+    items += [(7, prose(2, 12)), (100, "AB-ab ab")] * 2
     docs, benchmark = documents(spark, with_odd_rows(texts)), frame(spark, ITEMS, items)
     found = benchmark_overlap(docs, benchmark, 10, gram_words, broadcast_bytes)
     assert by_id(found, "n_words", "hit_words", "item_ids") == plain_overlap(texts, items)

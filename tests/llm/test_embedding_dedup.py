@@ -66,6 +66,7 @@ def test_groups_with_odd_rows_whatever_the_blocks(spark, size, block_rows):
 
 
 def test_the_sample(spark, large_data):
-    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in sample_table(large_data, "embeddings")]
+    table = sample_table(large_data, "embeddings")
+    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table]
     found = queries.embedding_near_copies(spark, large_data)
     assert by_id(found, "n_links", "component_id", "kept") == plain_groups(rows)

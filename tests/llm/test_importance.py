@@ -1,6 +1,5 @@
 """Importance weights on held-out labels, and the sampler against its distribution."""
 
-import math
 from statistics import fmean
 
 import pytest
@@ -11,7 +10,7 @@ from tests.llm.corpora import by_id, documents, odd_texts, prose, sample_table,
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    weights = spark.range(200_000).selectExpr("id AS doc_id", f"id % 2 * {math.log(3)}D AS log_weight")
+    weights = spark.range(200_000).selectExpr("id AS doc_id", "id % 2 * ln(3) AS log_weight")
     drawn = importance.gumbel_top_k(weights, 2000).toPandas().sort_values("rank")
     assert drawn["rank"].tolist() == list(range(1, 200_001))
     assert drawn.sample_key.is_monotonic_decreasing and drawn.kept.sum() == 2000
@@ -26,7 +25,8 @@ def test_odd_documents_and_noise(spark):
     noise = {20 + at: prose(at, 3000).upper().replace(" ", "!! ") for at in range(3)}
     texts = odd_texts() | noise
     target = frame(spark, "doc_id long", [(6,), (6,), (None,), (999,)])
-    found = by_id(importance.resample(documents(spark, with_odd_rows(texts)), target), "log_weight", "kept")
+    docs = documents(spark, with_odd_rows(texts))
+    found = by_id(importance.resample(docs, target), "log_weight", "kept")
     assert found.keys() == texts.keys()
     assert found[-3][0] == found[0][0] == found[1][0] == 0
     assert found[7] == found[-(2**63)] and found[7][1] and found[2**63 - 1][1]
@@ -35,7 +35,8 @@ def test_odd_documents_and_noise(spark):
 
 def test_without_a_target_all_weigh_the_same(spark):
     docs, nothing = documents(spark, {1: "a", 2: "b b", 3: "c"}), frame(spark, "doc_id long", [])
-    assert set(by_id(importance.resample(docs, nothing), "log_weight", "kept").values()) == {(0, True)}
+    found = by_id(importance.resample(docs, nothing), "log_weight", "kept")
+    assert set(found.values()) == {(0, True)}
     assert importance.resample(docs, nothing, k=2).where("kept").count() == 2
 
 

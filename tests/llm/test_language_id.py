@@ -25,12 +25,15 @@ def grams(word: str, n: int) -> list[str]:
 
 def plain_predictions(texts) -> dict:
     words = {lang: letter_words(text) for lang, text in TRAINING if lang and text}
-    levels = {n: [Counter(g for w in own for g in grams(w, n)) for own in words.values()] for n in (0, 4, 3, 2, 1)}
+    levels = {
+        n: [Counter(gram for word in own for gram in grams(word, n)) for own in words.values()]
+        for n in (0, 4, 3, 2, 1)
+    }
     totals = {n: [counts.total() for counts in level] for n, level in levels.items()}
 
     def costs(word: str) -> list[float]:
         for n, level in levels.items():
-            if known := [gram for gram in grams(word, n) if any(gram in counts for counts in level)]:
+            if known := [gram for gram in grams(word, n) if any(gram in seen for seen in level)]:
                 penalty = math.log10(max(totals[n])) + 1
                 return [
                     fmean(math.log10(total / counts[g]) if counts[g] else penalty for g in known)

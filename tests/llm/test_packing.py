@@ -18,7 +18,8 @@ from tests.llm.corpora import documents, odd_texts, sample_texts, with_odd_rows
 
 def plain_ids(vocabulary, texts) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(vocabulary.path)
-    encoded = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    whole = [text or "" for text in texts.values()]
+    encoded = tokenizer.encode_batch(whole, add_special_tokens=False)
     return {doc_id: [*found.ids, vocabulary.end_id] for doc_id, found in zip(texts, encoded)}
 
 
@@ -28,9 +29,10 @@ def as_bytes(ids: list[int]) -> bytes:
 
 def plain_pieces(texts, capacity: int) -> list[tuple]:
     return sorted(
-        (doc_id, start // capacity, start, len(part := ids[start : start + capacity]), as_bytes(part))
+        (doc_id, start // capacity, start, len(part), as_bytes(part))
         for doc_id, ids in plain_ids(queries.word_vocabulary(), texts).items()
         for start in range(0, len(ids), capacity)
+        for part in [ids[start : start + capacity]]
     )
 
 
@@ -77,12 +79,12 @@ def test_the_plan_fills_sequences_as_placing_pieces_one_by_one_does(seed):
     random = Random(seed)
     capacity = random.choice([1, 3, 12, 100])
     lengths = random.choices(random.choices(range(1, capacity + 1), k=9), k=random.randrange(150))
-    placed, ranks = [], []
-    for length, rank, pieces, first, each, offset in packing.plan_sequences(Counter(lengths), capacity):
+    counts, placed, ranks = Counter(lengths), [], []
+    for length, rank, pieces, first, each, offset in packing.plan_sequences(counts, capacity):
         placed += [(first + at // each, offset + at % each * length, length) for at in range(pieces)]
         ranks += [(length, rank + at) for at in range(pieces)]
     assert fills(placed) == one_by_one(lengths, capacity)
-    assert sorted(ranks) == sorted((size, at) for size, n in Counter(lengths).items() for at in range(n))
+    assert sorted(ranks) == sorted((size, at) for size, n in counts.items() for at in range(n))
 
 
 def test_the_plan_stays_small_for_a_vast_corpus():
@@ -116,7 +118,8 @@ def test_pieces_keep_their_other_columns_and_may_be_repeated(spark):
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_data):
     packed = queries.best_fit_packing(spark, sample_data).toArrow().to_pylist()
-    wanted = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(sample_texts(sample_data), 4096)]
+    pieces = plain_pieces(sample_texts(sample_data), 4096)
+    wanted = [(*row[:4], zlib.crc32(row[4])) for row in pieces]
     assert sorted(tuple(row.values())[:5] for row in packed) == wanted
     filled = fills([(row["sequence_id"], row["offset"], row["length"]) for row in packed])
     assert max(filled) <= 4096 and len(filled) < sum(filled) / 4096 + 2

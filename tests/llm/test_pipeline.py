@@ -24,7 +24,8 @@ def lose_executors(spark) -> None:
 def empty_data(sample_data, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty-corpus")
     for name in ("documents", "labels", "benchmark", "embeddings"):
-        pq.write_table(pq.read_table(f"{sample_data}/{name}.parquet")[:0], folder / f"{name}.parquet")
+        file = f"{name}.parquet"
+        pq.write_table(pq.read_table(f"{sample_data}/{file}")[:0], folder / file)
     return str(folder)
 
 

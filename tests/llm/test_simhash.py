@@ -44,7 +44,9 @@ def test_odd_documents(spark):
     assert (found[1], found[9][1]) == ((0, -3), 2)
 
 
-@pytest.mark.parametrize(("distance", "segments", "tile"), [(4, None, 40), (4, 2, 9999), (1, 3, 9999)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "tile"), [(4, None, 40), (4, 2, 9999), (1, 3, 9999)]
+)
 def test_every_close_pair_is_found_however_the_work_is_cut(spark, distance, segments, tile):
     random, prints = Random(distance), []
 
@@ -70,5 +72,6 @@ def test_components_are_the_same_when_links_need_many_tasks(spark):
 
 def test_the_sample(spark, sample_data):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in sample_texts(sample_data).items()}
-    wanted = {doc_id: (f"{prints[doc_id]:016x}", least) for doc_id, least in plain_groups(prints).items()}
-    assert by_id(queries.simhash_groups(spark, sample_data), "fingerprint", "component_id") == wanted
+    groups = plain_groups(prints)
+    found = by_id(queries.simhash_groups(spark, sample_data), "fingerprint", "component_id")
+    assert found == {doc_id: (f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in prints}
