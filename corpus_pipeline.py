@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece with its token ``ids``, their checksum, and its place in a 4,096-token sequence."""
+    """Every piece with its ``ids``, their checksum, and its place in a 4,096-token sequence."""
     pieces = token_pieces(docs, word_vocabulary())
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select(*packed.drop("ids").columns, "ids")
