@@ -18,8 +18,9 @@ def second_sources(
     """For codes that end a year material and highly concentrated, the likeliest new suppliers.
 
     They are the group's largest suppliers that hold nothing in the code. Suppliers that hold the
-    same codes qualify for the same targets, so only the best few of each such set are tried, and
-    no target is ever paired with all suppliers of its group.
+    same codes qualify for the same targets, so only the best few of each such set are tried. At
+    worst every supplier has a set of its own, and then meets each target of its group: the code
+    book bounds their number.
     """
     market = ["fiscal_year", "psc_group"]
     nets = materialize(

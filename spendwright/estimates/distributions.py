@@ -7,7 +7,7 @@ from spendwright.functions import periods
 from spendwright.models.staging import with_action_year
 from spendwright.operators.joins import also_under_all
 from spendwright.operators.trailing import MONTH, drop_idle_months, trailing
-from spendwright.session import materialize
+from spendwright.session import scratch_table
 
 PERCENTILES = (50, 90, 99)
 
@@ -50,7 +50,7 @@ def award_size_percentiles(staged: DataFrame) -> DataFrame:
     year = ["psc_group", "fiscal_year"]
     new_awards = with_action_year(staged.where("NOT is_modification AND obligation_amount > 0"))
     sizes = new_awards.selectExpr(*year, "obligation_amount AS amount")
-    amounts = also_under_all(sizes, "psc_group")
+    amounts = also_under_all(scratch_table(sizes, "award-sizes"), "psc_group")
     fractions = [percent / 100 for percent in PERCENTILES]
     names = [f"p{percent}" for percent in PERCENTILES]
     summary = amounts.groupBy(*year).agg(
@@ -61,16 +61,17 @@ def award_size_percentiles(staged: DataFrame) -> DataFrame:
         ],
         F.expr("max(amount) AS max_amount"),
     )
-    summary = materialize(summary)
-    if summary.where(F.col(names[-1]) >= _EXACT_IN_DOUBLE).isEmpty():
-        return summary
-    # The summary holds doubles, so a vast estimate is matched back to an amount that occurs.
+    # The summary holds doubles, so a vast estimate is matched back to an amount that occurs. File
+    # statistics let Spark skip all other amounts.
+    vast = amounts.where(F.col("amount") >= _EXACT_IN_DOUBLE)
     occurring = [
-        F.expr(f"min(amount) FILTER (WHERE double(amount) = double({name})) AS {name}")
+        F.expr(f"coalesce(min(if(double(amount) = double({name}), amount, NULL)), {name})")
         for name in names
     ]
-    groups = amounts.join(summary, year).groupBy(*year, "base_actions", "max_amount")
-    return groups.agg(*occurring).select(*summary.columns)
+    groups = summary.join(vast, year, "left").groupBy(*summary.columns)
+    matched = groups.agg(F.array(*occurring).alias("exact"))
+    exact = {name: F.col("exact")[place] for place, name in enumerate(names)}
+    return matched.withColumns(exact).drop("exact")
 
 
 def reporting_lag(staged: DataFrame, late_days: int) -> DataFrame:

@@ -16,9 +16,9 @@ from spendwright.operators.trailing import MONTH
 from spendwright.session import materialize
 
 HORIZON_MONTHS = 12
-HISTORY_YEARS = 5
-# Each year counts this much of the next in a group's long-run level.
+# Each year counts this much of the next in a group's long-run level, and in its median spend.
 YEARLY_DECAY = 0.5
+SPEND_DECAY = 0.7
 # With this many actions, a group's last year counts as much as its long-run level.
 CREDIBLE_ACTIONS = 500
 # This much of the difference between those two is taken for a trend that goes on.
@@ -32,20 +32,30 @@ def monthly_actuals(staged: DataFrame) -> DataFrame:
 
 
 def _history(past: DataFrame, start: date) -> DataFrame:
-    """Every group in every recent month, with zeros where it was idle, and the month's season.
+    """Every group in every month so far, with zeros where it was idle, and the month's season.
 
     A month in which all groups were idle is a gap in the data, not a quiet month, and is left out.
     """
-    ages = f"explode(sequence(1, {12 * HISTORY_YEARS})) AS age"
-    grid = past.select("psc_group").distinct().selectExpr("*", ages)
+    groups = past.select("psc_group").distinct()
+    grid = groups.withColumn("months", past.agg(F.collect_set(MONTH)).scalar())
     filled = (
-        grid.selectExpr("*", f"add_months(DATE '{start}', -age) AS {MONTH}")
+        grid.selectExpr("psc_group", f"explode(months) AS {MONTH}")
         .join(past, ["psc_group", MONTH], "left")
-        .selectExpr("*", f"count(actions) OVER (PARTITION BY {MONTH}) > 0 AS has_data")
-        .where("has_data")
         .fillna(0, ["actions", "net"])
     )
-    return filled.selectExpr("*", f"avg(actions) OVER (PARTITION BY month({MONTH})) AS season")
+    return filled.selectExpr(
+        "*",
+        f"int(months_between(DATE '{start}', {MONTH})) AS age",
+        f"avg(actions) OVER (PARTITION BY month({MONTH})) AS season",
+    )
+
+
+def _with_spend_rank(history: DataFrame) -> DataFrame:
+    """Add each month's ``spend`` per unit of season, and whether it reaches the weighted median."""
+    weight = f"CAST(pow({SPEND_DECAY}, (age - 1) DIV 12) AS decimal(20,19))"
+    so_far = f"sum({weight}) OVER (PARTITION BY psc_group ORDER BY spend)"
+    in_upper_half = f"2 * {so_far} >= sum({weight}) OVER (PARTITION BY psc_group) AS in_upper_half"
+    return history.selectExpr("*", "double(net) / season AS spend").selectExpr("*", in_upper_half)
 
 
 def _levels(history: DataFrame) -> DataFrame:
@@ -55,11 +65,11 @@ def _levels(history: DataFrame) -> DataFrame:
     """
     weight = f"pow({YEARLY_DECAY}, (age - 1) DIV 12)"
     last_year = "FILTER (WHERE age <= 12)"
-    groups = history.groupBy("psc_group").agg(
-        F.expr(f"sum({weight} * actions) / sum({weight} * season) AS long_run"),
+    groups = _with_spend_rank(history).groupBy("psc_group").agg(
+        F.expr(f"try_divide(sum({weight} * actions), sum({weight} * season)) AS long_run"),
         F.expr(f"sum(actions) {last_year} / sum(season) {last_year} AS recent"),
         F.expr(f"sum(actions) {last_year} AS recent_actions"),
-        F.expr("median(double(net) / season) FILTER (WHERE age <= 36) AS spend"),
+        F.expr("min(spend) FILTER (WHERE in_upper_half) AS spend"),
         F.expr("avg(season) AS usual_season"),
     )
     trust = f"recent_actions / (recent_actions + {CREDIBLE_ACTIONS})"

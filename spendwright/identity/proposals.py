@@ -11,7 +11,7 @@ Four more follow from names:
 - *spelling*: a name shares its parent id with a more common name that it resembles.
 - *alias*: a name shares its parent id with a more common name that it does not resemble.
 - *look-alike*: a name is all but the same as a more common one, but no id ties them together.
-- *namesake*: a name opens with the same uncommon word as that of a larger company.
+- *namesake*: a name opens with the same word as that of a larger company. A rare word says more.
 
 Proposals overlap neither each other nor any existing rule, so they can be appended to the lookup
 as they are. ``confidence`` ranks them by the weight of their evidence; it is not a probability.
@@ -35,8 +35,9 @@ HANDOVER_DAYS = 120
 OWN_WORD = 0.8
 # The share of their characters in which two spellings of one name may differ.
 MAX_SPELLING_DIFFERENCE = 0.25
-# An opening word that is shorter, or that more companies share, is taken for a common word.
-MIN_BRAND_LENGTH, MAX_BRAND_COMPANIES = 6, 10
+# What it counts for that just two companies open with the same word of at least this length. The
+# shorter the word and the more companies share it, the likelier it is a common word.
+NAMESAKE_CONFIDENCE, FULL_BRAND_LENGTH = 0.2, 6
 
 _REASONS = {
     "takeover": "its contractors moved to this parent for good",
@@ -45,7 +46,7 @@ _REASONS = {
     "spelling": "similar name under the same parent id",
     "alias": "another name under the same parent id",
     "look-alike": "nearly the same name under another parent id",
-    "namesake": "opens with the same uncommon word",
+    "namesake": "opens with the same word",
 }
 
 # The lookup's open ends.
@@ -168,13 +169,14 @@ def _look_alikes(companies: DataFrame) -> DataFrame:
 def _namesakes(companies: DataFrame) -> DataFrame:
     branded = companies.withColumn("brand", F.substring_index(names.core("name"), " ", 1))
     families = with_group_totals(
-        branded.where(F.length("brand") >= MIN_BRAND_LENGTH),
+        branded.where("brand != ''"),
         ["brand"],
         F.expr("count(*) AS bearers"),
         F.expr("min_by(name, struct(-actions, name)) AS supplier_name"),
     )
-    uncommon = families.where(F.col("bearers") <= MAX_BRAND_COMPANIES)
-    return uncommon.selectExpr("*", "'namesake' AS kind", "0.2D AS confidence")
+    length = f"pow(least(length(brand) / {FULL_BRAND_LENGTH}, 1), 2)"
+    confidence = f"{NAMESAKE_CONFIDENCE}D * {length} / greatest(bearers - 1, 1) AS confidence"
+    return families.selectExpr("*", "'namesake' AS kind", confidence)
 
 
 def _best_new_rule(candidates: DataFrame, rules: DataFrame) -> DataFrame:

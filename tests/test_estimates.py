@@ -114,5 +114,22 @@ def test_forecasts_cope_with_patchy_histories_and_ignore_the_future(spark):
     start = date(2024, 10, 1)
     made = forecast.forecast(frame(spark, schema, past + future), start)
     assert_same(made, forecast.forecast(frame(spark, schema, past), start))
-    distinct = made.drop("month_start").distinct()
-    assert values(distinct) == [("ancient", 0, 0), ("new", 4, -40)]
+    assert values(made.groupBy("psc_group").count()) == [("ancient", 12), ("new", 12)]
+    same_month = made.where("month_start = '2025-09-01'").drop("month_start")
+    assert values(same_month) == [("ancient", 0, 0), ("new", 4, -40)]
+
+
+def test_old_history_moves_the_forecast(spark):
+    schema = "psc_group string, month_start date, actions bigint, net bigint"
+    nets = [10, 10, 90, 90, 90, 90]
+    recent = [("15", date(2024 - age, 1, 1), 5, net + age) for age, net in enumerate(nets)]
+
+    def next_january(old_actions: int, old_net: int) -> tuple:
+        old = [("15", date(year, 1, 1), old_actions, old_net) for year in range(2010, 2019)]
+        made = forecast.forecast(frame(spark, schema, recent + old), date(2024, 10, 1))
+        return values(made.where("month(month_start) = 1"))[0][2:]
+
+    recent[1] = ("15", date(2023, 1, 1), 5, 100)
+    assert next_january(5, 0) == (5, 92)
+    assert next_january(5, 1000) == (5, 93)
+    assert next_january(1000, 0)[0] > 5

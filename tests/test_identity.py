@@ -119,3 +119,19 @@ def test_withheld_rules_are_found_again(spark, large_data):
     right = {name for name, owner in proposed if owner in owners.get(name, ())}
     assert len(right) >= 0.8 * len(answered)
     assert len(right) >= 0.7 * len(owners)
+
+
+def test_large_families_of_namesakes_get_proposals_of_lower_confidence(spark):
+    random, families = Random(5), {"ASHGROVE": 2, "BIRCHGATE": 11, "CEDARHOLM": 1000, "ELM": 2}
+    companies = [
+        f"{brand} {''.join(random.choices('ABCDEFGHIJKLMNOP', k=16))}"
+        for brand, size in families.items()
+        for _ in range(size)
+    ]
+    warehouse = warehouse_of(spark, [record(name, uei=name, parent=name) for name in companies])
+    staged, rules = warehouse["stage_transactions"], warehouse["supplier_ownership"]
+    found = proposals.propose_rules(staged, rules)
+    brands = found.groupBy(F.substring_index("supplier_name", " ", 1), "confidence").count()
+    _, confidence, counts = zip(*values(brands))
+    assert counts == (1, 10, 999, 1)
+    assert confidence[0] > confidence[3] > confidence[1] > confidence[2] > 0
