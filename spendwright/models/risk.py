@@ -40,7 +40,10 @@ SCORE_COLUMNS = (
     "category_name",
     "month_obligation",
     "t12m_obligation",
+    "t12m_supplier_count",
     "hhi",
+    "top4_share",
+    "top_supplier_share",
     "not_competed_share",
     "is_material",
     "concentration_band",

@@ -8,7 +8,7 @@ WITH scored AS (
     FROM category_groups JOIN dim_product_service USING (psc_group)
 )
 SELECT category_level, category_code, month_start, category_name, month_obligation,
-    t12m_obligation, hhi,
+    t12m_obligation, t12m_supplier_count, hhi, top4_share, top_supplier_share,
     CASE WHEN m.not_competed_share > 1 THEN 1 WHEN m.not_competed_share > 0
         THEN m.not_competed_share ELSE 0 END AS not_competed_share,
     score IS NOT NULL AS is_material,
