@@ -47,7 +47,7 @@ def largest_award_sensitivity(spark: SparkSession, location: str) -> DataFrame:
 
 def risk_weight_sensitivity(spark: SparkSession, location: str) -> DataFrame:
     """Which priorities depend on how the five risk indicators are weighted."""
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location).staging_once("category_risk_scores")
     scores = warehouse["category_risk_scores"]
     return sensitivity.weight_effect(scores, warehouse.settings.thresholds)
 
@@ -61,6 +61,7 @@ def second_source_candidates(spark: SparkSession, location: str) -> DataFrame:
 def trace_category_spend(spark: SparkSession, location: str) -> DataFrame:
     """Each year's five most exposed codes, traced back to transactions and source files."""
     warehouse = Warehouse.open(spark, location)
+    warehouse.staging_once("category_risk_scores", also=["_source_file", "permalink"])
     return sourcing.traced_spend(
         warehouse["category_risk_scores"],
         warehouse["stage_transactions"],
@@ -83,7 +84,7 @@ def constant_dollar_spend(spark: SparkSession, location: str) -> DataFrame:
 
 def expiring_awards(spark: SparkSession, location: str) -> DataFrame:
     """Large awards that end within a year, with the risk and price trend of their code."""
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, location).staging_once("dim_contract", "category_risk_scores")
     return sourcing.expiring_awards(
         warehouse["dim_contract"], warehouse["category_risk_scores"], warehouse.settings.thresholds
     )

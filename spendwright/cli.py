@@ -17,17 +17,20 @@ from spendwright.quality import queries as quality
 from spendwright.reports import queries as reports
 from spendwright.session import session_builder
 from spendwright.sources import archives, prices
-from spendwright.sources.csv_tables import read_lookups
-from spendwright.sources.filesystem import FileSystem
+from spendwright.sources.csv_tables import read_lookups, unused_exports
+from spendwright.sources.filesystem import FileSystem, RefusedInputError
+from spendwright.sources.folder import BATCH_BYTES
 from spendwright.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMA
 from spendwright.sources.store import Store
 from spendwright.streaming import runner
-from spendwright.streaming.archives import DELIVERIES
+from spendwright.streaming.archives import DELIVERIES, fallback_folders, ingest_job
 from spendwright.streaming.jobs import JOBS
 from spendwright.warehouse import MissingTableError, Warehouse, read_settings
 
 SUCCESS, FINDINGS = 0, 1
 
+logger = logging.getLogger(__name__)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
     for module in (models, reports, quality, analysis, identity, estimates)
@@ -113,23 +116,28 @@ class Commands:
 
     def full_refresh(self) -> int:
         """Reload prices, then rebuild, test and export everything."""
-        print(refresh.full_refresh(self.store, self.warehouse, self._downloads()).folder)
-        return SUCCESS
+        return self._finish(refresh.full_refresh(self.store, self.warehouse, self._downloads()))
 
     def monthly_refresh(self) -> int:
         """Reload the current fiscal year and the prices, then rebuild, test and export."""
-        inputs = self._volumes(), self._downloads(), self.options.run_date
-        merge = self.options.merge
-        print(refresh.monthly_refresh(self.store, self.warehouse, *inputs, merge=merge).folder)
-        return SUCCESS
+        inputs = self._volumes(), self._downloads(), self.options.run_date, self.options.merge
+        return self._finish(refresh.monthly_refresh(self.store, self.warehouse, *inputs))
+
+    def publish(self) -> int:
+        """Do the monthly runs of some dates, publishing only when no input was refused."""
+        inputs = self._volumes(), self._downloads(), self.options.run_dates, self.options.reports
+        runs = refresh.scheduled_runs(self.store, self.warehouse, *inputs)
+        return self._report(runs, "NOT succeeded")
 
     def stream(self) -> int:
         """Keep a live table current from a folder of arriving zips, or of raw Parquet files."""
         job, folder = JOBS[self.options.job](self.warehouse), self.options.folder
+        batches = {"maxBytesPerTrigger": self.options.batch_bytes}
         if job.name == DELIVERIES:
-            arriving = archives.stream_zip_files(self.spark, folder)
+            job = ingest_job(self.scope, folder)
+            arriving = archives.stream_zip_files(self.spark, folder, **batches)
         else:
-            arriving = self.spark.readStream.schema(RAW_SCHEMA).parquet(folder)
+            arriving = self.spark.readStream.options(**batches).schema(RAW_SCHEMA).parquet(folder)
         runner.start(self.store, job, arriving, self.options.every).awaitTermination()
         return SUCCESS
 
@@ -141,18 +149,27 @@ class Commands:
 
     def query(self) -> int:
         """Show a query's first rows, or write all of them as Parquet."""
-        rows = QUERIES[self.options.name](self.spark, self.options.store)
+        query = QUERIES[self.options.name]
+        rows = query(self.spark, self.options.store, **_slicers(query, self.options.filter))
         if self.options.output is None:
             return self._report(rows)
         rows.write.parquet(self.options.output)
         return SUCCESS
 
     def unused(self) -> int:
-        """List the folders that no table reads from any more."""
-        for folder in self.store.unused_folders():
+        """List the folders that no table reads from any more, and the replaced exports."""
+        spare = [] if self.options.superseded else fallback_folders(self.store)
+        folders = self.store.unused_folders(spare)
+        for root in exports.FOLDERS:
+            folders += unused_exports(self.spark, self.store.files.absolute(root))
+        for folder in folders:
             print(folder)
         return SUCCESS
 
+    def _finish(self, done: refresh.Refresh) -> int:
+        print(done.export.folder)
+        return FINDINGS if done.is_stale else SUCCESS
+
     def _volumes(self) -> DataFrame:
         return archives.read_zip_files(self.spark, self.options.archives)
 
@@ -165,6 +182,19 @@ class Commands:
         return SUCCESS if rows.where(finding).isEmpty() else FINDINGS
 
 
+def _slicers(query: Callable, given: Sequence[Sequence[str]]) -> dict:
+    """A query's arguments from ``--filter`` options. A column without values is unrestricted."""
+    chosen: dict[str, list[str] | None] = {}
+    for column, *allowed in given:
+        chosen[column] = [*(chosen.get(column) or []), *allowed] or None
+    parameters = inspect.signature(query).parameters
+    if chosen and "filters" in parameters:
+        return {"filters": chosen}
+    if unknown := sorted(chosen.keys() - parameters.keys()):
+        raise RefusedInputError(f"{query.__name__} cannot be filtered by {', '.join(unknown)}")
+    return chosen
+
+
 _ARGUMENTS = {
     "folder": {},
     "archives": {"nargs": "+", "help": "zip files, or folders of them"},
@@ -177,6 +207,20 @@ _ARGUMENTS = {
     "--prices": {"required": True, "help": "a folder of files named <series id>.csv"},
     "--series": {"action": "append", "default": [], "metavar": "ID=NAME", "help": "a series name"},
     "--run-date": {"type": date.fromisoformat, "default": date.today()},
+    "--run-dates": {"type": date.fromisoformat, "nargs": "+", "default": [date.today()]},
+    "--reports": {"help": "the folder to publish to; exports/report in the store if left out"},
+    "--filter": {
+        "action": "append",
+        "nargs": "+",
+        "default": [],
+        "metavar": ("COLUMN", "VALUE"),
+        "help": "a slicer and its allowed values; may be repeated",
+    },
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input per batch"},
+    "--superseded": {
+        "action": "store_true",
+        "help": "also list streamed deliveries that are kept only in case a newer one goes bad",
+    },
     "--merge": {"action": "store_true", "help": "merge into the built tables, without a rebuild"},
     "--analyst": {"action": "store_true", "help": "the analysts' tables, not the dashboard's"},
     "--every": {"help": "keep running at this interval, such as '10 minutes'"},
@@ -197,10 +241,11 @@ _COMMANDS = {
     Commands.export: ["--analyst"],
     Commands.full_refresh: ["--prices", "--series"],
     Commands.monthly_refresh: ["archives", "--prices", "--series", "--run-date", "--merge"],
-    Commands.stream: ["job", "folder", "--every"],
+    Commands.publish: ["archives", "--prices", "--series", "--run-dates", "--reports"],
+    Commands.stream: ["job", "folder", "--every", "--batch-bytes"],
     Commands.queries: [],
-    Commands.query: ["name", "--output"],
-    Commands.unused: [],
+    Commands.query: ["name", "--filter", "--output"],
+    Commands.unused: ["--superseded"],
 }
 
 
@@ -229,3 +274,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.run(Commands(spark, options))
     except MissingTableError as error:
         parser.error(str(error))
+    except RefusedInputError as error:
+        logger.error("%s", error)
+        return FINDINGS

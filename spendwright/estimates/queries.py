@@ -10,9 +10,15 @@ from spendwright.warehouse import Warehouse
 
 
 def approx_trailing_distinct(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct awards and suppliers per group and window, from stored sketches."""
-    sketches = distributions.monthly_sketches(Warehouse.open(spark, location)["stage_transactions"])
-    return distributions.trailing_distinct(scratch_table(sketches, "monthly-sketches"))
+    """Estimated distinct awards and suppliers per group and window, from stored sketches.
+
+    A built warehouse keeps the sketches as a table, so no transaction is read.
+    """
+    warehouse = Warehouse.open(spark, location)
+    sketches = warehouse["monthly_sketches"]
+    if not warehouse.is_at_hand("monthly_sketches"):
+        sketches = scratch_table(sketches, "monthly-sketches")
+    return distributions.trailing_distinct(sketches)
 
 
 def approx_obligation_quantiles(spark: SparkSession, location: str) -> DataFrame:

@@ -61,6 +61,18 @@ def ultimate_parents(staged: DataFrame) -> DataFrame:
     )
 
 
+TRANSFER_COLUMNS = (
+    "transaction_key",
+    "award_key",
+    "action_date",
+    "modification_number",
+    "supplier_name",
+    "parent_uei",
+    "recipient_uei",
+    "current_total_value_of_award",
+)
+
+
 def award_transfers(staged: DataFrame) -> DataFrame:
     """Actions whose supplier and parent id both differ from those of the award's preceding action.
 

@@ -42,4 +42,5 @@ def propose_ownership_rules(spark: SparkSession, location: str) -> DataFrame:
 
 def award_transfers(spark: SparkSession, location: str) -> DataFrame:
     """The actions with which an award changed hands, and whether its contractor did too."""
-    return parents.award_transfers(Warehouse.open(spark, location)["stage_transactions"])
+    warehouse = Warehouse.open(spark, location).staging_once(also=parents.TRANSFER_COLUMNS)
+    return parents.award_transfers(warehouse["stage_transactions"])

@@ -27,16 +27,21 @@ def is_extension(thresholds: Thresholds) -> Column:
     return F.expr(f"is_modification AND end_date_moved_days > {thresholds.extension_days:d}")
 
 
+def keyed_actions(staged: DataFrame) -> DataFrame:
+    """Staged rows with their end date moves, and the keys of their supplier and code."""
+    code = F.expr("psc_code AS psc_key")
+    return with_end_date_moves(staged).select("*", keys.supplier_key(), code)
+
+
 def transactions(staged: DataFrame) -> DataFrame:
     """One row per staged row, keyed to the six dimensions."""
-    moved = with_end_date_moves(staged)
-    keyed = moved.select("*", keys.supplier_key(), keys.agency_key(), keys.location_key())
+    keyed = keyed_actions(staged).select("*", keys.agency_key(), keys.location_key())
     return keyed.selectExpr(
         "transaction_key",
         "award_key AS contract_key",
         "supplier_key",
         "agency_key",
-        "psc_code AS psc_key",
+        "psc_key",
         "location_key",
         "action_date AS date_key",
         "action_month",

@@ -8,6 +8,12 @@ from spendwright.settings import Settings
 from spendwright.warehouse import Warehouse
 
 
+def _staged_once(
+    spark: SparkSession, location: str, table: str, settings: Settings | None = None
+) -> DataFrame:
+    return Warehouse.open(spark, location, settings).staging_once(table)[table]
+
+
 def stage_transaction_attributes(spark: SparkSession, location: str) -> DataFrame:
     """Each staged transaction's scope, competition, program, date and value fields."""
     return Warehouse.open(spark, location)["stage_transactions"].select(
@@ -59,7 +65,7 @@ def dim_contract(spark: SparkSession, location: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, location: str) -> DataFrame:
     """Transactions keyed to the dimensions, with the days each moved its award's end date."""
-    return Warehouse.open(spark, location)["fact_transactions"]
+    return _staged_once(spark, location, "fact_transactions")
 
 
 def fact_price_index(spark: SparkSession, location: str) -> DataFrame:
@@ -74,7 +80,7 @@ def category_monthly_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 def category_monthly_behavior(spark: SparkSession, location: str) -> DataFrame:
     """Modifications and extensions per category over trailing twelve months."""
-    return Warehouse.open(spark, location)["category_monthly_behavior"]
+    return _staged_once(spark, location, "category_monthly_behavior")
 
 
 def supplier_monthly_metrics(spark: SparkSession, location: str) -> DataFrame:
@@ -84,7 +90,7 @@ def supplier_monthly_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 def contract_risk_summary(spark: SparkSession, location: str) -> DataFrame:
     """Each award's supplier, category, growth, modifications and schedule movement."""
-    return Warehouse.open(spark, location)["contract_risk_summary"]
+    return _staged_once(spark, location, "contract_risk_summary")
 
 
 def category_price_exposure(spark: SparkSession, location: str) -> DataFrame:
@@ -105,5 +111,4 @@ def category_risk_scores(
 
     With ``settings``, they are scored anew under those thresholds and indicator weights.
     """
-    warehouse, name = Warehouse.open(spark, location, settings), "category_risk_scores"
-    return (warehouse.derive(name) if settings else warehouse[name]).select(*SCORE_COLUMNS)
+    return _staged_once(spark, location, "category_risk_scores", settings).select(*SCORE_COLUMNS)

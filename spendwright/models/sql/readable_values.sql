@@ -4,7 +4,8 @@ WITH texts AS (
         federal_action_obligation, base_and_all_options_value, current_total_value_of_award,
         potential_total_value_of_award, number_of_offers_received, action_date_fiscal_year,
         action_date, period_of_performance_start_date, period_of_performance_current_end_date,
-        period_of_performance_potential_end_date, initial_report_date, last_modified_date
+        period_of_performance_potential_end_date, initial_report_date, last_modified_date,
+        total_dollars_obligated
     ]) AS raw
     FROM contract_transactions
 ), forms AS (

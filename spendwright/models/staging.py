@@ -73,6 +73,7 @@ _READ_LATE = {
     "performance_start_date": ("period_of_performance_start_date", parsing.day),
     "end_date": ("period_of_performance_current_end_date", parsing.day),
     "performance_potential_end_date": ("period_of_performance_potential_end_date", parsing.day),
+    "running_total": ("total_dollars_obligated", parsing.amount),
     "base_and_all_options_value": ("base_and_all_options_value", parsing.amount),
     "current_total_value_of_award": ("current_total_value_of_award", parsing.amount),
     "potential_total_value_of_award": ("potential_total_value_of_award", parsing.amount),

@@ -6,27 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.operators.key_sets import KeySet, Lookup
-from spendwright.operators.ranking import first_per_key
 from spendwright.session import materialize
 
 REMOVED = "_removed"
-EDIT_NUMBER = "_edit"
 
 
 def surviving(edits: DataFrame) -> DataFrame:
     """The rows that some edits insert or update."""
-    return edits.where(f"NOT {REMOVED}").drop(REMOVED, EDIT_NUMBER)
-
-
-def last_edits(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of several numbered edits to one key, the last."""
-    return first_per_key(edits, keys, [F.desc(EDIT_NUMBER)])
-
-
-def apply_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The table after its numbered edits, which have ``count`` rows between them."""
-    untouched = KeySet(edits.select(*keys), count).omit(rows)
-    return untouched.unionByName(surviving(last_edits(edits, keys)))
+    return edits.where(f"NOT {REMOVED}").drop(REMOVED)
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Telling apart the rows with given keys in a far larger table, without shuffling that table.
-
-A small set of keys is broadcast. A larger one broadcasts a Bloom filter, so that only likely rows
-are shuffled for the exact join. Only beyond that is the whole table shuffled.
-"""
+"""Telling apart the rows with given keys in a far larger table."""
 
 from __future__ import annotations
 
@@ -15,14 +11,13 @@ from pyspark.sql import functions as F
 from spendwright.operators.joins import MAX_BROADCAST_ROWS
 from spendwright.session import materialize
 
-# A Bloom filter of this many 64-bit words passes a third of all other rows at this many keys.
-MAX_FILTER_WORDS = 2**22
-MAX_FILTERED_KEYS = 100_000_000
-
 
 @dataclass(frozen=True)
 class KeySet:
-    """Stored or materialized keys, and how many rows they have."""
+    """Stored or materialized keys, and how many rows they have.
+
+    Few keys are broadcast, which spares the table its shuffle. Many are left to a shuffle join.
+    """
 
     rows: DataFrame
     size: int
@@ -39,32 +34,11 @@ class KeySet:
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys."""
-        candidates = self.sift(table, "left_semi") if self._wants_filter else table
-        return self._join(candidates, "left_semi")
+        return self._join(table, "left_semi")
 
     def omit(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have none of the keys."""
-        if not self._wants_filter:
-            return self._join(table, "left_anti")
-        cleared = self._join(self.sift(table, "left_semi"), "left_anti")
-        return self.sift(table, "left_anti").unionByName(cleared)
-
-    def sift(self, table: DataFrame, how: str) -> DataFrame:
-        """The rows that may have one of the keys (``left_semi``), or cannot (``left_anti``).
-
-        A key's hash chooses one word of the Bloom filter, and three bits within it.
-        """
-        typed = ", ".join(f"CAST({name} AS {data_type})" for name, data_type in self.rows.dtypes)
-        word = f"pmod(xxhash64({typed}), {min(self.size // 2 + 1, MAX_FILTER_WORDS)})"
-        bits = " | ".join(f"shiftleft(1L, (hash({typed}) >> {at}) & 63)" for at in (0, 6, 12))
-        by_word = self.rows.groupBy(F.expr(f"{word} AS _word"))
-        words = by_word.agg(F.expr(f"bit_or({bits}) AS _bits"))
-        all_set = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
-        return table.join(F.broadcast(words), all_set, how)
-
-    @property
-    def _wants_filter(self) -> bool:
-        return MAX_BROADCAST_ROWS < self.size <= MAX_FILTERED_KEYS
+        return self._join(table, "left_anti")
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.rows) if self.size <= MAX_BROADCAST_ROWS else self.rows

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from spendwright.session import concurrently
 from spendwright.sources.csv_tables import CsvExport
 from spendwright.sources.schemas import LOOKUP_SCHEMAS
 from spendwright.sources.store import Change, Store, Table, schema_of
-from spendwright.warehouse import Warehouse
+from spendwright.warehouse import BUILT_WITH, Warehouse
 
 STAGED = "stage_transactions"
 QUARANTINE = "quarantine"
@@ -25,20 +26,30 @@ ACTIVITY = "monthly_activity"
 METRICS = "category_monthly_metrics"
 BEHAVIOR = "category_monthly_behavior"
 SCORES = "category_risk_scores"
+SKETCHES = "monthly_sketches"
 
 LAYERS = {
     STAGED: "staging",
     **dict.fromkeys([*DIMENSION_KEYS, FACT, "fact_price_index"], "warehouse"),
-    ACTIVITY: "summaries",
+    **dict.fromkeys([ACTIVITY, SKETCHES], "summaries"),
     **dict.fromkeys([METRICS, BEHAVIOR, SCORES], "marts"),
     **dict.fromkeys(["supplier_monthly_metrics", "contract_risk_summary"], "marts"),
 }
-_PARTITIONED_BY = {FACT: "fiscal_year"}
+# The tables that grow with the transactions and that merges update, a partition at a time.
+_PARTITIONED_BY = {
+    STAGED: "action_month",
+    FACT: "action_month",
+    "dim_contract": "year(first_action_date)",
+    ACTIVITY: "year(month_start)",
+}
 
 # Staging and prices come first. Two independent chains of steps then build on them.
 _FOUNDATION = (STAGED, "fact_price_index")
 _CATEGORY_STEPS = ((FACT,), (ACTIVITY,), (METRICS, BEHAVIOR), (SCORES,))
-_SUPPLIER_STEPS = ((*DIMENSION_KEYS, "supplier_monthly_metrics"), ("contract_risk_summary",))
+_SUPPLIER_STEPS = (
+    (*DIMENSION_KEYS, "supplier_monthly_metrics", SKETCHES),
+    ("contract_risk_summary",),
+)
 
 # The note that tells how far loading had got when staging last saw the raw table.
 STAGED_FROM = "staged_from"
@@ -69,25 +80,26 @@ def loading_progress(change: Change, raw: DataFrame) -> dict:
 
 
 def _write_staging(change: Change, warehouse: Warehouse) -> None:
-    """Write the staged and the quarantined copies from a single shuffle of the raw table."""
+    """Write the staged and the quarantined copies from a single pass over the raw table."""
     current = staging.current_and_keyless(warehouse["checked_copies"])
     copies = staging.completed(current, warehouse["ownership_spans"], warehouse.settings.scope)
-    judged = copies.withColumn("usable", F.expr(staging.IS_USABLE))
-    run = change.write("staging", STAGED, judged, split_by="usable")
-
-    def folders(part: str) -> list[str]:
-        return [f"{run}/{part}"] if change.files.exists(f"{run}/{part}") else []
+    month, usable = _PARTITIONED_BY[STAGED], F.expr(staging.IS_USABLE)
+    judged = copies.withColumns({"usable": usable, month: F.when(usable, F.col(month))})
+    parts = ["usable", month]
+    run = change.write("staging", STAGED, judged.hint("rebalance", *parts), parts)
 
     staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY))
-    change.define(STAGED, Table("staging", staged_schema, folders("usable=true")))
-    unusable = change.read(folders("usable=false"), schema_of(copies))
+    months = change.partitions_in(f"{run}/usable=true")
+    change.define(STAGED, Table("staging", staged_schema, months, month))
+    unusable = change.read(change.partitions_in(f"{run}/usable=false"), schema_of(copies))
     change.replace("staging", QUARANTINE, staging.quarantined_rows(unusable))
     change.note(STAGED_FROM, loading_progress(change, warehouse[RAW]))
+    change.note(BUILT_WITH, asdict(warehouse.settings))
 
 
 def write_tables(change: Change, inputs: Warehouse, names: Collection[str]) -> None:
     """Rebuild the named tables, each from the stored tables before it, side by side if they can."""
-    warehouse = inputs.over(change)
+    warehouse = inputs.over(change).reusing("supplier_sites", "supplier_months")
 
     def write_table(name: str) -> None:
         if name == STAGED:

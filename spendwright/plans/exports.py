@@ -7,11 +7,13 @@ from spendwright.plans.build import SCORES, STAGED, stored_figures, table_figure
 from spendwright.quality import summaries
 from spendwright.reports.tables import ReportTables
 from spendwright.sources.csv_tables import CsvExport, export_csv
+from spendwright.sources.search_pages import SET_ASIDE_FOLDER
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 
 REPORT_FOLDER = "exports/report"
 ANALYST_FOLDER = "exports/analyst"
+FOLDERS = (REPORT_FOLDER, ANALYST_FOLDER, SET_ASIDE_FOLDER)
 
 _REPORT_AMOUNTS = {
     "category_group_monthly": "month_obligation",
@@ -29,9 +31,16 @@ ANALYST_TABLES = (
 )
 
 
-def export_report(store: Store, warehouse: Warehouse) -> CsvExport:
+def report_root(store: Store, folder: str | None = None) -> str:
+    """Where the dashboard's tables are published: in the given folder, or else in the store."""
+    return folder or store.files.absolute(REPORT_FOLDER)
+
+
+def export_report(
+    store: Store, warehouse: Warehouse, folder: str | None = None, label: str | None = None
+) -> CsvExport:
     """Write the dashboard's seven tables in place of the previous export."""
-    return export_csv(store.spark, ReportTables(warehouse), store.files.absolute(REPORT_FOLDER))
+    return export_csv(store.spark, ReportTables(warehouse), report_root(store, folder), label)
 
 
 def report_figures(export: CsvExport) -> DataFrame:

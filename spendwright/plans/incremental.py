@@ -2,8 +2,9 @@
 
 A change travels down a chain, and each link narrows the work for the next: changed transactions
 name the awards whose fact rows are recomputed, changed fact rows adjust the monthly activity, and
-changed activity names the trailing windows to recompute. Only rows that differ are written. The
-other dimensions, the supplier and award marts and the scores are then rebuilt from these tables.
+changed activity names the trailing windows to recompute. Only partitions in which a row differs
+are rewritten. The other dimensions, the supplier and award marts and the scores are then rebuilt
+from these tables.
 """
 
 from collections.abc import Collection, Sequence
@@ -22,10 +23,10 @@ from spendwright.operators.trailing import MONTH, in_report_months, in_windows,
 from spendwright.plans import build
 from spendwright.plans.build import ACTIVITY, FACT, LAYERS, QUARANTINE, STAGED, STAGED_FROM
 from spendwright.plans.ingest import RAW, RULES
-from spendwright.session import concurrently, materialize
+from spendwright.session import concurrently, materialize, scratch_table
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change, Store
-from spendwright.warehouse import MissingTableError, Warehouse
+from spendwright.warehouse import MissingTableError, Warehouse, outdated_tables
 
 _WINDOWED_MARTS = {build.METRICS: category_marts.metrics, build.BEHAVIOR: category_marts.behavior}
 
@@ -39,8 +40,13 @@ def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
     """Merge the files, prices and lookups loaded since staging last ran. False if none were.
 
     Rows that reach the raw table by other means than a load are recognized by their load time.
+    Tables that were built under other settings cannot be merged into, and are rebuilt instead.
     """
     _require_built(store)
+    if outdated_tables(store, inputs.settings):
+        with store.change() as change:
+            _rebuild(change, inputs, set(change))
+        return True
     with store.change() as change:
         warehouse = inputs.over(change)
         merged, loaded = change.notes[STAGED_FROM], build.loading_progress(change, warehouse[RAW])
@@ -62,6 +68,8 @@ def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
 def restate_ownership(store: Store, inputs: Warehouse, rules: DataFrame) -> DataFrame:
     """Put new ownership rules into effect, and report the spend that moves between suppliers."""
     _require_built(store)
+    if outdated_tables(store, inputs.settings):
+        raise MissingTableError(f"{store.root} was built under other settings; build it again")
     with store.change() as change:
         change.replace("lookups", RULES, rules)
         moved = _restate_staging(change)
@@ -92,13 +100,14 @@ def _merge_staging(
     change: Change, warehouse: Warehouse, since: int | None, reloaded: Collection[str]
 ) -> DataFrame:
     """Put newer copies into staging or quarantine. Returns the awards that they enter or leave."""
-    raw, staged, quarantine = warehouse[RAW], change[STAGED], change[QUARANTINE]
+    raw, quarantine = warehouse[RAW], change[QUARANTINE]
     is_reloaded = F.col("_source_file").isin(list(reloaded))
+    replaced = materialize(change[STAGED].where(is_reloaded).select(KEY, "award_key"))
     is_later = F.expr("true" if since is None else f"_loaded_at > timestamp_micros({since:d})")
     arrived = raw.where(is_reloaded | is_later)
     if reloaded:
         # A transaction whose current copy went with its file falls back on its other copies.
-        lost = stack(table.where(is_reloaded).select(KEY) for table in (staged, quarantine))
+        lost = stack([replaced, quarantine.where(is_reloaded).select(KEY)])
         orphans = KeySet.of(lost, F.col(KEY).alias(staging.RAW_KEY))
         arrived = stack([arrived, orphans.pick(raw.where(~is_reloaded & ~is_later))])
 
@@ -113,13 +122,13 @@ def _merge_staging(
     spans, scope = warehouse["ownership_spans"], warehouse.settings.scope
     rows = staging.completed(current.where(f"{KEY} IS NOT NULL"), spans, scope)
     edits = rows.withColumn(REMOVED, ~F.expr(IS_USABLE)).drop(*staging.QUARANTINE_ONLY)
-    dropped = staged.where(is_reloaded).join(current, KEY, "left_anti")
+    dropped = replaced.join(current, KEY, "left_anti")
     change.merge("staging", STAGED, stack([edits, dropped.withColumn(REMOVED, F.lit(True))]), [KEY])
     kept = quarantine.where(~is_reloaded).join(current, KEY, "left_anti")
     change.replace("staging", QUARANTINE, stack([kept, staging.quarantined_rows(current)]))
 
     awards = newer.selectExpr("explode(array(before.award_key, after.award_key)) AS award_key")
-    return stack([awards, staged.where(is_reloaded).select("award_key")])
+    return stack([awards, replaced.select("award_key")])
 
 
 def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> None:
@@ -128,7 +137,7 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
     if FACT in change:
         awards = KeySet.of(touched, "award_key")
         contracts = awards.named("contract_key")
-        actions = change.lookup(STAGED)(awards)
+        actions = scratch_table(change.lookup(STAGED)(awards), "touched-awards")
         fact_changes = _replace_rows(change, FACT, contracts, facts.transactions(actions), [KEY])
         merged.add(FACT)
         if "dim_contract" in change:
@@ -138,7 +147,11 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
         if ACTIVITY in change:
             _refresh_windows(change, fact_changes, inputs.settings.thresholds)
             merged.update([ACTIVITY, *_WINDOWED_MARTS])
-    build.write_tables(change, inputs, set(change) - merged)
+    _rebuild(change, inputs, set(change) - merged)
+
+
+def _rebuild(change: Change, inputs: Warehouse, names: Collection[str]) -> None:
+    build.write_tables(change, inputs, names)
     if "test_results" in change:
         build.write_test_results(change, inputs)
 

@@ -61,7 +61,7 @@ def land(change: Change, volumes: DataFrame, scope: Scope) -> DataFrame:
     records = archives.unpack(volumes, scope=scope)
     is_receipt = F.expr(archives.IS_RECEIPT)
     part = F.when(is_receipt, "receipts").otherwise(_delivery_id("_source_file", "_loaded_at"))
-    run = change.write("raw", RAW, records.withColumn("delivery", part), split_by="delivery")
+    run = change.write("raw", RAW, records.withColumn("delivery", part), ["delivery"])
     folder = F.concat(F.lit(f"{run}/delivery="), _delivery_id())
     return (
         change.read([run], schema_of(records))
@@ -204,7 +204,10 @@ def file_totals(raw: DataFrame) -> DataFrame:
 
 
 def load_prices(store: Store, downloads: DataFrame) -> bool:
-    """Replace the whole price table by the newest sound run. False if there is none."""
+    """Replace the whole price table by the newest sound run, if there is one.
+
+    Tells whether the prices are up to date: false if there is no run or the newest was refused.
+    """
     runs = prices.check_runs(downloads).selectExpr("unix_micros(fetched_at) AS run", "error")
     newest_sound, newest_error = runs.selectExpr(
         "max(run) FILTER (WHERE error IS NULL)", "max_by(error, run)"
@@ -216,4 +219,4 @@ def load_prices(store: Store, downloads: DataFrame) -> bool:
     run = downloads.where(f"fetched_at = timestamp_micros({newest_sound:d})")
     with store.change() as change:
         change.replace("raw", PRICES, prices.observations(run))
-    return True
+    return newest_error is None

@@ -114,7 +114,8 @@ def build_warehouse(spark: SparkSession, folder: str, lookups: str | None = None
     if lookups is not None:
         ingest.load_lookups(store, lookups)
     build.build_warehouse(store, inputs)
-    return build.stored_figures(store, [name for name in build.LAYERS if name != ACTIVITY])
+    published = [name for name, layer in build.LAYERS.items() if layer != "summaries"]
+    return build.stored_figures(store, published)
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +141,7 @@ def export_marts_and_qa(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Reload prices and rebuild everything, and return the exported monthly group table."""
     store, inputs = _trial(spark, folder, PRICES)
-    export = refresh.full_refresh(store, inputs, inputs["price_downloads"])
+    export = refresh.full_refresh(store, inputs, inputs["price_downloads"]).export
     return export["category_group_monthly"].select(
         "psc_group",
         "month_start",
@@ -163,7 +164,7 @@ def monthly_refresh(
     store, inputs = _trial(spark, folder, RAW, PRICES)
     export = refresh.monthly_refresh(
         store, inputs, inputs["source_archives"], inputs["price_downloads"], run_date
-    )
+    ).export
     return export["category_detail_monthly"].select(
         "psc_code",
         "month_start",
@@ -178,6 +179,18 @@ def monthly_refresh(
     )
 
 
+def publish_scheduled_runs(
+    spark: SparkSession,
+    folder: str,
+    run_dates: Collection[date] = (date(2026, 9, 8), date(2026, 10, 8), date(2026, 11, 8)),
+    report_folder: str | None = None,
+) -> DataFrame:
+    """Work through a monthly schedule, and tell what each run loaded and what stood published."""
+    store, inputs = _trial(spark, folder, RAW, PRICES)
+    arrivals = inputs["source_archives"], inputs["price_downloads"]
+    return refresh.scheduled_runs(store, inputs, *arrivals, run_dates, report_folder)
+
+
 def fact_orphan_keys(
     spark: SparkSession, folder: str, published_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:

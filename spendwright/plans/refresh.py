@@ -1,24 +1,52 @@
-"""The two scheduled runs, from new files through to the dashboard's CSV tables."""
+"""The scheduled runs, from new files through to the dashboard's CSV tables."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spendwright.functions import money, periods
 from spendwright.plans import incremental, ingest
 from spendwright.plans.build import build_warehouse
-from spendwright.plans.exports import export_report
+from spendwright.plans.exports import export_report, report_root
+from spendwright.settings import Scope
 from spendwright.sources.csv_tables import CsvExport
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 
+NONE, LOADED, REFUSED = "none", "loaded", "refused"
+
+_OUTCOMES = f"""
+    run_date date, archives string, prices string, succeeded boolean, published_run date,
+    group_rows bigint, net_obligation {money.TOTAL_TYPE}, price_rows bigint"""
+
 logger = logging.getLogger(__name__)
 
 
-def full_refresh(store: Store, inputs: Warehouse, price_downloads: DataFrame) -> CsvExport:
+class Refresh(NamedTuple):
+    """What a refresh exported, and whether it had to go on without input that it refused."""
+
+    export: CsvExport
+    is_stale: bool
+
+
+def _reload_year(store: Store, volumes: DataFrame, run_date: date, scope: Scope) -> str:
+    """Reload the fiscal year of ``run_date``, whose files change monthly, and tell how it went."""
+    year = scope.fiscal_year_of(run_date)
+    deliveries = ingest.reload_fiscal_year(store, volumes, year, scope).collect()
+    rejected = [delivery for delivery in deliveries if delivery.status == "rejected"]
+    for delivery in rejected:
+        logger.warning("%s was rejected: %s", delivery.file_name, delivery.error)
+    return REFUSED if rejected else LOADED if deliveries else NONE
+
+
+def full_refresh(store: Store, inputs: Warehouse, price_downloads: DataFrame) -> Refresh:
     """Reload prices, then rebuild, test and export everything from the raw rows already loaded."""
-    ingest.load_prices(store, price_downloads)
-    return export_report(store, build_warehouse(store, inputs))
+    has_prices = ingest.load_prices(store, price_downloads)
+    return Refresh(export_report(store, build_warehouse(store, inputs)), not has_prices)
 
 
 def monthly_refresh(
@@ -28,17 +56,56 @@ def monthly_refresh(
     price_downloads: DataFrame,
     run_date: date,
     merge: bool = False,
-) -> CsvExport:
-    """Reload the fiscal year of ``run_date``, whose files change monthly, then refresh all else.
+) -> Refresh:
+    """Reload the fiscal year of ``run_date`` and the prices, then refresh all else.
 
     With ``merge``, the built tables are updated instead of rebuilt, to the same result.
     """
-    scope = inputs.settings.scope
-    deliveries = ingest.reload_fiscal_year(store, volumes, scope.fiscal_year_of(run_date), scope)
-    for rejected in deliveries.where("status = 'rejected'").collect():
-        logger.warning("%s was rejected: %s", rejected.file_name, rejected.error)
-    if not merge:
-        return full_refresh(store, inputs, price_downloads)
-    ingest.load_prices(store, price_downloads)
-    incremental.merge_new_loads(store, inputs)
-    return export_report(store, inputs.over(store))
+    archives = _reload_year(store, volumes, run_date, inputs.settings.scope)
+    has_prices = ingest.load_prices(store, price_downloads)
+    (incremental.merge_new_loads if merge else build_warehouse)(store, inputs)
+    return Refresh(export_report(store, inputs.over(store)), archives == REFUSED or not has_prices)
+
+
+def _load_latest_prices(store: Store, downloads: DataFrame) -> str:
+    (latest,) = downloads.selectExpr("unix_micros(max(fetched_at))").first()
+    if latest is None:
+        return NONE
+    run = downloads.where(f"fetched_at = timestamp_micros({latest:d})")
+    return LOADED if ingest.load_prices(store, run) else REFUSED
+
+
+def _published_figures(store: Store, folder: str | None) -> tuple:
+    try:
+        export = CsvExport(store.spark, report_root(store, folder))
+    except FileNotFoundError:
+        return None, None, None, None
+    totals = F.count("*"), money.total_or_zero("month_obligation")
+    groups = export["category_group_monthly"].agg(*totals).first()
+    return export.label and date.fromisoformat(export.label), *groups, export["price_index"].count()
+
+
+def scheduled_runs(
+    store: Store,
+    inputs: Warehouse,
+    volumes: DataFrame,
+    price_downloads: DataFrame,
+    run_dates: Iterable[date],
+    report_folder: str | None = None,
+) -> DataFrame:
+    """Do the monthly runs in order, publishing only when no input was refused. One row per run.
+
+    A run sees what was fetched up to the end of its day in UTC, and no older input stands in for
+    the newest. Whatever it accepts stays loaded, but if it refuses anything it leaves the built
+    tables and the report as they were. Its figures are read from the report as it then stands.
+    """
+    outcomes = []
+    for run_date in sorted(set(run_dates)):
+        is_visible = periods.utc_day("fetched_at") <= run_date
+        archives = _reload_year(store, volumes.where(is_visible), run_date, inputs.settings.scope)
+        prices = _load_latest_prices(store, price_downloads.where(is_visible))
+        if succeeded := REFUSED not in (archives, prices):
+            export_report(store, build_warehouse(store, inputs), report_folder, str(run_date))
+        figures = _published_figures(store, report_folder)
+        outcomes.append((run_date, archives, prices, succeeded, *figures))
+    return store.spark.createDataFrame(outcomes, _OUTCOMES)

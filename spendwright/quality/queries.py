@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendwright.quality import checks, loads, profiles, reconciliation, summaries
 from spendwright.session import materialize
 from spendwright.sources import search_pages
+from spendwright.sources.csv_tables import export_csv
 from spendwright.sources.store import Store
 from spendwright.warehouse import Warehouse
 
@@ -91,6 +92,7 @@ def unnamed_material_groups(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_marts_to_fact(spark: SparkSession, location: str) -> DataFrame:
     """Whether the monthly marts add up to the transaction fact, to the cent."""
     warehouse = Warehouse.open(spark, location)
+    warehouse.staging_once("supplier_monthly_metrics", "fact_transactions")
     return reconciliation.marts_against_fact(
         warehouse["supplier_monthly_metrics"],
         warehouse["category_monthly_metrics"],
@@ -98,13 +100,28 @@ def reconcile_marts_to_fact(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def reconcile_search_totals(spark: SparkSession, location: str) -> DataFrame:
-    """Loaded counts and dollars against the publisher's search answers, per code and month."""
+def reconcile_award_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each award's loaded actions add up to the publisher's running total."""
+    staged = Warehouse.open(spark, location)["stage_transactions"]
+    return reconciliation.awards_against_running_totals(staged)
+
+
+def reconcile_search_totals(
+    spark: SparkSession, location: str, set_aside: str | None = None
+) -> DataFrame:
+    """Loaded counts and dollars against the publisher's search answers, per code and month.
+
+    Pages that cannot be used are exported as ``unusable_pages`` to the folder ``set_aside``. By
+    default that is ``exports/search`` in a store; an input folder is never written to, and gets a
+    new store in the shared folder.
+    """
     warehouse = Warehouse.open(spark, location)
     requests = warehouse["search_pages"]
     parsed = materialize(search_pages.parse_pages(requests))
-    with Store.scratch(spark, "search").change() as change:
-        change.replace("quality", "unusable_search_pages", search_pages.unusable_pages(parsed))
+    if set_aside is None:
+        store = Store(spark, location) or Store.scratch(spark, "search")
+        set_aside = store.files.absolute(search_pages.SET_ASIDE_FOLDER)
+    export_csv(spark, {"unusable_pages": search_pages.unusable_pages(parsed)}, set_aside)
     return reconciliation.staged_against_search(
         warehouse["stage_transactions"], requests, search_pages.search_results(parsed)
     )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
+from spendwright.models.facts import ACTION_ORDER
 from spendwright.operators.joins import listing, stack
+from spendwright.operators.ranking import hash_first
 
 _WITHIN_A_CENT = "abs(difference) <= 0.01"
 
@@ -53,3 +55,35 @@ def staged_against_search(staged: DataFrame, requests: DataFrame, results: DataF
     )
     compared = months.withColumn("difference", money.difference("staged_net", "search_net"))
     return compared.selectExpr("*", f"search_count = staged_count AND {_WITHIN_A_CENT} AS matches")
+
+
+def awards_against_running_totals(staged: DataFrame) -> DataFrame:
+    """Each award's loaded actions against the running total that the publisher gives with them.
+
+    What the first action's total holds beyond that action was obligated before the loaded history.
+    What the last action's total holds beyond that opening and all loaded actions is unexplained.
+    """
+    action = f"struct({', '.join(ACTION_ORDER)}, running_total, obligation_amount)"
+    awards = staged.groupBy(*hash_first("award_key")).agg(
+        F.expr("count(*) AS action_count"),
+        money.net_obligation(),
+        F.expr(f"min({action}) AS first"),
+        F.expr(f"max({action}).running_total AS reported_total"),
+    )
+    opening = money.difference("first.running_total", "first.obligation_amount")
+    unexplained = money.difference("reported_total", "opening_obligation + net_obligation")
+    status = """
+        CASE WHEN unexplained IS NULL THEN 'unknown'
+             WHEN abs(unexplained) > 0.01 THEN 'mismatch'
+             WHEN abs(opening_obligation) > 0.01 THEN 'starts earlier'
+             ELSE 'complete' END AS status"""
+    compared = awards.withColumn("opening_obligation", opening)
+    return compared.withColumn("unexplained", unexplained).selectExpr(
+        "award_key AS contract_key",
+        "action_count",
+        "net_obligation",
+        "opening_obligation",
+        "reported_total",
+        "unexplained",
+        status,
+    )

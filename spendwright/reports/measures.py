@@ -63,7 +63,7 @@ _IS_TIER_1 = "priority_rank = 1"
 
 MEASURES = {
     "total_obligation": Measure(GROUPS, _total("month_obligation")),
-    "month_count": Measure(GROUPS, _sql("max(_month_count)")),
+    "month_count": Measure(GROUPS, _sql("1L")),
     "has_core_product": Measure(GROUPS, _sql("bool_or(is_core_product)")),
     "t12m_obligation": Measure(GROUPS, _total("t12m_obligation"), True),
     "concentrated_obligation": Measure(GROUPS, _total("t12m_obligation", _IS_HIGH), True),
@@ -78,9 +78,9 @@ MEASURES = {
     "market_obligation": Measure(SUPPLIERS, _total("net_obligation")),
     "supplier_not_competed_obligation": Measure(SUPPLIERS, _total("not_competed_obligation")),
     "supplier_modifications": Measure(SUPPLIERS, _sql("sum(modification_count)")),
-    "suppliers": Measure(SUPPLIERS, _sql("count(DISTINCT supplier_name)")),
+    "suppliers": Measure(SUPPLIERS, _sql("count(DISTINCT _supplier)")),
     "active_suppliers": Measure(
-        SUPPLIERS, _sql("count(DISTINCT supplier_name) FILTER (WHERE net_obligation > 0)")
+        SUPPLIERS, _sql("count(DISTINCT _supplier) FILTER (WHERE net_obligation > 0)")
     ),
     "contract_value": Measure(CONTRACTS, _total("net_obligation")),
     "contract_count": Measure(CONTRACTS, _sql("count(*)")),
@@ -108,16 +108,35 @@ def _passes(filters: Filters, columns: Collection[str]) -> Column:
     return reduce(and_, tests, F.lit(True))
 
 
+@dataclass(frozen=True)
+class _View:
+    """A grouping, its filters, and the columns that also get an ``(all)`` row."""
+
+    by: Sequence[str]
+    filters: Filters
+    with_all: Sequence[str]
+
+    @property
+    def shows_single_months(self) -> bool:
+        return bool({"month_start", "month_label"} & set(self.by) - set(self.with_all))
+
+
 class Dashboard:
     """Measures and drilldowns over the report tables of a warehouse or of a CSV export.
 
     Tables with a month can be grouped and filtered by fiscal periods, and tables with a category
     group by that group's attributes. A filter passes over the tables that it does not concern.
+    The months in view are those of ``calendar``, or without one the months that have any data.
     """
 
     def __init__(
-        self, tables: Mapping[str, DataFrame], group_names: DataFrame, scope: Scope = Scope()
+        self,
+        tables: Mapping[str, DataFrame],
+        group_names: DataFrame,
+        scope: Scope = Scope(),
+        calendar: DataFrame | None = None,
     ) -> None:
+        self._calendar = calendar
         self._tables = tables
         self._group_names = group_names
         self._scope = scope
@@ -142,9 +161,10 @@ class Dashboard:
         """One row per combination of ``by``, with a column per measure.
 
         ``filters`` maps a column to its allowed values, or to None for no restriction. The columns
-        in ``with_all`` also get an ``(all)`` row. Grouping by ``period`` gives each month, fiscal
-        quarter and fiscal year, and all time, at once. ``market_obligation``, the base of
-        ``supplier_share``, ignores any grouping or filter by supplier.
+        in ``with_all`` also get an ``(all)`` row, over the values that pass the filters. Grouping
+        by ``period`` gives each month, fiscal quarter and fiscal year, and all time, at once.
+        ``market_obligation``, the base of ``supplier_share``, ignores any grouping or filter by
+        supplier.
         """
         filters = filters or {}
         needed = dict.fromkeys(part for name in measures for part in RATIOS.get(name, [name]))
@@ -159,12 +179,36 @@ class Dashboard:
         parts = []
         for table, rows in tables.items():
             names = [name for name in needed if MEASURES[name].table == table]
-            parts.append(_aggregate(also_under_all(rows, *with_all), names, by, filters))
+            parts.append(self._aggregate(rows, names, _View(by, filters, with_all)))
         values = parts[0]
         if len(parts) > 1:
             values = stack(parts).groupBy(*by).agg(*[F.max(name).alias(name) for name in needed])
         return values.selectExpr(*by, *map(_as_result, measures))
 
+    def _aggregate(self, rows: DataFrame, names: Sequence[str], view: _View) -> DataFrame:
+        """Some measures of one table, with snapshots blanked where several months are in view."""
+        snapshots = [name for name in names if MEASURES[name].snapshot]
+        if view.shows_single_months or not (snapshots or "month_count" in names):
+            return _cells(rows, names, view)
+        if self._calendar is None:
+            rows = months = materialize(rows)
+        else:
+            months = _with_calendar(self._calendar.select("month_start"), "period" in view.by)
+        keys = [name for name in view.by if name in _CALENDAR]
+        months = months.where(_passes(view.filters, _CALENDAR))
+        months = months.select(*{"month_start", *keys}).distinct()
+        counted = with_group_totals(
+            _cells(rows, names, view).drop("month_count"),
+            keys,
+            F.count("*").alias("month_count"),
+            over=also_under_all(months, *_CALENDAR.intersection(view.with_all)),
+        )
+        is_single = F.col("month_count") == 1
+        if "month_label" in keys:
+            is_single |= F.col("month_label") != ALL
+        shown = counted.withColumns({name: F.when(is_single, F.col(name)) for name in snapshots})
+        return shown.select(*view.by, *names)
+
     def _with_attributes(self, table: str, wanted: Collection[str]) -> DataFrame:
         rows = self._tables[table]
         if "psc_group" in rows.columns:
@@ -176,6 +220,9 @@ class Dashboard:
             )
             if "category_name" in wanted and "category_name" not in rows.columns:
                 rows = with_category_name(rows, self._group_names)
+        if "supplier_name" in rows.columns:
+            # Suppliers are counted by a copy of their name, which an (all) row leaves as it is.
+            rows = rows.withColumn("_supplier", F.col("supplier_name"))
         if "month_start" in rows.columns:
             rows = _with_calendar(rows, "period" in wanted)
         return rows
@@ -202,41 +249,21 @@ def _with_calendar(rows: DataFrame, every_period: bool) -> DataFrame:
     return rows.selectExpr("*", period) if every_period else rows
 
 
-def _with_month_count(rows: DataFrame, calendar_keys: Sequence[str]) -> DataFrame:
-    """Add the number of months in each row's period, whichever categories are chosen."""
-    if {"month_start", "month_label"} & set(calendar_keys):
-        return rows.selectExpr("*", "1L AS _month_count")
-    rows = materialize(rows)
-    months = rows.groupBy(*calendar_keys).agg(F.collect_set("month_start").alias("months"))
-    counts = months.selectExpr(
-        *calendar_keys, "explode(months) AS month_start", "bigint(size(months)) AS _month_count"
-    )
-    return rows.join(counts, [*calendar_keys, "month_start"])
-
-
-def _aggregate(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str], filters: Filters
-) -> DataFrame:
-    """Some measures of one table. Each kind of filter applies only after what must ignore it."""
+def _cells(rows: DataFrame, names: Sequence[str], view: _View) -> DataFrame:
+    """Group one table. Filters come before rows are repeated under ``(all)``."""
     columns = set(rows.columns)
-    rows = rows.where(_passes(filters, columns & _CALENDAR))
-    if any(MEASURES[name].snapshot or name == "month_count" for name in names):
-        rows = _with_month_count(rows, [name for name in by if name in _CALENDAR])
-    rows = rows.where(_passes(filters, columns - _CALENDAR - _SUPPLIER))
-
-    def value(name: str) -> Column:
-        measure = MEASURES[name]
-        if measure.snapshot:
-            return F.when(F.expr("max(_month_count) = 1"), measure.value()).alias(name)
-        return measure.value().alias(name)
-
-    chosen = _passes(filters, columns & _SUPPLIER)
+    values = [MEASURES[name].value().alias(name) for name in names]
+    rows = rows.where(_passes(view.filters, columns - _SUPPLIER))
+    chosen = _passes(view.filters, columns & _SUPPLIER)
     if "market_obligation" not in names:
-        return rows.where(chosen).groupBy(*by).agg(*map(value, names))
-    cells = materialize(rows.groupBy(*by, chosen.alias("_chosen")).agg(*map(value, names)))
+        return also_under_all(rows.where(chosen), *view.with_all).groupBy(*view.by).agg(*values)
+
+    repeated = also_under_all(rows.withColumn("_chosen", chosen), *view.with_all)
+    cells = materialize(repeated.groupBy(*view.by, "_chosen").agg(*values))
+    named = [F.col(name) != ALL for name in _SUPPLIER.intersection(view.with_all)]
     return with_group_totals(
         cells.where("_chosen").drop("_chosen", "market_obligation"),
-        [name for name in by if name not in _SUPPLIER],
+        [name for name in view.by if name not in _SUPPLIER],
         money.total("market_obligation").alias("market_obligation"),
-        over=cells,
+        over=cells.where(reduce(and_, named, F.lit(True))),
     )

@@ -4,11 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
+from spendwright.operators.joins import ALL
 from spendwright.operators.ranking import top_per_key
 from spendwright.reports.measures import CODES, Dashboard, Filters
 from spendwright.session import materialize
 
 SLICE = ("fiscal_year_label", "category_name")
+EXECUTIVE_CARDS = (
+    "total_obligation",
+    "t12m_obligation",
+    "concentrated_obligation",
+    "concentrated_share",
+    "not_competed_share",
+    "cost_escalation_exposure",
+    "tier1_obligation",
+    "tier1_categories",
+    "tier1_share",
+)
 _SUPPLIER_MEASURES = ("supplier_obligation", "supplier_share")
 
 
@@ -75,3 +87,27 @@ def share_trend(dashboard: Dashboard, count: int, filters: Filters | None = None
     return years.join(leaders.drop("net_obligation"), supplier).select(
         *by, "overall_rank", "net_obligation", "supplier_share"
     )
+
+
+def all_measures(dashboard: Dashboard, filters: Filters | None = None) -> DataFrame:
+    """Every measure per month, category and supplier, each also over ``(all)`` that pass.
+
+    Measures of categories and contracts know no supplier, so only its ``(all)`` rows have them.
+    Contracts know no month either, and are the same in all of a category's months.
+    """
+    market = ["month_label", "category_name"]
+    cell = [*market, "supplier_name"]
+    of_categories = [*EXECUTIVE_CARDS, "group_hhi"]
+    counts = ["supplier_modifications", "active_suppliers"]
+    of_suppliers = [*_SUPPLIER_MEASURES, "supplier_not_competed_share", *counts]
+    of_contracts = ["contract_value", "contract_count"]
+
+    contracts = dashboard.evaluate(of_contracts, ["category_name"], filters, ["category_name"])
+    totals = (
+        dashboard.evaluate(of_categories, market, filters, market)
+        .join(contracts, "category_name", "left")
+        .fillna(0, ["contract_count"])
+        .withColumn("supplier_name", F.lit(ALL))
+    )
+    cells = dashboard.evaluate(of_suppliers, cell, filters, cell).join(totals, cell, "full")
+    return cells.fillna(0, counts).select(*cell, *of_categories, *of_suppliers, *of_contracts)

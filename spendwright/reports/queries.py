@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwright.models.category_marts import at_level
 from spendwright.reports import pages, tables
-from spendwright.reports.measures import CODES, CONTRACTS, GROUPS, Dashboard
+from spendwright.reports.measures import CODES, CONTRACTS, GROUPS, Dashboard, Filters
 from spendwright.warehouse import Warehouse
 
 NO_PROGRAM = "(none)"
 SOLE_SOURCE = ("NOT COMPETED", "NOT AVAILABLE FOR COMPETITION")
+RECENT_CORE_PRODUCTS = {"fiscal_year_label": ("FY2024", "FY2025"), "is_core_product": (True,)}
 
+_SCORES = "category_risk_scores"
+_PRODUCTS = "dim_product_service"
+_AWARDS = "contract_risk_summary"
 
-def _dashboard(spark: SparkSession, location: str, *reused: str) -> Dashboard:
-    return Dashboard.over(Warehouse.open(spark, location).reusing(*reused))
+
+def _dashboard(spark: SparkSession, location: str, *from_staging: str) -> Dashboard:
+    return Dashboard.over(Warehouse.open(spark, location).staging_once(*from_staging))
 
 
 def _dashboard_over(warehouse: Warehouse, table: str, rows: DataFrame) -> Dashboard:
@@ -39,20 +44,27 @@ def report_category_groups(spark: SparkSession, location: str) -> DataFrame:
     return tables.category_groups(Warehouse.open(spark, location))
 
 
-def executive_kpis_by_month(spark: SparkSession, location: str) -> DataFrame:
+def executive_kpis_by_month(
+    spark: SparkSession, location: str, filters: Filters | None = None
+) -> DataFrame:
     """Each month's headline spend, concentration, competition, price exposure and tier 1 spend."""
-    cards = [
-        "total_obligation",
-        "t12m_obligation",
-        "concentrated_obligation",
-        "concentrated_share",
-        "not_competed_share",
-        "cost_escalation_exposure",
-        "tier1_obligation",
-        "tier1_categories",
-        "tier1_share",
-    ]
-    return _dashboard(spark, location, "category_risk_scores").evaluate(cards, ["month_start"])
+    warehouse = Warehouse.open(spark, location).staging_once(_SCORES, _PRODUCTS).reusing(_SCORES)
+    return Dashboard.over(warehouse).evaluate(pages.EXECUTIVE_CARDS, ["month_start"], filters)
+
+
+def dashboard_measures(
+    spark: SparkSession, location: str, filters: Filters | None = RECENT_CORE_PRODUCTS
+) -> DataFrame:
+    """All seventeen measures per month, category and supplier, with totals, under any slicers.
+
+    The slicers are ``month_label``, ``fiscal_year_label``, ``category_name`` and
+    ``is_core_product``.
+    """
+    warehouse = Warehouse.open(spark, location).reusing(_SCORES)
+    warehouse.staging_once(_SCORES, _AWARDS, "supplier_monthly_metrics")
+    names, scope = warehouse["psc_group_names"], warehouse.settings.scope
+    dashboard = Dashboard(tables.ReportTables(warehouse), names, scope, tables.months(warehouse))
+    return pages.all_measures(dashboard, filters)
 
 
 def snapshot_measures_by_period(spark: SparkSession, location: str) -> DataFrame:
@@ -64,19 +76,19 @@ def snapshot_measures_by_period(spark: SparkSession, location: str) -> DataFrame
 
 def risk_spend_scatter(spark: SparkSession, location: str) -> DataFrame:
     """The points of the score-against-spend chart: every material code in every month."""
-    points = _dashboard(spark, location).rows(CODES, {"is_material": [True]})
+    points = _dashboard(spark, location, _SCORES, _PRODUCTS).rows(CODES, {"is_material": [True]})
     axes = "risk_score", "t12m_obligation"
     return points.select("month_start", "psc_code", "psc_description", *axes, "priority_tier")
 
 
 def risk_spend_quadrants(spark: SparkSession, location: str) -> DataFrame:
     """The categories and dollars in each priority tier, and how many categories are new there."""
-    return pages.tier_summary(_dashboard(spark, location))
+    return pages.tier_summary(_dashboard(spark, location, _SCORES, _PRODUCTS))
 
 
 def tier_one_categories(spark: SparkSession, location: str) -> DataFrame:
     """Each month's act-first categories in order of spend."""
-    return pages.act_first(_dashboard(spark, location))
+    return pages.act_first(_dashboard(spark, location, _SCORES, _PRODUCTS))
 
 
 def core_concentration_trend(spark: SparkSession, location: str) -> DataFrame:
@@ -88,7 +100,9 @@ def core_concentration_trend(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def category_cost_matrix(spark: SparkSession, location: str) -> DataFrame:
+def category_cost_matrix(
+    spark: SparkSession, location: str, filters: Filters | None = None
+) -> DataFrame:
     """Spend, concentration, competition and price exposure per category name and month."""
     measures = [
         "has_core_product",
@@ -97,7 +111,8 @@ def category_cost_matrix(spark: SparkSession, location: str) -> DataFrame:
         "not_competed_share",
         "cost_escalation_exposure",
     ]
-    matrix = _dashboard(spark, location).evaluate(measures, ["category_name", "month_start"])
+    by = ["category_name", "month_start"]
+    matrix = _dashboard(spark, location, _SCORES).evaluate(measures, by, filters)
     return matrix.withColumnRenamed("has_core_product", "is_core_product")
 
 
@@ -107,17 +122,23 @@ def price_change_trend(spark: SparkSession, location: str) -> DataFrame:
     return _dashboard(spark, location).evaluate(measures, ["series_name", "month_start"])
 
 
-def top_suppliers_by_slice(spark: SparkSession, location: str, count: int = 15) -> DataFrame:
+def top_suppliers_by_slice(
+    spark: SparkSession, location: str, count: int = 15, filters: Filters | None = None
+) -> DataFrame:
     """The largest suppliers under every choice of fiscal year and category."""
-    return pages.top_suppliers(_dashboard(spark, location), count)
+    return pages.top_suppliers(_dashboard(spark, location), count, filters)
 
 
-def top_supplier_share_trend(spark: SparkSession, location: str, count: int = 6) -> DataFrame:
+def top_supplier_share_trend(
+    spark: SparkSession, location: str, count: int = 6, filters: Filters | None = None
+) -> DataFrame:
     """The yearly market share of each category's largest suppliers, in which mergers show."""
-    return pages.share_trend(_dashboard(spark, location), count)
+    return pages.share_trend(_dashboard(spark, location), count, filters)
 
 
-def supplier_scorecard(spark: SparkSession, location: str) -> DataFrame:
+def supplier_scorecard(
+    spark: SparkSession, location: str, filters: Filters | None = None
+) -> DataFrame:
     """Each supplier's spend, share, uncompeted share and modifications by year and category."""
     headings = {
         "supplier_obligation": "net_obligation",
@@ -126,7 +147,8 @@ def supplier_scorecard(spark: SparkSession, location: str) -> DataFrame:
         "supplier_modifications": "modifications",
     }
     by = ["fiscal_year", "category_name", "supplier_name"]
-    return _dashboard(spark, location).evaluate(list(headings), by).withColumnsRenamed(headings)
+    scorecard = _dashboard(spark, location).evaluate(list(headings), by, filters)
+    return scorecard.withColumnsRenamed(headings)
 
 
 def active_suppliers_cube(spark: SparkSession, location: str) -> DataFrame:
@@ -151,7 +173,7 @@ def contract_drilldown(
         "acquisition_program": acquisition_program,
         "extent_competed": extent_competed,
     }
-    awards = _dashboard(spark, location).rows(CONTRACTS, filters)
+    awards = _dashboard(spark, location, _AWARDS).rows(CONTRACTS, filters)
     return awards.select(
         "contract_key",
         "award_piid",

@@ -20,6 +20,9 @@ class Scope:
     first_fiscal_year: int = 2018
     last_fiscal_year: int = 2026
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "product_groups", tuple(self.product_groups))
+
     @property
     def first_day(self) -> date:
         return date(self.first_fiscal_year - 1, 10, 1)

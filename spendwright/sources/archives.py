@@ -1,11 +1,11 @@
 """The publisher's zip archives.
 
-A *volume* is one zip: ``file_name``, ``fetched_at`` and ``content``. A *delivery* is all volumes
-with one name and fetch time, and it is accepted or rejected as a whole.
+A *volume* is one zip: ``file_name``, ``fetched_at``, and either its ``path`` or, in a table of
+archives, its ``content``. A *delivery* is all volumes with one name and fetch time, and it is
+accepted or rejected as a whole.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from spendwright.operators.joins import spread
 from spendwright.operators.ranking import first_per_key
 from spendwright.settings import Scope
 from spendwright.sources import zipped_csv
+from spendwright.sources.filesystem import list_files
 from spendwright.sources.schemas import SOURCE_COLUMNS
 
 cloudpickle.register_pickle_by_value(zipped_csv)
@@ -32,30 +33,46 @@ IS_RECEIPT = "_rows_read IS NOT NULL"
 
 _LABELS = "_source_file string, _loaded_at timestamp, _rows_read bigint, _error string"
 _ZIP_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ZIP_FILES = {"pathGlobFilter": "*.[zZ][iI][pP]"}
 
 
 def read_zip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Volumes from zip files, or folders of them. A file's time stands for its fetch time."""
-    files = spark.read.load([str(path) for path in paths], "binaryFile", **_ZIP_FILES)
-    return _as_volumes(files)
+    return _as_volumes(list_files(spark, paths, ".zip"))
 
 
 def stream_zip_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """Volumes from the zip files that appear in a folder."""
-    reader = spark.readStream.options(**_ZIP_FILES, **options)
-    return _as_volumes(reader.load(str(folder), "binaryFile", _ZIP_FILE_SCHEMA))
+    """Volumes from the zip files that appear in a folder. Their content is not read here."""
+    reader = spark.readStream.options(pathGlobFilter="*.[zZ][iI][pP]", **options)
+    files = reader.load(str(folder), "binaryFile", _ZIP_FILE_SCHEMA)
+    return _as_volumes(files.selectExpr("path", "length AS size", "modificationTime AS modified"))
 
 
 def _as_volumes(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path) AS volume_id",
         "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS fetched_at",
-        "content",
+        "modified AS fetched_at",
+        "path",
+        "size",
     )
 
 
+def _file_pieces(volumes: DataFrame) -> DataFrame:
+    """One row per member of each zip file. Only the zips' directories are read for that."""
+    files = volumes.selectExpr("file_name", "fetched_at", "path", "int(NULL) AS member")
+    members = spread(files, "path").mapInArrow(zipped_csv.list_members, files.schema)
+    return spread(members, "path", "member")
+
+
+def _table_pieces(volumes: DataFrame) -> DataFrame:
+    """Small volumes as they are, and each member of a large one as a zip of its own."""
+    zips = volumes.select("volume_id", "file_name", "fetched_at", "content")
+    is_large = F.length("content") > MAX_WHOLE_VOLUME_BYTES
+    members = zips.where(is_large).mapInArrow(zipped_csv.split_volumes, zips.schema)
+    pieces = zips.where(~is_large).union(members).selectExpr("*", "crc32(content) AS piece")
+    return spread(pieces, "volume_id", "piece").select("file_name", "fetched_at", "content")
+
+
 def unpack(
     volumes: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, scope: Scope | None = None
 ) -> DataFrame:
@@ -64,6 +81,7 @@ def unpack(
     A receipt (``IS_RECEIPT``) holds ``_rows_read`` and, for a volume that is no readable zip of
     UTF-8 CSV with all source columns, ``_error``. Volumes, and the members of large ones, are
     spread over tasks while still compressed, so that one delivery is parsed by the whole cluster.
+    Members of files are streamed from storage, so neither a zip nor a member has a size limit.
     """
     schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in columns), _LABELS]))
     # Spark cannot push a filter into Python, so the reader is told what is not worth passing on.
@@ -72,11 +90,8 @@ def unpack(
         "naics_code": (scope.industry_prefix,),
     }
     read = zipped_csv.VolumeReader(SOURCE_COLUMNS, columns, prefixes or {}, to_arrow_schema(schema))
-    zips = volumes.select("volume_id", "file_name", "fetched_at", "content")
-    split = partial(zipped_csv.split_volumes, max_bytes=MAX_WHOLE_VOLUME_BYTES)
-    pieces = zips.mapInArrow(split, zips.schema).selectExpr("*", "crc32(content) AS piece")
-    shuffled = spread(pieces, "volume_id", "piece").select("file_name", "fetched_at", "content")
-    records = shuffled.mapInArrow(read, schema)
+    pieces = _file_pieces(volumes) if "path" in volumes.columns else _table_pieces(volumes)
+    records = pieces.mapInArrow(read, schema)
     return records.where(F.expr(IS_RECEIPT) | record_in_scope(scope)) if scope else records
 
 

@@ -1,7 +1,8 @@
 """CSV files: the hand-kept lookups, and sets of tables for dashboards and analysts.
 
-Each export goes to a folder of its own, ``<root>/<run>/<table>.csv``, and replaces the previous one
-when its marker appears in ``<root>/_complete``. Readers never see half an export.
+An export is always found at ``<root>/current/<table>.csv/part-00000.csv`` and onward, each part
+with a header. It is written as a draft and takes that place by renaming, so readers never see half
+of one. The export that it replaces is kept in ``<root>/_replaced``.
 """
 
 import json
@@ -10,10 +11,12 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spendwright.session import concurrently
-from spendwright.sources.filesystem import FileSystem, new_folder_name
+from spendwright.sources.filesystem import FileSystem, RefusedInputError, new_folder_name
 from spendwright.sources.schemas import LOOKUP_SCHEMAS
 from spendwright.sources.store import schema_of
 
+_CURRENT = "current"
+_CONTENTS = "_contents.json"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that never occurs, an empty field reads as null and "" as empty text.
@@ -25,25 +28,39 @@ def _read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Da
     return spark.read.csv(path, schema, **_DIALECT, **_KEEP_EMPTY_TEXT, **_STRICT, **options)
 
 
+def _read_lookup(spark: SparkSession, files: FileSystem, name: str) -> DataFrame:
+    path = files.absolute(f"{name}.csv")
+    if not files.exists(path):
+        raise RefusedInputError(f"{path} does not exist")
+    rows = _read_csv(spark, path, LOOKUP_SCHEMAS[name])
+    as_text = ", ".join(f"{column} string" for column in rows.columns)
+    header = spark.read.csv(path, as_text, escape='"', multiLine=True).first() or ()
+    if [str(column).lower() for column in header] != rows.columns:
+        raise RefusedInputError(f"{path} must have the header {','.join(rows.columns)}")
+    return rows
+
+
 def read_lookups(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three hand-kept lookups from ``<table>.csv``. A wrong header or a bad date fails."""
-    return {
-        name: _read_csv(spark, f"{str(folder).rstrip('/')}/{name}.csv", schema)
-        for name, schema in LOOKUP_SCHEMAS.items()
-    }
+    """The three hand-kept lookups from ``<table>.csv``.
+
+    A file that is missing or empty or has a wrong header is refused, and a bad date fails the
+    read. A file with nothing but its header is an empty lookup.
+    """
+    return {name: _read_lookup(spark, FileSystem(spark, folder), name) for name in LOOKUP_SCHEMAS}
 
 
 class CsvExport(Mapping[str, DataFrame]):
-    """The newest complete export below ``root``."""
+    """The export that is published below ``root``, and the ``label`` that it was given."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = FileSystem(spark, root)
-        marker = self._files.last_name("_complete/*.json")
-        if marker is None:
-            raise FileNotFoundError(f"there is no complete export in {root}")
-        self._schemas: dict[str, str] = json.loads(self._files.read_text(f"_complete/{marker}"))
-        self.folder = self._files.absolute(marker.removesuffix(".json"))
+        self.folder = self._files.absolute(_CURRENT)
+        if not self._files.exists(f"{_CURRENT}/{_CONTENTS}"):
+            raise FileNotFoundError(f"nothing has been exported to {root}")
+        contents = json.loads(self._files.read_text(f"{_CURRENT}/{_CONTENTS}"))
+        self.label: str | None = contents["label"]
+        self._schemas: dict[str, str] = contents["tables"]
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table read back from its files, with the types that it was written with."""
@@ -60,15 +77,29 @@ class CsvExport(Mapping[str, DataFrame]):
         return self._files.size(f"{self.folder}/{name}.csv")
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> CsvExport:
-    """Write each table as CSV part files with a header and with nulls as empty fields."""
+def export_csv(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, label: str | None = None
+) -> CsvExport:
+    """Publish the tables as CSV with a header and with nulls as empty fields, all or none."""
     files, run = FileSystem(spark, root), new_folder_name()
 
     def write(name: str) -> str:
-        rows, path = tables[name], files.absolute(f"{run}/{name}.csv")
-        rows.write.csv(path, lineSep="\n", **_DIALECT, **_KEEP_SPACES)
+        rows, folder = tables[name], f"_drafts/{run}/{name}.csv"
+        rows.write.csv(files.absolute(folder), lineSep="\n", **_DIALECT, **_KEEP_SPACES)
+        for number, part in enumerate(files.names(f"{folder}/part-*")):
+            files.move(f"{folder}/{part}", f"{folder}/part-{number:05d}.csv")
         return schema_of(rows)
 
-    schemas = dict(zip(tables, concurrently(spark, write, tables)))
-    files.publish_text(f"_complete/{run}.json", json.dumps(schemas, indent=1))
+    contents = {"label": label, "tables": dict(zip(tables, concurrently(spark, write, tables)))}
+    files.publish_text(f"_drafts/{run}/{_CONTENTS}", json.dumps(contents, indent=1))
+    if files.exists(f"{_CURRENT}/{_CONTENTS}"):
+        files.move(_CURRENT, f"_replaced/{run}")
+    files.move(f"_drafts/{run}", _CURRENT)
     return CsvExport(spark, root)
+
+
+def unused_exports(spark: SparkSession, root: str) -> list[str]:
+    """The replaced exports below ``root``, and the drafts of stopped ones."""
+    files = FileSystem(spark, root)
+    homes = "_drafts", "_replaced"
+    return [files.absolute(f"{home}/{run}") for home in homes for run in files.names(f"{home}/*")]

@@ -1,9 +1,25 @@
 """Small-file access through Hadoop, so that any location that Spark can write to will do."""
 
 import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
+from posixpath import basename
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+
+class RefusedInputError(ValueError):
+    """An input file is missing, empty or not laid out as it has to be."""
+
+
+class File(NamedTuple):
+    """A file as its folder lists it. Unlike Spark's readers, a listing shows empty files too."""
+
+    path: str
+    size: int
+    modified_millis: int
 
 
 def new_folder_name() -> str:
@@ -39,6 +55,24 @@ class FileSystem:
         matches = self._matches(glob)
         return matches[-1].getPath().getName() if len(matches) else None
 
+    def files(self, suffix: str) -> list[File]:
+        """The root if it is a file, or else the files in it, whose names end so in any case."""
+        if not self.exists(self.uri):
+            raise RefusedInputError(f"{self.uri} does not exist")
+        files = (
+            File(found.getPath().toString(), found.getLen(), found.getModificationTime())
+            for found in self._hadoop.listStatus(self._path(self.uri))
+            if found.isFile()
+        )
+        visible = (file for file in files if not basename(file.path).startswith((".", "_")))
+        return [file for file in visible if file.path.lower().endswith(suffix)]
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name, which nothing may have yet."""
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{self.absolute(target)} was written by another job")
+
     def _matches(self, glob: str):
         return self._hadoop.globStatus(self._path(glob)) or []
 
@@ -56,11 +90,18 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(f"{self.absolute(path)} was written by another job")
+        self.move(draft, path)
+
+
+def list_files(spark: SparkSession, paths: Iterable[str], suffix: str) -> DataFrame:
+    """The ``path``, ``size`` and ``modified`` time of some files, or of those in some folders."""
+    found = [file._asdict() for path in paths for file in FileSystem(spark, path).files(suffix)]
+    schema = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_millis": pa.int64()})
+    listed = spark.createDataFrame(pa.Table.from_pylist(found, schema)).distinct()
+    return listed.selectExpr("path", "size", "timestamp_millis(modified_millis) AS modified")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendwright.sources.schemas import INPUT_SCHEMAS
 
+# A stream works off a backlog in batches of this size, so that a failure costs only one of them.
+BATCH_BYTES = 64 * 2**30
+
 
 class InputFolder(Mapping[str, DataFrame]):
     """The input tables of a folder, each in a file or subfolder named ``<table>.parquet``."""
@@ -21,7 +24,8 @@ class InputFolder(Mapping[str, DataFrame]):
         """The table as a stream of the files that make it up."""
         # As a glob, the path may be a single file as well as a folder.
         glob = f"{self._path}/{{{name}.parquet}}"
-        return self._spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(glob)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(glob)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.location(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import parsing
 from spendwright.operators.ranking import first_per_key
+from spendwright.sources.filesystem import list_files
 
 # A record runs to the next line break outside quotes.
 _RECORDS = r"""filter(
@@ -23,10 +24,15 @@ _FIELDS = """from_csv(line, 'day string, value string', map('escape', '"'))"""
 def read_price_files(
     spark: SparkSession, folder: str, series_names: Mapping[str, str], fetched_at: datetime
 ) -> DataFrame:
-    """One run of downloads from files named ``<series id>.csv``. Unnamed series go by their id."""
+    """One run of downloads from files named ``<series id>.csv``. Unnamed series go by their id.
+
+    Spark's reader passes over an empty file. Here it has null content, so that its run is refused.
+    """
     names = spark.createDataFrame(list(series_names.items()), "series_id string, name string")
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv")
-    files = files.withColumn("series_id", F.regexp_extract("path", r"([^/]*)\.csv$", 1))
+    listed = list_files(spark, [folder], ".csv")
+    contents = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.[cC][sS][vV]")
+    files = listed.join(contents, "path", "left")
+    files = files.withColumn("series_id", F.regexp_extract("path", r"([^/]*)\.\w+$", 1))
     return files.join(names, "series_id", "left").select(
         F.xxhash64("path").alias("download_id"),
         "series_id",

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from spendwright.functions import money, parsing
 from spendwright.operators.ranking import first_per_key
 
+# Where a warehouse publishes the pages that could not be used.
+SET_ASIDE_FOLDER = "exports/search"
+
 # Results are variants so that a number can be told from text that looks like one. The body is
 # wrapped and followed by a flag, which the parser reaches only if the body is exactly one value.
 _ENVELOPE = """concat('{"page":', body, ',"complete":true}')"""

@@ -14,24 +14,25 @@ from __future__ import annotations
 import json
 import logging
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
+from pathlib import PurePosixPath
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendwright.operators.changes import EDIT_NUMBER, REMOVED, apply_edits, last_edits, surviving
-from spendwright.operators.key_sets import MAX_FILTERED_KEYS, KeySet, Lookup
-from spendwright.session import scratch_path
+from spendwright.operators.changes import surviving
+from spendwright.operators.joins import stack
+from spendwright.operators.key_sets import KeySet, Lookup
+from spendwright.session import materialize, scratch_path
 from spendwright.sources.filesystem import FileSystem, new_folder_name
 
-MAX_PENDING_EDITS = 8
-MAX_EDIT_SHARE = 0.25
-
-# The note that lists folders which no table holds now, but which one may fall back on.
-SPARE = "spare_folders"
+# What Spark calls the partition of rows that have no value in the partition column.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 logger = logging.getLogger(__name__)
 
@@ -41,12 +42,29 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
 
 
+def _partition_column(split_by: str) -> str:
+    """An expression is partitioned by under a name of its own, which readers don't see."""
+    return split_by if split_by.isidentifier() else "period"
+
+
+def _with_partition(rows: DataFrame, split_by: str) -> DataFrame:
+    return rows.withColumn(_partition_column(split_by), F.expr(split_by))
+
+
+def _partitions_of(rows: DataFrame, split_by: str) -> set[str]:
+    """The folder names of some rows' partitions. These are periods, so the calendar bounds them."""
+    column = _partition_column(split_by)
+    periods = rows.selectExpr(f"string({column})").distinct().collect()
+    return {f"{column}={period or _NULL_PARTITION}" for (period,) in periods}
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows lie.
 
-    ``source_files`` lists the folders of files that were loaded on their own; they stand in for
-    that file's rows in ``folders``. ``edits`` are folders of later upserts and deletes by ``keys``.
+    With ``split_by``, a column or expression that gives a row's period, each of the ``folders`` is
+    one partition. ``source_files`` lists the folders of files that were loaded on their own; they
+    stand in for that file's rows in ``folders``.
     """
 
     layer: str
@@ -54,9 +72,6 @@ class Table:
     folders: list[str] = field(default_factory=list)
     split_by: str | None = None
     source_files: dict[str, list[str]] = field(default_factory=dict)
-    keys: list[str] = field(default_factory=list)
-    edits: list[str] = field(default_factory=list)
-    edited_rows: int = 0
 
     @property
     def source_file_folders(self) -> list[str]:
@@ -64,7 +79,11 @@ class Table:
 
     @property
     def all_folders(self) -> list[str]:
-        return self.folders + self.source_file_folders + self.edits
+        return self.folders + self.source_file_folders
+
+    def only(self, partitions: Collection[str]) -> Table:
+        """The part of a partitioned table that lies in the partitions with these folder names."""
+        return replace(self, folders=[at for at in self.folders if basename(at) in partitions])
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -79,8 +98,7 @@ class Tables(Mapping[str, DataFrame]):
         self.notes = notes
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.entries[name]
-        return self._edited(table, self._unedited(table))
+        return self._rows(self.entries[name])
 
     def __contains__(self, name: object) -> bool:
         return name in self.entries
@@ -92,47 +110,48 @@ class Tables(Mapping[str, DataFrame]):
         return len(self.entries)
 
     def lookup(self, name: str) -> Lookup:
-        """A reader of the table, as it is now, by key sets. It filters before it applies edits."""
+        """A reader of the table, as it is now, by key sets.
+
+        Of partitions that hold none of the keys, only the key columns are read.
+        """
         table = self.entries[name]
-        rows = self._unedited(table)
 
         def matching_rows(keys: KeySet) -> DataFrame:
-            found = keys.pick(rows)
-            return keys.pick(self._edited(table, found)) if table.edits else found
+            part = table.only(self._holding(table, keys)) if table.split_by else table
+            return keys.pick(self._rows(part))
 
         return matching_rows
 
-    def read(self, folders: Iterable[str], schema: str) -> DataFrame:
+    def read(self, folders: Iterable[str], schema: str, **options: str) -> DataFrame:
         """The rows in some folders, published or not."""
         paths = [self.files.absolute(folder) for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def stored_bytes(self, name: str) -> int:
         """The size of a table's files."""
-        return self._bytes(self.entries[name].all_folders)
-
-    def _bytes(self, folders: Iterable[str]) -> int:
-        return sum(map(self.files.size, folders))
+        return sum(map(self.files.size, self.entries[name].all_folders))
 
-    def _unedited(self, table: Table) -> DataFrame:
-        rows = self.read(table.folders, table.schema)
+    def _rows(self, table: Table) -> DataFrame:
         if table.split_by:
-            # Spark reads a partition column as the last one.
-            rows = rows.selectExpr(*StructType.fromDDL(table.schema).names)
+            return self._partitioned(table).selectExpr(*StructType.fromDDL(table.schema).names)
+        rows = self.read(table.folders, table.schema)
         if not table.source_files:
             return rows
         others = rows.where(~F.col("_source_file").isin(list(table.source_files)))
         return others.unionByName(self.read(table.source_file_folders, table.schema))
 
-    def _edited(self, table: Table, rows: DataFrame) -> DataFrame:
-        if not table.edits:
-            return rows
-        return apply_edits(rows, self._pending_edits(table), table.keys, table.edited_rows)
+    def _partitioned(self, table: Table) -> DataFrame:
+        """The rows with their partition column, which Spark takes from the folders' names."""
+        runs = [
+            self.read(folders, table.schema, basePath=self.files.absolute(run))
+            for run, folders in groupby(sorted(table.folders), dirname)
+        ]
+        return stack(runs or [_with_partition(self.read([], table.schema), table.split_by)])
 
-    def _pending_edits(self, table: Table) -> DataFrame:
-        return self.read(table.edits, f"{table.schema}, {REMOVED} boolean, {EDIT_NUMBER} int")
+    def _holding(self, table: Table, keys: KeySet) -> set[str]:
+        return _partitions_of(keys.pick(self._partitioned(table)), table.split_by)
 
 
 class Change(Tables):
@@ -147,20 +166,32 @@ class Change(Tables):
         """Record progress, to be published together with the rows that it describes."""
         self.notes[key] = self.new_notes[key] = value
 
-    def write(self, layer: str, name: str, rows: DataFrame, split_by: str | None = None) -> str:
-        """Write rows to a new folder that belongs to no table yet."""
+    def write(self, layer: str, name: str, rows: DataFrame, columns: Sequence[str] = ()) -> str:
+        """Write rows, partitioned by ``columns``, to a new folder that belongs to no table yet."""
         folder = f"{layer}/{name}/{new_folder_name()}"
-        rows.write.parquet(self.files.absolute(folder), partitionBy=split_by)
+        rows.write.parquet(self.files.absolute(folder), partitionBy=list(columns))
         return folder
 
     def define(self, name: str, table: Table) -> None:
         """Make a table consist of the given folders, whatever it held before."""
         self._update(name, lambda _: table)
 
+    def partitions_in(self, folder: str) -> list[str]:
+        """The partition folders that a write has left in ``folder``."""
+        return [f"{folder}/{name}" for name in self.files.names(f"{folder}/*=*")]
+
+    def _written(self, layer: str, name: str, rows: DataFrame, split_by: str | None) -> list[str]:
+        if not split_by:
+            return [self.write(layer, name, rows)]
+        column = _partition_column(split_by)
+        # Rebalancing gives a period few files, and a very large one as many tasks as it needs.
+        by_period = _with_partition(rows, split_by).hint("rebalance", column)
+        return self.partitions_in(self.write(layer, name, by_period, [column]))
+
     def replace(self, layer: str, name: str, rows: DataFrame, split_by: str | None = None) -> None:
-        """Replace all rows of a table, partitioning its files by the column ``split_by``."""
-        folder = self.write(layer, name, rows, split_by)
-        self.define(name, Table(layer, schema_of(rows), [folder], split_by))
+        """Replace all rows of a table, partitioning its files by the period ``split_by``."""
+        folders = self._written(layer, name, rows, split_by)
+        self.define(name, Table(layer, schema_of(rows), folders, split_by))
 
     def replace_source_files(self, name: str, given: Table) -> None:
         """Replace the rows of the files that ``given`` lists. One without folders is emptied."""
@@ -181,33 +212,35 @@ class Change(Tables):
 
         self._update(name, updated)
 
-    def merge(self, layer: str, name: str, edits: DataFrame, keys: Sequence[str]) -> None:
+    def merge(
+        self,
+        layer: str,
+        name: str,
+        edits: DataFrame,
+        keys: Sequence[str],
+        split_by: str | None = None,
+    ) -> None:
         """Insert, update or, where the column ``REMOVED`` is true, delete one row per key.
 
-        Only the edits are written. The table is rewritten with them once they amount to a fixed
-        share of it, or are so many that every reader would have to shuffle the table.
+        Only the partitions that a key enters or leaves are rewritten; the others keep their
+        folders. ``split_by`` is for a table that doesn't exist yet.
         """
         if name not in self:
-            self.replace(layer, name, surviving(edits))
+            self.replace(layer, name, surviving(edits), split_by)
+            return
+        table, edits = self.entries[name], materialize(edits)
+        edited, arriving = KeySet(edits.select(*keys), edits.count()), surviving(edits)
+        if not edited.size:
             return
-        table = self._add_edits(name, replace(self.entries[name], keys=list(keys)), edits)
-        is_due = len(table.edits) > MAX_PENDING_EDITS
-        if table.edited_rows > MAX_FILTERED_KEYS or (is_due and self._is_much_edited(table)):
-            self.replace(layer, name, self[name], table.split_by)
-        elif is_due:
-            combined = last_edits(self._pending_edits(table), keys)
-            self._add_edits(name, replace(table, edits=[], edited_rows=0), combined)
-
-    def _is_much_edited(self, table: Table) -> bool:
-        return self._bytes(table.edits) > MAX_EDIT_SHARE * self._bytes(table.folders)
-
-    def _add_edits(self, name: str, table: Table, edits: DataFrame) -> Table:
-        numbered = edits.withColumn(EDIT_NUMBER, F.lit(len(table.edits)))
-        folder = self.write(table.layer, name, numbered)
-        total = table.edited_rows + self.read([folder], table.schema).count()
-        if total > table.edited_rows:
-            self.define(name, replace(table, edits=[*table.edits, folder], edited_rows=total))
-        return self.entries[name]
+        touched = table
+        if split_by := table.split_by:
+            entered = _partitions_of(_with_partition(arriving, split_by), split_by)
+            touched = table.only(entered | self._holding(table, edited))
+        rows = edited.omit(self._rows(touched)).unionByName(arriving)
+        if not split_by:
+            rows = rows.hint("rebalance")
+        kept = [folder for folder in table.folders if folder not in touched.folders]
+        self.define(name, replace(table, folders=kept + self._written(layer, name, rows, split_by)))
 
     def _update(self, name: str, updated: Callable[[Table | None], Table]) -> None:
         self.entries[name] = updated(self.entries.get(name))
@@ -253,14 +286,15 @@ class Store(Tables):
             self.files.publish_text(f"_manifests/{self._version + 1:010d}.json", text)
             self.entries, self.notes, self._version = entries, notes, self._version + 1
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, spare: Iterable[str] = ()) -> list[str]:
         """Folders that no published table reads from. Ask while no job is writing.
 
         They are left by earlier builds, by stopped jobs, and by rejected or replaced deliveries.
+        ``spare`` folders, which a table may yet fall back on, count as used.
         """
         used = {folder for table in self.entries.values() for folder in table.all_folders}
-        used.update(self.notes.get(SPARE, []))
-        partly_used = {folder.rpartition("/")[0] for folder in used}
+        used.update(spare)
+        partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
 
         def unused_in(parent: str) -> Iterator[str]:
             for folder in (f"{parent}/{name}" for name in self.files.names(f"{parent}/[^_.]*")):

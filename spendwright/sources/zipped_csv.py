@@ -12,19 +12,22 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import attrgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyarrow.csv import ConvertOptions, InvalidRow, ParseOptions, ReadOptions, read_csv
 
 BLOCK_CHARACTERS = 2**22
 BATCH_RECORDS = 2_000
+_READ_AHEAD_BYTES = 2**22
 
 # A line put after each block. It comes out as a record of its own unless a quote is still open.
 _END_OF_BLOCK = "\0end of block"
 
-# What a damaged, encrypted or wrongly encoded file raises. The bytes are in memory, so none of
-# these can be a passing fault of the machine.
+# What a damaged, encrypted or wrongly encoded file raises. Faults of the storage, which may pass,
+# come as a ``StorageError`` instead, and fail the task so that Spark tries it again.
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -37,6 +40,74 @@ UNREADABLE = (
 )
 
 
+class StorageError(Exception):
+    """A file could not be reached. That says nothing about what is in it."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Any part of a file on local, HDFS or object storage, given by its Hadoop path."""
+
+    def __init__(self, path: str) -> None:
+        scheme, _, location = path.partition(":")
+        self._file, self._position = None, 0
+        try:
+            uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+            storage, name = fs.FileSystem.from_uri(uri)
+            self._file = storage.open_input_file(name)
+            self._size = self._file.size()
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(f"{path}: {error}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("the file is too short")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._file.read_at(len(buffer), min(self._position, self._size))
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
+def _opened(volume: Mapping) -> io.BufferedIOBase:
+    if "path" in volume:
+        return io.BufferedReader(_StoredFile(volume["path"]), _READ_AHEAD_BYTES)
+    return io.BytesIO(volume["content"])
+
+
+def list_members(volumes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``mapInArrow`` function that numbers the ``member``s of each ``path``.
+
+    A zip that is damaged or has no members keeps its one row, so that it still gets a receipt.
+    """
+    for batch in volumes:
+        for volume in batch.to_pylist():
+            try:
+                with _opened(volume) as file:
+                    count = len(zipfile.ZipFile(file).infolist())
+            except UNREADABLE:
+                count = 0
+            members = [volume | {"member": number} for number in range(count)]
+            yield pa.RecordBatch.from_pylist(members or [volume], batch.schema)
+
+
 def _single_member_zips(content: bytes) -> list[bytes]:
     """One zip per member, made by copying its compressed bytes. A damaged zip is left whole."""
     try:
@@ -55,12 +126,10 @@ def _single_member_zips(content: bytes) -> list[bytes]:
     return pieces or [content]
 
 
-def split_volumes(volumes: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A ``mapInArrow`` function that makes a volume of each member of a large ``content``."""
+def split_volumes(volumes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``mapInArrow`` function that makes a volume of each member of a ``content``."""
     for batch in volumes:
-        is_large = pc.greater(pc.binary_length(batch["content"]), max_bytes)
-        yield batch.filter(pc.invert(is_large))
-        for volume in batch.filter(is_large).to_pylist():
+        for volume in batch.to_pylist():
             for piece in _single_member_zips(volume["content"]):
                 yield pa.RecordBatch.from_pylist([volume | {"content": piece}], batch.schema)
 
@@ -84,7 +153,7 @@ def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 
 @dataclass(frozen=True)
 class VolumeReader:
-    """A ``mapInArrow`` function from (file name, fetch time, content) to records and receipts.
+    """A ``mapInArrow`` function from volumes, or single members of them, to records and receipts.
 
     Every header must have the ``required`` columns, of which ``columns`` are passed on. If there
     are ``prefixes``, only records in which some such column starts with one of its prefixes are.
@@ -98,16 +167,15 @@ class VolumeReader:
 
     def __call__(self, volumes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
-        rows = (volume for batch in volumes for volume in zip(*batch.columns))
-        for records in _combined(table for volume in rows for table in self._read_volume(*volume)):
+        rows = (batch.slice(row, 1) for batch in volumes for row in range(len(batch)))
+        for records in _combined(table for row in rows for table in self._read_volume(row)):
             yield from self._wanted(records).to_batches()
 
-    def _read_volume(
-        self, file_name: pa.Scalar, fetched_at: pa.Scalar, content: pa.Scalar
-    ) -> Iterator[pa.Table]:
-        delivery, count, failure = (file_name.as_py(), fetched_at.value), 0, None
+    def _read_volume(self, row: pa.RecordBatch) -> Iterator[pa.Table]:
+        (volume,) = row.drop_columns("fetched_at").to_pylist()
+        delivery, count, failure = (volume["file_name"], row["fetched_at"][0].value), 0, None
         try:
-            for records in self._read_zip(content.as_py()):
+            for records in self._read_zip(volume):
                 count += records.num_rows
                 yield self._labelled(records.columns, *delivery, None, None)
         except UNREADABLE as error:
@@ -129,9 +197,10 @@ class VolumeReader:
         constants = [pa.repeat(label, len(values[0])) for label in typed]
         return pa.table(values + constants, schema=self.schema)
 
-    def _read_zip(self, content: bytes) -> Iterator[pa.Table]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
+    def _read_zip(self, volume: Mapping) -> Iterator[pa.Table]:
+        with _opened(volume) as file, zipfile.ZipFile(file) as archive:
+            members, only = archive.infolist(), volume.get("member")
+            for member in members if only is None else [members[only]]:
                 if not member.filename.lower().endswith(".csv"):
                     continue
                 try:

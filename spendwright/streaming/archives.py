@@ -12,8 +12,9 @@ from spendwright.plans import ingest
 from spendwright.plans.ingest import DELIVERY, LOG, LOG_KEYS, RAW
 from spendwright.session import materialize
 from spendwright.settings import Scope
+from spendwright.sources.archives import read_zip_files
 from spendwright.sources.schemas import RAW_SCHEMA
-from spendwright.sources.store import SPARE, Change, Table, Tables
+from spendwright.sources.store import Change, Table, Tables
 from spendwright.streaming.runner import Job
 
 DELIVERIES = "deliveries"
@@ -30,16 +31,16 @@ def _combined(parts: DataFrame) -> DataFrame:
     )
 
 
-def _ingest_volumes(change: Change, volumes: DataFrame, scope: Scope) -> None:
+def _ingest_volumes(change: Change, volumes: DataFrame, scope: Scope, inbox: str | None) -> None:
     """Land a batch of volumes and judge their deliveries again on all volumes seen so far.
 
     A late bad volume can reject a delivery that the raw table already holds, and the file then
     falls back to its previous good one. So ``DELIVERIES`` keeps every delivery with its error and
     its folders, and the raw table only points at the right ones: no record is written twice.
     """
+    if inbox is not None:
+        volumes = volumes.unionByName(read_zip_files(change.spark, [inbox]).where("size = 0"))
     touched = materialize(ingest.land(change, volumes, scope))
-    landed = [folder for row in touched.select("folders").collect() for folder in row.folders]
-    change.note(SPARE, change.notes.get(SPARE, []) + landed)
 
     held_before: dict[str, list[str]] = {}
     if DELIVERIES in change:
@@ -54,9 +55,22 @@ def _ingest_volumes(change: Change, volumes: DataFrame, scope: Scope) -> None:
     change.merge("raw", LOG, entries.drop("error"), LOG_KEYS)
 
 
-def ingest_job(scope: Scope = Scope()) -> Job:
-    """Keep the raw table and the load log current from a stream of volumes."""
-    return Job(DELIVERIES, lambda volumes: volumes, partial(_ingest_volumes, scope=scope))
+def ingest_job(scope: Scope = Scope(), inbox: str | None = None) -> Job:
+    """Keep the raw table and the load log current from a stream of volumes.
+
+    Spark starts a batch for an empty file but gives it no row. Name the ``inbox`` of a stream of
+    zip files, and its empty files are looked up in each batch and rejected.
+    """
+    update = partial(_ingest_volumes, scope=scope, inbox=inbox)
+    return Job(DELIVERIES, lambda volumes: volumes, update)
+
+
+def fallback_folders(tables: Tables) -> list[str]:
+    """The folders of streamed deliveries that a file would return to if a later one went bad."""
+    if DELIVERIES not in tables:
+        return []
+    accepted = tables[DELIVERIES].where("error IS NULL")
+    return [folder for (folder,) in accepted.select(F.explode("folders")).collect()]
 
 
 def file_status(tables: Tables) -> DataFrame:

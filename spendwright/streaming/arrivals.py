@@ -21,6 +21,7 @@ ARRIVALS = "load_arrivals"
 SIGHTINGS = "load_sightings"
 
 _LOAD = ("_source_file", "_loaded_at")
+_LOAD_MONTH = "trunc(date_from_unix_date(int(unix_seconds(_loaded_at) DIV 86400)), 'month')"
 _EARLIEST = -(2**63)
 
 
@@ -51,16 +52,18 @@ def _load_counts(sightings: DataFrame) -> DataFrame:
 
 
 def _update_arrivals(change: Change, sightings: DataFrame) -> None:
-    history = materialize(_once_per_load(sightings))
+    news = materialize(_once_per_load(sightings))
     if SIGHTINGS in change:
-        known = materialize(change.lookup(SIGHTINGS)(KeySet.of(history, KEY)))
-        history = materialize(_once_per_load(known.unionByName(history)))
+        known = materialize(change.lookup(SIGHTINGS)(KeySet.of(news, KEY)))
+        history = materialize(_once_per_load(known.unionByName(news)))
         added, withdrawn = _load_counts(history), _load_counts(known)
         edits = adjusted_totals(change.lookup(ARRIVALS), added, withdrawn, _LOAD)
         change.merge(LAYER, ARRIVALS, edits, _LOAD)
+        news = history.subtract(known)
     else:
-        change.replace(LAYER, ARRIVALS, _load_counts(history))
-    change.merge(LAYER, SIGHTINGS, history.withColumn(REMOVED, F.lit(False)), [KEY, *_LOAD])
+        change.replace(LAYER, ARRIVALS, _load_counts(news))
+    edits = news.withColumn(REMOVED, F.lit(False))
+    change.merge(LAYER, SIGHTINGS, edits, [KEY, *_LOAD], _LOAD_MONTH)
 
 
 def arrivals_job(thresholds: Thresholds = Thresholds()) -> Job:

@@ -24,6 +24,7 @@ TOTALS = "category_month_totals"
 ALERTS = "extension_alerts"
 
 _CELL = ("psc_group", "supplier_name", "month_start")
+_ACTION_MONTH = "trunc(action_date, 'month')"
 
 
 def _copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,7 +37,7 @@ def _advance(change: Change, table: str, copies: DataFrame) -> tuple[DataFrame,
     """Upsert a batch into a table of current copies. Returns the new ones and the displaced."""
     arrived = staging.current_copies(copies)
     if table not in change:
-        change.replace(LAYER, table, arrived)
+        change.replace(LAYER, table, arrived, _ACTION_MONTH)
         return change[table], change[table].limit(0)
     newer = staging.newer_copies(arrived, change.lookup(table))
     change.merge(LAYER, table, state(newer, "after").withColumn(REMOVED, F.lit(False)), [KEY])
@@ -73,7 +74,7 @@ def _update_totals(change: Change, copies: DataFrame, spans: DataFrame) -> None:
     current, displaced = _advance(change, f"{TOTALS}_copies", copies)
     added = _cell_totals(current, spans)
     if TOTALS not in change:
-        change.replace(LAYER, TOTALS, added)
+        change.replace(LAYER, TOTALS, added, "year(month_start)")
         return
     edits = adjusted_totals(change.lookup(TOTALS), added, _cell_totals(displaced, spans), _CELL)
     change.merge(LAYER, TOTALS, edits, _CELL)
@@ -111,7 +112,7 @@ def _update_alerts(change: Change, copies: DataFrame, thresholds: Thresholds) ->
     current, displaced = _advance(change, actions, copies)
     if ALERTS not in change:
         alerts = extension_alerts(change[actions].where(IS_USABLE), thresholds)
-        change.replace(LAYER, ALERTS, alerts)
+        change.replace(LAYER, ALERTS, alerts, "year(action_date)")
         return
     awards = KeySet.of(stack([current, displaced]), "award_key")
     alerts = extension_alerts(change.lookup(actions)(awards).where(IS_USABLE), thresholds)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendwright.estimates.distributions import monthly_sketches
 from spendwright.models import (
     category_marts,
     dimensions,
@@ -16,13 +17,15 @@ from spendwright.models import (
     staging,
     supplier_marts,
 )
-from spendwright.session import materialize
+from spendwright.session import materialize, scratch_table
 from spendwright.settings import Settings
 from spendwright.sources.filesystem import FileSystem
 from spendwright.sources.folder import InputFolder
-from spendwright.sources.store import Store
+from spendwright.sources.store import Store, Tables
 
 SETTINGS_FILE = "settings.toml"
+# The note in which a store keeps the settings that its tables were built under.
+BUILT_WITH = "settings"
 
 
 class MissingTableError(LookupError):
@@ -36,6 +39,18 @@ def read_settings(files: FileSystem) -> Settings:
     return Settings.from_mapping(tomllib.loads(files.read_text(SETTINGS_FILE)))
 
 
+def outdated_tables(store: Tables, settings: Settings) -> set[str]:
+    """The tables that would come out otherwise under ``settings`` than as they were built."""
+    if BUILT_WITH not in store.notes:
+        return set()
+    built = Settings.from_mapping(store.notes[BUILT_WITH])
+    if built.scope != settings.scope:
+        return set(_DERIVATIONS)
+    if built.thresholds.extension_days != settings.thresholds.extension_days:
+        return {"monthly_activity", "category_monthly_behavior", "category_risk_scores"}
+    return set() if built == settings else {"category_risk_scores"}
+
+
 class Warehouse:
     """Tables by name: read from the first source that has them, or else derived on demand.
 
@@ -47,16 +62,24 @@ class Warehouse:
         self.settings = settings
         self._sources = sources
         self._reused: set[str] = set()
+        self._staged_columns: set[str] = set()
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def open(
         cls, spark: SparkSession, location: str, settings: Settings | None = None
     ) -> Warehouse:
-        """The store or the folder of input tables at ``location``, by default with its settings."""
+        """The store or the folder of input tables at ``location``, by default with its settings.
+
+        Stored tables that were built under other settings are passed over and derived anew.
+        """
         store = Store(spark, location)
-        tables = store or InputFolder(spark, location)
-        return cls(tables, settings=settings or read_settings(store.files))
+        settings = settings or read_settings(store.files)
+        if not store:
+            return cls(InputFolder(spark, location), settings=settings)
+        outdated = outdated_tables(store, settings)
+        valid = {name: table for name, table in store.entries.items() if name not in outdated}
+        return cls(Tables(spark, store.files, valid, store.notes), settings=settings)
 
     def over(self, *sources: Mapping[str, DataFrame]) -> Warehouse:
         """A warehouse like this one, in which the tables of ``sources`` come first."""
@@ -67,6 +90,15 @@ class Warehouse:
         self._reused.update(names)
         return self
 
+    def staging_once(self, *tables: str, also: Collection[str] = ()) -> Warehouse:
+        """Say which tables will be derived from staging, and which staged columns are read besides.
+
+        Finding the current copies is the costliest shuffle of all. Unless staging is stored, it is
+        then done once, for just those columns, instead of once for each use.
+        """
+        self._staged_columns.update(also, *(_STAGED_COLUMNS[table] for table in tables))
+        return self
+
     def is_at_hand(self, name: str) -> bool:
         """Whether a table is stored, or is going to be kept for reuse anyway."""
         return name in self._reused or any(name in source for source in self._sources)
@@ -87,9 +119,19 @@ class Warehouse:
             if name in source:
                 return source[name]
         rows = self.derive(name)
+        if name == "stage_transactions" and self._staged_columns:
+            return scratch_table(rows.select(*sorted(self._staged_columns)), "staged")
         return materialize(rows) if name in self._reused else rows
 
 
+def _activity(w: Warehouse) -> DataFrame:
+    if w.is_at_hand("fact_transactions"):
+        actions = w["fact_transactions"]
+    else:
+        actions = facts.keyed_actions(w["stage_transactions"])
+    return category_marts.monthly_activity(actions, w.settings.thresholds)
+
+
 def _metrics(w: Warehouse) -> DataFrame:
     summary = "monthly_activity" if w.is_at_hand("monthly_activity") else "monthly_spend"
     return category_marts.metrics(category_marts.at_both_levels(w.reusing(summary)[summary]))
@@ -106,6 +148,29 @@ def _risk_scores(w: Warehouse) -> DataFrame:
     )
 
 
+_ACTION = {
+    *("transaction_key", "award_key", "action_date", "action_month", "modification_number"),
+    *("supplier_name", "psc_code", "obligation_amount", "end_date"),
+    *("is_modification", "is_not_competed"),
+}
+_TERMS = {
+    *("award_piid", "parent_award_piid", "award_type", "performance_start_date", "permalink"),
+    *("pricing_type", "extent_competed", "offers_received", "acquisition_program"),
+    *("current_total_value_of_award", "potential_total_value_of_award"),
+}
+_BUYER_AND_PLACE = {"agency_name", "sub_agency_name", "office_code", "country_code", "state_code"}
+
+# The staged columns that a table is derived from.
+_STAGED_COLUMNS = {
+    "fact_transactions": {*_ACTION, *_BUYER_AND_PLACE, "fiscal_year", "action_type", "scope_basis"},
+    "dim_product_service": {"psc_code", "psc_description", "action_date", "transaction_key"},
+    "dim_contract": _ACTION | _TERMS,
+    "contract_risk_summary": {*_ACTION, *_TERMS, "psc_description"},
+    "supplier_monthly_metrics": {*_ACTION, "psc_group"},
+    "category_monthly_behavior": _ACTION,
+    "category_risk_scores": _ACTION,
+}
+
 _DERIVATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "ownership_spans": lambda w: ownership.ownership_spans(w["supplier_ownership"]),
     "checked_copies": lambda w: staging.checked_copies(w["contract_transactions"]),
@@ -127,9 +192,8 @@ _DERIVATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "dim_contract": lambda w: dimensions.contracts(w["stage_transactions"]),
     "fact_transactions": lambda w: facts.transactions(w["stage_transactions"]),
     "fact_price_index": lambda w: facts.price_changes(w["price_index"]),
-    "monthly_activity": lambda w: category_marts.monthly_activity(
-        w["fact_transactions"], w.settings.thresholds
-    ),
+    "monthly_activity": _activity,
+    "monthly_sketches": lambda w: monthly_sketches(w["stage_transactions"]),
     "monthly_spend": lambda w: category_marts.monthly_spend(w["stage_transactions"]),
     "category_monthly_metrics": _metrics,
     "category_monthly_behavior": _behavior,

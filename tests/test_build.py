@@ -1,14 +1,29 @@
 """Whole runs: building, testing, exporting and refreshing."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from spendwright.plans import build, exports, queries
+from spendwright.plans import build, exports, ingest, queries
 from spendwright.plans.ingest import RAW
 from spendwright.quality import data_tests
+from spendwright.quality.queries import reconcile_search_totals
+from spendwright.sources.csv_tables import CsvExport
 from spendwright.warehouse import MissingTableError, Warehouse
 from tests import plain_loading as plain
-from tests.builders import arrow_table, built_store, read_input, write_inputs
+from tests.builders import (
+    arrow_table,
+    built_store,
+    moment,
+    read_input,
+    record,
+    rule,
+    volumes,
+    warehouse_of,
+    write_inputs,
+    zip_of,
+)
 from tests.compare import assert_same, expected, values
 
 FIGURES = "table_name", "row_count", "net_obligation"
@@ -105,3 +120,59 @@ def test_the_data_tests_notice_broken_tables(tangled_store):
 def test_a_build_names_the_input_that_is_missing(store):
     with pytest.raises(MissingTableError, match="contract_transactions has not been loaded"):
         build.build_warehouse(store, Warehouse())
+
+
+def test_scheduled_runs_publish_only_when_nothing_is_refused(spark, tmp_path):
+    def edition(number: int, fetched: str, amount: str | None) -> tuple:
+        content = zip_of(record("a", amount=amount)) if amount else b""
+        return f"FY2026_1_Contracts_Full_{number}.zip", fetched, content
+
+    def prices(fetched: str, content: str) -> dict:
+        return dict(download_id=1, series_id="S", fetched_at=moment(fetched), content=content)
+
+    editions = [(1, "2026-02-08 23:59:59", "5"), (2, "2026-02-09", None), (3, "2026-04-01", "7")]
+    folder = write_inputs(
+        tmp_path,
+        source_archives=volumes(*(edition(*given) for given in editions)),
+        price_downloads=[
+            prices("2026-01-01", ""),
+            prices("2026-02-01", "d,v\n2024-01-01,1"),
+            prices("2026-04-01", "d,v,w\n"),
+        ],
+    )
+    january, february, march, april = days = [date(2026, month, 8) for month in range(1, 5)]
+    runs = queries.publish_scheduled_runs(spark, folder, days[::-1], str(tmp_path / "report"))
+    assert values(runs) == [
+        (january, "none", "refused", False, None, None, None, None),
+        (february, "loaded", "loaded", True, february, 1, 5, 1),
+        (march, "refused", "loaded", False, february, 1, 5, 1),
+        (april, "loaded", "refused", False, february, 1, 5, 1),
+    ]
+    assert len(list(tmp_path.glob("report/current/*.csv/part-00000.csv"))) == 7
+
+
+def test_the_analysts_get_the_size_of_every_stored_table(tangled_store):
+    sizes = exports.export_for_analysts(tangled_store, Warehouse(tangled_store))["qa_table_sizes"]
+    assert values(sizes, "table_name", "row_count", "stored_bytes") == [
+        (name, tangled_store[name].count(), tangled_store.stored_bytes(name))
+        for name in sorted(tangled_store)
+    ]
+
+
+def test_staging_stores_the_rules_that_overlap(spark, store):
+    rules = [rule("ALDER", "ELM"), rule("ALDER", "FIR", "2024-01-01"), rule("BIRCH", "ELM")]
+    build.stage(store, warehouse_of(spark, [record("a")], supplier_ownership=rules))
+    (overlap,) = values(store["ownership_overlaps"])
+    assert {"ALDER", "ELM", "FIR", date(2024, 1, 1)} <= set(overlap)
+
+
+def test_unusable_search_pages_are_set_aside_in_the_warehouse(spark, store, tmp_path):
+    # The cut-off and the error answer are made up for the test.
+    bodies = ['{"results": []}', '{"results": [', '{"detail": "try again"}']
+    pages = [{"page_id": number, "body": body} for number, body in enumerate(bodies)]
+    folder = write_inputs(tmp_path, search_pages=pages)
+    names = RAW, "supplier_ownership", "search_pages"
+    ingest.adopt_tables(store, {name: f"{folder}/{name}.parquet" for name in names})
+    reconcile_search_totals(spark, store.root)
+    set_aside = CsvExport(spark, f"{store.root}/exports/search")["unusable_pages"]
+    assert values(set_aside, "page_id", "body") == [(1, bodies[1]), (2, bodies[2])]

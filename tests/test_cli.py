@@ -10,18 +10,28 @@ from tests.builders import record, zip_of
 from tests.compare import values
 
 RULES = "reported_parent_name,valid_from,valid_to,supplier_name,reason\n"
+LOOKUPS = {
+    "lookups/supplier_ownership.csv": RULES + 'ALDER,2024-01-01,2999-12-31,"ELM, INC.",sold\n',
+    "lookups/psc_group_names.csv": "psc_group,category_name\n15,Aircraft\n",
+    "lookups/price_index_map.csv": "psc_group,series_id,basis\nDEFAULT,S1,\n",
+}
 
 
 def action(key: str, **given: object) -> dict:
     return record(key, awarding_agency_name="East", awarding_sub_agency_name="Air", **given)
 
 
+def commands_over(folder, files: dict):
+    """Write files below a folder, and return a function that runs commands on its store."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return lambda command: main([str(folder / "store"), *command.format(folder).split()])
+
+
 def test_a_warehouse_is_set_up_refreshed_and_queried(spark, tmp_path, capsys):
     files = {
         "store/settings.toml": "[thresholds]\nmaterial_obligation = 1\n",
-        "lookups/supplier_ownership.csv": RULES + 'ALDER,2024-01-01,2999-12-31,"ELM, INC.",sold\n',
-        "lookups/psc_group_names.csv": "psc_group,category_name\n15,Aircraft\n",
-        "lookups/price_index_map.csv": "psc_group,series_id,basis\nDEFAULT,S1,\n",
         "prices/S1.csv": "date,S1\n2024-01-01,100\n",
         "zips/FY2023_1_Contracts_Full_1.zip": zip_of(action("a", day="2023-01-15")),
         "zips/FY2024_1_Contracts_Full_1.zip": zip_of(action("b"), action("withdrawn")),
@@ -29,13 +39,7 @@ def test_a_warehouse_is_set_up_refreshed_and_queried(spark, tmp_path, capsys):
         "newest/FY2024_1_Contracts_Full_3.zip": zip_of(action("c", amount="7")),
         "bad/east_2024-01.zip": b"no zip",
     }
-    for name, content in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
-
-    def run(command: str) -> int:
-        return main([str(tmp_path / "store"), *command.format(tmp_path).split()])
-
+    run = commands_over(tmp_path, LOOKUPS | files)
     assert run("load-lookups {0}/lookups") == SUCCESS
     assert run("backfill {0}/zips --first-year 2023 --agency 1") == SUCCESS
     assert run("load {0}/bad/east_2024-01.zip") == FINDINGS
@@ -57,15 +61,48 @@ def test_a_warehouse_is_set_up_refreshed_and_queried(spark, tmp_path, capsys):
     assert run("query category_risk_scores --output {0}/scores") == SUCCESS
     assert pq.read_table(tmp_path / "scores")["priority_tier"].to_pylist() == ["4 Monitor"] * 4
 
+    slicers = "--filter fiscal_year 2022 2023 --filter is_core_product true"
+    assert run("query supplier_scorecard --output {0}/card " + slicers) == SUCCESS
+    assert pq.read_table(tmp_path / "card")["supplier_name"].to_pylist() == ["ALDER"]
+    assert run("query dim_date " + slicers) == FINDINGS
+
+    (tmp_path / "newest/FY2024_1_Contracts_Full_4.zip").touch()
+    assert run("monthly-refresh {0}/newest --run-date 2024-04-08 --merge" + prices) == FINDINGS
+    (tmp_path / "prices/S2.csv").touch()
+    assert run("full-refresh" + prices) == FINDINGS
+
+
+def test_empty_files_are_refused_and_the_stored_rows_stay(spark, tmp_path):
+    files = {
+        "prices/A.csv": "date,A\n2024-01-01,1\n",
+        "prices/B b.csv": "date,B\n2024-01-01,2\n",
+        "zips/FY2026_1_Contracts_Full_1.zip": zip_of(action("loaded")),
+    }
+    run, prices = commands_over(tmp_path, LOOKUPS | files), " --prices {0}/prices"
+    commands = "load-lookups {0}/lookups", "load-prices" + prices, "backfill {0}/zips"
+    assert list(map(run, commands)) == [SUCCESS] * 3
+
+    newest = "zips/FY2026_1_Contracts_Full_3.zip"
+    emptied = dict.fromkeys(["lookups/supplier_ownership.csv", "prices/B b.csv", newest], "")
+    commands_over(tmp_path, emptied | {"zips/FY2026_1_Contracts_Full_2.zip": zip_of(action("old"))})
+    publish = "publish {0}/zips --run-dates 2999-01-01" + prices
+    assert list(map(run, [*commands, "load {0}/" + newest, publish])) == [FINDINGS] * 5
+    store = Store(spark, str(tmp_path / "store"))
+    raw = store["contract_transactions"]
+    assert values(raw, "contract_transaction_unique_key") == [("loaded",)]
+    assert (store["supplier_ownership"].count(), store["price_index"].count()) == (1, 2)
+
 
 def test_zips_are_streamed_in_from_a_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     command = [str(tmp_path / "store"), "stream", "deliveries", str(tmp_path / "inbox")]
-    for name in ("a.zip", "b.ZIP"):
-        (tmp_path / "inbox" / name).write_bytes(zip_of(action(name)))
+    for name in ("a %.zip", "b.ZIP", "empty.zip"):
+        content = b"" if name == "empty.zip" else zip_of(action(name))
+        (tmp_path / "inbox" / name).write_bytes(content)
         assert main(command) == SUCCESS
-    raw = Store(spark, command[0])["contract_transactions"]
-    assert values(raw, "_source_file") == [("a.zip",), ("b.ZIP",)]
+    store = Store(spark, command[0])
+    assert values(store["contract_transactions"], "_source_file") == [("a %.zip",), ("b.ZIP",)]
+    assert values(store["deliveries"].where("error IS NOT NULL"), "file_name") == [("empty.zip",)]
 
 
 def test_a_missing_input_is_named_without_a_traceback(spark, tmp_path, capsys):

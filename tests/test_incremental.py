@@ -1,12 +1,14 @@
 """A merged or restated warehouse equals one that was built afresh."""
 
-from datetime import date
 from urllib.parse import urlparse
 
 import pytest
 
+from spendwright.estimates.distributions import trailing_distinct
+from spendwright.models.queries import category_risk_scores
 from spendwright.plans import build, incremental, ingest, queries
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, QUARANTINE, STAGED
+from spendwright.settings import Settings, Thresholds
 from spendwright.sources.schemas import INPUT_SCHEMAS
 from spendwright.sources.store import Store
 from spendwright.warehouse import MissingTableError, Warehouse
@@ -32,15 +34,16 @@ def test_every_table_follows_new_files_prices_and_rules(spark, tangled_data, tmp
 
     fresh = Store(spark, str(tmp_path / "fresh"))
     build.build_warehouse(fresh, Warehouse({name: store[name] for name in INPUT_SCHEMAS}))
-    for name in (*build.LAYERS, QUARANTINE, "test_results"):
+    for name in {*build.LAYERS, QUARANTINE, "test_results"} - {build.SKETCHES}:
         assert_same(store[name], fresh[name])
+    assert_same(*(trailing_distinct(tables[build.SKETCHES]) for tables in (store, fresh)))
 
     unused = tuple(f"{urlparse(folder).path}/" for folder in store.unused_folders())
     still_read = [urlparse(file).path for table in store.values() for file in table.inputFiles()]
     assert unused and not any(file.startswith(unused) for file in still_read)
 
 
-def test_only_the_touched_awards_and_windows_are_written(spark, store):
+def test_only_the_months_that_an_action_leaves_or_enters_are_rewritten(spark, store):
     early = [
         record("far", day="2019-03-01", code="2840"),
         record("near", day="2024-01-01", code="1610"),
@@ -49,24 +52,34 @@ def test_only_the_touched_awards_and_windows_are_written(spark, store):
     moved = record("moved", day="2024-05-01", code="1520", file="z", loaded=moment("2025-01-01"))
     tables = [STAGED, FACT, ACTIVITY, METRICS, BEHAVIOR]
     build.build_tables(store, warehouse_of(spark, early), tables)
+    before = dict(store.entries)
     everything = warehouse_of(spark, [*early, moved])
     incremental.merge_new_loads(store, everything)
 
-    def edits(name: str):
-        return spark.read.parquet(*map(store.files.absolute, store.entries[name].edits))
+    def swapped(name: str) -> list[str]:
+        changed = set(before[name].folders) ^ set(store.entries[name].folders)
+        return sorted(folder.rpartition("=")[2] for folder in changed)
 
-    assert values(edits(FACT), "transaction_key") == [("moved",)]
-    codes = edits(METRICS).where("category_level = 'psc'")
-    assert values(codes, "category_code", "month_start", "_removed") == [
-        ("1510", date(2024, 2, 1), True),
-        ("1520", date(2024, 5, 1), False),
-        ("1610", date(2024, 2, 1), True),
-        ("1610", date(2024, 5, 1), False),
-    ]
-    for name in (METRICS, BEHAVIOR):
+    assert swapped(STAGED) == swapped(FACT) == ["2024-02-01", "2024-05-01"]
+    assert swapped(ACTIVITY) == ["2024", "2024"]
+    for name in (FACT, METRICS, BEHAVIOR):
         assert_same(store[name], everything[name])
 
 
+def test_other_thresholds_hold_on_a_built_warehouse_and_in_a_merge(spark, store, tangled_data):
+    ingest.adopt_tables(store, {name: f"{tangled_data}/{name}.parquet" for name in INPUT_SCHEMAS})
+    build.build_tables(store, Warehouse(), [STAGED, FACT, ACTIVITY, BEHAVIOR, build.SCORES])
+    patient = Settings(thresholds=Thresholds(extension_days=36_500))
+    wanted = category_risk_scores(spark, tangled_data, patient).toArrow()
+    with pytest.raises(AssertionError):
+        assert_same(category_risk_scores(spark, store.root), wanted)
+    assert_same(category_risk_scores(spark, store.root, patient), wanted)
+
+    assert incremental.merge_new_loads(store, Warehouse(settings=patient))
+    assert_same(store[build.SCORES].select(wanted.column_names), wanted)
+    assert not incremental.merge_new_loads(Store(spark, store.root), Warehouse(settings=patient))
+
+
 def test_reloaded_files_change_just_the_fact_rows_that_a_rebuild_would(spark, tangled_data):
     raw = plain.reloaded(tangled.records(), plain.deliveries(tangled.archives()))
     changes = queries.merge_reloaded_files(spark, tangled_data)

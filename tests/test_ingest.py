@@ -1,5 +1,6 @@
 """Loading archives and prices. The damaged files are made up for the tests."""
 
+import zipfile
 from datetime import date
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ import pytest
 from spendwright.plans import ingest, queries
 from spendwright.plans.ingest import LOG, PRICES, RAW
 from spendwright.quality.queries import archive_scope_profile
+from spendwright.sources.archives import read_zip_files
 from spendwright.sources.schemas import SOURCE_COLUMNS
 from spendwright.sources.store import Store
 from tests import plain_loading as plain
@@ -66,6 +68,23 @@ def test_splitting_volumes_by_member_changes_nothing(spark, store, sample_data,
     assert_same(store[RAW], arrow_table(RAW, plain.reloaded([], delivered(sample_data))))
 
 
+def test_the_members_of_a_zip_file_of_any_size_are_read_in_place(spark, store, tmp_path):
+    path = tmp_path / "vast [1].zip"
+    with path.open("wb") as file:
+        # The file is sparse: its first five gigabytes take no room.
+        file.seek(5 * 2**30)
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            for key in "ab":
+                archive.writestr(f"{key}.csv", csv_text([record(key)]))
+    listed = read_zip_files(spark, [path])
+    ingest.load_deliveries(store, listed)
+    assert values(store[RAW], KEY, "_source_file") == [("a", path.name), ("b", path.name)]
+
+    unreachable = listed.selectExpr("file_name", "fetched_at", "path || '.gone' AS path")
+    with pytest.raises(Exception, match="StorageError"):
+        ingest.load_deliveries(store, unreachable)
+
+
 def test_a_reloaded_year_replaces_all_its_editions(spark, folder):
     files: dict[str, list[dict]] = {}
     for row in plain.with_year_reloaded(read_input(folder, RAW), delivered(folder), 2026):

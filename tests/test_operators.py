@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from spendwright.operators import graphs, sequences, trailing
-from spendwright.operators.changes import apply_edits, as_edits, row_changes
+from spendwright.operators.changes import as_edits, row_changes
 from spendwright.operators.key_sets import KeySet
 from tests.builders import frame
 from tests.compare import assert_same, values
@@ -117,29 +117,23 @@ def test_roots_of_long_chains_loops_and_their_tails(spark):
     assert values(climbed, "node", "root", "depth", "in_loop") == sorted(map(walk, parents))
 
 
-def test_edits_lead_from_one_state_to_the_next(spark):
+def test_edits_lead_from_one_state_to_the_next(spark, store):
     before = frame(spark, "key int, value string", [(1, None), (2, None), (3, "c"), (4, "d")])
     after = frame(spark, "key int, value string", [(1, None), (2, "b"), (3, None), (5, "e")])
     changes = row_changes(before, after, ["key"])
     fared = [(1, "same"), (2, "update"), (3, "update"), (4, "delete"), (5, "insert")]
     assert values(changes, "coalesce(after.key, before.key)", "change") == fared
-    edits = as_edits(changes).selectExpr("*", "0 AS _edit")
-    assert_same(apply_edits(before, edits, ["key"], edits.count()), after)
+    with store.change() as change:
+        change.replace("live", "pairs", before)
+        change.merge("live", "pairs", as_edits(changes), ["key"])
+    assert_same(store["pairs"], after)
 
 
-@pytest.mark.parametrize(("broadcast", "filtered"), [(10, 10), (9, 10), (9, 9)])
-def test_a_key_set_picks_the_same_rows_whatever_its_size(events, monkeypatch, broadcast, filtered):
+@pytest.mark.parametrize("broadcast", [10, 9])
+def test_a_key_set_picks_the_same_rows_whatever_its_size(events, monkeypatch, broadcast):
     monkeypatch.setattr("spendwright.operators.key_sets.MAX_BROADCAST_ROWS", broadcast)
-    monkeypatch.setattr("spendwright.operators.key_sets.MAX_FILTERED_KEYS", filtered)
     keys = KeySet.of(events.where("id < 10"), "key", "id")
     picked = keys.pick(events)
     assert_same(picked, events.where("id < 10"))
     assert_same(keys.omit(events), events.where("id >= 10"))
-    assert ("broadcast" in picked._jdf.queryExecution().analyzed().toString()) == (filtered == 10)
-
-
-def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
-    wanted = KeySet.of(spark.range(20_000).selectExpr("int(id) AS id"), "id")
-    likely = wanted.sift(spark.range(1_000_000), "left_semi")
-    assert likely.where("id < 20000").count() == 20_000
-    assert likely.count() < 25_000
+    assert ("broadcast" in picked._jdf.queryExecution().analyzed().toString()) == (broadcast == 10)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spendwright.cli import QUERIES
-from spendwright.operators.key_sets import KeySet
+from tests.compare import assert_same, expected
 
 
 def plan_of(spark, name: str, location: str) -> str:
@@ -46,17 +46,45 @@ def test_a_report_on_a_built_warehouse_reads_only_marts(spark, sample_store):
     assert "category_risk_scores" in plan and "_transactions" not in plan
 
 
-def test_looking_up_a_few_keys_in_an_edited_table_does_not_shuffle_it(spark, store):
-    rows = spark.range(100).selectExpr("id", "false AS _removed")
-    with store.change() as change:
-        change.merge("live", "numbers", rows, ["id"])
-        change.merge("live", "numbers", rows, ["id"])
-    found = store.lookup("numbers")(KeySet.of(spark.range(3), "id"))
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"Join LeftAnti.*\n.*Join LeftSemi.*broadcast", plan)
+def test_distinct_counts_on_a_built_warehouse_come_from_its_sketches(spark, sample_store):
+    plan = plan_of(spark, "approx_trailing_distinct", sample_store.root)
+    assert "monthly_sketches" in plan and "_transactions" not in plan
 
 
-def test_one_year_of_the_stored_fact_is_read_on_its_own(sample_store):
-    year = sample_store["fact_transactions"].where("fiscal_year = 2024")
-    plan = year._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*= 2024", plan)
+def test_one_month_of_the_stored_fact_is_read_on_its_own(sample_store):
+    month = sample_store["fact_transactions"].where("action_month = '2024-03-01'")
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2024-03-01", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reconcile_marts_to_fact",
+        "tier_one_categories",
+        "trace_category_spend",
+        "expiring_awards",
+        "fact_transactions",
+        "category_monthly_behavior",
+        "category_risk_scores",
+        "contract_risk_summary",
+        "contract_drilldown",
+        "award_transfers",
+    ],
+)
+def test_copies_are_thinned_once_per_query(spark, tangled_data, monkeypatch, name):
+    plans = []
+
+    def recorded(action):
+        def run(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().analyzed().toString())
+            return action(rows, *arguments)
+
+        return run
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "checkpoint", recorded(frames.checkpoint))
+    monkeypatch.setattr(frames, "toArrow", recorded(frames.toArrow))
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    assert_same(QUERIES[name](spark, tangled_data), expected(tangled_data, name))
+    assert len(re.findall(r"row_number.* last_modified_at#\d+ DESC", "".join(plans))) == 1

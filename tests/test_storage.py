@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from spendwright.operators.key_sets import KeySet
 from spendwright.session import shared_folder
-from spendwright.sources.csv_tables import CsvExport, export_csv, read_lookups
+from spendwright.sources.csv_tables import CsvExport, export_csv, read_lookups, unused_exports
+from spendwright.sources.filesystem import RefusedInputError
 from spendwright.sources.store import Store
 from tests.builders import frame
 from tests.compare import assert_same, values
@@ -34,20 +36,47 @@ def test_a_second_writer_cannot_undo_the_first(spark, store):
     assert Store(spark, store.root).notes == {"writer": "first"}
 
 
-@pytest.mark.parametrize("edit_share", [0, 1000])
-def test_merged_rows_stay_the_same_when_edits_are_folded(spark, store, monkeypatch, edit_share):
-    monkeypatch.setattr("spendwright.sources.store.MAX_EDIT_SHARE", edit_share)
-    monkeypatch.setattr("spendwright.sources.store.MAX_PENDING_EDITS", 2)
+@pytest.mark.parametrize("split_by", [None, "value", "value % 2"])
+def test_merged_rows_are_the_same_however_the_table_is_split(spark, store, split_by):
     wanted = {}
-    for step in range(5):
-        edits = [(step, step, False), (9, step, False), (step - 2, None, True)]
+    for step, value in enumerate([0, 1, None, 1]):
+        edits = [(step, value, False), (9, value, False), (step - 2, None, True)]
         with store.change() as change:
             rows = frame(spark, "key int, value int, _removed boolean", edits)
-            change.merge("live", "pairs", rows, ["key"])
-        wanted |= {step: step, 9: step}
+            change.merge("live", "pairs", rows, ["key"], split_by)
+        wanted |= {step: value, 9: value}
         wanted.pop(step - 2, None)
         assert values(store["pairs"]) == sorted(wanted.items())
-        assert len(store.entries["pairs"].edits) <= 2
+
+
+def test_a_merge_reads_only_the_keys_of_partitions_that_it_does_not_touch(spark, store):
+    schema = "key int, month int, value int"
+    with store.change() as change:
+        rows = frame(spark, schema, [(1, 1, 10), (2, 2, 20), (3, 2, 30)])
+        change.replace("live", "pairs", rows, "month")
+    untouched, touched = store.entries["pairs"].folders
+    # Corrupted for the test: any read of this partition's values now fails.
+    unreadable = frame(spark, "key int, value string", [(1, "no number")])
+    unreadable.write.parquet(store.files.absolute(untouched), "append")
+
+    with store.change() as change:
+        edit = frame(spark, f"{schema}, _removed boolean", [(2, 3, 21, False)])
+        change.merge("live", "pairs", edit, ["key"])
+    assert untouched in store.entries["pairs"].folders
+    assert store.unused_folders() == [store.files.absolute(touched)]
+    found = store.lookup("pairs")(KeySet.of(rows.where("key > 1"), "key"))
+    assert values(found) == [(2, 3, 21), (3, 2, 30)]
+
+
+def test_a_plain_reader_finds_the_newest_export_at_the_same_path(spark, tmp_path):
+    for rows in (spark.range(8, numPartitions=4), spark.range(100, 101, numPartitions=1)):
+        export_csv(spark, {"numbers": rows}, str(tmp_path))
+    failing = rows.selectExpr("int(raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark, {"numbers": failing}, str(tmp_path))
+    (part,) = (tmp_path / "current/numbers.csv").glob("*.csv")
+    assert (part.name, part.read_text()) == ("part-00000.csv", "id\n100\n")
+    assert any("_replaced" in folder for folder in unused_exports(spark, str(tmp_path)))
 
 
 def test_any_text_and_every_cent_survive_an_export(spark, tmp_path):
@@ -65,14 +94,19 @@ def test_any_text_and_every_cent_survive_an_export(spark, tmp_path):
     assert newest["empty"].count() == 0
 
 
-def test_lookups_keep_codes_as_text_and_refuse_a_wrong_header(spark, tmp_path):
+def test_lookups_keep_codes_as_text_and_need_their_header(spark, tmp_path):
     (tmp_path / "psc_group_names.csv").write_bytes(b'psc_group,category_name\r\n05,"A, b"\r\n')
-    (tmp_path / "price_index_map.csv").write_text("series_id,psc_group,basis\nS1,15,\n")
-    (tmp_path / "supplier_ownership.csv").write_text("")
+    (tmp_path / "price_index_map.csv").write_text("psc_group,series_id,basis\n")
+    header = "\ufeffreported_parent_name,valid_from,valid_to,supplier_name,reason"
+    (tmp_path / "supplier_ownership.csv").write_text(header)
     lookups = read_lookups(spark, str(tmp_path))
     assert values(lookups["psc_group_names"]) == [("05", "A, b")]
-    with pytest.raises(Exception, match="header"):
-        lookups["price_index_map"].collect()
+    assert lookups["price_index_map"].isEmpty()
+
+    for content in ("series_id,psc_group,basis\nS1,15,\n", "15,S1,\n", "\n\n", ""):
+        (tmp_path / "price_index_map.csv").write_text(content)
+        with pytest.raises(RefusedInputError, match="header"):
+            read_lookups(spark, str(tmp_path))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -77,11 +77,15 @@ def test_a_late_bad_volume_brings_back_the_previous_delivery(store):
     job, key = archives.ingest_job(), "contract_transaction_unique_key"
     store = arrive(store, job, "source_archives", parts[:3])
     assert values(store[RAW], key) == [("new",), ("only",)]
-    assert all(folder.endswith("receipts") for folder in store.unused_folders())
+    unused = store.unused_folders(archives.fallback_folders(store))
+    assert all(folder.endswith("receipts") for folder in unused)
 
     store = arrive(store, job, "source_archives", parts[3:4], parts[4:])
     assert values(store[RAW], key) == [("old 1",), ("old 2",)]
     assert values(store[LOG], "source_file", "rows_loaded") == [("a.zip", 2)]
+    unused = store.unused_folders(archives.fallback_folders(store))
+    rejected = store.read([folder for folder in unused if "delivery=" in folder], f"{key} string")
+    assert values(rejected.dropna()) == [("new",), ("only",)]
     status = archives.file_status(store).drop("loaded_at")
     assert values(status) == [("a.zip", 1, 1, 2, 200), ("b.zip", 0, 1, 0, 0)]
 

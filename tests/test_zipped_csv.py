@@ -18,7 +18,7 @@ def read(text: str) -> tuple[list[tuple], dict]:
     """The records of a member, and its volume's receipt."""
     volume = [["a.zip"], pa.array([0], "timestamp[us]"), [zipped({"a.csv": text})]]
     reader = zipped_csv.VolumeReader(["a", "b", "c"], ["c", "a"], {}, SCHEMA)
-    batches = reader(iter([pa.record_batch(volume, names=["name", "at", "content"])]))
+    batches = reader(iter([pa.record_batch(volume, names=["file_name", "fetched_at", "content"])]))
     *records, receipt = pa.Table.from_batches(batches).to_pylist()
     return sorted(((row["a"], row["c"]) for row in records), key=repr), receipt
 
