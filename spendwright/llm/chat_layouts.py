@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from spendwright.llm.frames import Batches, Columns, map_batches
 from spendwright.llm.text import MEGABYTE, text_batches
+from spendwright.sources.store import schema_of
 
 TURNS = "array<struct<role: string, text: string>>"
 _REMEMBERED_FINGERPRINTS = 100_000
@@ -144,14 +145,16 @@ def canonical_turns(
     records: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,
     pinned: Mapping[str, Layout] | None = None,
+    keys: Sequence[str] = ("conv_id",),
 ) -> DataFrame:
-    """Turn each ``conv_id`` and JSON ``record`` into its ``fingerprint``, ``layout`` and ``turns``.
+    """Turn each JSON ``record`` into its ``fingerprint``, ``layout`` and ``turns``.
 
     A fingerprint selects the layout that it is ``pinned`` to, or else the first whose required
     paths it has. A record that is null or no JSON has no fingerprint. It and any record that fits
     no layout stay in the result with a null layout and null turns, so that they can be counted by
     fingerprint and given a layout. Null roles and texts are empty. Rows are converted one by one,
-    so null and repeated ids pass through; other columns are not read.
+    so null and repeated ids pass through. A conversation too long for one record may come as
+    several, with more ``keys`` to tell them apart. Other columns are not read.
     """
 
     def convert(text: bytes, selected: dict[str, Layout | None]) -> tuple:
@@ -170,11 +173,10 @@ def canonical_turns(
     def convert_all(batches: Batches) -> Iterator[Columns]:
         selected: dict[str, Layout | None] = {}
         for batch in text_batches(batches, MEGABYTE):
-            ids, texts = batch["conv_id"], batch["text"].to_pylist()
-            keys, names, turns = zip(*(convert(text, selected) for text in texts))
-            yield {"conv_id": ids, "fingerprint": keys, "layout": names, "turns": turns}
+            converted = (convert(text, selected) for text in batch["text"].to_pylist())
+            columns = dict(zip(("fingerprint", "layout", "turns"), zip(*converted)))
+            yield {key: batch[key] for key in keys} | columns
 
-    text = "binary(coalesce(string(record), '')) AS text"
-    rows = records.selectExpr("bigint(conv_id) AS conv_id", text)
-    schema = f"conv_id long, fingerprint string, layout string, turns {TURNS}"
+    rows = records.selectExpr(*keys, "binary(coalesce(string(record), '')) AS text")
+    schema = f"{schema_of(rows.drop('text'))}, fingerprint string, layout string, turns {TURNS}"
     return map_batches(rows, convert_all, schema)

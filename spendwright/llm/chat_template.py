@@ -17,17 +17,16 @@ _TURN_TYPE = pa.struct([("role", pa.string()), ("text", pa.string())])
 
 @dataclass(frozen=True)
 class Template:
-    """A conversation is ``begin``, then per turn ``opening``, role, ``closing``, text and ``end``.
+    """A turn is ``opening``, role, ``closing``, text and ``end``, and a conversation its turns.
 
     No role or text can forge a mark: backslashes are doubled, and one is put after the first
     character of every mark and ``reserved`` string, so ``</s>`` is written ``<\\/s>``.
     """
 
-    begin: str = "<s>"
     opening: str = "<|"
     closing: str = "|>"
     end: str = "</s>"
-    reserved: Sequence[str] = ("[INST]", "[/INST]")
+    reserved: Sequence[str] = ("<s>", "[INST]", "[/INST]")
     trained_roles: Sequence[str] = ("assistant",)
 
     def __post_init__(self) -> None:
@@ -36,7 +35,7 @@ class Template:
 
     @property
     def _controls(self) -> list[str]:
-        return [self.begin, self.opening, self.closing, self.end, *self.reserved]
+        return [self.opening, self.closing, self.end, *self.reserved]
 
     def escape(self, text: str) -> str:
         """Break up all control strings, and any that the text's end would form with a mark."""
@@ -57,7 +56,7 @@ class Template:
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
         """The text, and the spans of it in code points that hold what the trained roles say."""
-        parts, spans, size = [self.begin], [], len(self.begin)
+        parts, spans, size = [], [], 0
         for role, text in turns:
             head, body = f"{self.opening}{self.escape(role)}{self.closing}\n", self.escape(text)
             if role in self.trained_roles:
@@ -68,7 +67,7 @@ class Template:
 
     def parse(self, text: str) -> list[tuple[str, str]]:
         """The turns that :meth:`render` made this text from."""
-        turns = text.removeprefix(self.begin).split(f"{self.end}\n")[:-1]
+        turns = text.split(f"{self.end}\n")[:-1]
         halves = (turn.removeprefix(self.opening).split(f"{self.closing}\n", 1) for turn in turns)
         return [(self.unescape(role), self.unescape(said)) for role, said in halves]
 
@@ -76,7 +75,8 @@ class Template:
 def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
     """Replace ``turns`` by their ``text`` and its ``loss_spans`` (``start``, ``stop``).
 
-    Null turns give nulls, no turns give the opening mark alone, and a null role or text is empty.
+    Null turns give nulls, no turns give an empty text, and a null role or text is empty. The
+    texts of a conversation's parts, one after another, are the text of the whole.
     Other columns are kept, unless they are named like the new ones.
     """
     kind = pa.struct([("text", pa.string()), ("loss_spans", pa.list_(_SPAN_TYPE))])

@@ -10,10 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendwright.llm.chat_digests import digest_chats
 from spendwright.llm.chat_layouts import canonical_turns
-from spendwright.llm.chat_template import format_chats, parse_chats
+from spendwright.llm.chat_template import format_chats
 from spendwright.llm.decontamination import benchmark_overlap
 from spendwright.llm.embedding_dedup import embedding_groups
+from spendwright.llm.frames import stored
 from spendwright.llm.importance import resample
 from spendwright.llm.language_id import LanguageModel
 from spendwright.llm.lm_scoring import ContextMixingModel, unigram_scores
@@ -87,18 +89,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON conversations, read the output back, and digest its turns and its masked text."""
-    lines = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    return parse_chats(format_chats(canonical_turns(records))).selectExpr(
-        "conv_id",
-        "bigint(array_size(turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
-        "bigint(length(loss_text)) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "bigint(length(text)) AS formatted_chars",
-        "layout",
-        "fingerprint",
-    )
+    """Format conversations (``conv_id``, ``part``, JSON ``record``), and digest the output."""
+    turns = canonical_turns(records, keys=["conv_id", "part"])
+    return digest_chats(stored(format_chats(turns), "formatted-chats"))
 
 
 def embedding_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Layouts by hand, and the template by round trip. All conversations are made up for the tests."""
 
 import json
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from spendwright.llm.chat_layouts import (
     fingerprint,
 )
 from spendwright.llm.chat_template import Template, format_chats, parse_chats
+from spendwright.llm.queries import chat_digests
 from tests.builders import frame
 from tests.llm.corpora import by_id
 
@@ -77,7 +79,7 @@ def test_no_text_can_forge_a_turn(turns):
     template = Template()
     text, spans = template.render(turns)
     assert template.parse(text) == turns
-    assert (text.count("</s>"), text.count("<s>"), text.count("[INST]")) == (len(turns), 1, 0)
+    assert (text.count("</s>"), text.count("<s>"), text.count("[INST]")) == (len(turns), 0, 0)
     masked = [template.unescape(text[start:stop]) for start, stop in spans]
     assert masked == [said for role, said in turns if role == "assistant"]
 
@@ -88,9 +90,9 @@ def test_formatted_conversations_read_back(spark):
     table = frame(spark, f"conv_id long, turns {TURNS}", chats)
     formatted = format_chats(table.selectExpr("*", "0 AS text"))
     assert by_id(formatted.where("conv_id < 4"), "text", "loss_spans") == {
-        1: ("<s><|user|>\nHi</s>\n<|assistant|>\nYo</s>\n", [(33, 35)]),
+        1: ("<|user|>\nHi</s>\n<|assistant|>\nYo</s>\n", [(30, 32)]),
         2: (None, None),
-        3: ("<s>", []),
+        3: ("", []),
     }
     assert by_id(parse_chats(formatted), "turns", "loss_text") == {
         1: (EXCHANGE, "Yo"),
@@ -101,6 +103,22 @@ def test_formatted_conversations_read_back(spark):
     }
 
 
+def test_a_conversation_in_parts_has_the_digests_of_the_whole(spark):
+    turns = [(role, f"{text} {number}") for number in range(1500) for role, text in EXCHANGE]
+
+    def record(some: list[tuple]) -> str:
+        return json.dumps({"messages": [{"role": role, "content": text} for role, text in some]})
+
+    parts = [(1, at, record(turns[at : at + 2])) for at in reversed(range(0, len(turns), 2))]
+    parts += [(1, 7, None), (None, 0, record(turns))]
+    found = chat_digests(frame(spark, "conv_id long, part long, record string", parts))
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+    loss = "".join(text for _, text in turns[1::2]).encode()
+    size = len(Template().render(turns)[0])
+    wanted = 3000, sha256(whole).hexdigest(), len(loss), sha256(loss).hexdigest(), size
+    assert by_id(found, *found.columns[1:]) == {1: wanted, None: wanted}
+
+
 def test_marks_that_cannot_be_escaped_are_refused():
     with pytest.raises(ValueError, match="two or more"):
         Template(end="#")

@@ -74,4 +74,5 @@ def test_empty_tables_give_no_rows(spark, empty_data, query):
 
 
 def test_no_conversations_give_no_rows(spark):
-    assert queries.chat_digests(frame(spark, "conv_id long, record string", [])).collect() == []
+    records = frame(spark, "conv_id long, part long, record string", [])
+    assert queries.chat_digests(records).collect() == []
