@@ -24,6 +24,7 @@ from spendwright.operators.joins import broadcast_if_small
 MIN_COSINE = 0.98
 BLOCK_ROWS = 2048
 _HYPERPLANES = 32
+_BALLS_PER_TASK = 1000
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -70,11 +71,16 @@ def _block_pairs(blocked: DataFrame, min_cosine: float) -> DataFrame:
     """Each ``block`` with every pair (``low``, ``high``) of blocks within reach that it is in."""
     schema = "space long, block long, center array<double>, radius double"
     balls = stored(map_groups(blocked, ["space", "block"], _ball, schema), "balls")
-    low, high = (balls.selectExpr("space", f"struct(*) AS {side}") for side in ("low", "high"))
+    # Salting spreads the blocks of a large label over many tasks.
+    salts = balls.count() // _BALLS_PER_TASK + 1
+    low = balls.selectExpr("space", f"pmod(hash(block), {salts}) AS salt", "struct(*) AS low")
+    high = balls.selectExpr("space", "struct(*) AS high")
+    high = high.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     squares = "zip_with(low.center, high.center, (a, b) -> pow(a - b, 2))"
     gap = f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) - low.radius - high.radius"
     reach = float(distance(min_cosine)) + SLACK
-    pairs = low.join(high, "space").where(f"low.block <= high.block AND {gap} <= {reach}D")
+    pairs = low.join(high, ["space", "salt"])
+    pairs = pairs.where(f"low.block <= high.block AND {gap} <= {reach}D")
     pairs = pairs.selectExpr("space", "low.block AS low", "high.block AS high")
     return pairs.withColumn("block", F.expr("explode(array_distinct(array(low, high)))"))
 
