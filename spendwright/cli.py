@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from spendwright.analysis import queries as analysis
 from spendwright.estimates import queries as estimates
 from spendwright.identity import queries as identity
 from spendwright.models import queries as models
+from spendwright.operators.joins import stack
 from spendwright.plans import build, exports, incremental, ingest, refresh
 from spendwright.quality import queries as quality
 from spendwright.reports import queries as reports
@@ -175,7 +176,7 @@ class Commands:
 
     def _downloads(self) -> DataFrame:
         names = dict(entry.split("=", 1) for entry in self.options.series)
-        return prices.read_price_files(self.spark, self.options.prices, names, datetime.now(UTC))
+        return stack(prices.read_price_files(self.spark, run, names) for run in self.options.prices)
 
     def _report(self, rows: DataFrame, finding: str = "false") -> int:
         rows.orderBy(rows.columns[:2]).show(self.options.rows, truncate=80)
@@ -204,7 +205,11 @@ _ARGUMENTS = {
     "--first-year": {"type": int},
     "--last-year": {"type": int},
     "--agency": {"action": "append", "help": "an agency code; all agencies if left out"},
-    "--prices": {"required": True, "help": "a folder of files named <series id>.csv"},
+    "--prices": {
+        "action": "append",
+        "required": True,
+        "help": "a folder of files named <series id>.csv; repeat it for several downloads",
+    },
     "--series": {"action": "append", "default": [], "metavar": "ID=NAME", "help": "a series name"},
     "--run-date": {"type": date.fromisoformat, "default": date.today()},
     "--run-dates": {"type": date.fromisoformat, "nargs": "+", "default": [date.today()]},

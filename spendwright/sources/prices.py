@@ -5,7 +5,6 @@ values get revised.
 """
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +21,12 @@ _FIELDS = """from_csv(line, 'day string, value string', map('escape', '"'))"""
 
 
 def read_price_files(
-    spark: SparkSession, folder: str, series_names: Mapping[str, str], fetched_at: datetime
+    spark: SparkSession, folder: str, series_names: Mapping[str, str]
 ) -> DataFrame:
     """One run of downloads from files named ``<series id>.csv``. Unnamed series go by their id.
 
-    Spark's reader passes over an empty file. Here it has null content, so that its run is refused.
+    The run counts as fetched when its last file was modified. Spark's reader passes over an empty
+    file; here it has null content, so that its run is refused.
     """
     names = spark.createDataFrame(list(series_names.items()), "series_id string, name string")
     listed = list_files(spark, [folder], ".csv")
@@ -37,7 +37,7 @@ def read_price_files(
         F.xxhash64("path").alias("download_id"),
         "series_id",
         F.coalesce("name", "series_id").alias("series_name"),
-        F.lit(fetched_at).alias("fetched_at"),
+        listed.agg(F.max("modified")).scalar().alias("fetched_at"),
         F.col("content").cast("string"),
     )
 
