@@ -44,12 +44,13 @@ from spendwright.llm.frames import (
     stored,
 )
 from spendwright.llm.suffix_array import longest_previous_factors
-from spendwright.llm.text import MEGABYTE, flat_bytes, struct_lists
+from spendwright.llm.text import MEGABYTE, flat_bytes, struct_lists, text_batches
 from spendwright.operators.joins import broadcast_if_small, stack
 
 MIN_LENGTH = 100
 BUCKET_FRAGMENTS = 2000
 _FRAGMENTS_AT_ONCE = 1000
+_RUNS_AT_ONCE = 20_000
 # A run is one number: its first window's start, that window's distance to the anchor, and how
 # many windows it has, the last two in a byte each. An anchor can lie at this many distances.
 _ANCHOR_DISTANCES = 64
@@ -96,18 +97,22 @@ def _suspect_runs(docs: DataFrame, min_length: int, distances: int) -> DataFrame
 
 
 def _fragments(docs: DataFrame, suspects: DataFrame, min_length: int) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> Columns:
-        data, offsets = flat_bytes(batch["text"])
-        runs, doc = _flat_lists(batch["runs"])
-        start, lead, windows = _unpacked(runs.to_numpy())
-        first = offsets[doc] + start
-        slices = map(slice, first.tolist(), (first + windows + min_length - 1).tolist())
-        fragments = list(map(data.tobytes().__getitem__, slices))
-        doc_ids = batch["doc_id"].take(doc)
-        return {"doc_id": doc_ids, "start": start, "lead": lead, "bytes": fragments}
+    """The text under each run, in portions: a periodic text has a run at nearly every byte."""
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in text_batches(batches, MEGABYTE):
+            (data, offsets), (runs, owner) = flat_bytes(batch["text"]), _flat_lists(batch["runs"])
+            data, runs = data.tobytes(), runs.to_numpy()
+            for at in range(0, len(runs), _RUNS_AT_ONCE):
+                doc = owner[at : at + _RUNS_AT_ONCE]
+                start, lead, windows = _unpacked(runs[at : at + _RUNS_AT_ONCE])
+                first = offsets[doc] + start
+                slices = map(slice, first.tolist(), (first + windows + min_length - 1).tolist())
+                doc_ids, fragments = batch["doc_id"].take(doc), list(map(data.__getitem__, slices))
+                yield {"doc_id": doc_ids, "start": start, "lead": lead, "bytes": fragments}
 
     schema = "doc_id long, start int, lead int, bytes binary"
-    return map_texts(docs.join(suspects, "doc_id"), cut, schema)
+    return map_batches(docs.join(suspects, "doc_id"), cut, schema)
 
 
 def _bucketed(fragments: DataFrame, min_length: int, width: int) -> DataFrame:

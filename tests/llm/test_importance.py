@@ -42,7 +42,8 @@ def test_without_a_target_all_weigh_the_same(spark):
 
 def test_labels_that_the_model_never_saw_are_matched(spark, sample_data):
     target = queries.good_documents(spark, sample_data).where("doc_id % 2 = 0")
-    kept = by_id(importance.resample(queries.table(spark, sample_data, "documents"), target), "kept")
+    docs = queries.table(spark, sample_data, "documents")
+    kept = by_id(importance.resample(docs, target), "kept")
     held_out = [row for row in sample_table(sample_data, "labels") if row["doc_id"] % 2]
     assert fmean(kept[row["doc_id"]] for row in held_out if row["quality"] == 1) > 0.98
     assert fmean(kept[row["doc_id"]] for row in held_out if row["quality"] == 0) < 0.1

@@ -80,9 +80,9 @@ def test_the_plan_fills_sequences_as_placing_pieces_one_by_one_does(seed):
     capacity = random.choice([1, 3, 12, 100])
     lengths = random.choices(random.choices(range(1, capacity + 1), k=9), k=random.randrange(150))
     counts, placed, ranks = Counter(lengths), [], []
-    for length, rank, pieces, first, each, offset in packing.plan_sequences(counts, capacity):
-        placed += [(first + at // each, offset + at % each * length, length) for at in range(pieces)]
-        ranks += [(length, rank + at) for at in range(pieces)]
+    for size, rank, pieces, first, each, offset in packing.plan_sequences(counts, capacity):
+        placed += [(first + at // each, offset + at % each * size, size) for at in range(pieces)]
+        ranks += [(size, rank + at) for at in range(pieces)]
     assert fills(placed) == one_by_one(lengths, capacity)
     assert sorted(ranks) == sorted((size, at) for size, n in counts.items() for at in range(n))
 

@@ -44,7 +44,7 @@ def test_longest_previous_factors(seed):
 def test_odd_documents_and_the_exact_length(spark):
     passage = prose(9, 60).encode("ascii", "ignore").decode()
     cuts = [passage[:50], passage[50:100], passage, "<" + passage[:99], f"[{passage[7:107]}]"]
-    texts = odd_texts() | dict(enumerate(cuts, 20))
+    texts = odd_texts() | dict(enumerate(cuts, 20)) | {30: "z" * 50_000}
     found = by_id(repeats.split_repeats(documents(spark, with_odd_rows(texts))), "spans", "kept")
     assert found == plain_split(texts)
     assert [found[doc_id][0] for doc_id in (5, 22, 23, 24)] == [[(1, 3000)], [], [], [(1, 101)]]
