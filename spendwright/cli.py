@@ -24,7 +24,12 @@ from spendwright.sources.folder import BATCH_BYTES
 from spendwright.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMA
 from spendwright.sources.store import Store
 from spendwright.streaming import runner
-from spendwright.streaming.archives import DELIVERIES, fallback_folders, ingest_job
+from spendwright.streaming.archives import (
+    DELIVERIES,
+    fallback_folders,
+    ingest_job,
+    rejected_deliveries,
+)
 from spendwright.streaming.jobs import JOBS
 from spendwright.warehouse import MissingTableError, Warehouse, read_settings
 
@@ -139,8 +144,9 @@ class Commands:
             arriving = archives.stream_zip_files(self.spark, folder, **batches)
         else:
             arriving = self.spark.readStream.options(**batches).schema(RAW_SCHEMA).parquet(folder)
+        known = rejected_deliveries(self.store)
         runner.start(self.store, job, arriving, self.options.every).awaitTermination()
-        return SUCCESS
+        return FINDINGS if rejected_deliveries(self.store) > known else SUCCESS
 
     def queries(self) -> int:
         """List all queries with what they tell."""

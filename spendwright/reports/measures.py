@@ -220,9 +220,6 @@ class Dashboard:
             )
             if "category_name" in wanted and "category_name" not in rows.columns:
                 rows = with_category_name(rows, self._group_names)
-        if "supplier_name" in rows.columns:
-            # Suppliers are counted by a copy of their name, which an (all) row leaves as it is.
-            rows = rows.withColumn("_supplier", F.col("supplier_name"))
         if "month_start" in rows.columns:
             rows = _with_calendar(rows, "period" in wanted)
         return rows
@@ -255,6 +252,9 @@ def _cells(rows: DataFrame, names: Sequence[str], view: _View) -> DataFrame:
     values = [MEASURES[name].value().alias(name) for name in names]
     rows = rows.where(_passes(view.filters, columns - _SUPPLIER))
     chosen = _passes(view.filters, columns & _SUPPLIER)
+    if "supplier_name" in columns:
+        # Suppliers are counted by a copy of their name, which an (all) row leaves as it is.
+        rows = rows.withColumn("_supplier", F.col("supplier_name"))
     if "market_obligation" not in names:
         return also_under_all(rows.where(chosen), *view.with_all).groupBy(*view.by).agg(*values)
 

@@ -65,6 +65,11 @@ def ingest_job(scope: Scope = Scope(), inbox: str | None = None) -> Job:
     return Job(DELIVERIES, lambda volumes: volumes, update)
 
 
+def rejected_deliveries(tables: Tables) -> int:
+    """How many streamed deliveries have been rejected so far."""
+    return tables[DELIVERIES].where("error IS NOT NULL").count() if DELIVERIES in tables else 0
+
+
 def fallback_folders(tables: Tables) -> list[str]:
     """The folders of streamed deliveries that a file would return to if a later one went bad."""
     if DELIVERIES not in tables:

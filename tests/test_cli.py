@@ -99,7 +99,7 @@ def test_zips_are_streamed_in_from_a_folder(spark, tmp_path):
     for name in ("a %.zip", "b.ZIP", "empty.zip"):
         content = b"" if name == "empty.zip" else zip_of(action(name))
         (tmp_path / "inbox" / name).write_bytes(content)
-        assert main(command) == SUCCESS
+        assert main(command) == (SUCCESS if content else FINDINGS)
     store = Store(spark, command[0])
     assert values(store["contract_transactions"], "_source_file") == [("a %.zip",), ("b.ZIP",)]
     assert values(store["deliveries"].where("error IS NOT NULL"), "file_name") == [("empty.zip",)]
