@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -64,3 +66,27 @@ def tangled_store(spark, tangled_data, tmp_path_factory) -> Store:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
+        yield pool, {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases) -> Callable:
+    """``side_by_side(work)`` is ``work(name)`` for the ``name`` of this case of a test.
+
+    Small Spark jobs leave most cores idle, so the first case starts the work of all selected ones.
+    """
+    pool, started = started_cases
+
+    def result(work: Callable):
+        if request.node not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case] = pool.submit(work, case.callspec.params["name"])
+        return started.pop(request.node).result()
+
+    return result

@@ -308,18 +308,21 @@ CASES = {
 }
 
 
-def assert_rows(rows, wanted: list[tuple], *columns: str) -> None:
+def assert_rows(rows: list[tuple], wanted: list[tuple]) -> None:
     found = [
         tuple(float(value) if isinstance(value, Decimal) else value for value in row)
-        for row in values(rows, *columns)
+        for row in rows
     ]
     assert found == [pytest.approx(row) for row in wanted]
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_query(spark, folder, name):
-    condition, columns, wanted = CASES[name]
-    assert_rows(QUERIES[name](spark, folder).where(condition), wanted, *columns.split(";"))
+def test_query(spark, folder, side_by_side, name):
+    def rows_of(query: str) -> list[tuple]:
+        condition, columns, _ = CASES[query]
+        return values(QUERIES[query](spark, folder).where(condition), *columns.split(";"))
+
+    assert_rows(side_by_side(rows_of), CASES[name][2])
 
 
 @pytest.fixture(scope="module")
@@ -331,7 +334,7 @@ def dashboard(spark, folder) -> Dashboard:
 def test_a_total_over_months_has_a_snapshot_only_if_one_month_passes(dashboard):
     def total(filters: dict):
         measures, by = ["month_count", "total_obligation", "t12m_obligation"], ["month_label"]
-        return dashboard.evaluate(measures, by, filters, by).where(f"month_label = '{ALL}'")
+        return values(dashboard.evaluate(measures, by, filters, by).where(f"{by[0]} = '{ALL}'"))
 
     assert_rows(total({}), [(ALL, 3, 2500, None)])
     assert_rows(total({"month_label": ["Jan 2024"]}), [(ALL, 1, 400, 1000)])
@@ -340,7 +343,7 @@ def test_a_total_over_months_has_a_snapshot_only_if_one_month_passes(dashboard):
 def test_a_total_over_suppliers_adds_up_the_chosen_ones_within_the_whole_market(dashboard):
     def total(filters: dict):
         measures, by = ["supplier_obligation", "supplier_share"], ["supplier_name"]
-        return dashboard.evaluate(measures, by, filters, by).where(f"supplier_name = '{ALL}'")
+        return values(dashboard.evaluate(measures, by, filters, by).where(f"{by[0]} = '{ALL}'"))
 
     assert_rows(total({}), [(ALL, 2500, 1)])
     assert_rows(total({"supplier_name": ["BIRCH", "ELM"]}), [(ALL, 240, 0.096)])

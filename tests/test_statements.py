@@ -17,21 +17,25 @@ JOBS = {
 }
 
 
+def results_on(spark, location: str, queries: dict = QUERIES):
+    return lambda name: queries[name](spark, location).toArrow()
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_the_sample_warehouse(spark, sample_store, sample_data, name):
-    assert_same(QUERIES[name](spark, sample_store.root), expected(sample_data, name))
+def test_query_on_the_sample_warehouse(spark, sample_store, sample_data, side_by_side, name):
+    assert_same(side_by_side(results_on(spark, sample_store.root)), expected(sample_data, name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_on_the_tangled_warehouse(spark, tangled_store, tangled_data, name):
-    assert_same(QUERIES[name](spark, tangled_store.root), expected(tangled_data, name))
+def test_query_on_the_tangled_warehouse(spark, tangled_store, tangled_data, side_by_side, name):
+    assert_same(side_by_side(results_on(spark, tangled_store.root)), expected(tangled_data, name))
 
 
 @pytest.mark.parametrize("name", ["category_monthly_metrics", "executive_kpis_by_month"])
-def test_query_straight_on_input_tables(spark, tangled_data, name):
-    assert_same(QUERIES[name](spark, tangled_data), expected(tangled_data, name))
+def test_query_straight_on_input_tables(spark, tangled_data, side_by_side, name):
+    assert_same(side_by_side(results_on(spark, tangled_data)), expected(tangled_data, name))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_tangled_input(spark, tangled_data, name):
-    assert_same(JOBS[name](spark, tangled_data), expected(tangled_data, name))
+def test_job_on_tangled_input(spark, tangled_data, side_by_side, name):
+    assert_same(side_by_side(results_on(spark, tangled_data, JOBS)), expected(tangled_data, name))
