@@ -45,7 +45,7 @@ from spendwright.llm.frames import (
 )
 from spendwright.llm.suffix_array import longest_previous_factors
 from spendwright.llm.text import MEGABYTE, flat_bytes, struct_lists, text_batches
-from spendwright.operators.joins import broadcast_if_small, stack
+from spendwright.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, stack
 
 MIN_LENGTH = 100
 BUCKET_FRAGMENTS = 2000
@@ -228,6 +228,12 @@ def repeated_spans(
     return stored(spans.where("size(spans) > 0"), "repeated-spans")
 
 
+def _broadcast_if_few(spans: DataFrame) -> DataFrame:
+    """Spans that are counted to be few go to the texts, which spares those their second shuffle."""
+    (total,) = spans.selectExpr("coalesce(sum(size(spans)), 0)").first()
+    return F.broadcast(spans) if total <= MAX_BROADCAST_ROWS else spans
+
+
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     for text, removed in zip(texts.fill_null(b""), spans.to_pylist()):
         text = text.as_py()
@@ -246,7 +252,8 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def split_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """For every document its ``n_bytes``, its repeated ``spans`` and exactly the bytes ``kept``."""
-    joined = corpus(docs).join(repeated_spans(docs, min_length), "doc_id", "left")
+    found = _broadcast_if_few(repeated_spans(docs, min_length))
+    joined = corpus(docs).join(found, "doc_id", "left")
     return joined.select(
         "doc_id",
         F.expr("bigint(length(text)) AS n_bytes"),
@@ -262,7 +269,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     repeats is dropped. Documents without repeats, null and empty ones included, are unchanged.
     """
     spans = f"spans_{uuid.uuid4().hex}"
-    found = repeated_spans(docs, min_length).withColumnRenamed("spans", spans)
+    found = _broadcast_if_few(repeated_spans(docs, min_length)).withColumnRenamed("spans", spans)
     joined = one_row_per_id(docs).join(found, "doc_id", "left")
     is_cut, text = F.col(spans).isNotNull(), F.col("text").cast("string")
     kept = F.arrow_udf(_kept_text, "string")(F.when(is_cut, text.cast("binary")), spans)
