@@ -11,6 +11,7 @@ from spendwright.llm.arrays import ranges
 
 # Distances come from dot products and are good to about 1e-8. Bounds are loosened by this much.
 SLACK = 1e-6
+_CENTERS_AT_ONCE = 128
 
 
 def distance(cosine: np.ndarray | float) -> np.ndarray:
@@ -23,15 +24,22 @@ def _cover(points: np.ndarray, members: np.ndarray, radius: float):
 
     The first member becomes the first center, so every level's centers include those above.
     """
-    own, uncovered = points[members], np.ones(len(members), bool)
-    least_cosine = 1 - radius**2 / 2
-    for center in range(len(members)):
-        if uncovered[center]:
-            cosines = own[center + 1 :] @ own[center]
-            inside = np.flatnonzero((cosines >= least_cosine) & uncovered[center + 1 :])
-            ball = np.append(center, center + 1 + inside)
-            uncovered[ball] = False
-            yield members[ball], float(distance(cosines[inside].min(initial=1)))
+    own, least_cosine = points[members], 1 - radius**2 / 2
+    while len(members):
+        cosines, uncovered = own[:_CENTERS_AT_ONCE] @ own.T, np.ones(len(members), bool)
+        np.fill_diagonal(cosines, 1)
+        near = cosines >= least_cosine
+        for center, is_alone in enumerate(np.count_nonzero(near, axis=1) == 1):
+            if uncovered[center]:
+                ball = [center] if is_alone else np.flatnonzero(near[center] & uncovered)
+                uncovered[ball] = False
+                yield members[ball], 0.0 if is_alone else distance(cosines[center, ball].min())
+        own, members = own[uncovered], members[uncovered]
+
+
+def separated(points: np.ndarray, radius: float) -> np.ndarray:
+    """Points that are more than ``radius`` apart, and have all the others within that distance."""
+    return points[[ball[0] for ball, _ in _cover(points, np.arange(len(points)), radius)]]
 
 
 @dataclass(frozen=True)

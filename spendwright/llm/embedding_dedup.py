@@ -1,114 +1,100 @@
 """Exact near copies among embeddings, by dual traversal of cover trees.
 
-Equal vectors are searched for once. The rest of each label is divided by random hyperplanes into
-blocks of bounded size. Spark prunes pairs of blocks by their covering radii, as the traversal does
-further down, and a task traverses the two trees of each pair that is left. Tasks return counts and
-a spanning forest, so a dense group never turns into all of its pairs.
-
-Pruning works as far as the data has structure. For directions spread evenly over many dimensions no
-covering radius is small, and the work grows with the square of a label's size.
+Equal vectors are searched for once. Spark lays out the top level of each label's tree as cells, and
+sends a vector only to the cells that cannot be ruled out (see ``vector_cells``). A task traverses
+the tree of a cell's members together with those of its *probes*: the visitors, and the members
+outside the core. Cores are counted without comparing, and tasks return counts and a spanning
+forest, so a dense group never turns into all of its pairs.
+
+Pruning works as far as the data has structure. For directions spread evenly over many dimensions a
+vector is near many borders, and the work grows faster than a label's size.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.llm.arrays import merged_labels
 from spendwright.llm.components import smallest_reachable
-from spendwright.llm.cover_tree import SLACK, CoverTree, close_pairs, distance
+from spendwright.llm.cover_tree import CoverTree, close_pairs
 from spendwright.llm.frames import Columns, map_groups, one_row_per_id, stored
+from spendwright.llm.text import MEGABYTE
+from spendwright.llm.vector_cells import in_cells, unit_vectors
 from spendwright.operators.joins import broadcast_if_small
 
 MIN_COSINE = 0.98
-BLOCK_ROWS = 2048
-_HYPERPLANES = 32
-_BALLS_PER_TASK = 1000
-
-
-def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one size scaled to length 1, in two steps so that no square overflows."""
-    points = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-    points = points / np.abs(points).max(axis=1, keepdims=True)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
-
-
-def _sides(vectors: pa.Array) -> pa.Array:
-    """One bit for the side of each of some fixed random hyperplanes that a vector lies on."""
-    sizes, sides = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), np.int64)
-    for size in np.unique(sizes):
-        planes = np.random.default_rng(size).standard_normal((size, _HYPERPLANES))
-        above = _unit_vectors(vectors.filter(sizes == size)) @ planes > 0
-        sides[sizes == size] = above @ (1 << np.arange(_HYPERPLANES))
-    return pa.array(sides)
-
-
-def _blocked(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Give each node its ``space``, one per label and size, and its ``block`` in that space."""
-
-    def with_totals(rows: DataFrame, keys: list[str], *totals: str) -> DataFrame:
-        groups = stored(rows.groupBy(*keys).agg(*map(F.expr, totals)), "vector-groups")
-        return rows.join(broadcast_if_small(groups), keys)
-
-    planes = f"least(greatest(ceil(log2(count(*) / {block_rows})), 0), {_HYPERPLANES})"
-    rows = with_totals(nodes, ["label", "size"], "min(node) AS space", f"int({planes}) AS planes")
-    rows = rows.withColumn("cell", F.expr("sides & (shiftleft(1L, planes) - 1)"))
-    rows = with_totals(rows, ["space", "cell"], f"ceil(count(*) / {block_rows}) AS parts")
-    block = f"shiftleft(pmod(xxhash64(node), parts), {_HYPERPLANES}) | cell AS block"
-    return rows.selectExpr("space", block, "node", "copies", "vector")
-
-
-def _ball(block: pa.Table) -> Columns:
-    points = _unit_vectors(block["vector"])
-    center = points.mean(axis=0)
-    radius = np.linalg.norm(points - center, axis=1).max()
-    keys = {name: [block[name][0].as_py()] for name in ("space", "block")}
-    return {**keys, "center": [center], "radius": [radius]}
-
-
-def _block_pairs(blocked: DataFrame, min_cosine: float) -> DataFrame:
-    """Each ``block`` with every pair (``low``, ``high``) of blocks within reach that it is in."""
-    schema = "space long, block long, center array<double>, radius double"
-    balls = stored(map_groups(blocked, ["space", "block"], _ball, schema), "balls")
-    # Salting spreads the blocks of a large label over many tasks.
-    salts = balls.count() // _BALLS_PER_TASK + 1
-    low = balls.selectExpr("space", f"pmod(hash(block), {salts}) AS salt", "struct(*) AS low")
-    high = balls.selectExpr("space", "struct(*) AS high")
-    high = high.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    squares = "zip_with(low.center, high.center, (a, b) -> pow(a - b, 2))"
-    gap = f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) - low.radius - high.radius"
-    reach = float(distance(min_cosine)) + SLACK
-    pairs = low.join(high, ["space", "salt"])
-    pairs = pairs.where(f"low.block <= high.block AND {gap} <= {reach}D")
-    pairs = pairs.selectExpr("space", "low.block AS low", "high.block AS high")
-    return pairs.withColumn("block", F.expr("explode(array_distinct(array(low, high)))"))
-
-
-def _traverse(pair: pa.Table, min_cosine: float) -> Columns:
-    """For each linked node of two blocks: its number of links, and the least node it reaches."""
-    pair = pair.sort_by("node")
-    nodes, copies = pair["node"].to_numpy(), pair["copies"].to_numpy()
-    points, is_low = _unit_vectors(pair["vector"]), pc.equal(pair["block"], pair["low"]).to_numpy()
-    ours = theirs = np.flatnonzero(is_low)
-    our_tree = their_tree = CoverTree.of(points[ours])
-    if not is_low.all():
-        theirs = np.flatnonzero(~is_low)
-        their_tree = CoverTree.of(points[theirs])
+CELL_ROWS = 2048
+CENTER_BYTES = 32 * MEGABYTE
+_CELL = ["space", "cell"]
+
+
+def _tiled(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """Give each cell its members and its probes, splitting a crowded cell into tiles.
+
+    Every probe still meets every member of its cell in exactly one tile.
+    """
+    vector = "node", "copies", "vector"
+    routed = placed.selectExpr("*", "posexplode(cells) AS (visit, cell)").selectExpr(
+        *_CELL, *vector, "visit > 0 AS is_visitor", "is_core AND visit = 0 AS is_core"
+    )
+    sizes = routed.groupBy(*_CELL).agg(
+        F.expr(f"ceil(count_if(NOT is_visitor) / {2 * cell_rows}) AS height"),
+        F.expr(f"ceil(count_if(NOT is_core) / {8 * cell_rows}) AS width"),
+    )
+    crowded = stored(sizes.where("height > 1 OR width > 1"), "crowded-cells")
+    grid = routed.join(broadcast_if_small(crowded), _CELL, "left")
+    grid = grid.withColumns({side: F.expr(f"greatest({side}, 1)") for side in ("height", "width")})
+    grid = grid.selectExpr("*", "pmod(hash(node), height) AS y", "pmod(hash(node), width) AS x")
+    across = "if(is_visitor, array(), sequence(y * width, (y + 1) * width - 1))"
+    down = "if(is_core, array(), sequence(x, height * width - 1, width))"
+    return grid.selectExpr("*", f"explode(array_union({across}, {down})) AS tile").selectExpr(
+        *routed.columns,
+        "tile",
+        "NOT is_visitor AND tile DIV width = y AS is_member",
+        "NOT is_core AND tile % width = x AS is_probe",
+    )
+
+
+def _traverse(tile: pa.Table, min_cosine: float, tree_rows: int) -> Columns:
+    """For each linked node of a tile: its number of links, and the least node it reaches."""
+    tile = tile.sort_by("node")
+    nodes, copies, is_core, is_visitor = (
+        tile[name].to_numpy() for name in ("node", "copies", "is_core", "is_visitor")
+    )
+    members, probes = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_member", "is_probe"))
     links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in close_pairs(our_tree, their_tree, min_cosine):
-        if our_tree is their_tree:
-            left, right = left[left < right], right[left < right]
-        left, right = ours[left], theirs[right]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        labels = merged_labels(labels, left, right)
+    if len(members) and len(probes):
+        points = unit_vectors(tile["vector"])
+        ours = CoverTree.of(points[members])
+        for some in np.array_split(probes, -(-len(probes) // tree_rows)):
+            theirs = ours if np.array_equal(some, members) else CoverTree.of(points[some])
+            for left, right in close_pairs(ours, theirs, min_cosine):
+                left, right = members[left], some[right]
+                # Two members outside the core probe for each other, and so meet twice.
+                counts = is_core[left] | is_visitor[right] | (left < right)
+                left, right = left[counts], right[counts]
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                labels = merged_labels(labels, left, right)
     linked = links > 0
     return {"node": nodes[linked], "links": links[linked], "other": nodes[labels[linked]]}
 
 
+def _core_links(placed: DataFrame) -> DataFrame:
+    """For each node of a core: its number of links with the rest of it, and its least node."""
+    members = placed.where("is_core").selectExpr("space", "cells[0] AS cell", "node", "copies")
+    cores = members.groupBy(*_CELL).agg(F.sum("copies").alias("size"), F.min("node").alias("other"))
+    # There are no more cores than centers, which bounds the broadcast.
+    sized = members.join(F.broadcast(cores), _CELL).where("size > copies")
+    return sized.selectExpr("node", "size - copies AS links", "other")
+
+
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    cell_rows: int = CELL_ROWS,
+    center_bytes: int = CENTER_BYTES,
 ) -> DataFrame:
     """Link the vectors (``vec_id``, ``embedding``, ``label``) of one label from ``min_cosine`` up.
 
@@ -117,9 +103,12 @@ def embedding_groups(
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null
     or non-finite number; nor do vectors of different sizes link. Rows without an id are ignored,
     the greatest of the rows that share an id stands for them, and other columns are not read.
-    ``block_rows`` bounds what a task holds, and has no effect on the result.
+
+    A task holds about ten times ``cell_rows`` vectors at most, and the centers are a sample of at
+    most ``center_bytes``. Neither has any effect on the result.
     """
-    vector = "cast(embedding AS array<double>) AS vector"
+    kind = "float" if dict(embeddings.dtypes).get("embedding") == "array<float>" else "double"
+    vector = f"cast(embedding AS array<{kind}>) AS vector"
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", vector, "label")
     rows = one_row_per_id(rows, "vec_id", ["vector", "label"])
     is_finite = "forall(vector, x -> abs(x) < double('inf'))"
@@ -127,17 +116,16 @@ def embedding_groups(
     nodes = usable.groupBy("label", "vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
-    located = {"size": F.size("vector"), "sides": F.arrow_udf(_sides, "long")("vector")}
-    nodes = stored(nodes.withColumns(located), "distinct-vectors")
+    nodes = stored(nodes, "distinct-vectors")
 
-    blocked = _blocked(nodes, block_rows)
+    placed = in_cells(nodes, min_cosine, cell_rows, center_bytes)
     found = map_groups(
-        blocked.join(_block_pairs(blocked, min_cosine), ["space", "block"]),
-        ["space", "low", "high"],
-        lambda pair: _traverse(pair, min_cosine),
+        _tiled(placed, cell_rows),
+        [*_CELL, "tile"],
+        lambda tile: _traverse(tile, min_cosine, 2 * cell_rows),
         "node long, links long, other long",
     )
-    found = stored(found, "vector-links")
+    found = stored(found.unionByName(_core_links(placed)), "vector-links")
     groups = smallest_reachable(found.where("node != other").select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
 

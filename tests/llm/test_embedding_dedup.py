@@ -7,7 +7,8 @@ import pytest
 
 from spendwright.llm import queries
 from spendwright.llm.cover_tree import CoverTree, close_pairs
-from spendwright.llm.embedding_dedup import embedding_groups
+from spendwright.llm.embedding_dedup import CENTER_BYTES, embedding_groups
+from spendwright.llm.vector_cells import in_cells
 from tests.builders import frame
 from tests.llm.corpora import by_id, least_reachable, sample_table
 
@@ -47,8 +48,11 @@ def test_levels_nest_and_their_radii_halve():
         assert tree.radii[children].max() <= 2 ** np.ceil(np.log2(tree.radii[node])) / 2 + 1e-9
 
 
-@pytest.mark.parametrize(("size", "block_rows"), [(3, 40), (32, 2048)])
-def test_groups_with_odd_rows_whatever_the_blocks(spark, size, block_rows):
+@pytest.mark.parametrize(
+    ("size", "cell_rows", "center_bytes"),
+    [(3, 8, CENTER_BYTES), (3, 5, 300), (32, 2048, CENTER_BYTES)],
+)
+def test_groups_with_odd_rows_whatever_the_cells(spark, size, cell_rows, center_bytes):
     points = clustered(size, 600, size)
     points[:200] = points[0]
     rows = [(at - 5, (point * (1 + at % 3)).tolist(), at % 2) for at, point in enumerate(points)]
@@ -59,12 +63,31 @@ def test_groups_with_odd_rows_whatever_the_blocks(spark, size, block_rows):
     extremes = [(2000, [1e300] * size, 7), (2001, [1e-300] * size, 7)]
     table = [*rows, *odd, *extremes, rows[9], (None, first, 0)]
     table = frame(spark, "vec_id long, embedding array<double>, label int", table)
-    found = embedding_groups(table.selectExpr("*", "1 AS node", "2 AS vector"), 0.98, block_rows)
+    table = table.selectExpr("*", "1 AS node", "2 AS vector")
+    found = embedding_groups(table, 0.98, cell_rows, center_bytes)
     wanted = plain_groups(rows) | {row[0]: (0, row[0], True) for row in odd}
     wanted |= {2000: (1, 2000, True), 2001: (1, 2000, False)}
     assert by_id(found, "n_links", "component_id", "kept") == wanted
 
 
+def test_close_pairs_meet_once_in_few_visits_and_a_dense_group_is_one_core(spark):
+    points = clustered(7, 3000, 16)
+    points[:1000] = points[0] + np.random.default_rng(7).normal(size=(1000, 16)) / 1000
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(at, 1, point.tolist(), 0) for at, point in enumerate(points)]
+    nodes = frame(spark, "node long, copies long, vector array<double>, label int", rows)
+    placed = in_cells(nodes, 0.98, 20, CENTER_BYTES).toPandas().sort_values("node")
+
+    home = np.array([cells[0] for cells in placed.cells])
+    visits = np.zeros((len(points), home.max() + 1), int)
+    for at, cells in enumerate(placed.cells):
+        visits[at, cells[1:]] = 1
+    one, other = np.nonzero((points @ points.T >= 0.98) & (home != home[:, None]))
+    assert len(one) and (visits[one, home[other]] + visits[other, home[one]] == 1).all()
+    assert visits.mean() < 0.1
+    assert len(set(home[:1000])) == 1 and placed.is_core.iloc[:1000].all()
+
+
 def test_the_sample(spark, large_data):
     table = sample_table(large_data, "embeddings")
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table]
