@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import money
+from spendwright.operators.joins import with_group_totals
 from spendwright.session import materialize
 
 # Last words that give a company's legal form and say nothing about which company it is.
@@ -19,31 +20,63 @@ def core(name: str) -> Column:
     return F.expr(rf"regexp_replace({words}, r'(?:^| )(?:{'|'.join(LEGAL_FORMS)})\z', '')")
 
 
-def _close_cores(cores: DataFrame) -> DataFrame:
-    """The ids ``id_a < id_b`` of the cores that are one edit apart.
+def _with_cores(names: DataFrame) -> DataFrame:
+    """The names that are long enough to compare, each with its ``core`` and that core's ``id``."""
+    long_enough = names.withColumn("core", core("name")).where(F.length("core") >= MIN_CORE_LENGTH)
+    return materialize(long_enough.withColumn("id", F.xxhash64("core")))
+
+
+def _patterns(cores: DataFrame) -> DataFrame:
+    """Each core's ``id`` under every ``pattern`` with a wildcard for one character or between two.
 
-    Each core is filed under every pattern that has a wildcard in place of one character or between
-    two. Two cores share a pattern only if they are one edit apart, and always if they are. So no
-    pair is missed, none is tried in vain, and a pattern holds at most one core per character.
-    Only hashes are shuffled, however long the names are.
+    Two cores share a pattern only if they are one edit apart, and always if they are. So no pair
+    is missed, none is tried in vain, and a pattern holds at most one core per character. Only
+    hashes are shuffled, however long the names are.
     """
-    pattern = "xxhash64(left(core, kept), substr(core, kept + replaced + 1))"
-    patterns = (
+    pattern = "xxhash64(left(core, kept), substr(core, kept + replaced + 1)) AS pattern"
+    return (
         cores.selectExpr("id", "core", "explode(sequence(0, 2 * length(core))) AS slot")
         .selectExpr("id", "core", "int(slot DIV 2) AS kept", "slot & 1 AS replaced")
         .selectExpr("id", pattern)
     )
+
+
+def _close_cores(cores: DataFrame) -> DataFrame:
+    """The ids ``id_a < id_b`` of the cores that are one edit apart."""
+    patterns = _patterns(cores)
     shared = patterns.toDF("id_a", "pattern").join(patterns.toDF("id_b", "pattern"), "pattern")
     return shared.where("id_a < id_b").select("id_a", "id_b").distinct()
 
 
+def commoner_look_alikes(names: DataFrame) -> DataFrame:
+    """For each ``name``, the commonest with the same core, and the commonest within one edit.
+
+    ``names`` has one row per ``name``, with its ``actions``; on a tie the smaller name is commoner.
+    Returns ``name``, ``commoner_name`` and ``distance``. Every core and pattern is reduced to its
+    leader, so no pairs are formed, however many names look alike.
+    """
+    standing = F.expr("struct(-actions AS rarity, name, core)")
+    named = _with_cores(names).withColumn("standing", standing)
+    leaders = named.groupBy("id", "core").agg(F.min("standing").alias("leader"))
+    patterns = _patterns(leaders)
+    shared = patterns.groupBy("pattern").count().where("count > 1")
+    filed = materialize(patterns.join(shared, "pattern", "left_semi").join(leaders, "id"))
+    rivals = with_group_totals(filed, ["pattern"], F.min("leader").alias("rival"))
+    rivals = rivals.groupBy("id").agg(F.min("rival").alias("rival"))
+    found = named.join(leaders, ["id", "core"]).join(rivals, "id", "left")
+    found = found.withColumn("other", F.expr("explode(array_distinct(array(leader, rival)))"))
+    measured = found.where("other < standing").selectExpr(
+        "name", "other.name AS commoner_name", "levenshtein(core, other.core, 1) AS distance"
+    )
+    return measured.where("distance IN (0, 1)")
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """All pairs of names whose cores are equal or one edit apart, with both names' spend.
 
     ``names`` has one row per ``name``, with its ``net_obligation``.
     """
-    long_enough = names.withColumn("core", core("name")).where(F.length("core") >= MIN_CORE_LENGTH)
-    named = materialize(long_enough.withColumn("id", F.xxhash64("core")))
+    named = _with_cores(names)
     cores = named.select("id", "core").distinct()
     repeated = named.groupBy("id").count().where("count > 1").selectExpr("id AS id_a", "id AS id_b")
     pairs = (

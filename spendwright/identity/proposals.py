@@ -152,17 +152,11 @@ def _same_id(homes: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _look_alikes(companies: DataFrame) -> DataFrame:
-    by_size = companies.selectExpr("name", "struct(-actions AS rarity, name)")
-    return (
-        names.similar_names(companies.select("name", "net_obligation"))
-        .join(by_size.toDF("name_a", "a"), "name_a")
-        .join(by_size.toDF("name_b", "b"), "name_b")
-        .selectExpr(
-            "greatest(a, b).name AS name",
-            "least(a, b).name AS supplier_name",
-            "'look-alike' AS kind",
-            "0.5D / (1 + distance) AS confidence",
-        )
+    return names.commoner_look_alikes(companies.select("name", "actions")).selectExpr(
+        "name",
+        "commoner_name AS supplier_name",
+        "'look-alike' AS kind",
+        "0.5D / (1 + distance) AS confidence",
     )
 
 

@@ -36,6 +36,25 @@ def test_similar_names_are_exactly_the_pairs_within_one_edit(spark):
     assert len(wanted) > 100 and values(names.similar_names(given)) == wanted
 
 
+def test_a_name_gets_only_its_commonest_look_alikes(spark):
+    random = Random(2)
+    cores = sorted({"".join(random.choices("AAAB", k=random.randint(8, 9))) for _ in range(120)})
+    spelled = {f"{core}{form}": core for core in cores for form in ("", " INC")}
+    spelled |= {cores[0] + "." * dots: cores[0] for dots in range(300)}
+    standing = {name: (-random.randint(1, 4), name) for name in spelled}
+    apart = {(one, other): edit_distance(one, other) for one in cores for other in cores}
+    wanted = set()
+    for name, core in spelled.items():
+        for edits in (0, 1):
+            alike = (other for other in spelled if apart[core, spelled[other]] <= edits)
+            if (best := min(alike, key=standing.get)) != name:
+                wanted.add((name, best, apart[core, spelled[best]]))
+
+    rows = [(name, -rarity) for rarity, name in standing.values()]
+    found = names.commoner_look_alikes(frame(spark, "name string, actions long", rows))
+    assert values(found) == sorted(wanted)
+
+
 def test_a_long_chain_of_owners_closes_into_a_loop_on_a_certain_day(spark):
     rules = [rule(f"N{step}", f"N{step + 1}") for step in range(20)]
     rules += [rule("N20", "N5", "2024-01-01"), rule("N9", "N9", "2020-01-01", "2021-01-01")]
