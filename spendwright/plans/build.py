@@ -26,6 +26,7 @@ ACTIVITY = "monthly_activity"
 METRICS = "category_monthly_metrics"
 BEHAVIOR = "category_monthly_behavior"
 SCORES = "category_risk_scores"
+SUPPLIER_METRICS = "supplier_monthly_metrics"
 SKETCHES = "monthly_sketches"
 
 LAYERS = {
@@ -33,7 +34,7 @@ LAYERS = {
     **dict.fromkeys([*DIMENSION_KEYS, FACT, "fact_price_index"], "warehouse"),
     **dict.fromkeys([ACTIVITY, SKETCHES], "summaries"),
     **dict.fromkeys([METRICS, BEHAVIOR, SCORES], "marts"),
-    **dict.fromkeys(["supplier_monthly_metrics", "contract_risk_summary"], "marts"),
+    **dict.fromkeys([SUPPLIER_METRICS, "contract_risk_summary"], "marts"),
 }
 # The tables that grow with the transactions and that merges update, a partition at a time.
 _PARTITIONED_BY = {
@@ -47,7 +48,7 @@ _PARTITIONED_BY = {
 _FOUNDATION = (STAGED, "fact_price_index")
 _CATEGORY_STEPS = ((FACT,), (ACTIVITY,), (METRICS, BEHAVIOR), (SCORES,))
 _SUPPLIER_STEPS = (
-    (*DIMENSION_KEYS, "supplier_monthly_metrics", SKETCHES),
+    (*DIMENSION_KEYS, SUPPLIER_METRICS, SKETCHES),
     ("contract_risk_summary",),
 )
 
@@ -60,7 +61,7 @@ CONTROL_AMOUNTS = {
     STAGED: "obligation_amount",
     FACT: "obligation_amount",
     "dim_contract": "net_obligation",
-    "supplier_monthly_metrics": "net_obligation",
+    SUPPLIER_METRICS: "net_obligation",
     "contract_risk_summary": "net_obligation",
     METRICS: _CODE_LEVEL_SPEND,
     SCORES: _CODE_LEVEL_SPEND,

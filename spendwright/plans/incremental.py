@@ -3,17 +3,18 @@
 A change travels down a chain, and each link narrows the work for the next: changed transactions
 name the awards whose fact rows are recomputed, changed fact rows adjust the monthly activity, and
 changed activity names the trailing windows to recompute. Only partitions in which a row differs
-are rewritten. The other dimensions, the supplier and award marts and the scores are then rebuilt
-from these tables.
+are rewritten, and only those months are summarized anew for the supplier mart and the sketches.
+The other dimensions, the award mart and the scores are then rebuilt from these tables.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendwright.estimates.distributions import monthly_sketches
 from spendwright.functions import money, periods
-from spendwright.models import category_marts, dimensions, facts, ownership, staging
+from spendwright.models import category_marts, dimensions, facts, ownership, staging, supplier_marts
 from spendwright.models.category_marts import ACTIVITY_KEYS, CATEGORY_MONTH, at_both_levels
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
@@ -21,7 +22,16 @@ from spendwright.operators.joins import stack
 from spendwright.operators.key_sets import KeySet
 from spendwright.operators.trailing import MONTH, in_report_months, in_windows, window_months
 from spendwright.plans import build
-from spendwright.plans.build import ACTIVITY, FACT, LAYERS, QUARANTINE, STAGED, STAGED_FROM
+from spendwright.plans.build import (
+    ACTIVITY,
+    FACT,
+    LAYERS,
+    QUARANTINE,
+    SKETCHES,
+    STAGED,
+    STAGED_FROM,
+    SUPPLIER_METRICS,
+)
 from spendwright.plans.ingest import RAW, RULES
 from spendwright.session import concurrently, materialize, scratch_table
 from spendwright.settings import Thresholds
@@ -133,7 +143,7 @@ def _merge_staging(
 
 def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> None:
     """Bring every stored table below staging up to date, given the awards that were touched."""
-    merged = {STAGED}
+    merged = {STAGED, SUPPLIER_METRICS, SKETCHES}
     if FACT in change:
         awards = KeySet.of(touched, "award_key")
         contracts = awards.named("contract_key")
@@ -147,9 +157,22 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
         if ACTIVITY in change:
             _refresh_windows(change, fact_changes, inputs.settings.thresholds)
             merged.update([ACTIVITY, *_WINDOWED_MARTS])
+    if SUPPLIER_METRICS in change:
+        months = materialize(_summarized(change, SUPPLIER_METRICS, supplier_marts.supplier_months))
+        change.replace("marts", SUPPLIER_METRICS, supplier_marts.supplier_metrics(months))
+    if SKETCHES in change:
+        change.replace("summaries", SKETCHES, _summarized(change, SKETCHES, monthly_sketches))
     _rebuild(change, inputs, set(change) - merged)
 
 
+def _summarized(change: Change, name: str, by_month: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stored monthly summary of staging, with the months that were rewritten summarized anew."""
+    months = change.rewritten_periods(STAGED)
+    fresh = by_month(change[STAGED].where(F.col("action_month").cast("string").isin(months)))
+    kept = change[name].where(~F.col(MONTH).cast("string").isin(months))
+    return fresh.unionByName(kept.select(fresh.columns))
+
+
 def _rebuild(change: Change, inputs: Warehouse, names: Collection[str]) -> None:
     build.write_tables(change, inputs, names)
     if "test_results" in change:

@@ -161,6 +161,12 @@ class Change(Tables):
         super().__init__(store.spark, store.files, dict(store.entries), dict(store.notes))
         self.updates: list[tuple[str, Callable[[Table | None], Table]]] = []
         self.new_notes: dict = {}
+        self._published = dict(self.entries)
+
+    def rewritten_periods(self, name: str) -> list[str]:
+        """The periods, as text, whose partitions this job has added, swapped or dropped."""
+        differing = set(self._published[name].folders) ^ set(self.entries[name].folders)
+        return sorted({folder.rpartition("=")[2] for folder in differing})
 
     def note(self, key: str, value: object) -> None:
         """Record progress, to be published together with the rows that it describes."""

@@ -1,10 +1,11 @@
 """A merged or restated warehouse equals one that was built afresh."""
 
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from spendwright.estimates.distributions import trailing_distinct
+from spendwright.estimates.distributions import monthly_sketches, trailing_distinct
 from spendwright.models.queries import category_risk_scores
 from spendwright.plans import build, incremental, ingest, queries
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, QUARANTINE, STAGED
@@ -43,17 +44,18 @@ def test_every_table_follows_new_files_prices_and_rules(spark, tangled_data, tmp
     assert unused and not any(file.startswith(unused) for file in still_read)
 
 
-def test_only_the_months_that_an_action_leaves_or_enters_are_rewritten(spark, store):
+def test_only_the_months_that_an_action_leaves_or_enters_are_rewritten(spark, store, monkeypatch):
     early = [
         record("far", day="2019-03-01", code="2840"),
         record("near", day="2024-01-01", code="1610"),
         record("moved", day="2024-02-01", code="1510"),
     ]
     moved = record("moved", day="2024-05-01", code="1520", file="z", loaded=moment("2025-01-01"))
-    tables = [STAGED, FACT, ACTIVITY, METRICS, BEHAVIOR]
+    tables = [STAGED, FACT, ACTIVITY, METRICS, BEHAVIOR, build.SUPPLIER_METRICS, build.SKETCHES]
     build.build_tables(store, warehouse_of(spark, early), tables)
     before = dict(store.entries)
     everything = warehouse_of(spark, [*early, moved])
+    monkeypatch.setattr(incremental, "monthly_sketches", sketched := Mock(wraps=monthly_sketches))
     incremental.merge_new_loads(store, everything)
 
     def swapped(name: str) -> list[str]:
@@ -62,7 +64,8 @@ def test_only_the_months_that_an_action_leaves_or_enters_are_rewritten(spark, st
 
     assert swapped(STAGED) == swapped(FACT) == ["2024-02-01", "2024-05-01"]
     assert swapped(ACTIVITY) == ["2024", "2024"]
-    for name in (FACT, METRICS, BEHAVIOR):
+    assert values(sketched.call_args.args[0], "transaction_key") == [("moved",)]
+    for name in (FACT, METRICS, BEHAVIOR, build.SUPPLIER_METRICS, build.SKETCHES):
         assert_same(store[name], everything[name])
 
 
