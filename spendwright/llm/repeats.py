@@ -39,7 +39,6 @@ from spendwright.llm.frames import (
     corpus,
     in_order_of,
     map_batches,
-    map_texts,
     one_row_per_id,
     stored,
 )
@@ -51,6 +50,7 @@ MIN_LENGTH = 100
 BUCKET_FRAGMENTS = 2000
 _FRAGMENTS_AT_ONCE = 1000
 _RUNS_AT_ONCE = 20_000
+_REMEMBERED_ANCHORS = 1 << 20
 # A run is one number: its first window's start, that window's distance to the anchor, and how
 # many windows it has, the last two in a byte each. An anchor can lie at this many distances.
 _ANCHOR_DISTANCES = 64
@@ -65,10 +65,22 @@ def _flat_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), owners(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
-def _suspect_runs(docs: DataFrame, min_length: int, distances: int) -> DataFrame:
-    """Per document, the ``runs`` whose anchor also anchors another run."""
+def _seen_before(anchors: np.ndarray, memory: np.ndarray) -> np.ndarray:
+    """Which anchors occur earlier in this batch or are in ``memory``, where all are then put.
+
+    The memory is a table of a fixed size, in which a new anchor displaces whatever had its slot.
+    """
+    distinct, first = np.unique(anchors, return_index=True)
+    slots, seen = scrambled(distinct) % len(memory), np.ones(len(anchors), bool)
+    seen[first] = memory[slots] == distinct
+    memory[slots] = distinct
+    return seen
+
+
+def _anchored_runs(docs: DataFrame, min_length: int, distances: int) -> DataFrame:
+    """Every ``run`` with the hash of its ``anchor``, unless it is known to be ``shared``."""
 
-    def anchored(batch: pa.RecordBatch) -> Columns:
+    def anchored(batch: pa.RecordBatch, memory: np.ndarray) -> Columns:
         data, offsets = flat_bytes(batch["text"])
         hashes = gram_hashes(data, min_length - distances + 1)
         anchors = window_minima(hashes, distances)
@@ -76,21 +88,28 @@ def _suspect_runs(docs: DataFrame, min_length: int, distances: int) -> DataFrame
         doc = np.searchsorted(offsets, starts, "right") - 1
         stops = np.minimum(np.append(starts[1:], len(anchors)), offsets[doc + 1] - min_length + 1)
         starts, stops, doc = (values[stops > starts] for values in (starts, stops, doc))
-        keys = hashes[anchors[starts]]
-        # An anchor that repeats within the batch is known to be shared. One of its runs bears
-        # witness to other batches, and the rest are scattered, so that no anchor swamps a task.
-        _, first, places, counts = np.unique(keys, True, True, True)
-        scattered = scrambled(keys + np.arange(len(keys), dtype=np.uint64))
-        scattered[first] = keys[first]
+        keys = hashes[anchors[starts]] | 1  # Never 0, which marks a free slot of the memory.
+        # The first two runs of an anchor bear witness to each other and to other tasks. Any further
+        # ones are known to be shared and are scattered, so that no anchor swamps a task.
+        shared, doc_ids = _seen_before(keys, memory[0]), batch["doc_id"].take(doc)
+        shared[shared] = _seen_before(keys[shared], memory[1])
+        scattered = scrambled(doc_ids.to_numpy()) + starts.view(np.uint64)
         return {
-            "anchor": scattered.view(np.int64),
-            "doc_id": batch["doc_id"].take(doc),
+            "anchor": np.where(shared, scattered, keys).view(np.int64),
+            "doc_id": doc_ids,
             "run": starts - offsets[doc] << 16 | anchors[starts] - starts << 8 | stops - starts,
-            "shared": counts[places] > 1,
+            "shared": shared,
         }
 
-    schema = "anchor long, doc_id long, run long, shared boolean"
-    runs = map_texts(docs, anchored, schema, MEGABYTE // 2)
+    def anchor_all(batches: Batches) -> Iterator[Columns]:
+        memory = np.zeros((2, _REMEMBERED_ANCHORS), np.uint64)
+        return (anchored(batch, memory) for batch in text_batches(batches, MEGABYTE // 2))
+
+    return map_batches(docs, anchor_all, "anchor long, doc_id long, run long, shared boolean")
+
+
+def _suspect_runs(runs: DataFrame) -> DataFrame:
+    """Per document, the ``runs`` whose anchor also anchors another run."""
     shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     suspects = runs.withColumn("shared", shared).where("shared")
     return stored(suspects.groupBy("doc_id").agg(F.collect_list("run").alias("runs")), "suspects")
@@ -217,7 +236,7 @@ def repeated_spans(
     what a task sorts at once, and has no effect on the result.
     """
     docs, distances = corpus(docs), min(_ANCHOR_DISTANCES, 2 * min_length // 3 + 1)
-    suspects = _suspect_runs(docs, min_length, distances)
+    suspects = _suspect_runs(_anchored_runs(docs, min_length, distances))
     fragments = _fragments(docs, suspects, min_length)
     fragments = _bounded_buckets(fragments, min_length, distances, bucket_fragments)
     spans = map_batches(

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from spendwright.llm import queries, repeats
+from spendwright.llm.frames import corpus
 from spendwright.llm.suffix_array import longest_previous_factors
 from tests.llm.corpora import by_id, documents, odd_texts, prose, sample_texts, with_odd_rows
 
@@ -63,6 +64,22 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark, length, bucket
     assert by_id(found, "spans") == wanted
 
 
+def test_a_task_sends_two_runs_of_an_anchor_however_many_batches_hold_it(spark):
+    docs = corpus(documents(spark, dict.fromkeys(range(3000), prose(5, 200)))).coalesce(1)
+    runs = repeats._anchored_runs(docs, 100, 64)
+    assert runs.groupBy("anchor").count().agg({"count": "max"}).first()[0] == 2
+
+
+@pytest.mark.parametrize("remembered", [1, 64])
+def test_forgotten_anchors_lose_no_repeat(spark, monkeypatch, remembered):
+    monkeypatch.setattr(repeats, "_REMEMBERED_ANCHORS", remembered)
+    monkeypatch.setattr(repeats, "MEGABYTE", 2000)
+    texts = {at: f"{prose(at % 97, 30)} {prose(100 + at % 3, 30)}" for at in range(150)}
+    texts |= {200: "\x00" * 100, 201: "\x00" * 100}
+    found = by_id(repeats.split_repeats(documents(spark, texts)), "spans", "kept")
+    assert found == plain_split(texts)
+
+
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     # These two accented letters share their first byte, so the repeat ends inside a character.
     texts = {1: "0123456789é", 2: "ab0123456789èc", 3: "0123456789é", 4: None, 5: ""}
