@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendwright.llm.arrays import merged_labels, scrambled
 from spendwright.llm.frames import Batches, Columns, map_batches, stored
+from spendwright.llm.salting import salted_join
 
 LINKS_PER_TASK = 1_000_000
 
@@ -35,6 +36,12 @@ def _relabelled(rows: DataFrame, column: str, hubs: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
 
 
+def _followed(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Move stored ``members`` on from their hub to its own. A hub may have any number of them."""
+    joined = salted_join(members, hubs.toDF("hub", "new"), ["hub"], "node", "left")
+    return joined.select("node", F.coalesce("new", "hub").alias("hub"))
+
+
 def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` in the two columns of ``links``, the least reachable id: ``component_id``.
 
@@ -55,7 +62,7 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     hubs = stored(_stars(links.repartition(1), None).drop("draw"), "hubs")
     if passes:
         for earlier in reversed(passes):
-            hubs = _relabelled(earlier, "hub", hubs)
+            hubs = _followed(earlier, hubs)
         hubs = stored(hubs, "hubs")
-        hubs = _relabelled(hubs, "hub", stored(hubs.groupBy("hub").agg(F.min("node")), "least"))
+        hubs = _followed(hubs, stored(hubs.groupBy("hub").agg(F.min("node")), "least"))
     return hubs.toDF("node", "component_id")

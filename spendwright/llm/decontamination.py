@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendwright.llm.arrays import gram_hashes, ranges, run_starts, scrambled, window_minima
 from spendwright.llm.frames import Columns, corpus, map_texts, stored, without
+from spendwright.llm.salting import salted_join
 from spendwright.llm.text import MEGABYTE, SPLIT_AT_PUNCTUATION, Words, binary_array, struct_lists
 
 WINDOW_WORDS = 10
@@ -121,16 +122,18 @@ def benchmark_overlap(
     texts have no words, and items without an id are ignored. Each row of a repeated id is matched.
 
     The benchmark's fingerprints are broadcast if they measure at most ``broadcast_bytes``, and the
-    corpus is then read once and only its hits are shuffled. Otherwise both sides are shuffled.
+    corpus is then read once and only its hits are shuffled. Otherwise both sides are shuffled,
+    and the fingerprints of common phrases are salted.
     """
     items = _benchmark_fingerprints(benchmark, window_words, gram_words)
     size = "sum(64 + octet_length(concat(item_id, item_before, item_onward)))"
     spans, size = items.selectExpr("collect_set(item_span)", f"coalesce({size}, 0)").first()
     prints = _fingerprints(corpus(docs), "doc_id", sorted(spans) or [window_words], gram_words)
     if size <= broadcast_bytes:
-        items = F.broadcast(items)
+        met = prints.join(F.broadcast(items), "fingerprint", "left")
+    else:
+        met = salted_join(stored(prints, "winnowed"), items, ["fingerprint"], "doc_id", "left")
     # A document's first row stays even without a hit, so that the document is reported.
-    met = prints.join(items, "fingerprint", "left")
     extended = met.where("item_id IS NOT NULL OR coalesce(number, 0) = 0").selectExpr(
         "*",
         f"position - {_words_in_common('before', 'item_before', backward=True)} AS start",

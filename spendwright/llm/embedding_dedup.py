@@ -19,6 +19,7 @@ from spendwright.llm.arrays import merged_labels
 from spendwright.llm.components import smallest_reachable
 from spendwright.llm.cover_tree import CoverTree, close_pairs
 from spendwright.llm.frames import Columns, map_groups, one_row_per_id, stored
+from spendwright.llm.salting import salted_join
 from spendwright.llm.text import MEGABYTE
 from spendwright.llm.vector_cells import in_cells, unit_vectors
 from spendwright.operators.joins import broadcast_if_small
@@ -129,11 +130,13 @@ def embedding_groups(
     groups = smallest_reachable(found.where("node != other").select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node")
 
-    copies = usable.join(nodes.where("copies > 1"), ["label", "vector"])
-    members = rows.select("vec_id").join(copies, "vec_id", "left")
-    members = members.withColumn("node", F.coalesce("node", "vec_id")).join(links, "node", "left")
+    # Links are attached to a node before its copies are, so no join has the node as a hot key.
+    copied = nodes.where("copies > 1").join(links, "node", "left")
+    copies = salted_join(usable, copied, ["label", "vector"], "vec_id")
+    own = links.toDF("vec_id", "own_links", "own_component")
+    members = rows.select("vec_id").join(copies, "vec_id", "left").join(own, "vec_id", "left")
     return members.selectExpr(
         "vec_id",
-        "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
-        "coalesce(component_id, node) AS component_id",
+        "coalesce(links, own_links, 0) + coalesce(copies, 1) - 1 AS n_links",
+        "coalesce(component_id, own_component, node, vec_id) AS component_id",
     ).withColumn("kept", F.expr("vec_id = component_id"))

@@ -51,6 +51,7 @@ def one_row_per_id(
 ) -> DataFrame:
     """Drop rows without a ``key``, and of those that share one keep the greatest in ``by``.
 
+    Rows that tie in ``by`` go by all their columns as text, so that a retried task picks the same.
     Repeats are found from the key column alone, so only repeated rows are shuffled. Input that is
     all in one partition is dealt out, or one task would do all of the work that follows.
     """
@@ -60,7 +61,7 @@ def one_row_per_id(
     has_repeats, is_one_part = ids.selectExpr("max(copies) > 1", "min(part) = max(part)").first()
     if has_repeats:
         repeated = broadcast_if_small(stored(ids.where("copies > 1").select(key), "repeated-ids"))
-        greatest = F.max_by(F.struct("*"), F.struct(*by)).alias("row")
+        greatest = F.max_by(F.struct("*"), F.struct(*by, F.struct("*").cast("string"))).alias("row")
         chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
         rows = in_order_of(rows, rows.join(repeated, key, "left_anti").unionByName(chosen))
     return spread(rows, key) if is_one_part else rows

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spendwright.llm.arrays import merged_labels, offsets_of, ranges
 from spendwright.llm.components import smallest_reachable
 from spendwright.llm.frames import Columns, corpus, map_groups, map_texts, stored, without
+from spendwright.llm.salting import salted_join
 from spendwright.llm.text import Words
 from spendwright.operators.joins import broadcast_if_small, stack
 
@@ -159,7 +160,8 @@ def hamming_groups(
     )
     groups = nodes.join(smallest_reachable(links), "node", "left")
     groups = groups.selectExpr("fingerprint", "coalesce(component_id, node) AS component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = salted_join(prints, groups, ["fingerprint"], "doc_id")
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def near_copy_groups(

@@ -1,7 +1,8 @@
 """Counting the words of a corpus, and summing per-word values over each document.
 
 A vocabulary grows with its corpus, so it stays a Spark table. Only its most frequent words, which
-make up nearly all of any text, are broadcast; the others are joined.
+make up nearly all of any text, are broadcast; the others are joined. That join is salted, since a
+word that is very long, or was rare in training, may still be in a third of all documents.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendwright.llm.arrays import segment_sums
 from spendwright.llm.frames import Columns, map_texts, stored
+from spendwright.llm.salting import salted_join
 from spendwright.llm.text import MEGABYTE, Words
 
 Splitter = Callable[[pa.Array], Words]
@@ -98,6 +100,6 @@ def word_sums(
     if unseen:
         table = table.union(unseen(rare.select("word").distinct().join(table, "word", "left_anti")))
     rest = F.array(*(F.sum(F.col("values")[at]) for at in range(width)))
-    rest = rare.join(table, "word").groupBy("doc_id").agg(rest.alias("rest"))
+    rest = salted_join(rare, table, ["word"], "doc_id").groupBy("doc_id").agg(rest.alias("rest"))
     sums = "coalesce(zip_with(sums, rest, (a, b) -> a + b), sums) AS sums"
     return partial.join(rest, "doc_id", "left").selectExpr("doc_id", "n_words", sums)
