@@ -3,7 +3,7 @@
 Each is a grouping that combines rows on the map side; none needs a window over its key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.functions import categories, keys, money, periods
@@ -40,9 +40,10 @@ def dates(staged: DataFrame, scope: Scope = Scope()) -> DataFrame:
     )
 
 
-def supplier_sites(staged: DataFrame) -> DataFrame:
+def supplier_sites(staged: DataFrame, *also_by: Column) -> DataFrame:
     """Staged rows reduced to each supplier's combinations of ids, name and address."""
     return staged.groupBy(
+        *also_by,
         "supplier_name",
         "parent_uei",
         "recipient_uei",

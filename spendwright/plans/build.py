@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendwright.functions import money
 from spendwright.models import staging
 from spendwright.models.dimensions import DIMENSION_KEYS
+from spendwright.models.members import SMALL_DIMENSIONS, small_dimension
 from spendwright.operators.joins import stack
 from spendwright.plans.ingest import PRICES, RAW
 from spendwright.quality import checks, data_tests
@@ -28,19 +29,22 @@ BEHAVIOR = "category_monthly_behavior"
 SCORES = "category_risk_scores"
 SUPPLIER_METRICS = "supplier_monthly_metrics"
 SKETCHES = "monthly_sketches"
+MEMBERS = "monthly_members"
+AWARD_MART = "contract_risk_summary"
 
 LAYERS = {
     STAGED: "staging",
     **dict.fromkeys([*DIMENSION_KEYS, FACT, "fact_price_index"], "warehouse"),
-    **dict.fromkeys([ACTIVITY, SKETCHES], "summaries"),
+    **dict.fromkeys([ACTIVITY, SKETCHES, MEMBERS], "summaries"),
     **dict.fromkeys([METRICS, BEHAVIOR, SCORES], "marts"),
-    **dict.fromkeys([SUPPLIER_METRICS, "contract_risk_summary"], "marts"),
+    **dict.fromkeys([SUPPLIER_METRICS, AWARD_MART], "marts"),
 }
 # The tables that grow with the transactions and that merges update, a partition at a time.
 _PARTITIONED_BY = {
     STAGED: "action_month",
     FACT: "action_month",
     "dim_contract": "year(first_action_date)",
+    AWARD_MART: "year(first_action_date)",
     ACTIVITY: "year(month_start)",
 }
 
@@ -48,8 +52,9 @@ _PARTITIONED_BY = {
 _FOUNDATION = (STAGED, "fact_price_index")
 _CATEGORY_STEPS = ((FACT,), (ACTIVITY,), (METRICS, BEHAVIOR), (SCORES,))
 _SUPPLIER_STEPS = (
-    (*DIMENSION_KEYS, SUPPLIER_METRICS, SKETCHES),
-    ("contract_risk_summary",),
+    (MEMBERS, "dim_contract", SUPPLIER_METRICS, SKETCHES),
+    SMALL_DIMENSIONS,
+    (AWARD_MART,),
 )
 
 # The note that tells how far loading had got when staging last saw the raw table.
@@ -62,7 +67,7 @@ CONTROL_AMOUNTS = {
     FACT: "obligation_amount",
     "dim_contract": "net_obligation",
     SUPPLIER_METRICS: "net_obligation",
-    "contract_risk_summary": "net_obligation",
+    AWARD_MART: "net_obligation",
     METRICS: _CODE_LEVEL_SPEND,
     SCORES: _CODE_LEVEL_SPEND,
 }
@@ -101,10 +106,17 @@ def _write_staging(change: Change, warehouse: Warehouse) -> None:
 def write_tables(change: Change, inputs: Warehouse, names: Collection[str]) -> None:
     """Rebuild the named tables, each from the stored tables before it, side by side if they can."""
     warehouse = inputs.over(change).reusing("supplier_sites", "supplier_months")
+    if STAGED in names and MEMBERS in change:
+        # Dimensions are read off this summary wherever it is stored, so it must not fall behind.
+        names = {*names, MEMBERS}
 
     def write_table(name: str) -> None:
         if name == STAGED:
             _write_staging(change, warehouse)
+        elif name in SMALL_DIMENSIONS and MEMBERS in change:
+            group_names, scope = warehouse["psc_group_names"], warehouse.settings.scope
+            rows = small_dimension(name, change[MEMBERS], group_names, scope)
+            change.replace(LAYERS[name], name, rows)
         else:
             change.replace(LAYERS[name], name, warehouse.derive(name), _PARTITIONED_BY.get(name))
 

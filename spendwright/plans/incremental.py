@@ -3,8 +3,8 @@
 A change travels down a chain, and each link narrows the work for the next: changed transactions
 name the awards whose fact rows are recomputed, changed fact rows adjust the monthly activity, and
 changed activity names the trailing windows to recompute. Only partitions in which a row differs
-are rewritten, and only those months are summarized anew for the supplier mart and the sketches.
-The other dimensions, the award mart and the scores are then rebuilt from these tables.
+are rewritten, and only those months are summarized anew for the supplier mart, the sketches and
+the small dimensions. Those dimensions and the scores are then rebuilt from the summaries.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -16,6 +16,7 @@ from spendwright.estimates.distributions import monthly_sketches
 from spendwright.functions import money, periods
 from spendwright.models import category_marts, dimensions, facts, ownership, staging, supplier_marts
 from spendwright.models.category_marts import ACTIVITY_KEYS, CATEGORY_MONTH, at_both_levels
+from spendwright.models.members import monthly_members
 from spendwright.models.staging import IS_USABLE, KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
 from spendwright.operators.joins import stack
@@ -24,8 +25,10 @@ from spendwright.operators.trailing import MONTH, in_report_months, in_windows,
 from spendwright.plans import build
 from spendwright.plans.build import (
     ACTIVITY,
+    AWARD_MART,
     FACT,
     LAYERS,
+    MEMBERS,
     QUARANTINE,
     SKETCHES,
     STAGED,
@@ -38,6 +41,7 @@ from spendwright.settings import Thresholds
 from spendwright.sources.store import Change, Store
 from spendwright.warehouse import MissingTableError, Warehouse, outdated_tables
 
+_PRODUCTS = "dim_product_service"
 _WINDOWED_MARTS = {build.METRICS: category_marts.metrics, build.BEHAVIOR: category_marts.behavior}
 
 
@@ -55,7 +59,8 @@ def merge_new_loads(store: Store, inputs: Warehouse) -> bool:
     _require_built(store)
     if outdated_tables(store, inputs.settings):
         with store.change() as change:
-            _rebuild(change, inputs, set(change))
+            build.write_tables(change, inputs, set(change))
+            _retest(change, inputs)
         return True
     with store.change() as change:
         warehouse = inputs.over(change)
@@ -143,7 +148,8 @@ def _merge_staging(
 
 def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> None:
     """Bring every stored table below staging up to date, given the awards that were touched."""
-    merged = {STAGED, SUPPLIER_METRICS, SKETCHES}
+    merged = {STAGED, SUPPLIER_METRICS, SKETCHES, MEMBERS}
+    _refresh_summaries(change)
     if FACT in change:
         awards = KeySet.of(touched, "award_key")
         contracts = awards.named("contract_key")
@@ -154,15 +160,38 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
             rebuilt = dimensions.contracts(actions)
             _replace_rows(change, "dim_contract", contracts, rebuilt, ["contract_key"])
             merged.add("dim_contract")
+            if AWARD_MART in change and _PRODUCTS in change:
+                _refresh_award_mart(change, inputs, contracts)
+                merged.update([AWARD_MART, _PRODUCTS])
         if ACTIVITY in change:
             _refresh_windows(change, fact_changes, inputs.settings.thresholds)
             merged.update([ACTIVITY, *_WINDOWED_MARTS])
+    build.write_tables(change, inputs, set(change) - merged)
+    _retest(change, inputs)
+
+
+def _refresh_summaries(change: Change) -> None:
     if SUPPLIER_METRICS in change:
         months = materialize(_summarized(change, SUPPLIER_METRICS, supplier_marts.supplier_months))
         change.replace("marts", SUPPLIER_METRICS, supplier_marts.supplier_metrics(months))
     if SKETCHES in change:
         change.replace("summaries", SKETCHES, _summarized(change, SKETCHES, monthly_sketches))
-    _rebuild(change, inputs, set(change) - merged)
+    if MEMBERS in change:
+        change.replace("summaries", MEMBERS, _summarized(change, MEMBERS, monthly_members))
+
+
+def _refresh_award_mart(change: Change, inputs: Warehouse, contracts: KeySet) -> None:
+    """Rebuild the codes, then redo the touched awards and those whose code got another label."""
+    labels = "psc_key", "psc_description", "category_name"
+    before = change[_PRODUCTS].select(*labels)
+    build.write_tables(change, inputs, [_PRODUCTS])
+    relabelled = KeySet.of(change[_PRODUCTS].select(*labels).subtract(before), "psc_key")
+    if relabelled.size:
+        theirs = relabelled.pick(change["dim_contract"]).select("contract_key")
+        contracts = KeySet.of(stack([contracts.rows, theirs]), "contract_key")
+    awards, names = change.lookup("dim_contract")(contracts), inputs.over(change)["psc_group_names"]
+    rows = supplier_marts.contract_summary(awards, change[_PRODUCTS], names)
+    _replace_rows(change, AWARD_MART, contracts, rows, ["contract_key"])
 
 
 def _summarized(change: Change, name: str, by_month: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -173,8 +202,7 @@ def _summarized(change: Change, name: str, by_month: Callable[[DataFrame], DataF
     return fresh.unionByName(kept.select(fresh.columns))
 
 
-def _rebuild(change: Change, inputs: Warehouse, names: Collection[str]) -> None:
-    build.write_tables(change, inputs, names)
+def _retest(change: Change, inputs: Warehouse) -> None:
     if "test_results" in change:
         build.write_test_results(change, inputs)
 

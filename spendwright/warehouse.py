@@ -12,6 +12,7 @@ from spendwright.models import (
     category_marts,
     dimensions,
     facts,
+    members,
     ownership,
     risk,
     staging,
@@ -193,6 +194,7 @@ _DERIVATIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "fact_transactions": lambda w: facts.transactions(w["stage_transactions"]),
     "fact_price_index": lambda w: facts.price_changes(w["price_index"]),
     "monthly_activity": _activity,
+    "monthly_members": lambda w: members.monthly_members(w["stage_transactions"]),
     "monthly_sketches": lambda w: monthly_sketches(w["stage_transactions"]),
     "monthly_spend": lambda w: category_marts.monthly_spend(w["stage_transactions"]),
     "category_monthly_metrics": _metrics,

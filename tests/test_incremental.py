@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from spendwright.estimates.distributions import monthly_sketches, trailing_distinct
+from spendwright.models.members import SMALL_DIMENSIONS, monthly_members
 from spendwright.models.queries import category_risk_scores
 from spendwright.plans import build, incremental, ingest, queries
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, QUARANTINE, STAGED
@@ -69,6 +70,46 @@ def test_only_the_months_that_an_action_leaves_or_enters_are_rewritten(spark, st
         assert_same(store[name], everything[name])
 
 
+def test_dimensions_and_the_award_mart_follow_from_the_touched_months(spark, store, monkeypatch):
+    def action(key: str, day: str, code: str, description: str, **others) -> dict:
+        own = {"contract_award_unique_key": key, "product_or_service_code_description": description}
+        return record(key, day=day, code=code, **others) | own
+
+    early = [
+        action("untouched", "2019-03-01", "2840", "ENGINES"),
+        action("relabelled", "2021-03-01", "1510", "OLD WORDING"),
+        action("recoded", "2024-02-01", "1610", "PROPELLERS"),
+    ]
+    later = {"file": "z", "loaded": moment("2025-01-01")}
+    recoded = action("recoded", "2024-01-01", "1510", "NEW WORDING", **later)
+    derived = [*SMALL_DIMENSIONS, "dim_contract", build.AWARD_MART]
+    build.build_tables(store, warehouse_of(spark, early), [STAGED, FACT, build.MEMBERS, *derived])
+    before = set(store.entries[build.AWARD_MART].folders)
+    everything = warehouse_of(spark, [*early, recoded])
+    monkeypatch.setattr(incremental, "monthly_members", summarized := Mock(wraps=monthly_members))
+    incremental.merge_new_loads(store, everything)
+
+    kept = before.intersection(store.entries[build.AWARD_MART].folders)
+    assert [folder.rpartition("=")[2] for folder in kept] == ["2019"]
+    assert values(summarized.call_args.args[0], "transaction_key") == [("recoded",)]
+    assert values(store["dim_product_service"], "psc_code") == [("1510",), ("2840",)]
+    assert values(store[build.AWARD_MART], "contract_key", "psc_description") == [
+        ("recoded", "NEW WORDING"),
+        ("relabelled", "NEW WORDING"),
+        ("untouched", "ENGINES"),
+    ]
+    for name in derived:
+        assert_same(store[name], everything[name])
+
+
+def test_staging_anew_leaves_no_stale_summary_behind(spark, store):
+    build.build_tables(store, warehouse_of(spark, [record("a")]), [STAGED, build.MEMBERS])
+    recoded = warehouse_of(spark, [record("a", code="2915")])
+    build.stage(store, recoded)
+    build.build_tables(store, recoded, ["dim_product_service"])
+    assert values(store["dim_product_service"], "psc_code") == [("2915",)]
+
+
 def test_other_thresholds_hold_on_a_built_warehouse_and_in_a_merge(spark, store, tangled_data):
     ingest.adopt_tables(store, {name: f"{tangled_data}/{name}.parquet" for name in INPUT_SCHEMAS})
     build.build_tables(store, Warehouse(), [STAGED, FACT, ACTIVITY, BEHAVIOR, build.SCORES])
