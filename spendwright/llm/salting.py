@@ -6,27 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwright.llm.frames import stored
-from spendwright.operators.joins import broadcast_if_small
 
-ROWS_PER_SALT = 100_000
+SHARES_PER_TASK = 8
+LEAST_SHARE_ROWS = 1000
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which no key brings much more than ``ROWS_PER_SALT`` rows to a task.
+    """An inner or left join with the result of the plain one, in which no key burdens one task.
 
-    Keys are first counted by their hash, combining on the map side. The ``rows`` of a hot key, null
-    included, are dealt out by their column ``spread_by``, and its rows in ``table`` are repeated
-    for each share. The result is that of the plain join. ``rows`` are read twice, so pass stored
-    ones.
+    A *share* is a fraction of the ``rows`` that a task would get if all got alike. A key, null
+    included, is hot if it has more than a share. Its rows are then dealt out by their column
+    ``spread_by``, and its rows in ``table`` are repeated for each of its shares. Keys are counted
+    by their hash, combining on the map side. ``rows`` are read three times, so pass stored ones.
     """
+    shares = SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(LEAST_SHARE_ROWS, rows.count() / shares)
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    counts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    counts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / share).alias("salts"))
     hot = stored(counts.where("salts > 1"), "hot-keys")
     if hot.isEmpty():
         return rows.join(table, list(keys), how)
-    hot, salts = broadcast_if_small(hot), F.coalesce("salts", F.lit(1))
+    # There are fewer hot keys than shares, which bounds the broadcast.
+    hot, salts = F.broadcast(hot), F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.select("*", key_hash).join(hot, "key_hash", "left")

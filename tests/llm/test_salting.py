@@ -17,7 +17,7 @@ from tests.llm.corpora import by_id, documents, prose
 
 @pytest.fixture(autouse=True)
 def few_rows_make_a_key_hot(monkeypatch):
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(salting, "LEAST_SHARE_ROWS", 10)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
