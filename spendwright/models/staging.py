@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from spendwright.functions import categories, parsing, periods
 from spendwright.models import ownership
+from spendwright.operators.joins import stack
 from spendwright.operators.key_sets import KeySet, Lookup
+from spendwright.operators.positions import POSITION, at_positions
 from spendwright.operators.ranking import first_per_key, hash_first
 from spendwright.session import materialize
 from spendwright.settings import Scope
@@ -104,6 +106,7 @@ def checked_copies(raw: DataFrame) -> DataFrame:
         *[value.alias(name) for name, value in typed.items()],
         "_source_file",
         "_loaded_at",
+        *[name for name in POSITION if name in raw.columns],
         F.expr(f"array({', '.join(SOURCE_COLUMNS)}) AS _values"),
     )
     lacking = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in (KEY, *REQUIRED))
@@ -121,7 +124,9 @@ def fully_typed(copies: DataFrame) -> DataFrame:
 
 
 def _newest(copies: DataFrame, *keys: str) -> DataFrame:
-    return first_per_key(copies, hash_first(*keys), [F.desc_nulls_last(name) for name in VERSION])
+    # Equal copies differ in their position, and a retried task has to choose the same one.
+    order = [*VERSION, *(name for name in POSITION if name in copies.columns)]
+    return first_per_key(copies, hash_first(*keys), [F.desc_nulls_last(name) for name in order])
 
 
 def current_copies(copies: DataFrame) -> DataFrame:
@@ -135,6 +140,17 @@ def current_and_keyless(copies: DataFrame) -> DataFrame:
     return _newest(copies.withColumn("_content", content), KEY, "_content").drop("_content")
 
 
+def chosen_and_keyless(raw: DataFrame, chosen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The checked copies of located raw rows that were ``chosen``, and the keyless of ``arrived``.
+
+    Only the positions of ``chosen`` are read, so finding it shuffles no more than it compares.
+    A copy's position stands in for its ``_source_values``, for :func:`quarantined_at` to fetch.
+    With them, the scan's generated code would be too long for the JVM to compile.
+    """
+    keyless = current_and_keyless(checked_copies(arrived.where(f"{RAW_KEY} IS NULL")))
+    return stack([checked_copies(at_positions(raw, chosen)), keyless]).drop("_source_values")
+
+
 def completed(current: DataFrame, spans: DataFrame, scope: Scope) -> DataFrame:
     """Give checked copies all the columns and types of staged rows."""
     derived = {
@@ -143,7 +159,9 @@ def completed(current: DataFrame, spans: DataFrame, scope: Scope) -> DataFrame:
         "scope_basis": categories.scope_basis("psc_code", "naics_code", scope),
         "extent_competed": F.expr(f"coalesce(nullif(trim(extent_competed), ''), '{NOT_REPORTED}')"),
     }
-    return ownership.with_supplier(fully_typed(current).withColumns(derived), spans)
+    # Below the join, Spark would push the late readers through a union and into the scan.
+    rows = fully_typed(ownership.with_supplier(current, spans)).withColumns(derived)
+    return rows.selectExpr("* EXCEPT (supplier_name)", "supplier_name")
 
 
 def staged_rows(current: DataFrame, spans: DataFrame, scope: Scope = Scope()) -> DataFrame:
@@ -162,6 +180,11 @@ def quarantined_rows(current: DataFrame) -> DataFrame:
     return current.where(f"NOT {IS_USABLE}").selectExpr(KEY, "reasons", *VERSION, *source)
 
 
+def quarantined_at(raw: DataFrame, unusable: DataFrame) -> DataFrame:
+    """The located raw rows at the positions of some unusable copies, as quarantined rows."""
+    return quarantined_rows(checked_copies(materialize(at_positions(raw, unusable))))
+
+
 def newer_copies(arrived: DataFrame, stored: Lookup) -> DataFrame:
     """Of the newest copies of a batch, those that become current, as the struct ``after``.
 

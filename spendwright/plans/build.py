@@ -12,6 +12,7 @@ from spendwright.models import staging
 from spendwright.models.dimensions import DIMENSION_KEYS
 from spendwright.models.members import SMALL_DIMENSIONS, small_dimension
 from spendwright.operators.joins import stack
+from spendwright.operators.positions import POSITION, located
 from spendwright.plans.ingest import PRICES, RAW
 from spendwright.quality import checks, data_tests
 from spendwright.session import concurrently
@@ -85,20 +86,28 @@ def loading_progress(change: Change, raw: DataFrame) -> dict:
     }
 
 
+def located_raw(change: Change, warehouse: Warehouse) -> DataFrame:
+    """The raw rows with their positions, from the store if it has them."""
+    return change.located(RAW) if RAW in change else located(warehouse[RAW])
+
+
 def _write_staging(change: Change, warehouse: Warehouse) -> None:
-    """Write the staged and the quarantined copies from a single pass over the raw table."""
-    current = staging.current_and_keyless(warehouse["checked_copies"])
+    """Find the current copies from keys and versions alone, then stage or quarantine them."""
+    raw = located_raw(change, warehouse)
+    newest = staging.current_copies(staging.checked_copies(raw))
+    current = staging.chosen_and_keyless(raw, newest, raw)
     copies = staging.completed(current, warehouse["ownership_spans"], warehouse.settings.scope)
     month, usable = _PARTITIONED_BY[STAGED], F.expr(staging.IS_USABLE)
-    judged = copies.withColumns({"usable": usable, month: F.when(usable, F.col(month))})
+    source = {name: F.when(~usable, F.col(name)) for name in POSITION}
+    judged = copies.withColumns({"usable": usable, month: F.when(usable, F.col(month)), **source})
     parts = ["usable", month]
     run = change.write("staging", STAGED, judged.hint("rebalance", *parts), parts)
 
-    staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY))
+    staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY, *POSITION))
     months = change.partitions_in(f"{run}/usable=true")
     change.define(STAGED, Table("staging", staged_schema, months, month))
     unusable = change.read(change.partitions_in(f"{run}/usable=false"), schema_of(copies))
-    change.replace("staging", QUARANTINE, staging.quarantined_rows(unusable))
+    change.replace("staging", QUARANTINE, staging.quarantined_at(raw, unusable))
     change.note(STAGED_FROM, loading_progress(change, warehouse[RAW]))
     change.note(BUILT_WITH, asdict(warehouse.settings))
 

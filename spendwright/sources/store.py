@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from spendwright.operators.changes import surviving
 from spendwright.operators.joins import stack
 from spendwright.operators.key_sets import KeySet, Lookup
+from spendwright.operators.positions import located
 from spendwright.session import materialize, scratch_path
 from spendwright.sources.filesystem import FileSystem, new_folder_name
 
@@ -122,6 +123,10 @@ class Tables(Mapping[str, DataFrame]):
 
         return matching_rows
 
+    def located(self, name: str) -> DataFrame:
+        """The rows of a table that is not partitioned, each with its position in its file."""
+        return stack(map(located, self._scans(self.entries[name])))
+
     def read(self, folders: Iterable[str], schema: str, **options: str) -> DataFrame:
         """The rows in some folders, published or not."""
         paths = [self.files.absolute(folder) for folder in folders]
@@ -136,11 +141,14 @@ class Tables(Mapping[str, DataFrame]):
     def _rows(self, table: Table) -> DataFrame:
         if table.split_by:
             return self._partitioned(table).selectExpr(*StructType.fromDDL(table.schema).names)
+        return stack(self._scans(table))
+
+    def _scans(self, table: Table) -> list[DataFrame]:
         rows = self.read(table.folders, table.schema)
         if not table.source_files:
-            return rows
+            return [rows]
         others = rows.where(~F.col("_source_file").isin(list(table.source_files)))
-        return others.unionByName(self.read(table.source_file_folders, table.schema))
+        return [others, self.read(table.source_file_folders, table.schema)]
 
     def _partitioned(self, table: Table) -> DataFrame:
         """The rows with their partition column, which Spark takes from the folders' names."""
