@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,8 @@ _PARTITIONED_BY = {
     AWARD_MART: "year(first_action_date)",
     ACTIVITY: "year(month_start)",
 }
+# Files are reloaded and superseded whole, so a staged month is kept in lots by its rows' files.
+_STAGED_LOT = "pmod(hash(_source_file), 16)"
 
 # Staging and prices come first. Two independent chains of steps then build on them.
 _FOUNDATION = (STAGED, "fact_price_index")
@@ -91,23 +93,33 @@ def located_raw(change: Change, warehouse: Warehouse) -> DataFrame:
     return change.located(RAW) if RAW in change else located(warehouse[RAW])
 
 
+def write_copies(
+    change: Change, warehouse: Warehouse, raw: DataFrame, current: DataFrame, lot_by: str | None
+) -> tuple[Table, DataFrame]:
+    """Write current copies of ``raw``. Returns where the staged ones lie, and the quarantined."""
+    copies = staging.completed(current, warehouse["ownership_spans"], warehouse.settings.scope)
+    staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY, *POSITION))
+    table = Table("staging", staged_schema, split_by=_PARTITIONED_BY[STAGED], lot_by=lot_by)
+    usable = F.expr(staging.IS_USABLE)
+    split = {name: F.when(usable, value) for name, value in table.partitioning.items()}
+    parts = ["usable", *split]
+    source = {name: F.when(~usable, F.col(name)) for name in POSITION}
+    judged = copies.withColumns({"usable": usable, **split, **source})
+    run = change.write("staging", STAGED, judged.hint("rebalance", *parts), parts)
+
+    staged = replace(table, folders=change.partitions_in(f"{run}/usable=true", split))
+    unusable = change.read(change.partitions_in(f"{run}/usable=false", split), schema_of(copies))
+    return staged, staging.quarantined_at(raw, unusable)
+
+
 def _write_staging(change: Change, warehouse: Warehouse) -> None:
     """Find the current copies from keys and versions alone, then stage or quarantine them."""
     raw = located_raw(change, warehouse)
     newest = staging.current_copies(staging.checked_copies(raw))
     current = staging.chosen_and_keyless(raw, newest, raw)
-    copies = staging.completed(current, warehouse["ownership_spans"], warehouse.settings.scope)
-    month, usable = _PARTITIONED_BY[STAGED], F.expr(staging.IS_USABLE)
-    source = {name: F.when(~usable, F.col(name)) for name in POSITION}
-    judged = copies.withColumns({"usable": usable, month: F.when(usable, F.col(month)), **source})
-    parts = ["usable", month]
-    run = change.write("staging", STAGED, judged.hint("rebalance", *parts), parts)
-
-    staged_schema = schema_of(copies.drop(*staging.QUARANTINE_ONLY, *POSITION))
-    months = change.partitions_in(f"{run}/usable=true")
-    change.define(STAGED, Table("staging", staged_schema, months, month))
-    unusable = change.read(change.partitions_in(f"{run}/usable=false"), schema_of(copies))
-    change.replace("staging", QUARANTINE, staging.quarantined_at(raw, unusable))
+    staged, quarantined = write_copies(change, warehouse, raw, current, _STAGED_LOT)
+    change.define(STAGED, staged)
+    change.replace("staging", QUARANTINE, quarantined)
     change.note(STAGED_FROM, loading_progress(change, warehouse[RAW]))
     change.note(BUILT_WITH, asdict(warehouse.settings))
 

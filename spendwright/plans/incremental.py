@@ -17,10 +17,11 @@ from spendwright.functions import money, periods
 from spendwright.models import category_marts, dimensions, facts, ownership, staging, supplier_marts
 from spendwright.models.category_marts import ACTIVITY_KEYS, CATEGORY_MONTH, at_both_levels
 from spendwright.models.members import monthly_members
-from spendwright.models.staging import IS_USABLE, KEY, VERSION
+from spendwright.models.staging import KEY, VERSION
 from spendwright.operators.changes import REMOVED, adjusted_totals, as_edits, row_changes, state
 from spendwright.operators.joins import stack
 from spendwright.operators.key_sets import KeySet
+from spendwright.operators.positions import POSITION
 from spendwright.operators.trailing import MONTH, in_report_months, in_windows, window_months
 from spendwright.plans import build
 from spendwright.plans.build import (
@@ -114,36 +115,33 @@ def _restate_staging(change: Change) -> DataFrame:
 def _merge_staging(
     change: Change, warehouse: Warehouse, since: int | None, reloaded: Collection[str]
 ) -> DataFrame:
-    """Put newer copies into staging or quarantine. Returns the awards that they enter or leave."""
-    raw, quarantine = warehouse[RAW], change[QUARANTINE]
+    """Put newer copies into staging or quarantine. Returns the awards that they enter or leave.
+
+    Keys and versions settle which copies are newer. Only those are read whole, and written once.
+    """
+    raw, quarantine = build.located_raw(change, warehouse), change[QUARANTINE]
+    compared = KEY, *VERSION, "award_key"
+    held = stack([change[STAGED].select(*compared), quarantine.select(KEY, *VERSION)])
     is_reloaded = F.col("_source_file").isin(list(reloaded))
-    replaced = materialize(change[STAGED].where(is_reloaded).select(KEY, "award_key"))
     is_later = F.expr("true" if since is None else f"_loaded_at > timestamp_micros({since:d})")
-    arrived = raw.where(is_reloaded | is_later)
+    contenders = arrived = raw.where(is_reloaded | is_later)
+    lost = held.where(is_reloaded)
     if reloaded:
         # A transaction whose current copy went with its file falls back on its other copies.
-        lost = stack([replaced, quarantine.where(is_reloaded).select(KEY)])
         orphans = KeySet.of(lost, F.col(KEY).alias(staging.RAW_KEY))
-        arrived = stack([arrived, orphans.pick(raw.where(~is_reloaded & ~is_later))])
-
-    def still_held(keys: KeySet) -> DataFrame:
-        usable = change.lookup(STAGED)(keys).select(KEY, *VERSION, "award_key")
-        return stack([usable, keys.pick(quarantine).select(KEY, *VERSION)]).where(~is_reloaded)
-
-    newest = staging.current_and_keyless(staging.checked_copies(arrived))
-    newer = staging.newer_copies(newest, still_held)
-    current = state(newer, "after")
-
-    spans, scope = warehouse["ownership_spans"], warehouse.settings.scope
-    rows = staging.completed(current.where(f"{KEY} IS NOT NULL"), spans, scope)
-    edits = rows.withColumn(REMOVED, ~F.expr(IS_USABLE)).drop(*staging.QUARANTINE_ONLY)
-    dropped = replaced.join(current, KEY, "left_anti")
-    change.merge("staging", STAGED, stack([edits, dropped.withColumn(REMOVED, F.lit(True))]), [KEY])
-    kept = quarantine.where(~is_reloaded).join(current, KEY, "left_anti")
-    change.replace("staging", QUARANTINE, stack([kept, staging.quarantined_rows(current)]))
-
-    awards = newer.selectExpr("explode(array(before.award_key, after.award_key)) AS award_key")
-    return stack([awards, replaced.select("award_key")])
+        contenders = stack([arrived, orphans.pick(raw.where(~is_reloaded & ~is_later))])
+
+    newest = staging.current_copies(staging.checked_copies(contenders).select(*compared, *POSITION))
+    newer = staging.newer_copies(newest, lambda keys: keys.pick(held.where(~is_reloaded)))
+    entering, leaving = state(newer, "after"), stack([state(newer, "before"), lost])
+    searched, lot_by = raw if reloaded else arrived, change.entries[STAGED].lot_by
+    current = staging.chosen_and_keyless(searched, entering, arrived)
+    staged, unusable = build.write_copies(change, warehouse, searched, current, lot_by)
+    change.remove(STAGED, KeySet.of(leaving, KEY))
+    change.extend(STAGED, staged)
+    kept = quarantine.where(~is_reloaded).join(entering, KEY, "left_anti")
+    change.replace("staging", QUARANTINE, stack([kept, unusable]))
+    return stack([entering, leaving]).select("award_key")
 
 
 def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> None:

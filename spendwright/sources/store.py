@@ -19,9 +19,8 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
 from pathlib import PurePosixPath
-from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,20 +42,13 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
 
 
-def _partition_column(split_by: str) -> str:
-    """An expression is partitioned by under a name of its own, which readers don't see."""
-    return split_by if split_by.isidentifier() else "period"
-
-
-def _with_partition(rows: DataFrame, split_by: str) -> DataFrame:
-    return rows.withColumn(_partition_column(split_by), F.expr(split_by))
-
-
-def _partitions_of(rows: DataFrame, split_by: str) -> set[str]:
-    """The folder names of some rows' partitions. These are periods, so the calendar bounds them."""
-    column = _partition_column(split_by)
-    periods = rows.selectExpr(f"string({column})").distinct().collect()
-    return {f"{column}={period or _NULL_PARTITION}" for (period,) in periods}
+def _partitions_of(rows: DataFrame, columns: Collection[str]) -> set[str]:
+    """The folder names of some rows' partitions. The calendar and the few lots bound them."""
+    found = rows.selectExpr(*[f"string({column})" for column in columns]).distinct().collect()
+    return {
+        "/".join(f"{column}={value or _NULL_PARTITION}" for column, value in zip(columns, values))
+        for values in found
+    }
 
 
 @dataclass(frozen=True)
@@ -64,8 +56,9 @@ class Table:
     """Where a table's rows lie.
 
     With ``split_by``, a column or expression that gives a row's period, each of the ``folders`` is
-    one partition. ``source_files`` lists the folders of files that were loaded on their own; they
-    stand in for that file's rows in ``folders``.
+    of one partition. ``lot_by``, an expression with few values, divides each period further, so
+    that rows which tend to be replaced together lie apart from the rest. ``source_files`` lists the
+    folders of files that were loaded on their own; they stand in for their rows in ``folders``.
     """
 
     layer: str
@@ -73,6 +66,13 @@ class Table:
     folders: list[str] = field(default_factory=list)
     split_by: str | None = None
     source_files: dict[str, list[str]] = field(default_factory=dict)
+    lot_by: str | None = None
+
+    @property
+    def partitioning(self) -> dict[str, Column]:
+        """The partition columns. An expression gets a name of its own, which readers don't see."""
+        given = {"lot": self.lot_by, "period": self.split_by}
+        return {by if by.isidentifier() else name: F.expr(by) for name, by in given.items() if by}
 
     @property
     def source_file_folders(self) -> list[str]:
@@ -82,9 +82,14 @@ class Table:
     def all_folders(self) -> list[str]:
         return self.folders + self.source_file_folders
 
+    def run_of(self, folder: str) -> str:
+        """The folder of the write that left a partition's folder."""
+        return folder.rsplit("/", 2 if self.lot_by else 1)[0]
+
     def only(self, partitions: Collection[str]) -> Table:
         """The part of a partitioned table that lies in the partitions with these folder names."""
-        return replace(self, folders=[at for at in self.folders if basename(at) in partitions])
+        named = [at for at in self.folders if at.removeprefix(f"{self.run_of(at)}/") in partitions]
+        return replace(self, folders=named)
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -151,15 +156,15 @@ class Tables(Mapping[str, DataFrame]):
         return [others, self.read(table.source_file_folders, table.schema)]
 
     def _partitioned(self, table: Table) -> DataFrame:
-        """The rows with their partition column, which Spark takes from the folders' names."""
+        """The rows with their partition columns, which Spark takes from the folders' names."""
         runs = [
             self.read(folders, table.schema, basePath=self.files.absolute(run))
-            for run, folders in groupby(sorted(table.folders), dirname)
+            for run, folders in groupby(sorted(table.folders), table.run_of)
         ]
-        return stack(runs or [_with_partition(self.read([], table.schema), table.split_by)])
+        return stack(runs or [self.read([], table.schema).withColumns(table.partitioning)])
 
     def _holding(self, table: Table, keys: KeySet) -> set[str]:
-        return _partitions_of(keys.pick(self._partitioned(table)), table.split_by)
+        return _partitions_of(keys.pick(self._partitioned(table)), table.partitioning)
 
 
 class Change(Tables):
@@ -190,22 +195,27 @@ class Change(Tables):
         """Make a table consist of the given folders, whatever it held before."""
         self._update(name, lambda _: table)
 
-    def partitions_in(self, folder: str) -> list[str]:
-        """The partition folders that a write has left in ``folder``."""
-        return [f"{folder}/{name}" for name in self.files.names(f"{folder}/*=*")]
-
-    def _written(self, layer: str, name: str, rows: DataFrame, split_by: str | None) -> list[str]:
-        if not split_by:
-            return [self.write(layer, name, rows)]
-        column = _partition_column(split_by)
+    def partitions_in(self, folder: str, columns: Iterable[str]) -> list[str]:
+        """The partition folders that a write by ``columns`` has left in ``folder``."""
+        folders = [folder]
+        for column in columns:
+            folders = [
+                f"{at}/{name}" for at in folders for name in self.files.names(f"{at}/{column}=*")
+            ]
+        return folders
+
+    def _written(self, name: str, table: Table, rows: DataFrame) -> list[str]:
+        if not table.split_by:
+            return [self.write(table.layer, name, rows)]
+        columns = table.partitioning
         # Rebalancing gives a period few files, and a very large one as many tasks as it needs.
-        by_period = _with_partition(rows, split_by).hint("rebalance", column)
-        return self.partitions_in(self.write(layer, name, by_period, [column]))
+        by_period = rows.withColumns(columns).hint("rebalance", *columns)
+        return self.partitions_in(self.write(table.layer, name, by_period, list(columns)), columns)
 
     def replace(self, layer: str, name: str, rows: DataFrame, split_by: str | None = None) -> None:
         """Replace all rows of a table, partitioning its files by the period ``split_by``."""
-        folders = self._written(layer, name, rows, split_by)
-        self.define(name, Table(layer, schema_of(rows), folders, split_by))
+        table = Table(layer, schema_of(rows), split_by=split_by)
+        self.define(name, replace(table, folders=self._written(name, table, rows)))
 
     def replace_source_files(self, name: str, given: Table) -> None:
         """Replace the rows of the files that ``given`` lists. One without folders is emptied."""
@@ -218,14 +228,23 @@ class Change(Tables):
 
     def append(self, layer: str, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        folder, empty = self.write(layer, name, rows), Table(layer, schema_of(rows))
+        self.extend(name, Table(layer, schema_of(rows), [self.write(layer, name, rows)]))
+
+    def extend(self, name: str, given: Table) -> None:
+        """Add the folders that ``given`` lists to a table that is laid out in the same way."""
 
         def updated(table: Table | None) -> Table:
-            table = table or empty
-            return replace(table, folders=[*table.folders, folder])
+            return replace(table, folders=table.folders + given.folders) if table else given
 
         self._update(name, updated)
 
+    def remove(self, name: str, keys: KeySet) -> None:
+        """Delete the rows with these keys from a partitioned table, rewriting what held them."""
+        table = self.entries[name]
+        touched = table.only(self._holding(table, keys))
+        if touched.folders:
+            self._swap(name, touched, keys.omit(self._rows(touched)))
+
     def merge(
         self,
         layer: str,
@@ -247,14 +266,16 @@ class Change(Tables):
         if not edited.size:
             return
         touched = table
-        if split_by := table.split_by:
-            entered = _partitions_of(_with_partition(arriving, split_by), split_by)
+        if columns := table.partitioning:
+            entered = _partitions_of(arriving.withColumns(columns), columns)
             touched = table.only(entered | self._holding(table, edited))
         rows = edited.omit(self._rows(touched)).unionByName(arriving)
-        if not split_by:
-            rows = rows.hint("rebalance")
+        self._swap(name, touched, rows if columns else rows.hint("rebalance"))
+
+    def _swap(self, name: str, touched: Table, rows: DataFrame) -> None:
+        table = self.entries[name]
         kept = [folder for folder in table.folders if folder not in touched.folders]
-        self.define(name, replace(table, folders=kept + self._written(layer, name, rows, split_by)))
+        self.define(name, replace(table, folders=kept + self._written(name, table, rows)))
 
     def _update(self, name: str, updated: Callable[[Table | None], Table]) -> None:
         self.entries[name] = updated(self.entries.get(name))

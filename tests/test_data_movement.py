@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 
 from spendwright.operators.positions import POSITION, at_positions, located
-from spendwright.plans import build
+from spendwright.plans import build, incremental
 from spendwright.plans.build import STAGED
 from tests.builders import moment, record, warehouse_of
 from tests.compare import assert_same, values
@@ -63,3 +63,28 @@ def test_staging_shuffles_whole_transactions_once(spark, store, shuffles):
     assert len(of_whole_transactions(shuffles)) == 1
     assert values(store[STAGED], "transaction_key", "obligation_amount") == [("a", 7), ("b", 100)]
     assert_same(store[build.QUARANTINE], inputs[build.QUARANTINE])
+
+
+def test_a_merge_leaves_the_other_files_of_a_touched_month_alone(spark, store, shuffles):
+    early = [record("kept", file="other.zip"), record("corrected"), record("beside")]
+    build.build_tables(store, warehouse_of(spark, early), [STAGED])
+    before = set(store[STAGED].inputFiles())
+    shuffles.clear()
+    everything = warehouse_of(spark, [*early, record("corrected", amount="7", **LATER)])
+    incremental.merge_new_loads(store, everything)
+
+    (untouched,) = before.intersection(store[STAGED].inputFiles())
+    assert values(spark.read.parquet(untouched), "transaction_key") == [("kept",)]
+    # One shuffle for the rows that arrive, and one for those that lay beside a displaced row.
+    assert len(of_whole_transactions(shuffles)) == 2
+    assert_same(store[STAGED], everything[STAGED])
+
+
+def test_staging_that_was_stored_without_lots_can_be_merged_into(spark, store, monkeypatch):
+    early = [record("kept"), record("corrected")]
+    with monkeypatch.context() as patched:
+        patched.setattr(build, "_STAGED_LOT", None)
+        build.build_tables(store, warehouse_of(spark, early), [STAGED])
+    everything = warehouse_of(spark, [*early, record("corrected", amount="7", **LATER)])
+    incremental.merge_new_loads(store, everything)
+    assert_same(store[STAGED], everything[STAGED])
