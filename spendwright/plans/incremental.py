@@ -40,7 +40,7 @@ from spendwright.plans.ingest import RAW, RULES
 from spendwright.session import concurrently, materialize, scratch_table
 from spendwright.settings import Thresholds
 from spendwright.sources.store import Change, Store
-from spendwright.warehouse import MissingTableError, Warehouse, outdated_tables
+from spendwright.warehouse import MissingTableError, Warehouse, outdated_tables, staged_columns
 
 _PRODUCTS = "dim_product_service"
 _WINDOWED_MARTS = {build.METRICS: category_marts.metrics, build.BEHAVIOR: category_marts.behavior}
@@ -151,7 +151,8 @@ def _follow_staging(change: Change, inputs: Warehouse, touched: DataFrame) -> No
     if FACT in change:
         awards = KeySet.of(touched, "award_key")
         contracts = awards.named("contract_key")
-        actions = scratch_table(change.lookup(STAGED)(awards), "touched-awards")
+        needed = staged_columns(*{FACT, "dim_contract"}.intersection(change))
+        actions = scratch_table(change.lookup(STAGED)(awards).select(needed), "touched-awards")
         fact_changes = _replace_rows(change, FACT, contracts, facts.transactions(actions), [KEY])
         merged.add(FACT)
         if "dim_contract" in change:

@@ -52,6 +52,11 @@ def outdated_tables(store: Tables, settings: Settings) -> set[str]:
     return set() if built == settings else {"category_risk_scores"}
 
 
+def staged_columns(*tables: str) -> list[str]:
+    """The staged columns that these tables are derived from."""
+    return sorted(set().union(*(_STAGED_COLUMNS[table] for table in tables)))
+
+
 class Warehouse:
     """Tables by name: read from the first source that has them, or else derived on demand.
 
@@ -97,7 +102,7 @@ class Warehouse:
         Finding the current copies is the costliest shuffle of all. Unless staging is stored, it is
         then done once, for just those columns, instead of once for each use.
         """
-        self._staged_columns.update(also, *(_STAGED_COLUMNS[table] for table in tables))
+        self._staged_columns.update(also, staged_columns(*tables))
         return self
 
     def is_at_hand(self, name: str) -> bool:

@@ -1,12 +1,13 @@
 """Builds and merges shuffle, write and rewrite no more than they have to."""
 
 from collections.abc import Iterator
+from unittest.mock import Mock
 
 import pytest
 
 from spendwright.operators.positions import POSITION, at_positions, located
 from spendwright.plans import build, incremental
-from spendwright.plans.build import STAGED
+from spendwright.plans.build import FACT, STAGED
 from tests.builders import moment, record, warehouse_of
 from tests.compare import assert_same, values
 
@@ -88,3 +89,12 @@ def test_staging_that_was_stored_without_lots_can_be_merged_into(spark, store, m
     everything = warehouse_of(spark, [*early, record("corrected", amount="7", **LATER)])
     incremental.merge_new_loads(store, everything)
     assert_same(store[STAGED], everything[STAGED])
+
+
+def test_touched_awards_are_set_aside_without_their_unused_text(spark, store, monkeypatch):
+    build.build_tables(store, warehouse_of(spark, [record("a")]), [STAGED, FACT])
+    everything = warehouse_of(spark, [record("a"), record("b", **LATER)])
+    monkeypatch.setattr(incremental, "scratch_table", kept := Mock(wraps=incremental.scratch_table))
+    incremental.merge_new_loads(store, everything)
+    assert not {"transaction_description", "permalink"} & set(kept.call_args.args[0].columns)
+    assert_same(store[FACT], everything[FACT])
