@@ -33,6 +33,8 @@ from spendwright.sources.filesystem import FileSystem, new_folder_name
 
 # What Spark calls the partition of rows that have no value in the partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The tables are mostly text, which zstd packs far tighter than Snappy even at its fastest level.
+_WRITER_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 logger = logging.getLogger(__name__)
 
@@ -188,7 +190,8 @@ class Change(Tables):
     def write(self, layer: str, name: str, rows: DataFrame, columns: Sequence[str] = ()) -> str:
         """Write rows, partitioned by ``columns``, to a new folder that belongs to no table yet."""
         folder = f"{layer}/{name}/{new_folder_name()}"
-        rows.write.parquet(self.files.absolute(folder), partitionBy=list(columns))
+        writer = rows.write.options(**_WRITER_OPTIONS)
+        writer.parquet(self.files.absolute(folder), partitionBy=list(columns))
         return folder
 
     def define(self, name: str, table: Table) -> None:

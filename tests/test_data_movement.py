@@ -98,3 +98,13 @@ def test_touched_awards_are_set_aside_without_their_unused_text(spark, store, mo
     incremental.merge_new_loads(store, everything)
     assert not {"transaction_description", "permalink"} & set(kept.call_args.args[0].columns)
     assert_same(store[FACT], everything[FACT])
+
+
+def test_stored_text_takes_less_room_than_with_the_default_codec(spark, store, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key")
+    rows.write.parquet(str(tmp_path / "plain"))
+    with store.change() as change:
+        change.replace("live", "keys", rows)
+    (plain,) = tmp_path.glob("plain/*.parquet")
+    assert store.stored_bytes("keys") < 0.7 * plain.stat().st_size
+    assert_same(store["keys"], rows)
