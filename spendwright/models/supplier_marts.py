@@ -27,14 +27,16 @@ def supplier_metrics(months: DataFrame) -> DataFrame:
         .orderBy(periods.month_number(MONTH))
         .rangeBetween(1 - WINDOW_MONTHS, 0)
     )
+    trailing = F.sum("net_obligation").over(last_twelve).cast(money.TOTAL_TYPE)
+    # The key is a hash, which doesn't compress, so it is made anew after the shuffles.
+    summed = months.drop("supplier_key").withColumn("trailing_12m_obligation", trailing)
     group_total = money.total("net_obligation").alias("group_month_obligation")
-    return with_group_totals(months, ["psc_group", MONTH], group_total).select(
-        "*",
+    totalled = with_group_totals(summed, ["psc_group", MONTH], group_total, over=months)
+    return totalled.select("*", keys.supplier_key()).select(
+        *months.columns,
+        "group_month_obligation",
         money.share("net_obligation", "group_month_obligation").alias("share_of_group_month"),
-        F.sum("net_obligation")
-        .over(last_twelve)
-        .cast(money.TOTAL_TYPE)
-        .alias("trailing_12m_obligation"),
+        "trailing_12m_obligation",
     )
 
 

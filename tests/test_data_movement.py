@@ -108,3 +108,11 @@ def test_stored_text_takes_less_room_than_with_the_default_codec(spark, store, t
     (plain,) = tmp_path.glob("plain/*.parquet")
     assert store.stored_bytes("keys") < 0.7 * plain.stat().st_size
     assert_same(store["keys"], rows)
+
+
+def test_the_supplier_mart_shuffles_no_hashed_keys(spark, store, shuffles):
+    inputs = warehouse_of(spark, [record("a"), record("b", day="2024-03-01", amount="7")])
+    mart = build.build_tables(store, inputs, [build.SUPPLIER_METRICS])[build.SUPPLIER_METRICS]
+    assert shuffles and not any("supplier_key" in columns for columns in shuffles)
+    is_keyed = "supplier_key = md5(supplier_name)"
+    assert values(mart, "trailing_12m_obligation", is_keyed) == [(100, True), (107, True)]
