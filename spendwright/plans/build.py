@@ -48,6 +48,8 @@ _PARTITIONED_BY = {
     AWARD_MART: "year(first_action_date)",
     ACTIVITY: "year(month_start)",
 }
+# Years are so few that each task can write a file for every one, which saves a shuffle.
+_YEARLY = ("dim_contract", AWARD_MART, ACTIVITY)
 # Files are reloaded and superseded whole, so a staged month is kept in lots by its rows' files.
 _STAGED_LOT = "pmod(hash(_source_file), 16)"
 
@@ -139,7 +141,8 @@ def write_tables(change: Change, inputs: Warehouse, names: Collection[str]) -> N
             rows = small_dimension(name, change[MEMBERS], group_names, scope)
             change.replace(LAYERS[name], name, rows)
         else:
-            change.replace(LAYERS[name], name, warehouse.derive(name), _PARTITIONED_BY.get(name))
+            rows, split_by = warehouse.derive(name), _PARTITIONED_BY.get(name)
+            change.replace(LAYERS[name], name, rows, split_by, regroup=name not in _YEARLY)
 
     def write_steps(steps: Sequence[Sequence[str]]) -> None:
         for step in steps:

@@ -207,18 +207,28 @@ class Change(Tables):
             ]
         return folders
 
-    def _written(self, name: str, table: Table, rows: DataFrame) -> list[str]:
-        if not table.split_by:
-            return [self.write(table.layer, name, rows)]
+    def _written(self, name: str, table: Table, rows: DataFrame, regroup: bool = True) -> list[str]:
         columns = table.partitioning
-        # Rebalancing gives a period few files, and a very large one as many tasks as it needs.
-        by_period = rows.withColumns(columns).hint("rebalance", *columns)
-        return self.partitions_in(self.write(table.layer, name, by_period, list(columns)), columns)
+        rows = rows.withColumns(columns)
+        if columns and regroup:
+            # Rebalancing gives a period few files, and a very large one as many tasks as it needs.
+            rows = rows.hint("rebalance", *columns)
+        return self.partitions_in(self.write(table.layer, name, rows, list(columns)), columns)
 
-    def replace(self, layer: str, name: str, rows: DataFrame, split_by: str | None = None) -> None:
-        """Replace all rows of a table, partitioning its files by the period ``split_by``."""
+    def replace(
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        split_by: str | None = None,
+        regroup: bool = True,
+    ) -> None:
+        """Replace all rows of a table, partitioning its files by the period ``split_by``.
+
+        Without ``regroup`` the rows are not shuffled, and each task writes a file per period.
+        """
         table = Table(layer, schema_of(rows), split_by=split_by)
-        self.define(name, replace(table, folders=self._written(name, table, rows)))
+        self.define(name, replace(table, folders=self._written(name, table, rows, regroup)))
 
     def replace_source_files(self, name: str, given: Table) -> None:
         """Replace the rows of the files that ``given`` lists. One without folders is emptied."""

@@ -116,3 +116,14 @@ def test_the_supplier_mart_shuffles_no_hashed_keys(spark, store, shuffles):
     assert shuffles and not any("supplier_key" in columns for columns in shuffles)
     is_keyed = "supplier_key = md5(supplier_name)"
     assert values(mart, "trailing_12m_obligation", is_keyed) == [(100, True), (107, True)]
+
+
+def test_yearly_tables_are_written_without_a_shuffle_of_their_own(spark, store, shuffles):
+    old = record("b", day="2019-03-01", contract_award_unique_key="old")
+    inputs = warehouse_of(spark, [record("a"), old])
+    yearly = "dim_contract", build.AWARD_MART, build.ACTIVITY
+    build.build_tables(store, inputs, [STAGED, *yearly])
+    assert shuffles and not any("period" in columns for columns in shuffles)
+    for name in yearly:
+        assert [at.rpartition("=")[2] for at in store.entries[name].folders] == ["2019", "2024"]
+        assert_same(store[name], inputs[name])
