@@ -22,6 +22,18 @@ def key_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def faulty_keys(keys: DataFrame) -> DataFrame:
+    """Those ``key_values`` that are null or occur more than once, with their ``count``.
+
+    Only short hashes are shuffled for all keys. The few that share one are then compared in full.
+    """
+    hashed = keys.withColumn("_hash", F.xxhash64("key_name", "key_value"))
+    weight = F.expr("sum(if(key_value IS NULL, 2, 1)) AS weight")
+    suspects = KeySet.of(hashed.groupBy("_hash").agg(weight).where("weight > 1"), "_hash")
+    counted = suspects.pick(hashed).groupBy("key_name", "key_value").count()
+    return counted.where("key_value IS NULL OR count > 1")
+
+
 def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The fact's non-null keys that their dimension lacks, all found in one pass over the fact."""
     pairs = ", ".join(f"'{key}', string({key})" for key in dimensions)

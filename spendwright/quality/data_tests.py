@@ -97,7 +97,7 @@ def _key_failures(warehouse: Warehouse) -> list[DataFrame]:
     dimensions = {key: warehouse[table] for table, key in DIMENSION_KEYS.items()}
     staged = warehouse["stage_transactions"].withColumnRenamed(KEY, "staged_key")
     keys = checks.key_values({**dimensions, KEY: fact, "staged_key": staged})
-    faulty = keys.groupBy("key_name", "key_value").count().where("key_value IS NULL OR count > 1")
+    faulty = checks.faulty_keys(keys)
     kind = "if(key_value IS NULL, 'not_null:', 'unique:')"
     orphans = checks.orphan_keys(fact, dimensions)
     return [

@@ -8,7 +8,8 @@ import pytest
 from spendwright.operators.positions import POSITION, at_positions, located
 from spendwright.plans import build, incremental
 from spendwright.plans.build import FACT, STAGED
-from tests.builders import moment, record, warehouse_of
+from spendwright.quality import checks
+from tests.builders import frame, moment, record, warehouse_of
 from tests.compare import assert_same, values
 
 LATER = {"file": "later.zip", "loaded": moment("2025-01-01")}
@@ -127,3 +128,15 @@ def test_yearly_tables_are_written_without_a_shuffle_of_their_own(spark, store,
     for name in yearly:
         assert [at.rpartition("=")[2] for at in store.entries[name].folders] == ["2019", "2024"]
         assert_same(store[name], inputs[name])
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_faulty_keys_are_sought_by_hash_and_confirmed_in_full(
+    spark, shuffles, monkeypatch, colliding
+):
+    if colliding:
+        monkeypatch.setattr(checks.F, "xxhash64", lambda name, _: checks.F.length(name))
+    rows = [("a", "1"), ("a", "1"), ("a", "2"), ("b", "2"), ("b", None)]
+    faulty = checks.faulty_keys(frame(spark, "key_name string, key_value string", rows))
+    assert shuffles and not any("key_value" in columns for columns in shuffles)
+    assert values(faulty) == [("a", "1", 2), ("b", None, 1)]
