@@ -14,13 +14,14 @@ from spendwright.models import dimensions
 from spendwright.models.category_marts import CATEGORY_MONTH
 from spendwright.models.staging import KEY
 from spendwright.operators.changes import last_known, row_changes
+from spendwright.operators.joins import stack
 from spendwright.plans import build, exports, incremental, ingest, refresh
 from spendwright.plans.build import ACTIVITY, BEHAVIOR, FACT, METRICS, SCORES, STAGED
 from spendwright.plans.ingest import PRICES, RAW, RULES
 from spendwright.quality import checks, data_tests
 from spendwright.session import scratch_table
 from spendwright.sources.folder import InputFolder
-from spendwright.sources.store import Store
+from spendwright.sources.store import Store, Table
 from spendwright.warehouse import Warehouse
 
 
@@ -205,7 +206,7 @@ def fact_orphan_keys(
     return checks.orphan_keys(inputs[FACT], published)
 
 
-def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _fact_changes(store: Store, before: Table) -> DataFrame:
     shown = [
         "contract_key",
         "supplier_key",
@@ -216,8 +217,9 @@ def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "end_date",
         "end_date_moved_days",
     ]
-    changes = row_changes(before, after.select(KEY, *shown), [KEY])
-    return last_known(changes).select(KEY, "change", *shown)
+    dropped, gained, kept = (rows.select(KEY, *shown) for rows in store.since(FACT, before))
+    compared = last_known(row_changes(dropped, gained, [KEY]))
+    return stack([compared, kept.withColumn("change", F.lit("same"))]).select(KEY, "change", *shown)
 
 
 def merge_fact_increment(
@@ -225,18 +227,20 @@ def merge_fact_increment(
 ) -> DataFrame:
     """Merge all later loads into the fact as built at some time, and tell how each row fared."""
     store, inputs = _trial(spark, folder)
-    before = build.build_tables(store, _as_of(inputs, built_at), [STAGED, FACT])[FACT]
+    build.build_tables(store, _as_of(inputs, built_at), [STAGED, FACT])
+    before = store.entries[FACT]
     incremental.merge_new_loads(store, inputs)
-    return _fact_changes(before, store[FACT])
+    return _fact_changes(store, before)
 
 
 def merge_reloaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all deliveries, merge them into the built fact, and list the rows that this changes."""
     store, inputs = _trial(spark, folder, RAW)
-    before = build.build_tables(store, inputs, [STAGED, FACT])[FACT]
+    build.build_tables(store, inputs, [STAGED, FACT])
+    before = store.entries[FACT]
     ingest.load_deliveries(store, inputs["source_archives"], inputs.settings.scope)
     incremental.merge_new_loads(store, inputs)
-    return _fact_changes(before, store[FACT]).where("change != 'same'")
+    return _fact_changes(store, before).where("change != 'same'")
 
 
 def refresh_category_metrics_increment(

@@ -130,6 +130,16 @@ class Tables(Mapping[str, DataFrame]):
 
         return matching_rows
 
+    def since(self, name: str, earlier: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows in the folders that a table has dropped, gained and kept since ``earlier``.
+
+        A folder never changes, so two states of a table can differ only in the first two.
+        """
+        table = self.entries[name]
+        before, after = set(earlier.folders), set(table.folders)
+        parts = before - after, after - before, before & after
+        return tuple(self._rows(replace(table, folders=sorted(part))) for part in parts)
+
     def located(self, name: str) -> DataFrame:
         """The rows of a table that is not partitioned, each with its position in its file."""
         return stack(map(located, self._scans(self.entries[name])))

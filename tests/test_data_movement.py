@@ -6,10 +6,10 @@ from unittest.mock import Mock
 import pytest
 
 from spendwright.operators.positions import POSITION, at_positions, located
-from spendwright.plans import build, incremental
+from spendwright.plans import build, incremental, queries
 from spendwright.plans.build import FACT, STAGED
 from spendwright.quality import checks
-from tests.builders import frame, moment, record, warehouse_of
+from tests.builders import frame, moment, record, warehouse_of, write_inputs
 from tests.compare import assert_same, values
 
 LATER = {"file": "later.zip", "loaded": moment("2025-01-01")}
@@ -140,3 +140,15 @@ def test_faulty_keys_are_sought_by_hash_and_confirmed_in_full(
     faulty = checks.faulty_keys(frame(spark, "key_name string, key_value string", rows))
     assert shuffles and not any("key_value" in columns for columns in shuffles)
     assert values(faulty) == [("a", "1", 2), ("b", None, 1)]
+
+
+def test_only_the_rewritten_months_of_the_fact_are_compared(spark, tmp_path, monkeypatch):
+    far = record("far", day="2019-03-01", contract_award_unique_key="old")
+    records = [far, record("beside"), record("a"), record("a", amount="7", **LATER)]
+    folder = write_inputs(tmp_path, contract_transactions=records)
+    monkeypatch.setattr(queries, "row_changes", compared := Mock(wraps=queries.row_changes))
+    changes = queries.merge_fact_increment(spark, folder, LATER["loaded"])
+    fared = [("a", "update"), ("beside", "same"), ("far", "same")]
+    assert values(changes, "transaction_key", "change") == fared
+    for side in compared.call_args.args[:2]:
+        assert values(side, "transaction_key") == [("a",), ("beside",)]
