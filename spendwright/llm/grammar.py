@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from spendwright.llm.arrays import offsets_of, run_starts, scrambled
+from spendwright.llm.arrays import offsets_of, ranges, run_starts, scrambled
 from spendwright.llm.tokens import ID_TYPE
 
 # A rule takes three numbers to store, so it pays from its fourth use on.
@@ -15,6 +14,26 @@ MIN_USES = 4
 MIN_SAVING = 0.005
 
 
+def _frequent(codes: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes that occur ``min_uses`` times, their counts, and each code's index there or -1."""
+    bits = len(codes).bit_length()
+    if int(codes.max()).bit_length() + bits <= 64:
+        # Sorting plain numbers is several times faster than an argsort or a hash table.
+        packed = codes << bits | np.arange(len(codes), dtype=np.uint64)
+        packed.sort()
+        order, in_order = (packed & (1 << bits) - 1).view(np.int64), packed >> bits
+    else:
+        order = np.argsort(codes)
+        in_order = codes[order]
+    starts = run_starts(in_order)
+    counts = np.diff(starts, append=len(codes))
+    enough = np.flatnonzero(counts >= min_uses)
+    starts, counts = starts[enough], counts[enough]
+    indices = np.full(len(codes), -1, np.int32)
+    indices[order[ranges(starts, counts)]] = np.repeat(np.arange(len(counts)), counts)
+    return in_order[starts], counts, indices
+
+
 def _winners(places: np.ndarray, priority: np.ndarray) -> np.ndarray:
     """The indices of those pairs, at ascending ``places``, that no overlapping pair outranks."""
     overlaps, rise = np.diff(places) == 1, np.diff(priority)
@@ -67,20 +86,19 @@ class Grammar:
         A pair of old symbols never becomes more frequent, so a rare one is not counted again.
         """
         symbols = self.symbols.copy()
-        adjacent = np.ndarray(len(symbols) - 1, "<u8", symbols, strides=symbols.strides)
-        encoded = pa.array(adjacent[live]).dictionary_encode()
-        pairs = encoded.indices.to_numpy().astype(np.intp)
-        counts = np.bincount(pairs)
-        frequent = np.flatnonzero((counts >= min_uses)[pairs])
-        live, pairs = live[frequent], pairs[frequent]
+        base = self.first_rule + len(self.rules)
+        codes = symbols[live].astype(np.uint64) * base + symbols[1:][live]
+        codes, counts, pairs = _frequent(codes, min_uses)
+        frequent = np.flatnonzero(pairs >= 0)
+        live, pairs = live[frequent], pairs[frequent].astype(np.intp)
 
         tiebreak = (scrambled(np.arange(len(counts))) >> 33).view(np.int64)
         wins = _winners(live, (counts << 31 | tiebreak)[pairs])
         is_rule = np.bincount(pairs[wins], minlength=len(counts)) >= min_uses
         wins = wins[is_rule[pairs[wins]]]
-        places, new_symbols = live[wins], self.first_rule + len(self.rules) + np.cumsum(is_rule) - 1
+        places, new_symbols = live[wins], base + np.cumsum(is_rule) - 1
         symbols[places] = new_symbols[pairs[wins]]
-        rules = encoded.dictionary.to_numpy()[is_rule].view(ID_TYPE).reshape(-1, 2)
+        rules = np.column_stack(np.divmod(codes[is_rule], base)).astype(ID_TYPE)
 
         is_live, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
         is_live[live], is_live[places - 1], stays[places + 1] = True, True, False

@@ -84,6 +84,8 @@ class _Encoder:
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        # The words' hashes in ascending order, and the row of the word that each belongs to.
+        self._hashes, self._rows = np.empty(0, np.int64), np.empty(0, np.int32)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, ID_TYPE)], []
@@ -107,14 +109,24 @@ class _Encoder:
         return ids, offsets_of(lengths)[np.searchsorted(bounds, offsets)]
 
     def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode those of the distinct ``words`` that are new, and tell where each is kept."""
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
+        """Encode those of the distinct ``words`` that are new, and tell where each is kept.
+
+        A word is found by its hash and then compared in full, so no other kept word is read.
+        """
+        kept = self._words, self._ids, self._offsets, self._hashes, self._rows
+        if sum(part.nbytes for part in kept) > _REMEMBERED_BYTES:
             self._forget()
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        rows, known = np.full(len(words), -1), np.flatnonzero(found >= 0)
-        rows[found[known]] = known
-        new = np.flatnonzero(rows < 0)
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        order = np.argsort(hashes)
+        places, rows = np.searchsorted(self._hashes, hashes[order]), np.full(len(words), -1)
+        if len(self._rows):
+            rows[order] = self._rows.take(places, mode="clip")
+            rows[pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)] = -1
+        is_new = rows[order] < 0
+        new, places = order[is_new], places[is_new]
         rows[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
         ids, offsets = self.whole(new_words := words.take(new))
         self._words = pa.concat_arrays([self._words, new_words])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])

@@ -2,13 +2,15 @@
 
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from spendwright.llm import queries, token_files
-from spendwright.llm.grammar import Grammar
+from spendwright.llm import queries, token_files, tokens
+from spendwright.llm.grammar import Grammar, _frequent
 from tests.compare import values
 from tests.llm.corpora import documents, odd_texts, sample_texts, with_odd_rows
 from tests.llm.test_packing import as_bytes, plain_ids
@@ -44,6 +46,24 @@ def test_copies_and_runs_shrink_to_little():
         assert len(grammar.symbols) + 3 * len(grammar.rules) < 4000
 
 
+@pytest.mark.parametrize("large", [9, 2**63])
+def test_frequent_pairs_are_counted_however_large_their_codes(large):
+    codes, counts, indices = _frequent(np.array([large, 3, 5, large, 3, large], np.uint64), 2)
+    assert (codes.tolist(), counts.tolist()) == ([3, large], [2, 3])
+    assert indices.tolist() == [1, 0, -1, 1, 0, 1]
+
+
+def test_words_are_looked_up_by_hash_but_never_mistaken_for_each_other(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(tokens, "hash", lambda word: hashed.append(word) or 0, raising=False)
+    encoder = tokens._Encoder(Path(queries.byte_vocabulary().path).read_text("utf-8"))
+    for text in (b"alder birch cedar", b"", b"cedar birch"):
+        hashed.clear()
+        texts = pa.array([text])
+        assert encoder.by_word(texts)[0].tolist() == encoder.whole(texts)[0].tolist()
+    assert hashed == [b"cedar", b" birch"]
+
+
 def test_odd_documents_come_back_whole_and_by_range(spark, tmp_path):
     texts, path = odd_texts(), str(tmp_path / "tokens")
     docs = documents(spark, with_odd_rows(texts))
