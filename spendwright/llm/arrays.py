@@ -7,6 +7,12 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_PORTION = 1 << 15
+
+
+def portions(length: int) -> list[slice]:
+    """Slices that cover an array, so short that temporary results stay in the CPU's cache."""
+    return [slice(start, start + _PORTION) for start in range(0, length, _PORTION)]
 
 
 def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:

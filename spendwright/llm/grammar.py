@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from spendwright.llm.arrays import offsets_of, ranges, run_starts, scrambled
+from spendwright.llm.arrays import offsets_of, portions, run_starts, scrambled
 from spendwright.llm.tokens import ID_TYPE
 
 # A rule takes three numbers to store, so it pays from its fourth use on.
@@ -14,39 +14,85 @@ MIN_USES = 4
 MIN_SAVING = 0.005
 
 
-def _frequent(codes: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The codes that occur ``min_uses`` times, their counts, and each code's index there or -1."""
-    bits = len(codes).bit_length()
-    if int(codes.max()).bit_length() + bits <= 64:
-        # Sorting plain numbers is several times faster than an argsort or a hash table.
-        packed = codes << bits | np.arange(len(codes), dtype=np.uint64)
-        packed.sort()
-        order, in_order = (packed & (1 << bits) - 1).view(np.int64), packed >> bits
-    else:
+def _sort(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Sort ``codes`` in place, and return their ascending ``places`` in the new order."""
+    bits = int(places[-1]).bit_length()
+    if int(codes.max()).bit_length() + bits > 64 or bits > 31:
         order = np.argsort(codes)
-        in_order = codes[order]
-    starts = run_starts(in_order)
-    counts = np.diff(starts, append=len(codes))
-    enough = np.flatnonzero(counts >= min_uses)
-    starts, counts = starts[enough], counts[enough]
-    indices = np.full(len(codes), -1, np.int32)
-    indices[order[ranges(starts, counts)]] = np.repeat(np.arange(len(counts)), counts)
-    return in_order[starts], counts, indices
-
-
-def _winners(places: np.ndarray, priority: np.ndarray) -> np.ndarray:
-    """The indices of those pairs, at ascending ``places``, that no overlapping pair outranks."""
-    overlaps, rise = np.diff(places) == 1, np.diff(priority)
-    beaten = np.zeros(len(places), bool)
-    beaten[:-1] = overlaps & (rise > 0)
-    beaten[1:] |= overlaps & (rise < 0)
-    wins = np.flatnonzero(~beaten)
+        codes[:] = codes[order]
+        return places[order]
+    # Sorting plain numbers is several times faster than an argsort or a hash table.
+    codes <<= bits
+    codes |= places.view(np.uint64)
+    codes.sort()
+    order = codes.astype(np.int32)
+    order &= (1 << bits) - 1
+    codes >>= bits
+    return order
+
+
+def _frequent(
+    codes: np.ndarray, min_uses: int, places: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes that occur ``min_uses`` times, their counts, and each code's index there or -1.
+
+    The indices lie at the codes' ascending ``places``, with -1 between. ``codes`` ends up sorted.
+    """
+    places = np.arange(len(codes)) if places is None else places
+    order, ahead = _sort(codes, places), codes[max(min_uses, 1) - 1 :]
+    enough, is_edge = ahead == codes[: len(ahead)], np.ones(len(codes) + 1, bool)
+    np.not_equal(codes[1:], codes[:-1], out=is_edge[1:-1])
+    shortest = len(is_edge) - len(enough)
+    starts = np.flatnonzero(enough & is_edge[:-shortest])
+    stops = np.flatnonzero(enough & is_edge[shortest:]) + shortest
+    # In sorted order, stretches of rare codes alternate with the runs of frequent ones.
+    labels = np.full(2 * len(starts) + 1, -1, np.int32)
+    labels[1::2] = np.arange(len(starts))
+    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(codes))
+    indices = np.full(places[-1] + 1, -1, np.int32)
+    indices[order] = np.repeat(labels, lengths)
+    return codes[starts], stops - starts, indices
+
+
+def _pair_codes(symbols: np.ndarray, places: np.ndarray, base: int) -> np.ndarray:
+    """The pairs that start at ``places``, as two-digit numbers to a ``base``."""
+    codes = np.empty(len(places), np.uint64)
+    for some in portions(len(places)):
+        codes[some] = symbols.take(places[some]) * np.uint64(base) + symbols[1:].take(places[some])
+    return codes
+
+
+def _winners(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places of those frequent ``pairs`` that no overlapping pair outranks."""
+    tiebreak = (scrambled(np.arange(len(counts))) >> 33).view(np.int64)
+    # The last rank, which the index -1 of a rare pair leads to, stays 0.
+    ranks = np.zeros(len(counts) + 1, np.int32)
+    ranks[np.argsort(counts << 31 | tiebreak)] = np.arange(1, len(ranks))
+    priority = np.empty(len(pairs), np.int32)
+    for some in portions(len(pairs)):
+        priority[some] = ranks.take(pairs[some])
+    wins = priority > 0
+    wins[:-1] &= priority[:-1] >= priority[1:]
+    wins[1:] &= priority[1:] >= priority[:-1]
     # Neighbors both win only if they tie, as in a run of one symbol. Every other one stays.
-    tied = np.flatnonzero(np.diff(places[wins]) == 1) + 1
+    tied = np.flatnonzero(wins[1:] & wins[:-1]) + 1
     order = np.arange(len(tied))
     starts = run_starts(tied - order)
     in_run = order - np.repeat(starts, np.diff(starts, append=len(tied)))
-    return np.delete(wins, tied[in_run % 2 == 0])
+    wins[tied[in_run % 2 == 0]] = False
+    return np.flatnonzero(wins)
+
+
+def _close_gaps(gaps: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """Drop the elements at ``gaps`` from equally long arrays, by moving the others up in place."""
+    stays, end = np.ones(len(arrays[0]), bool), 0
+    stays[gaps] = False
+    for some in portions(len(stays)):
+        kept = np.flatnonzero(stays[some])
+        for values in arrays:
+            values[end : end + len(kept)] = values[some].take(kept)
+        end += len(kept)
+    return [values[:end] for values in arrays]
 
 
 @dataclass(frozen=True)
@@ -84,32 +130,29 @@ class Grammar:
         """One pass over the pairs that start at ``live``, and the pairs for the next pass.
 
         A pair of old symbols never becomes more frequent, so a rare one is not counted again.
+        The new grammar takes over this one's symbols and changes them in place.
         """
-        symbols = self.symbols.copy()
-        base = self.first_rule + len(self.rules)
-        codes = symbols[live].astype(np.uint64) * base + symbols[1:][live]
-        codes, counts, pairs = _frequent(codes, min_uses)
-        frequent = np.flatnonzero(pairs >= 0)
-        live, pairs = live[frequent], pairs[frequent].astype(np.intp)
-
-        tiebreak = (scrambled(np.arange(len(counts))) >> 33).view(np.int64)
-        wins = _winners(live, (counts << 31 | tiebreak)[pairs])
-        is_rule = np.bincount(pairs[wins], minlength=len(counts)) >= min_uses
-        wins = wins[is_rule[pairs[wins]]]
-        places, new_symbols = live[wins], base + np.cumsum(is_rule) - 1
-        symbols[places] = new_symbols[pairs[wins]]
+        symbols, base = self.symbols, self.first_rule + len(self.rules)
+        codes, counts, pairs = _frequent(_pair_codes(symbols, live, base), min_uses, live)
+
+        places = _winners(pairs, counts)
+        winning = pairs.take(places).astype(np.intp)
+        is_rule = np.bincount(winning, minlength=len(counts)) >= min_uses
+        replaced = np.flatnonzero(is_rule.take(winning))
+        places, new_symbols = places.take(replaced), (base + np.cumsum(is_rule) - 1).astype(ID_TYPE)
+        symbols[places] = new_symbols.take(winning).take(replaced)
         rules = np.column_stack(np.divmod(codes[is_rule], base)).astype(ID_TYPE)
 
-        is_live, stays = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
-        is_live[live], is_live[places - 1], stays[places + 1] = True, True, False
-        kept = np.flatnonzero(stays)
+        is_live = np.zeros(len(symbols), bool)
+        is_live[: len(pairs)], is_live[places - 1] = pairs >= 0, True
+        symbols, is_live = _close_gaps(places + 1, symbols, is_live)
         grammar = Grammar(
             self.first_rule,
             np.concatenate([self.rules, rules]),
             np.concatenate([self.lengths, self._spans(rules).sum(axis=1, dtype=ID_TYPE)]),
-            symbols[kept],
+            symbols,
         )
-        return grammar, np.flatnonzero(is_live[kept[:-1]])
+        return grammar, np.flatnonzero(is_live[:-1])
 
     def _spans(self, symbols: np.ndarray) -> np.ndarray:
         """The number of ids that each symbol stands for."""
@@ -125,6 +168,12 @@ class Grammar:
         first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop)
         symbols, places = self.symbols[first:last], offsets[first:last] - offsets[first]
         ids = np.empty(offsets[last] - offsets[first], ID_TYPE)
+        for some in portions(len(symbols)):
+            self._expand(symbols[some], places[some], ids)
+        return ids[start - offsets[first] : stop - offsets[first]]
+
+    def _expand(self, symbols: np.ndarray, places: np.ndarray, ids: np.ndarray) -> None:
+        """Write what each symbol stands for into ``ids``, from its place on."""
         while len(symbols):
             # A rule's own entry is overwritten by its left symbol in the next step.
             ids[places] = symbols
@@ -132,4 +181,3 @@ class Grammar:
             left, right = self.rules.take(symbols[nested] - self.first_rule, axis=0).T
             symbols, places = np.concatenate([left, right]), places[nested]
             places = np.concatenate([places, places + self._spans(left)])
-        return ids[start - offsets[first] : stop - offsets[first]]

@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from spendwright.llm.arrays import offsets_of, ranges
+from spendwright.llm.arrays import offsets_of, portions, ranges
 from spendwright.llm.text import SPACE, binary_array, flat_bytes
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -22,6 +23,7 @@ Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 96 << 20
 _STRINGS_PER_CALL = 512
+_WORDS_PER_STRING = 32
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
@@ -71,6 +73,26 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text behind each id, if the tokens spell out their text byte for byte."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return None
+    ids = tokenizer.get_vocab()
+    sizes = np.zeros(max(ids.values(), default=0) + 1, np.int64)
+    sizes[list(ids.values())] = list(map(len, ids))
+    return sizes
+
+
+def _extended(values: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """``values`` and then ``more``, with spare room behind them that the next call fills."""
+    room, size = values if values.base is None else values.base, len(values) + len(more)
+    if size > len(room):
+        room = np.empty(2 * size, values.dtype)
+        room[: len(values)] = values
+    room[len(values) : size] = more
+    return room[:size]
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the words that it has encoded."""
 
@@ -79,10 +101,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._sizes = _token_sizes(self._tokenizer)
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
+        self._bytes, self._bounds = np.empty(0, np.uint8), np.zeros(1, np.int64)
         self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
         # The words' hashes in ascending order, and the row of the word that each belongs to.
         self._hashes, self._rows = np.empty(0, np.int64), np.empty(0, np.int32)
@@ -104,16 +127,38 @@ class _Encoder:
         words = binary_array(data, bounds).dictionary_encode()
         rows, places = self._remember(words.dictionary), words.indices.to_numpy()
         starts = self._offsets[rows]
-        lengths = (self._offsets[rows + 1] - starts)[places]
-        ids = self._ids[ranges(starts[places], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(bounds, offsets)]
+        lengths = self._offsets[rows + 1] - starts
+        ids, id_offsets = [np.empty(0, ID_TYPE)], np.zeros(len(bounds), np.int64)
+        for some in portions(len(places)):
+            counts = lengths.take(places[some])
+            ids.append(self._ids.take(ranges(starts.take(places[some]), counts)))
+            id_offsets[1:][some] = id_offsets[some.start] + np.cumsum(counts)
+        return np.concatenate(ids), id_offsets[np.searchsorted(bounds, offsets)]
+
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``whole``, from fewer strings: the tokenizer has a fixed cost for each.
+
+        Words are joined only where no token spans the joint, and their ids are parted again by
+        the tokens' sizes. If those don't add up, as with broken UTF-8, each word goes alone.
+        """
+        if self._sizes is None:
+            return self.whole(words)
+        data, bounds = flat_bytes(words)
+        is_cut = ~np.isin(bounds, _word_bounds(data, bounds[:1]), kind="table")
+        is_cut[::_WORDS_PER_STRING] = True
+        ids, _ = self.whole(binary_array(data, bounds[is_cut]))
+        spelled = offsets_of(self._sizes.take(ids))
+        offsets = np.searchsorted(spelled, bounds)
+        if spelled[-1] == len(data) and np.array_equal(spelled[offsets], bounds):
+            return ids, offsets
+        return self.whole(words)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode those of the distinct ``words`` that are new, and tell where each is kept.
 
         A word is found by its hash and then compared in full, so no other kept word is read.
         """
-        kept = self._words, self._ids, self._offsets, self._hashes, self._rows
+        kept = self._bytes, self._bounds, self._ids, self._offsets, self._hashes, self._rows
         if sum(part.nbytes for part in kept) > _REMEMBERED_BYTES:
             self._forget()
         hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
@@ -121,14 +166,17 @@ class _Encoder:
         places, rows = np.searchsorted(self._hashes, hashes[order]), np.full(len(words), -1)
         if len(self._rows):
             rows[order] = self._rows.take(places, mode="clip")
-            rows[pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)] = -1
+            found = binary_array(self._bytes, self._bounds).take(rows)
+            rows[pc.not_equal(found, words).to_numpy(zero_copy_only=False)] = -1
         is_new = rows[order] < 0
         new, places = order[is_new], places[is_new]
-        rows[new] = len(self._words) + np.arange(len(new))
+        rows[new] = len(self._rows) + np.arange(len(new))
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._rows = np.insert(self._rows, places, rows[new])
-        ids, offsets = self.whole(new_words := words.take(new))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        ids, offsets = self._joined(new_words := words.take(new))
+        data, bounds = flat_bytes(new_words)
+        self._bounds = _extended(self._bounds, bounds[1:] + len(self._bytes))
+        self._bytes = _extended(self._bytes, data)
+        self._offsets = _extended(self._offsets, offsets[1:] + len(self._ids))
+        self._ids = _extended(self._ids, ids)
         return rows

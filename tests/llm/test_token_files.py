@@ -1,5 +1,6 @@
 """Token files and their grammars give back exactly the ids that went in."""
 
+import tracemalloc
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from spendwright.llm import queries, token_files, tokens
 from spendwright.llm.grammar import Grammar, _frequent
 from tests.compare import values
-from tests.llm.corpora import documents, odd_texts, sample_texts, with_odd_rows
+from tests.llm.corpora import documents, odd_texts, prose, sample_texts, with_odd_rows
 from tests.llm.test_packing import as_bytes, plain_ids
 
 
@@ -46,6 +47,25 @@ def test_copies_and_runs_shrink_to_little():
         assert len(grammar.symbols) + 3 * len(grammar.rules) < 4000
 
 
+def test_a_long_shard_is_compressed_with_few_temporary_arrays():
+    ids = np.random.default_rng(2).zipf(1.3, 500_000) % 50_000
+    tracemalloc.start()
+    try:
+        grammar = Grammar.of(ids)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(grammar.ids(), ids)
+    assert len(grammar.symbols) < 0.6 * len(ids)
+    assert peak < 45 * len(ids)
+
+
+@pytest.mark.parametrize("large", [9, 2**63])
+def test_frequent_pairs_are_marked_at_their_places(large):
+    codes, places = np.array([large, 3, 5, large, 3], np.uint64), np.array([1, 2, 4, 5, 7])
+    assert _frequent(codes, 2, places)[2].tolist() == [-1, 1, 0, -1, -1, 1, -1, 0]
+
+
 @pytest.mark.parametrize("large", [9, 2**63])
 def test_frequent_pairs_are_counted_however_large_their_codes(large):
     codes, counts, indices = _frequent(np.array([large, 3, 5, large, 3, large], np.uint64), 2)
@@ -64,6 +84,22 @@ def test_words_are_looked_up_by_hash_but_never_mistaken_for_each_other(monkeypat
     assert hashed == [b"cedar", b" birch"]
 
 
+def test_new_words_reach_the_tokenizer_many_to_a_string(monkeypatch):
+    encoder = tokens._Encoder(Path(queries.byte_vocabulary().path).read_text("utf-8"))
+    texts = [prose(4, 40_000), "", prose(5, 30_000)]
+    batch, whole, strings = pa.array(texts, pa.binary()), encoder.whole, []
+    monkeypatch.setattr(encoder, "whole", lambda some: strings.extend(some) or whole(some))
+    assert all(map(np.array_equal, encoder.by_word(batch), whole(batch)))
+    assert len(strings) < len(set(" ".join(texts).split())) / 5
+
+
+def test_words_with_broken_characters_keep_their_own_ids():
+    encoder = tokens._Encoder(Path(queries.byte_vocabulary().path).read_text("utf-8"))
+    # The corrupted text is made up for the test.
+    batch = pa.array([b"alder bi\xffrch cedar \xe6\x97 elm", b"elm cedar bi\xffrch"])
+    assert all(map(np.array_equal, encoder.by_word(batch), encoder.whole(batch)))
+
+
 def test_odd_documents_come_back_whole_and_by_range(spark, tmp_path):
     texts, path = odd_texts(), str(tmp_path / "tokens")
     docs = documents(spark, with_odd_rows(texts))
