@@ -11,13 +11,15 @@ the model predicts for a byte follows from its gram, so equal grams are worked o
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from spendwright.llm.arrays import GOLDEN, offsets_of, scrambled
+from spendwright.llm.arrays import GOLDEN, offsets_of, portions, scrambled
 from spendwright.llm.text import Words
 
 ORDERS = 6
@@ -33,6 +35,8 @@ _TRAINING_RATE = 0.08
 _BLOCK_BYTES = 256
 _TEXTS_AT_ONCE = 8
 _TEXT_RATE = np.float32(0.0002)
+_REMEMBERED_GRAMS = 400_000
+_NO_GRAM = 1 << 8 * ORDERS
 
 _SHIFTS = np.arange(7, -1, -1)
 _BITS = np.arange(256)[:, None] >> _SHIFTS & 1
@@ -166,6 +170,60 @@ class BitModel:
             out *= _SIGNS[newest][..., None]
         return predictions
 
+
+class Scorer:
+    """Scores batch after batch, and keeps the model's predictions for the most recent grams.
+
+    They take 224 bytes a gram. A batch with more grams than ``capacity`` gets the room it needs.
+    What is kept has no effect on any score.
+    """
+
+    def __init__(self, model: BitModel, capacity: int = _REMEMBERED_GRAMS) -> None:
+        self._model, self._batches = model, 0
+        self._start_over(capacity)
+
+    def _start_over(self, capacity: int) -> None:
+        # Row 0 stays empty, and stands for every gram that is not kept.
+        self._predictions = np.empty((capacity + 1, 8, ORDERS + 1), np.float32)
+        self._grams = np.full(capacity + 1, _NO_GRAM, np.uint64)
+        self._last_used = np.zeros(capacity + 1, np.int32)
+        self._rows = np.zeros(4 << capacity.bit_length(), np.int32)
+
+    def _hashes(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * GOLDEN >> 65 - len(self._rows).bit_length()).view(np.int64)
+
+    def _remember(self, grams: np.ndarray) -> np.ndarray:
+        """Predict those ``grams`` that are not kept, and tell the row of each one's predictions.
+
+        A gram is found by its hash and then compared in full. One whose hash has gone to another
+        gram is searched for among all. New ones take the rows that have been unused the longest.
+        """
+        self._batches += 1
+        rows = np.empty(len(grams), np.int32)
+        for some in portions(len(grams)):
+            found = self._rows.take(self._hashes(grams[some])).astype(np.intp)
+            found *= self._grams.take(found) == grams[some]
+            rows[some], self._last_used[found] = found, self._batches
+        missed = np.flatnonzero(rows == 0)
+        sought = pa.array(grams[missed]).dictionary_encode()
+        distinct = sought.dictionary.to_numpy()
+        matches = pc.index_in(self._grams, sought.dictionary).fill_null(-1).to_numpy()
+        kept, found = np.flatnonzero(matches >= 0), np.zeros(len(distinct), np.int32)
+        found[matches[kept]], self._last_used[kept] = kept, self._batches
+
+        new = np.flatnonzero(found == 0)
+        free = np.flatnonzero(self._last_used[1:] < self._batches) + 1
+        if len(free) < len(new):
+            self._start_over((len(self._grams) - len(free) + len(new)) * 17 // 16)
+            return self._remember(grams)
+        found[new] = free[np.argsort(self._last_used[free], kind="stable")[: len(new)]]
+        for start in range(0, len(new), GRAMS_AT_ONCE):
+            some = new[start : start + GRAMS_AT_ONCE]
+            self._predictions[found[some]] = self._model.predictions(distinct[some])
+            self._grams[found[some]], self._last_used[found[some]] = distinct[some], self._batches
+        self._rows[self._hashes(distinct)], rows[missed] = found, found[sought.indices.to_numpy()]
+        return rows
+
     def bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's code length in bits, and its number of bytes with the end mark.
 
@@ -173,11 +231,9 @@ class BitModel:
         bytes moves them down that block's gradient. Texts advance side by side but share nothing.
         """
         grams, offsets = text_grams(texts)
-        grams = pa.array(grams).dictionary_encode()
-        predictions, rows = self.predictions(grams.dictionary.to_numpy()), grams.indices.to_numpy()
-        lengths, nats = np.diff(offsets), np.zeros(len(texts))
+        rows, lengths, nats = self._remember(grams), np.diff(offsets), np.zeros(len(texts))
         for alike in np.array_split(np.argsort(lengths), -(-len(texts) // _TEXTS_AT_ONCE)):
-            nats[alike] = _online_loss(predictions, rows, offsets[alike], lengths[alike])
+            nats[alike] = _online_loss(self._predictions, rows, offsets[alike], lengths[alike])
         return nats / np.log(2), lengths
 
 
@@ -186,15 +242,22 @@ def _online_loss(
 ) -> np.ndarray:
     """The loss in nats of texts of ascending ``lengths``, whose bytes have these ``rows``."""
     nats, weights = np.zeros(len(lengths)), np.zeros((len(lengths), ORDERS + 1), np.float32)
-    weights[:, ORDERS] = 1
-    for start in range(0, lengths[-1], _BLOCK_BYTES):
-        first, ending = np.searchsorted(lengths, [start + 1, start + _BLOCK_BYTES])
-        block = rows.take(starts[first:, None] + start + np.arange(_BLOCK_BYTES), mode="clip")
-        seen = predictions.take(block, axis=0).reshape(len(block), -1, ORDERS + 1)
-        against = np.exp(np.minimum((seen @ -weights[first:, :, None])[..., 0], 60))
+    # The weights are kept negated, so that they give the log odds against the true bit.
+    weights[:, ORDERS] = -1
+    blocks = np.empty((len(lengths), _BLOCK_BYTES, 8, ORDERS + 1), np.float32)
+    places, most = starts[:, None] + np.arange(_BLOCK_BYTES), np.full(8 * _BLOCK_BYTES, 60, "f4")
+    ends = lengths.tolist()
+    for start in range(0, ends[-1], _BLOCK_BYTES):
+        first, ending = bisect_left(ends, start + 1), bisect_left(ends, start + _BLOCK_BYTES)
+        block = rows[start:].take(places[first:], mode="clip")
+        seen = predictions.take(block, axis=0, out=blocks[first:], mode="clip")
+        seen = seen.reshape(len(block), -1, ORDERS + 1)
+        against = (seen @ weights[first:, :, None])[..., 0]
+        np.exp(np.minimum(against, most, out=against), out=against)
         for text in range(first, ending):
-            against[text - first, 8 * (lengths[text] - start) :] = 0
+            against[text - first, 8 * (ends[text] - start) :] = 0
         either = 1 + against
-        nats[first:] += np.log(either).sum(axis=1)
-        weights[first:, :ORDERS] += _TEXT_RATE * ((against / either)[:, None] @ seen)[:, 0, :ORDERS]
+        against /= either
+        nats[first:] += np.log(either, out=either).sum(axis=1)
+        weights[first:, :ORDERS] -= _TEXT_RATE * (against[:, None] @ seen)[:, 0, :ORDERS]
     return nats

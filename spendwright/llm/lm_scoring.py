@@ -15,31 +15,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendwright.llm.arrays import portions, run_starts
 from spendwright.llm.context_mixing import (
     GRAMS_AT_ONCE,
     BitModel,
     Mixer,
+    Scorer,
     count_bits,
     evidence,
     text_grams,
     train_mixer,
 )
-from spendwright.llm.frames import Batches, Columns, corpus, map_texts, stored, summed_tables
-from spendwright.llm.text import MEGABYTE, Words
+from spendwright.llm.frames import (
+    Batches,
+    Columns,
+    corpus,
+    map_batches,
+    map_texts,
+    stored,
+    summed_tables,
+)
+from spendwright.llm.text import MEGABYTE, Words, text_batches
 from spendwright.llm.vocabulary import BROADCAST_BYTES, word_counts, word_sums
 
 TABLE_BITS = 23
 _GRAMS_PER_TASK = 250_000
 _SLOTS_AT_ONCE = 1 << 16
 _BATCH_BYTES = 4 * MEGABYTE
+_SCORED_BYTES = 2 * MEGABYTE
+_TALLIED_GRAMS = 1 << 20
+
+
+def _tallies(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct grams and their counts, added up from batch to batch until there are too many."""
+    grams, times = nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for batch in text_batches(batches, _BATCH_BYTES):
+        more = text_grams(batch["text"])[0]
+        more.sort()
+        starts = run_starts(more)
+        more, times = more[starts], np.append(times, np.diff(starts, append=len(more)))
+        # Both parts are in order already, so a stable sort only has to merge them.
+        order = np.argsort(grams := np.append(grams, more), kind="stable")
+        starts = run_starts(grams := grams[order])
+        grams, times = grams[starts], np.add.reduceat(times[order], starts)
+        if len(grams) > _TALLIED_GRAMS:
+            yield grams, times
+            grams, times = nothing
+    yield grams, times
 
 
 def _gram_counts(docs: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> Columns:
-        grams, times = np.unique(text_grams(batch["text"])[0], return_counts=True)
-        return {"gram": grams.view(np.int64), "times": times}
+    def count(batches: Batches) -> Iterator[Columns]:
+        for grams, times in _tallies(batches):
+            for some in portions(len(grams)):
+                yield {"gram": grams[some].view(np.int64), "times": times[some]}
 
-    partial = map_texts(docs, count, "gram long, times long", _BATCH_BYTES)
+    # A task's counts are added up already, so Spark need not try that again before the shuffle.
+    partial = map_batches(docs, count, "gram long, times long").repartition("gram")
     return stored(partial.groupBy("gram").agg(F.sum("times").alias("times")), "byte-grams")
 
 
@@ -100,15 +132,19 @@ class ContextMixingModel:
         What is scored is the text's words with A-Z lower-cased, a space after each, and an end
         mark; a null or empty text is the end mark alone. Equal texts get equal scores.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.odds, self.levels, self.changes))
+        model = BitModel(self.odds, self.levels, Mixer.changed_by(self.changes))
+        shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
         def measure(batch: pa.RecordBatch) -> Columns:
-            odds, levels, changes = shared.value
-            bits, lengths = BitModel(odds, levels, Mixer.changed_by(changes)).bits(batch["text"])
+            # A worker keeps a broadcast value from task to task, and the scorer along with it.
+            kept = shared.value
+            if "scorer" not in kept:
+                kept["scorer"] = Scorer(kept["model"])
+            bits, lengths = kept["scorer"].bits(batch["text"])
             return {"doc_id": batch["doc_id"], "n_bytes": lengths, "bits": bits}
 
         schema = "doc_id long, n_bytes long, bits double"
-        rows = stored(map_texts(corpus(docs), measure, schema, _BATCH_BYTES), "code-lengths")
+        rows = stored(map_texts(corpus(docs), measure, schema, _SCORED_BYTES), "code-lengths")
         return rows.selectExpr("*", "bits / n_bytes AS bits_per_byte", "-bits * log10(2) AS score")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendwright.llm import context_mixing, queries
+from spendwright.llm import context_mixing, lm_scoring, queries
 from spendwright.llm.lm_scoring import ContextMixingModel, unigram_scores
 from tests.llm.corpora import (
     by_id,
@@ -62,6 +62,57 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     assert (1 / (1 + np.exp(-odds))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
+def bit_model(model: ContextMixingModel) -> context_mixing.BitModel:
+    mixer = context_mixing.Mixer.changed_by(model.changes)
+    return context_mixing.BitModel(model.odds, model.levels, mixer)
+
+
+def plain_bits(model: context_mixing.BitModel, text: str) -> float:
+    seen = model.predictions(context_mixing.text_grams(pa.array([text]))[0]).reshape(-1, 7)
+    weights, nats = np.array([0, 0, 0, 0, 0, 0, 1.0]), 0
+    for block in np.split(seen, range(8 * 256, len(seen), 8 * 256)):
+        odds = block @ weights
+        nats += np.logaddexp(0, -odds).sum()
+        weights[:6] += 0.0002 * (1 / (1 + np.exp(odds))) @ block[:, :6]
+    return nats / math.log(2)
+
+
+def test_a_gram_is_predicted_once_for_all_batches(model, monkeypatch):
+    predicted, predict = [], context_mixing.BitModel.predictions
+    monkeypatch.setattr(
+        context_mixing.BitModel,
+        "predictions",
+        lambda self, grams: predicted.extend(grams.tolist()) or predict(self, grams),
+    )
+    scorer = context_mixing.Scorer(bit_model(model))
+    texts = [prose(seed, 3000) for seed in range(4)]
+    for text in texts:
+        scorer.bits(pa.array([text]))
+    assert sorted(predicted) == np.unique(context_mixing.text_grams(pa.array(texts))[0]).tolist()
+
+
+@pytest.mark.parametrize("capacity", [0, 1500, 100_000])
+def test_scores_do_not_depend_on_which_predictions_are_kept(model, capacity):
+    bits = bit_model(model)
+    scorer = context_mixing.Scorer(bits, capacity)
+    for seed, words in enumerate([50, 150, 150, 20, 150, 900, 150]):
+        texts = [prose(seed, words), "", "\x00" * 9, prose(seed % 2, 30)]
+        found = scorer.bits(pa.array(texts))[0].tolist()
+        alone = [context_mixing.Scorer(bits, 0).bits(pa.array([text]))[0][0] for text in texts]
+        assert found == alone
+        assert found == pytest.approx([plain_bits(bits, text) for text in texts], rel=1e-5)
+
+
+@pytest.mark.parametrize("most, tallies", [(10**6, 1), (100, 5)])
+def test_a_task_adds_up_the_grams_of_its_batches_in_bounded_memory(monkeypatch, most, tallies):
+    monkeypatch.setattr(lm_scoring, "_TALLIED_GRAMS", most)
+    texts = [*(prose(seed, 200) for seed in range(4)), ""]
+    parts = list(lm_scoring._tallies(pa.record_batch({"text": [text]}) for text in texts))
+    found = sum((Counter(dict(zip(grams.tolist(), times))) for grams, times in parts), Counter())
+    assert found == Counter(context_mixing.text_grams(pa.array(texts))[0].tolist())
+    assert len(parts) == tallies
+
+
 def test_familiar_text_is_cheap_and_copies_score_alike(spark, model):
     texts = odd_texts() | {10: prose(77, 300), 11: prose(77, 300)[::-1]}
     found = by_id(model.score(documents(spark, with_odd_rows(texts))), "n_bytes", "bits_per_byte")
